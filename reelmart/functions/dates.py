@@ -15,6 +15,8 @@ WEEKEND_DAYS = (4, 5)
 
 ALL_DAYS = DateRange(date.min, date.max)
 
+_COMMON_MONTH_DAYS = (31, 28, 31, 30, 31, 30, 31, 31, 30, 31, 30, 31)
+
 
 def day_key(day: date) -> int:
     """The yyyymmdd key of a single day."""
@@ -26,13 +28,9 @@ def date_to_key(day: str) -> Column:
     return F.expr(f"year({day}) * 10000 + month({day}) * 100 + day({day})")
 
 
-def _key_parts(key: str) -> tuple[str, str, str]:
-    return f"int({key} div 10000)", f"int({key} div 100 % 100)", f"int({key} % 100)"
-
-
 def key_year(key: str) -> Column:
     """The year of a yyyymmdd key."""
-    return F.expr(_key_parts(key)[0])
+    return F.expr(f"int({key} div 10000)")
 
 
 def is_real_day(key: str, within: DateRange = ALL_DAYS) -> Column:
@@ -40,20 +38,18 @@ def is_real_day(key: str, within: DateRange = ALL_DAYS) -> Column:
 
     Integer arithmetic never raises on a bad key, and its range test reaches the Parquet scan.
     """
-    year, month, day = _key_parts(key)
-    leap_year = f"{year} % 4 = 0 AND ({year} % 100 != 0 OR {year} % 400 = 0)"
+    month_days = f"coalesce(get(array{_COMMON_MONTH_DAYS}, int({key} div 100 % 100) - 1), 0)"
+    leap_year = f"{key} div 10000 % if({key} div 10000 % 100 = 0, 400, 4) = 0"
     return F.expr(
         f"""{key} >= {day_key(within.start)} AND {key} <= {day_key(within.end)}
-        AND {month} >= 1 AND {month} <= 12
-        AND {day} >= 1 AND {day} <= CASE WHEN {month} = 2 THEN if({leap_year}, 29, 28)
-                                         WHEN {month} IN (4, 6, 9, 11) THEN 30
-                                         ELSE 31 END"""
+        AND (({key} - 1) % 100 < {month_days} OR {key} % 10000 = 229 AND {leap_year})"""
     )
 
 
 def key_to_date(key: str) -> Column:
-    """The day that a yyyymmdd key names, or null if there is no such day."""
-    return F.when(is_real_day(key), F.expr(f"make_date({', '.join(_key_parts(key))})"))
+    """The day that a yyyymmdd key names. It never raises, so test keys with ``is_real_day``."""
+    months = f"int(({key} div 10000 - 1970) * 12 + {key} div 100 % 100 - 1)"
+    return F.expr(f"date_add(add_months(DATE '1970-01-01', {months}), int({key} % 100) - 1)")
 
 
 def parse_iso_date(text: str) -> Column:

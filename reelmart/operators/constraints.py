@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.operators.merging import union_all
+from reelmart.operators.sets import union_all
 
 
 class Columns(NamedTuple):

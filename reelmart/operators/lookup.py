@@ -1,4 +1,8 @@
-"""Many-to-one joins that survive hot keys."""
+"""Many-to-one joins and membership tests that survive hot keys.
+
+Nothing here forces a broadcast. A table within the session's broadcast threshold is joined plainly,
+and Spark broadcasts it; beyond the threshold each operator takes another route to the same rows.
+"""
 
 from __future__ import annotations
 
@@ -8,7 +12,9 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmart.operators.sets import union_all
 from reelmart.session import shuffle_partitions
+from reelmart.sources.scratch import materialize
 
 # Any key with more than a hundredth of the rows is among the hundred most frequent ones.
 SALTED_KEYS = 100
@@ -18,36 +24,38 @@ KEY_SAMPLE = 0.01
 _SALT = "_salt"
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's size estimate for ``rows`` is within its own broadcast threshold."""
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+
+
 def lookup(
     rows: DataFrame,
     dimensions: Mapping[str, DataFrame],
     row_id: str,
     how: Literal["inner", "left"] = "inner",
+    sample_from: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to each dimension on the column that it is listed under.
 
-    A dimension within the session's broadcast threshold is joined plainly, and Spark broadcasts
-    it. A larger one is shuffled, and the rows of the most frequent keys are then spread over all
-    tasks by their ``row_id``. A sample only picks those keys; every row is joined either way.
+    If both sides are large, the rows of the most frequent keys are spread over all tasks by their
+    ``row_id``. A sample of ``rows``, or of the cheaper ``sample_from``, only picks those keys; every
+    row is joined either way.
     """
     joined = rows
     for key, dimension in dimensions.items():
         if rows.isStreaming or fits_broadcast(dimension) or fits_broadcast(rows):
             joined = joined.join(dimension, key, how)
         else:
-            joined = _salted_join(joined, dimension, key, frequent_keys(rows, key), row_id, how)
+            hot_keys = frequent_keys(rows if sample_from is None else sample_from, key)
+            joined = _salted_join(joined, dimension, key, hot_keys, row_id, how)
     return joined
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate for ``rows`` is within its own broadcast threshold."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
-
-
-def frequent_keys(rows: DataFrame, key: str) -> list[int | str]:
+def frequent_keys(rows: DataFrame, key: str) -> list:
     """Up to ``SALTED_KEYS`` values of ``key`` that are the most frequent in a sample."""
-    counts = rows.select(key).sample(KEY_SAMPLE, seed=0).dropna().groupBy(key).count()
+    counts = rows.sample(KEY_SAMPLE, seed=0).select(key).dropna().groupBy(key).count()
     return [row[key] for row in counts.orderBy(F.desc("count"), key).take(SALTED_KEYS)]
 
 
@@ -64,3 +72,40 @@ def _salted_join(
         .join(dimension.withColumn(_SALT, all_salts), [key, _SALT], how)
         .drop(_SALT)
     )
+
+
+def with_membership(rows: DataFrame, members: Mapping[str, DataFrame], row_id: str) -> DataFrame:
+    """For each key, add ``known_<key>``: whether its table of members has it; null for a null key.
+
+    Each table of members is that one bigint column, without repeats. Rows are not shuffled to meet
+    a large one. Only their distinct keys are, and the keys found missing, normally few, are then
+    looked up in its place.
+    """
+    large = {key: listed for key, listed in members.items() if not fits_broadcast(listed)}
+    missing = _missing_keys(rows, large) if large else {}
+    marks = {
+        key: missing.get(key, listed).selectExpr(key, f"{key} AS known_{key}")
+        for key, listed in members.items()
+    }
+    flags = {
+        f"known_{key}": F.expr(
+            f"if({key} IS NULL, NULL, known_{key} IS {'NULL' if key in missing else 'NOT NULL'})"
+        )
+        for key in members
+    }
+    return lookup(rows, marks, row_id, "left").withColumns(flags)
+
+
+def _missing_keys(rows: DataFrame, members: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """The values of each key column that its members lack, found in one pass over ``rows``."""
+    numbered = ", ".join(f"{number}, bigint({key})" for number, key in enumerate(members))
+    used = rows.selectExpr(f"stack({len(members)}, {numbered}) AS (key_no, value)").dropna()
+    listed = union_all(
+        table.selectExpr(f"{number} AS key_no", f"bigint({key}) AS value")
+        for number, (key, table) in enumerate(members.items())
+    )
+    missing = materialize(used.distinct().join(listed, ["key_no", "value"], "left_anti"), "keys")
+    return {
+        key: missing.where(f"key_no = {number}").selectExpr(f"value AS {key}")
+        for number, key in enumerate(members)
+    }

@@ -1,37 +1,19 @@
-"""Picking the newest version of a record and working out what an upsert changes."""
+"""Working out what an upsert changes in a table with surrogate keys."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.operators.lookup import lookup
 from reelmart.operators.numbering import with_row_numbers
+from reelmart.operators.sets import union_all
 from reelmart.schema import Table
 from reelmart.sources.scratch import materialize
 
 MERGE_ACTION = "merge_action"
 
 
-def union_all(parts: Iterable[DataFrame]) -> DataFrame:
-    """Append tables by column name; a column that a part lacks is null in its rows."""
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
-
-
-def newest_per_key(rows: DataFrame, key: str, recency: Sequence[str]) -> DataFrame:
-    """The row of each ``key`` that is greatest by the ``recency`` expressions; null is oldest.
-
-    As an aggregate this keeps one row per key in every task before the shuffle, however many
-    versions a key has.
-    """
-    others = ", ".join(column for column in rows.columns if column != key)
-    newest = F.expr(f"max_by(struct({others}), struct({', '.join(recency)})) AS _newest")
-    return rows.groupBy(key).agg(newest).select(key, "_newest.*")
-
-
 def next_key(rows: DataFrame, key: str) -> int:
     """The surrogate key that follows the highest one in use; 1 for an empty table."""
     return rows.agg(F.expr(f"coalesce(max({key}), 0) + 1")).first()[0]

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.dates import key_year
 from reelmart.functions.measures import tickets_sold, total_sales
-from reelmart.operators.merging import newest_per_key, upsert_changes, with_merge_action
+from reelmart.operators.merging import upsert_changes, with_merge_action
+from reelmart.operators.sets import oldest_per_key
 from reelmart.plans.quality.screening import (
     QUARANTINE,
     faulty_lines,
@@ -79,7 +80,7 @@ def reload_year_without_repeats(
     """Replace one stored year by a copy with each ticket's first fact only; return yearly totals."""
     table = _fact_table(Warehouse.open(spark, source), target_folder(spark, target))
     stored = table.read_partitioned().where(F.col(SALE_YEAR) == year).select(FACTS.columns)
-    replace_year(table, year, newest_per_key(stored, "ticket_id", ["-fact_id"]))
+    replace_year(table, year, oldest_per_key(stored, "ticket_id", ["fact_id"]))
     return (
         table.read_partitioned()
         .groupBy(SALE_YEAR)

@@ -13,13 +13,14 @@ from reelmart.schema import FACTS, TICKET_FEED
 from reelmart.session import run_together
 from reelmart.sources.fact_table import FactTable
 from reelmart.sources.paths import Folder, child
-from reelmart.sources.scratch import materialize, target_folder
+from reelmart.sources.scratch import materialize, scratch_scope, target_folder
 from reelmart.warehouse import Source, Warehouse
 
 # Facts are matched to files' id ranges within pages of ids, which makes it an equi-join.
 _IDS_PER_PAGE = 256
 
 
+@scratch_scope()
 def load_new_files(
     spark: SparkSession, source: Source, target: Folder, max_files: int | None = None
 ) -> DataFrame:

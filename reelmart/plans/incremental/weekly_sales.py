@@ -9,13 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.functions.measures import MONEY, count_sum, money_sum, tickets_sold, total_sales
-from reelmart.operators.merging import newest_per_key, union_all
+from reelmart.operators.sets import newest_per_key, union_all
 from reelmart.operators.series import trailing_mean
 from reelmart.plans.quality.screening import latest_tickets, screen_lines
 from reelmart.schema import FACTS, Field, Table
 from reelmart.session import run_together
 from reelmart.sources.paths import Folder
-from reelmart.sources.scratch import materialize, target_folder
+from reelmart.sources.scratch import materialize, scratch_scope, target_folder
 from reelmart.sources.tables import (
     conform,
     is_stored,
@@ -50,6 +50,7 @@ WEEKLY_SALES = Table(
 )
 
 
+@scratch_scope()
 def update_weekly_sales(
     spark: SparkSession, source: Source, target: Folder | None = None
 ) -> DataFrame:

@@ -15,7 +15,7 @@ from reelmart.session import run_together
 from reelmart.sources.fact_files import parse_lines
 from reelmart.sources.fact_table import FactTable
 from reelmart.sources.paths import Folder
-from reelmart.sources.scratch import materialize, target_folder
+from reelmart.sources.scratch import materialize, scratch_scope, target_folder
 from reelmart.sources.tables import write_rows
 from reelmart.warehouse import Source, Warehouse
 
@@ -80,6 +80,7 @@ def store_load(load: Load, folder: str) -> DataFrame:
     return table.read()
 
 
+@scratch_scope()
 def load_fact_files(spark: SparkSession, source: Source, target: Folder | None = None) -> DataFrame:
     """Replace the fact table with the lines of all faultless fact files; return the stored facts.
 

@@ -16,7 +16,7 @@ from reelmart.schema import BASKETS, DIM_CHANNEL, DIM_CUSTOMER, DIM_PROMOTION, D
 from reelmart.session import run_together
 from reelmart.sources.fact_table import FactTable
 from reelmart.sources.paths import Folder
-from reelmart.sources.scratch import target_folder
+from reelmart.sources.scratch import scratch_scope, target_folder
 from reelmart.sources.tables import write_rows
 from reelmart.warehouse import Source, Warehouse
 
@@ -80,6 +80,7 @@ def allot_ticket_numbers(spark: SparkSession, source: Source, total: int | None
     )
 
 
+@scratch_scope()
 def build_facts_from_baskets(
     spark: SparkSession, source: Source, target: Folder | None = None
 ) -> DataFrame:
@@ -116,7 +117,8 @@ def _screen_baskets(warehouse: Warehouse) -> DataFrame:
         "customer_id": warehouse.table(DIM_CUSTOMER, "customer_id", "customer_key"),
         "showing_id": warehouse.table(DIM_SHOWING, "showing_id", "showing_key"),
     }
-    keyed = lookup(warehouse.table(BASKETS), dimensions, BASKETS.key, "left").distinct()
+    baskets = warehouse.table(BASKETS)
+    keyed = lookup(baskets.distinct(), dimensions, BASKETS.key, "left", sample_from=baskets)
     return with_reason(keyed.withColumn("seats", seat_count("seat_offsets")), BASKET_FAULTS)
 
 

@@ -12,7 +12,7 @@ from reelmart.functions.showings import showing_attributes
 from reelmart.functions.times import clock_text
 from reelmart.operators.calendars import date_dimension, time_dimension
 from reelmart.operators.lookup import lookup
-from reelmart.operators.merging import newest_per_key, union_all
+from reelmart.operators.sets import newest_per_key, union_all
 from reelmart.operators.numbering import with_row_numbers
 from reelmart.plans.loading.feeds import (
     REJECTED_CUSTOMERS,
@@ -41,7 +41,7 @@ from reelmart.schema import (
 )
 from reelmart.session import run_together
 from reelmart.sources.paths import Folder
-from reelmart.sources.scratch import target_folder
+from reelmart.sources.scratch import scratch_scope, target_folder
 from reelmart.sources.tables import conform, empty_table, write_dimension, write_rows
 from reelmart.warehouse import Source, Warehouse
 
@@ -115,6 +115,7 @@ def build_dim_channel(
     return write_dimension(channel_dimension(options), target_folder(spark, target), DIM_CHANNEL)
 
 
+@scratch_scope()
 def load_dim_customer(
     spark: SparkSession, source: Source, target: Folder | None = None
 ) -> DataFrame:
@@ -143,6 +144,7 @@ def flatten_showings(
     return conform(flat.withColumns(showing_attributes(featured_actor)), DIM_SHOWING)
 
 
+@scratch_scope()
 def build_dim_showing(
     spark: SparkSession,
     source: Source,

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from reelmart.functions.dates import parse_iso_date
-from reelmart.operators.merging import newest_per_key
+from reelmart.operators.sets import newest_per_key
 from reelmart.schema import CUSTOMER_FEED, LOAD_REQUIRES, Table
 
 REJECTED_CUSTOMERS = "rejected_customer_records"

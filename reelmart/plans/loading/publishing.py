@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.plans.analytics.cinemas import yearly_cinema_rank
-from reelmart.schema import DIM_TIME, DIMENSIONS, FACTS, WAREHOUSE_TABLES, Table
+from reelmart.schema import DIMENSIONS, FACTS, WAREHOUSE_TABLES, Table
 from reelmart.session import run_together
 from reelmart.sources.database import Database
 from reelmart.warehouse import Source, Warehouse
@@ -17,23 +17,20 @@ JDBC_URL = "spark.reelmart.jdbc.url"
 
 INDEXED_FACT_COLUMNS = ("date_key", "showing_key", "channel_key", "customer_key", "transaction_id")
 
-# Not every database can put a unique constraint on text of unbounded length.
-_COLUMN_TYPES = {DIM_TIME: {"full_time": "VARCHAR(8)"}}
-
 
 def publish_warehouse(warehouse: Warehouse, database: Database) -> None:
     """Replace the seven tables in the database; its other tables stay.
 
     Executors first fill staging tables that have no indexes to maintain. One transaction then
-    swaps them in and adds the constraints, so if one is broken the earlier warehouse remains.
+    swaps them in and adds the keys, so if one is broken the earlier warehouse remains.
     """
     database.ensure_schema()
-    writes = [
-        partial(database.write, warehouse.table(table), _staged(table), _COLUMN_TYPES.get(table, {}))
-        for table in WAREHOUSE_TABLES
-    ]
-    for write in writes:
-        write()
+    for table in WAREHOUSE_TABLES:
+        database.create(table, _staged(table))
+    run_together(
+        database.spark,
+        [partial(database.fill, _staged(table), warehouse.table(table)) for table in WAREHOUSE_TABLES],
+    )
     database.execute(_swap_statements(database))
 
 
@@ -84,11 +81,6 @@ def _swap_statements(database: Database) -> list[str]:
 
 
 def _constraints(table: Table, database: Database) -> Iterator[str]:
-    for field in table.fields:
-        if field.required:
-            yield f'ALTER COLUMN "{field.name}" SET NOT NULL'
-        if field.default is not None:
-            yield f'ALTER COLUMN "{field.name}" SET DEFAULT {field.default}'
     yield f'ADD PRIMARY KEY ("{table.key}")'
     for column in table.unique_columns[1:]:
         yield f'ADD UNIQUE ("{column}")'

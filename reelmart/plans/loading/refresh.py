@@ -22,7 +22,7 @@ from reelmart.session import run_together
 from reelmart.sources.csv_files import write_csv
 from reelmart.sources.fact_table import FactTable
 from reelmart.sources.paths import Folder
-from reelmart.sources.scratch import materialize, target_folder
+from reelmart.sources.scratch import materialize, scratch_scope, target_folder
 from reelmart.sources.tables import write_dimension
 from reelmart.warehouse import Source, Warehouse
 
@@ -38,16 +38,23 @@ def _stored_manifest(spark: SparkSession, folder: str) -> DataFrame:
     return Warehouse(spark, folder).manifest()
 
 
+@scratch_scope()
 def store_warehouse(spark: SparkSession, source: Source, target: Folder | None = None) -> DataFrame:
-    """Check ready-made tables, wherever they come from, and store them; return the manifest."""
+    """Check ready-made tables, wherever they come from, and store them; return the manifest.
+
+    The source's facts are read once: they are staged out of sight and checked there.
+    """
     warehouse = Warehouse.open(spark, source)
     folder = target_folder(spark, target)
-    enforce_constraints(warehouse, WAREHOUSE_TABLES)
+    facts = FactTable(spark, folder)
+    staged = facts.stage(warehouse.table(FACTS))
+    enforce_constraints(warehouse.with_table(FACTS, staged), WAREHOUSE_TABLES)
     _store_dimensions(warehouse, folder)
-    FactTable(spark, folder).replace(warehouse.table(FACTS))
+    facts.commit(replace=True)
     return _stored_manifest(spark, folder)
 
 
+@scratch_scope()
 def build_warehouse(
     spark: SparkSession,
     source: Source,

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.measures import money_sum, tickets_sold, total_sales
 from reelmart.operators.constraints import Columns, null_counts, repeated_values
-from reelmart.operators.merging import newest_per_key
+from reelmart.operators.sets import newest_per_key
 from reelmart.plans.quality.integrity import unknown_keys
 from reelmart.plans.quality.screening import latest_tickets, screen_lines
 from reelmart.schema import (

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from reelmart.functions.dates import is_real_day
 from reelmart.functions.times import is_tick
 from reelmart.operators.constraints import Columns, null_counts, repeated_values
-from reelmart.operators.lookup import lookup
-from reelmart.operators.merging import union_all
+from reelmart.operators.lookup import with_membership
+from reelmart.operators.sets import union_all
 from reelmart.schema import FACTS, FOREIGN_KEYS, JOINED_DIMENSIONS, Table
 from reelmart.warehouse import Warehouse
 
@@ -21,17 +21,13 @@ class ConstraintError(ValueError):
 
 
 def with_known_keys(tickets: DataFrame, warehouse: Warehouse, row_id: str) -> DataFrame:
-    """Add a flag ``known_<key>`` for each of the six foreign keys; a null key is not known."""
-    members = {
-        table.key: warehouse.table(table, table.key).selectExpr("*", f"true AS known_{table.key}")
-        for table in JOINED_DIMENSIONS
-    }
+    """Add a flag ``known_<key>`` for each of the six foreign keys; null for a null key."""
+    members = {table.key: warehouse.table(table, table.key) for table in JOINED_DIMENSIONS}
     on_calendar = {
         "known_date_key": is_real_day("date_key", warehouse.calendar),
         "known_time_key": is_tick("time_key"),
     }
-    flagged = lookup(tickets, members, row_id, "left").withColumns(on_calendar)
-    return flagged.fillna(False, [f"known_{key}" for key in FOREIGN_KEYS])
+    return with_membership(tickets, members, row_id).withColumns(on_calendar)
 
 
 def unknown_keys(tickets: DataFrame, warehouse: Warehouse, table: Table) -> DataFrame:
@@ -46,7 +42,7 @@ def unknown_keys(tickets: DataFrame, warehouse: Warehouse, table: Table) -> Data
         .selectExpr(
             f"'{table.name}' AS table_name", f"{table.key} AS row_id", f"inline(array({keys}))"
         )
-        .where("NOT known AND key_value IS NOT NULL")
+        .where("NOT known")
         .drop("known")
     )
 

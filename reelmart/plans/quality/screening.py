@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmart.operators.merging import newest_per_key
+from reelmart.operators.sets import newest_per_key
 from reelmart.plans.quality.integrity import with_known_keys
 from reelmart.schema import FOREIGN_KEYS, TICKET_FEED, TICKETS, Field, Table
 from reelmart.session import run_together
 from reelmart.sources.fact_files import FIELD_COUNT, NULL_MARK, parse_lines
 from reelmart.sources.paths import Folder
-from reelmart.sources.scratch import materialize, target_folder
+from reelmart.sources.scratch import materialize, scratch_scope, target_folder
 from reelmart.sources.tables import read_table, write_rows
 from reelmart.warehouse import Source, Warehouse
 
@@ -64,6 +64,7 @@ def latest_tickets(screened: DataFrame) -> DataFrame:
     return newest_per_key(loadable_lines(screened), "ticket_id", ["line_id"])
 
 
+@scratch_scope()
 def quarantine_fact_lines(
     spark: SparkSession, source: Source, target: Folder | None = None
 ) -> DataFrame:

@@ -21,9 +21,14 @@ _AGE_FUNCTION = """
 """
 
 SALES_BY_PURCHASE_SLOT = """
+    WITH ticks AS (
+        SELECT date_key, time_key, sum(ticket_price) AS sales, count(*) AS tickets
+        FROM fact_ticket_sales
+        GROUP BY ALL
+    )
     SELECT d.year_num, d.is_weekend, t.time_slot,
-           sum(f.ticket_price) AS total_sales, count(*) AS tickets_sold
-    FROM fact_ticket_sales f
+           sum(ticks.sales) AS total_sales, sum(ticks.tickets) AS tickets_sold
+    FROM ticks
     JOIN dim_date d USING (date_key)
     JOIN dim_time t USING (time_key)
     GROUP BY ALL
@@ -31,8 +36,13 @@ SALES_BY_PURCHASE_SLOT = """
 """
 
 PROMOTIONS_BY_PAY_METHOD = """
-    SELECT p.description, c.pay_method, sum(f.ticket_price) AS total_sales
-    FROM fact_ticket_sales f
+    WITH offers AS (
+        SELECT promotion_key, channel_key, sum(ticket_price) AS sales
+        FROM fact_ticket_sales
+        GROUP BY ALL
+    )
+    SELECT p.description, c.pay_method, sum(offers.sales) AS total_sales
+    FROM offers
     JOIN dim_promotion p USING (promotion_key)
     JOIN dim_channel c USING (channel_key)
     GROUP BY ALL
@@ -92,7 +102,8 @@ def run_sql_reports(
 ) -> DataFrame:
     """Run named Spark SQL reports over the warehouse and export each as CSV; return the manifest.
 
-    The starter reports run if none are given. They show how to query each of the seven tables.
+    The starter reports run if none are given. They use all seven tables, and show how adding up
+    the facts before joining them keeps a report fast and safe from hot keys.
     """
     warehouse = Warehouse.open(spark, source)
     register_views(warehouse)

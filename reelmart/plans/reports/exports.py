@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmart.operators.merging import union_all
+from reelmart.operators.sets import union_all
 from reelmart.operators.ranking import ascending, descending
 from reelmart.plans.reports.standard import STANDARD_REPORTS
 from reelmart.session import run_together

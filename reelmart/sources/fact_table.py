@@ -18,7 +18,6 @@ from reelmart.sources.paths import child, exists, names_in, publish
 from reelmart.sources.tables import (
     conform,
     empty_table,
-    is_stored,
     read_table,
     replace_partitions,
     table_path,
@@ -69,8 +68,8 @@ class FactTable:
         return table_path(self.folder, FACTS.name)
 
     def exists(self) -> bool:
-        """Whether the table was written completely."""
-        return is_stored(self.spark, self.folder, FACTS.name)
+        """Whether a load has finished."""
+        return bool(self._loads())
 
     def read(self) -> DataFrame:
         """All facts, in their declared columns."""
@@ -99,26 +98,36 @@ class FactTable:
         candidates = [(load, year) for load in self._loads()]
         return [each for each in candidates if exists(self.spark, self._partition_path(each))]
 
-    def replace(self, facts: DataFrame, file_log: DataFrame | None = None) -> None:
-        """Make ``facts`` the whole table; earlier loads and their file logs are gone."""
-        rows = _clustered(conform(facts, FACTS).withColumn(LOAD_ID, F.lit(FIRST_LOAD)))
-        write_rows(rows, self.folder, FACTS.name, PARTITION_COLUMNS)
-        if file_log is not None:
-            self._write_log(file_log, self._load_path(FIRST_LOAD))
+    def stage(self, facts: DataFrame, file_log: DataFrame | None = None) -> DataFrame:
+        """Write the next load where no reader sees it yet, and return its facts for checking.
 
-    def append(self, facts: DataFrame, file_log: DataFrame) -> None:
-        """Add a load. Readers see all of it or, if the job stops early, none of it.
-
-        The load is written under a hidden name, which the next attempt reuses, and then renamed.
+        What a stopped job left staged is replaced.
         """
-        if not exists(self.spark, self.path):
-            self.replace(empty_table(self.spark, FACTS))
-        staged = child(self.path, "_next_load")
         _clustered(conform(facts, FACTS)).write.option("partitionOverwriteMode", "static").parquet(
-            staged, mode="overwrite", partitionBy=SALE_YEAR
+            self._staging_path, mode="overwrite", partitionBy=SALE_YEAR
         )
-        self._write_log(file_log, staged)
-        publish(self.spark, staged, self._load_path(max(self._loads(), default=FIRST_LOAD) + 1))
+        if file_log is not None:
+            log_folder = child(self._staging_path, _LOG_FOLDER)
+            write_rows(conform(file_log, FILE_LOG), log_folder, FILE_LOG.name)
+        return self.spark.read.schema(FACTS.ddl).parquet(self._staging_path).drop(SALE_YEAR)
+
+    def commit(self, *, replace: bool) -> None:
+        """Show the staged load to readers all at once, beside the earlier loads or in their place."""
+        if replace and exists(self.spark, self.path):
+            no_facts = empty_table(self.spark, FACTS).withColumn(LOAD_ID, F.lit(FIRST_LOAD))
+            write_rows(no_facts, self.folder, FACTS.name, [LOAD_ID])
+        load = max(self._loads(), default=FIRST_LOAD - 1) + 1
+        publish(self.spark, self._staging_path, self._load_path(load))
+
+    def replace(self, facts: DataFrame, file_log: DataFrame | None = None) -> None:
+        """Make ``facts`` the whole table. The earlier one stays readable while they are written."""
+        self.stage(facts, file_log)
+        self.commit(replace=True)
+
+    def append(self, facts: DataFrame, file_log: DataFrame | None = None) -> None:
+        """Add a load. Readers see all of it or, if the job stops early, none of it."""
+        self.stage(facts, file_log)
+        self.commit(replace=False)
 
     def rewrite(self, partitions: Collection[Partition], facts: DataFrame) -> None:
         """Make ``facts``, which carry a ``load_id``, the new content of ``partitions``."""
@@ -143,6 +152,6 @@ class FactTable:
         load, year = partition
         return child(self._load_path(load), f"{SALE_YEAR}={year}")
 
-    @staticmethod
-    def _write_log(file_log: DataFrame, load_path: str) -> None:
-        write_rows(conform(file_log, FILE_LOG), child(load_path, _LOG_FOLDER), FILE_LOG.name)
+    @property
+    def _staging_path(self) -> str:
+        return child(self.folder, "_staging", FACTS.name)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -22,7 +23,7 @@ def child(folder: Folder, *names: str) -> str:
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -52,14 +53,21 @@ def publish(spark: SparkSession, staged: str, final: str) -> None:
     file_system, destination = _locate(spark, final)
     if file_system.exists(destination):
         raise FileExistsError(f"{final} exists; is another job writing the same table?")
+    file_system.mkdirs(destination.getParent())
     if not file_system.rename(_locate(spark, staged)[1], destination):
         raise OSError(f"could not rename {staged} to {final}")
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a new folder that goes away when the application ends."""
-    file_system, location = _locate(spark, path)
-    if file_system.exists(location):
-        raise FileExistsError(path)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
+class TemporaryFolder:
+    """A newly made folder with a unique name. It goes away with the application at the latest."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
+        self.path = child(parent, f"reelmart-{label}-{uuid4().hex}")
+        self._file_system, self._location = _locate(spark, self.path)
+        self._file_system.mkdirs(self._location)
+        self._file_system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._file_system.delete(self._location, True)
+        self._file_system.cancelDeleteOnExit(self._location)

@@ -3,45 +3,55 @@
 from __future__ import annotations
 
 import tempfile
-from pathlib import Path
-from uuid import uuid4
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.session import runs_on_one_machine
-from reelmart.sources.paths import Folder, child, make_temporary_folder
+from reelmart.sources.paths import Folder, TemporaryFolder, child
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_made_in_scope: ContextVar[list[TemporaryFolder]] = ContextVar("made_in_scope")
 
-def _shared_folder(spark: SparkSession) -> str:
-    named = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
-    if named:
-        return named
-    if runs_on_one_machine(spark):
-        return f"file://{Path(tempfile.gettempdir()).as_posix()}"
-    raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that every executor can reach")
 
-
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new, empty folder on shared storage that lasts until the application ends."""
-    folder = child(_shared_folder(spark), f"reelmart-{label}-{uuid4().hex}")
-    make_temporary_folder(spark, folder)
-    return folder
+def _new_folder(spark: SparkSession, label: str) -> TemporaryFolder:
+    shared = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
+    if not shared and not runs_on_one_machine(spark):
+        raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that every executor can reach")
+    return TemporaryFolder(spark, shared or f"file://{tempfile.gettempdir()}", label)
 
 
 def target_folder(spark: SparkSession, target: Folder | None) -> str:
-    """Where a job writes: the caller's folder, or a scratch folder for a trial run without one."""
-    return scratch_folder(spark, "output") if target is None else child(target)
+    """Where a job writes: ``target``, or else a new folder that lasts until the application ends."""
+    return _new_folder(spark, "output").path if target is None else child(target)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Write ``rows`` to a scratch table and return that table.
 
     This cuts the lineage and outlives lost executors. Later steps also get column pruning and a
-    true size for choosing their joins.
+    true size for choosing their joins. The table lasts until the enclosing ``scratch_scope`` ends,
+    or else until the application does.
     """
     spark = rows.sparkSession
-    path = child(scratch_folder(spark, label), "rows")
+    folder = _new_folder(spark, label)
+    _made_in_scope.get([]).append(folder)
+    path = child(folder.path, "rows")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the scratch tables made in a block, or a decorated function, as soon as it ends."""
+    made: list[TemporaryFolder] = []
+    outer = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(outer)
+        for folder in made:
+            folder.remove()

@@ -1,7 +1,7 @@
 """Live versions of the standard reports, over a stream of facts and standing dimensions.
 
-Spark's state holds the running totals. After each batch the small result is ranked or averaged and
-swapped into its table, which stays readable while the batch runs.
+After each batch the running totals are ranked or averaged, and the small result is swapped into its
+table, which stays readable while the batch runs.
 """
 
 from __future__ import annotations
@@ -9,14 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmart.functions.measures import MONEY, tickets_sold
+from reelmart.functions.measures import MONEY
 from reelmart.operators.ranking import top_with_ties, with_rank
 from reelmart.operators.series import trailing_mean
 from reelmart.schema import FACTS, ONLINE, Field, Table
 from reelmart.sources.paths import Folder
 from reelmart.sources.scratch import target_folder
 from reelmart.sources.tables import read_or_empty, replace_partitions
-from reelmart.streaming.runtime import CATCH_UP, Pace, Sink, read_stream, run_streams
+from reelmart.streaming.runtime import CATCH_UP, Pace, read_stream, run_stream
+from reelmart.streaming.sinks import BatchWriter
 from reelmart.warehouse import Source, Warehouse
 
 WEEKLY_TREND = Table(
@@ -45,24 +46,23 @@ BROWSER_RANKS = Table(
 )
 
 
-def _with_streamed_facts(spark: SparkSession, source: Source, pace: Pace) -> Warehouse:
-    warehouse = Warehouse.open(spark, source)
-    return warehouse.with_table(FACTS, read_stream(warehouse, FACTS, pace))
-
-
 def stream_weekly_sales_trend(
     spark: SparkSession, source: Source, target: Folder | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep weekly revenue and its eight-week trailing mean current; late tickets revise both."""
+    """Keep weekly revenue and its eight-week trailing mean current; late tickets revise both.
+
+    This is a streaming aggregation whose state is one total per week.
+    """
+    warehouse = Warehouse.open(spark, source)
     folder = target_folder(spark, target)
-    weekly = _with_streamed_facts(spark, source, pace).weekly_sales()
+    weekly = warehouse.with_table(FACTS, read_stream(warehouse, FACTS, pace)).weekly_sales()
 
     def store(weeks: DataFrame, _batch_id: int) -> None:
         mean = trailing_mean("week_sales", 8, order=["week_start"])
         trend = weeks.withColumns({"ma_8wk": mean, "week_year": F.year("week_start")})
         replace_partitions(trend, folder, WEEKLY_TREND.name, ["week_year"])
 
-    run_streams(folder, pace, Sink(WEEKLY_TREND.name, weekly, "complete", store))
+    run_stream(weekly, store, folder, WEEKLY_TREND.name, pace, mode="complete")
     return read_or_empty(spark, folder, WEEKLY_TREND)
 
 
@@ -74,16 +74,19 @@ def stream_top_cinemas(
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Keep a board of each city's top cinemas by tickets for every year, with all ties."""
+    warehouse = Warehouse.open(spark, source)
     folder = target_folder(spark, target)
-    group = ("sale_year", "cinema_city", "cinema_name")
-    tickets = _with_streamed_facts(spark, source, pace).tickets(*group)
 
-    def store(cinemas: DataFrame, _batch_id: int) -> None:
+    def store(facts: DataFrame, batch_id: int) -> None:
+        batch = warehouse.with_table(FACTS, facts)
+        sold = batch.totals(batch.tickets("sale_year"), "sale_year", "cinema_city", "cinema_name")
+        cinemas = BatchWriter(folder, batch_id).add_counts(
+            sold.drop("total_sales"), "live_cinema_tickets", "tickets_sold"
+        )
         board = top_with_ties(cinemas, n, "tickets_sold", within=["sale_year", "cinema_city"])
         replace_partitions(board, folder, TOP_CINEMAS.name, ["sale_year"])
 
-    counts = tickets.groupBy(*group).agg(tickets_sold())
-    run_streams(folder, pace, Sink(TOP_CINEMAS.name, counts, "complete", store))
+    run_stream(read_stream(warehouse, FACTS, pace), store, folder, TOP_CINEMAS.name, pace)
     return read_or_empty(spark, folder, TOP_CINEMAS)
 
 
@@ -92,24 +95,21 @@ def stream_browser_ranks(
 ) -> DataFrame:
     """Keep exact counts and ranks of online transactions per city and browser.
 
-    A transaction's tickets may arrive any time apart, so every counted transaction is remembered.
-    That state is spread by transaction and kept on disk.
+    A transaction counts once per group, however far apart its tickets arrive.
     """
+    warehouse = Warehouse.open(spark, source)
     folder = target_folder(spark, target)
-    counts = (
-        _with_streamed_facts(spark, source, pace)
-        .tickets("channel_type", "browser_name", "cinema_city")
-        .where(F.col("channel_type") == ONLINE)
-        .select("cinema_city", "browser_name", "transaction_id")
-        .dropDuplicates()
-        .groupBy("cinema_city", "browser_name")
-        .agg(F.count("*").alias("tx_count"))
-    )
-
-    def store(browsers: DataFrame, _batch_id: int) -> None:
-        ranked = with_rank(browsers, "browser_rank", "tx_count", within=["cinema_city"])
-        board = ranked.withColumn("channel_type", F.lit(ONLINE))
+    group = ("channel_type", "cinema_city", "browser_name")
+
+    def store(facts: DataFrame, batch_id: int) -> None:
+        writer = BatchWriter(folder, batch_id)
+        tickets = warehouse.with_table(FACTS, facts).tickets(*group)
+        online = tickets.where(F.col("channel_type") == ONLINE).select(*group, "transaction_id")
+        seen = writer.append_unseen(online, "live_online_transactions", "transaction_id")
+        new = seen.where("is_new").groupBy(*group).agg(F.count("*").alias("tx_count"))
+        browsers = writer.add_counts(new, "live_browser_transactions", "tx_count")
+        board = with_rank(browsers, "browser_rank", "tx_count", within=["cinema_city"])
         replace_partitions(board, folder, BROWSER_RANKS.name, ["channel_type"])
 
-    run_streams(folder, pace, Sink(BROWSER_RANKS.name, counts, "complete", store, state_grows=True))
+    run_stream(read_stream(warehouse, FACTS, pace), store, folder, BROWSER_RANKS.name, pace)
     return read_or_empty(spark, folder, BROWSER_RANKS)

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmart.functions.dates import key_year
+from reelmart.functions.dates import date_to_key
 from reelmart.functions.pricing import seat_count
 from reelmart.functions.times import hour_start
-from reelmart.operators.merging import newest_per_key
-from reelmart.plans.loading.feeds import CUSTOMER_RECENCY, REJECTED_CUSTOMERS, read_customer_records
-from reelmart.plans.quality.screening import QUARANTINE, faulty_lines, loadable_lines, screen_lines
+from reelmart.operators.lookup import lookup
+from reelmart.operators.sets import newest_per_key
+from reelmart.plans.loading.feeds import CUSTOMER_RECENCY, read_customer_records
+from reelmart.plans.quality.screening import faulty_lines, loadable_lines, screen_lines
 from reelmart.schema import (
     BASKETS,
     CUSTOMER_FEED,
@@ -21,21 +22,25 @@ from reelmart.schema import (
     Field,
     Table,
 )
-from reelmart.sources.fact_table import SALE_YEAR
-from reelmart.sources.paths import Folder, exists
-from reelmart.sources.scratch import target_folder
+from reelmart.sources.paths import Folder
+from reelmart.sources.scratch import materialize, target_folder
 from reelmart.sources.tables import (
     read_or_empty,
     read_same_partitions,
     replace_partitions,
-    table_path,
     upsert_rows,
 )
-from reelmart.streaming.runtime import CATCH_UP, Pace, Sink, cached, read_stream, run_streams
+from reelmart.streaming.runtime import CATCH_UP, Pace, read_stream, run_stream
+from reelmart.streaming.sinks import BatchWriter
 from reelmart.warehouse import Source, Warehouse
 
-BATCH_ID = "batch_id"
-LATE_BASKETS = "late_baskets"
+QUARANTINED_LINES = "live_quarantined_lines"
+LATE_BASKETS = "live_late_baskets"
+REJECTED_RECORDS = "live_rejected_customer_records"
+
+# Runs of consecutive customer ids share a bucket, so a batch of new customers touches few of them.
+CUSTOMER_BUCKETS = 1024
+IDS_PER_BUCKET_RUN = 100_000
 
 LIVE_TICKETS = Table("live_ticket_sales", TICKETS.fields)
 
@@ -60,55 +65,24 @@ LIVE_CUSTOMERS = Table(
 )
 
 
-def _append_batch(rows: DataFrame, folder: str, name: str, batch_id: int, *also_by: str) -> None:
-    """Append a batch as its own partition, which a replay of the batch replaces."""
-    replace_partitions(rows.withColumn(BATCH_ID, F.lit(batch_id)), folder, name, [BATCH_ID, *also_by])
-
-
 def stream_ticket_lines(
     spark: SparkSession, source: Source, target: Folder | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Store each distinct loadable line once, however far apart its copies arrive.
 
-    Lines are equal if their ten typed values are. Bad lines go to ``quarantined_lines``. The stored
-    table is itself the memory of what was seen, so the stream has no state that could grow.
+    Lines are equal if their ten typed values are. Bad lines go to ``live_quarantined_lines``.
     """
     warehouse = Warehouse.open(spark, source)
     folder = target_folder(spark, target)
 
     def store(lines: DataFrame, batch_id: int) -> None:
-        with cached(screen_lines(warehouse.with_table(TICKET_FEED, lines))) as screened:
-            _append_batch(faulty_lines(screened), folder, QUARANTINE.name, batch_id)
-            tickets = loadable_lines(screened).drop("line_id").distinct()
-            new = _not_stored_before(tickets, folder, batch_id)
-            dated = new.withColumn(SALE_YEAR, key_year("date_key"))
-            by_day = dated.hint("rebalance", SALE_YEAR).sortWithinPartitions(SALE_YEAR, "date_key")
-            _append_batch(by_day, folder, LIVE_TICKETS.name, batch_id, SALE_YEAR)
-
-    feed = read_stream(warehouse, TICKET_FEED, pace)
-    run_streams(folder, pace, Sink(LIVE_TICKETS.name, feed, "append", store))
-    return read_or_empty(spark, folder, LIVE_TICKETS)
-
+        writer = BatchWriter(folder, batch_id)
+        screened = materialize(screen_lines(warehouse.with_table(TICKET_FEED, lines)), "screened")
+        writer.append(faulty_lines(screened), QUARANTINED_LINES)
+        writer.append_unseen(loadable_lines(screened).drop("line_id"), LIVE_TICKETS.name, "date_key")
 
-def _not_stored_before(tickets: DataFrame, folder: str, batch_id: int) -> DataFrame:
-    """The tickets that no earlier batch stored. Only their own purchase days are searched."""
-    spark = tickets.sparkSession
-    path = table_path(folder, LIVE_TICKETS.name)
-    if not exists(spark, path):
-        return tickets
-    days = [row.date_key for row in tickets.select("date_key").distinct().collect()]
-    if not days:
-        return tickets
-    earlier = (
-        spark.read.schema(f"{LIVE_TICKETS.ddl}, {BATCH_ID} bigint, {SALE_YEAR} int")
-        .parquet(path)
-        .where(F.col(BATCH_ID) < batch_id)
-        .where(F.col(SALE_YEAR).isin({day // 10000 for day in days}))
-        .where(f"date_key IN ({', '.join(map(str, days))})")
-    )
-    # In the semi-join the batch is the side that Spark can broadcast, if it is small enough.
-    repeats = earlier.join(tickets, TICKETS.columns, "left_semi")
-    return tickets.join(repeats, TICKETS.columns, "left_anti")
+    run_stream(read_stream(warehouse, TICKET_FEED, pace), store, folder, LIVE_TICKETS.name, pace)
+    return read_or_empty(spark, folder, LIVE_TICKETS)
 
 
 def stream_hourly_checkouts(
@@ -121,42 +95,35 @@ def stream_hourly_checkouts(
     """Count checkouts and their tickets per cinema city and hour; resent baskets count once.
 
     Baskets that are undated, or were uploaded more than ``max_delay_hours`` after the purchase, go
-    to ``late_baskets`` instead. That depends on the basket alone, not on when it reaches Spark.
+    to ``live_late_baskets`` instead. That depends on the basket alone, not on when it is read.
     """
     warehouse = Warehouse.open(spark, source)
     folder = target_folder(spark, target)
-    baskets = read_stream(warehouse, BASKETS, pace)
     deadline = f"purchased_at + INTERVAL {max_delay_hours} HOURS"
     is_late = F.expr(f"purchased_at IS NULL OR uploaded_at > {deadline}")
-    hourly = (
-        baskets.where(~is_late)
-        .select(
+
+    def store(baskets: DataFrame, batch_id: int) -> None:
+        writer = BatchWriter(folder, batch_id)
+        writer.append(baskets.where(is_late).distinct(), LATE_BASKETS)
+        in_time = baskets.where(~is_late).select(
             "transaction_id",
             "showing_id",
+            date_to_key("purchased_at").alias("date_key"),
             hour_start("purchased_at").alias("window_start"),
             seat_count("seat_offsets").alias("seats"),
         )
-        .dropDuplicates([BASKETS.key])
-        .join(warehouse.table(DIM_SHOWING, "showing_id", "cinema_city"), "showing_id", "left")
-        .groupBy("window_start", "cinema_city")
-        .agg(F.count("*").alias("basket_count"), F.sum("seats").alias("tickets"))
-    )
-
-    def store_hours(changed: DataFrame, _batch_id: int) -> None:
-        with cached(changed.withColumn(SALE_YEAR, F.year("window_start"))) as hours:
-            keys = ["window_start", "cinema_city"]
-            upsert_rows(hours, folder, HOURLY_CHECKOUTS.name, keys, SALE_YEAR)
-
-    def store_late(late: DataFrame, batch_id: int) -> None:
-        _append_batch(late, folder, LATE_BASKETS, batch_id)
-
-    set_aside = baskets.where(is_late).dropDuplicates([BASKETS.key])
-    run_streams(
-        folder,
-        pace,
-        Sink(HOURLY_CHECKOUTS.name, hourly, "update", store_hours, state_grows=True),
-        Sink(LATE_BASKETS, set_aside, "append", store_late, state_grows=True),
-    )
+        # The days that the batch touches are counted afresh, so no basket can count twice.
+        touched = writer.append_unseen(in_time, "live_checkouts", "date_key")
+        cities = warehouse.table(DIM_SHOWING, "showing_id", "cinema_city")
+        hours = (
+            lookup(touched, {"showing_id": cities}, BASKETS.key, "left")
+            .groupBy("window_start", "cinema_city", F.year("window_start").alias("sale_year"))
+            .agg(F.count("*").alias("basket_count"), F.sum("seats").alias("tickets"))
+        )
+        keys = ["window_start", "cinema_city"]
+        upsert_rows(materialize(hours, "hours"), folder, HOURLY_CHECKOUTS.name, keys, "sale_year")
+
+    run_stream(read_stream(warehouse, BASKETS, pace), store, folder, HOURLY_CHECKOUTS.name, pace)
     return read_or_empty(spark, folder, HOURLY_CHECKOUTS)
 
 
@@ -164,25 +131,24 @@ def stream_customer_records(
     spark: SparkSession,
     source: Source,
     target: Folder | None = None,
-    buckets: int = 8,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Keep every customer's newest record; an older or repeated one changes nothing.
 
-    The table is divided into ``buckets`` by customer, and a batch rewrites those it touches. Keep
-    that number fixed for a table. Records without an id or a name go to
-    ``rejected_customer_records``.
+    A batch rewrites only the buckets of customers that it touches. Records without an id or a name
+    go to ``live_rejected_customer_records``.
     """
     folder = target_folder(spark, target)
+    bucket = F.expr(f"pmod(hash(customer_id div {IDS_PER_BUCKET_RUN}), {CUSTOMER_BUCKETS})")
 
     def store(records: DataFrame, batch_id: int) -> None:
         newest, rejected = read_customer_records(records)
-        _append_batch(rejected, folder, REJECTED_CUSTOMERS, batch_id)
-        arrived = newest.withColumn("bucket", F.expr(f"pmod(hash(customer_id), {buckets})"))
+        BatchWriter(folder, batch_id).append(rejected, REJECTED_RECORDS)
+        arrived = newest.withColumn("bucket", bucket)
         stored = read_same_partitions(arrived, folder, LIVE_CUSTOMERS.name, "bucket")
         merged = newest_per_key(stored.unionByName(arrived), "customer_id", CUSTOMER_RECENCY)
-        replace_partitions(merged, folder, LIVE_CUSTOMERS.name, ["bucket"])
+        replace_partitions(merged.hint("rebalance", "bucket"), folder, LIVE_CUSTOMERS.name, ["bucket"])
 
     feed = read_stream(Warehouse.open(spark, source), CUSTOMER_FEED, pace)
-    run_streams(folder, pace, Sink(LIVE_CUSTOMERS.name, feed, "append", store))
+    run_stream(feed, store, folder, LIVE_CUSTOMERS.name, pace)
     return read_or_empty(spark, folder, LIVE_CUSTOMERS)

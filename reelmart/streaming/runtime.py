@@ -1,29 +1,22 @@
-"""Reading a table as a stream, and running streams with lasting checkpoints."""
+"""Reading a table as a stream, and running a stream from a lasting checkpoint."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
-from typing import Literal, NamedTuple
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from reelmart.schema import Table
-from reelmart.session import runs_on_one_machine, shuffle_partitions
+from reelmart.session import SHUFFLE_PARTITIONS, shuffle_partitions
 from reelmart.sources.paths import child, is_folder
+from reelmart.sources.scratch import scratch_scope
 from reelmart.sources.tables import table_path
 from reelmart.warehouse import Warehouse
 
-# State that grows with the stream belongs on the executors' disks, not on their heaps.
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
+STATE_PARTITIONS = 8
 
 
 @dataclass(frozen=True)
@@ -42,18 +35,11 @@ class Pace:
 CATCH_UP = Pace()
 
 
-class Sink(NamedTuple):
-    """A stream, and the function that stores each of its batches given the batch's number."""
-
-    name: str
-    rows: DataFrame
-    mode: Literal["append", "update", "complete"]
-    write_batch: Callable[[DataFrame, int], None]
-    state_grows: bool = False
-
-
 def read_stream(warehouse: Warehouse, table: Table, pace: Pace) -> DataFrame:
-    """A table of the warehouse's folder as a stream, in its declared schema."""
+    """A table of the warehouse's folder as a stream, in its declared schema.
+
+    Every new file counts as new rows, so the table must only ever be appended to.
+    """
     if warehouse.folder is None:
         raise ValueError("only tables in a folder can be read as a stream")
     spark = warehouse.spark
@@ -62,60 +48,48 @@ def read_stream(warehouse: Warehouse, table: Table, pace: Pace) -> DataFrame:
         # The file source takes folders and patterns only, so a single file is named by a pattern.
         path = f"{path[:-1]}[{path[-1]}]"
     reader = spark.readStream.schema(table.ddl).option("maxFilesPerTrigger", pace.files_per_batch)
-    return reader.parquet(path, recursiveFileLookup=True)
-
-
-def run_streams(folder: str, pace: Pace, *sinks: Sink) -> None:
-    """Run streams side by side, each from its checkpoint in ``folder``, until all end or one fails."""
-    running: list[StreamingQuery] = []
-    try:
-        for sink in sinks:
-            running.append(_start(sink, folder, pace))
-        while running:
-            running = [query for query in running if not query.awaitTermination(1)]
-    finally:
-        for query in running:
-            query.stop()
-
-
-@contextmanager
-def cached(batch: DataFrame) -> Iterator[DataFrame]:
-    """Keep a batch that is read several times, for as long as the block runs."""
-    try:
-        yield batch.persist()
-    finally:
-        batch.unpersist()
-
-
-def _start(sink: Sink, folder: str, pace: Pace) -> StreamingQuery:
-    spark = sink.rows.sparkSession
-    settings = dict(_STATE_ON_DISK) if sink.state_grows else {}
-    if runs_on_one_machine(spark):
-        # Every partition commits a state store per batch, so more of them than cores is only cost.
-        stores = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
-        settings["spark.sql.shuffle.partitions"] = str(stores)
+    # By default Spark would skip a late file that is a week older than the newest one it has seen.
+    return reader.option("maxFileAge", "36500d").parquet(path, recursiveFileLookup=True)
+
+
+def run_stream(
+    rows: DataFrame,
+    store_batch: Callable[[DataFrame, int], None],
+    folder: str,
+    name: str,
+    pace: Pace,
+    mode: Literal["append", "complete"] = "append",
+) -> None:
+    """Pass each batch of ``rows``, with its number, to ``store_batch`` until the stream ends.
+
+    The checkpoint ``name`` in ``folder`` makes the next run go on from there. A batch that was cut
+    short is passed again, with the same rows and number.
+    """
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     writer = (
-        sink.rows.writeStream.outputMode(sink.mode)
-        .option("checkpointLocation", child(folder, "_checkpoints", sink.name))
+        rows.writeStream.outputMode(mode)
+        .option("checkpointLocation", child(folder, "_checkpoints", name))
         .trigger(**trigger)
-        .foreachBatch(sink.write_batch)
+        .foreachBatch(scratch_scope()(store_batch))
     )
-    # A stream copies the session's settings as it starts, so the caller's can be restored at once.
-    with _session_settings(spark, settings):
-        return writer.start()
+    with _few_state_stores(rows.sparkSession) if mode == "complete" else nullcontext():
+        query = writer.start()
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
 
 
 @contextmanager
-def _session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name, None) for name in settings}
+def _few_state_stores(spark: SparkSession) -> Iterator[None]:
+    """Let a stream that starts in this block keep its small state in few partitions.
+
+    Each shuffle partition commits a state store per batch, even an empty one. A stream copies the
+    session's settings as it starts, so the caller's value can be restored right after.
+    """
+    partitions = shuffle_partitions(spark)
+    spark.conf.set(SHUFFLE_PARTITIONS, min(partitions, STATE_PARTITIONS))
     try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
         yield
     finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+        spark.conf.set(SHUFFLE_PARTITIONS, partitions)

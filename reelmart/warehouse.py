@@ -16,7 +16,7 @@ from reelmart.functions.showings import showing_attributes
 from reelmart.functions.times import is_tick, key_to_tick, tick_attributes
 from reelmart.operators.calendars import date_dimension, time_dimension
 from reelmart.operators.lookup import lookup
-from reelmart.operators.merging import union_all
+from reelmart.operators.sets import union_all
 from reelmart.schema import (
     DEFAULT_CALENDAR,
     DIM_DATE,
