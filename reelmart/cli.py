@@ -10,14 +10,13 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
-from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.catalog import JOBS
-from reelmart.schema import DEFAULT_CALENDAR, TICKET_FEED, DateRange
+from reelmart.schema import TICKET_FEED
 from reelmart.session import get_spark
 from reelmart.sources.csv_files import write_csv
 from reelmart.sources.fact_files import read_fact_files
@@ -60,18 +59,9 @@ def _add_job_options(parser: argparse.ArgumentParser, job: Callable[..., DataFra
                 **kind,
             )
     if "source" in parameters:
-        inputs = parser.add_argument_group("source")
-        inputs.add_argument(
+        parser.add_argument(
             "--fact-files", metavar="FOLDER", help="read the ticket feed from tab-separated files"
         )
-        inputs.add_argument(
-            "--calendar",
-            type=date.fromisoformat,
-            nargs=2,
-            default=DEFAULT_CALENDAR,
-            metavar=("START", "END"),
-            help="the purchase days that loads accept; default: 2014 to 2026",
-        )
     result = parser.add_argument_group("result")
     result.add_argument("--show", type=int, default=25, metavar="ROWS", help="rows to print")
     result.add_argument("--csv", metavar="FOLDER", help="export all rows instead of printing")
@@ -94,7 +84,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
-    warehouse = replace(Warehouse.open(spark, options.source), calendar=DateRange(*options.calendar))
+    warehouse = Warehouse.open(spark, options.source)
     if options.fact_files:
         return warehouse.with_table(TICKET_FEED, read_fact_files(spark, options.fact_files))
     return warehouse

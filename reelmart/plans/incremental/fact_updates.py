@@ -17,7 +17,7 @@ from reelmart.plans.quality.screening import (
 )
 from reelmart.schema import FACTS
 from reelmart.session import run_together
-from reelmart.sources.fact_table import FIRST_LOAD, LOAD_ID, SALE_YEAR, FactTable
+from reelmart.sources.fact_table import FIRST_LOAD, LOAD_ID, ORIGIN, SALE_YEAR, FactTable
 from reelmart.sources.paths import Folder
 from reelmart.sources.scratch import materialize, target_folder
 from reelmart.sources.tables import write_rows
@@ -54,7 +54,11 @@ def merge_fact_feed(spark: SparkSession, source: Source, target: Folder | None =
 def _apply(table: FactTable, changes: DataFrame) -> None:
     """Rewrite the partitions that a changed fact enters or leaves. It stays within its load."""
     placed = changes.withColumns(
-        {LOAD_ID: F.expr(f"coalesce(before.{LOAD_ID}, {FIRST_LOAD})"), SALE_YEAR: key_year("date_key")}
+        {
+            ORIGIN: F.col(f"before.{ORIGIN}"),
+            LOAD_ID: F.expr(f"coalesce(before.{LOAD_ID}, {FIRST_LOAD})"),
+            SALE_YEAR: key_year("date_key"),
+        }
     )
     moves = placed.selectExpr(LOAD_ID, f"explode(array({SALE_YEAR}, before.{SALE_YEAR}))")
     touched = [tuple(partition) for partition in moves.dropna().distinct().collect()]
@@ -79,7 +83,7 @@ def reload_year_without_repeats(
 ) -> DataFrame:
     """Replace one stored year by a copy with each ticket's first fact only; return yearly totals."""
     table = _fact_table(Warehouse.open(spark, source), target_folder(spark, target))
-    stored = table.read_partitioned().where(F.col(SALE_YEAR) == year).select(FACTS.columns)
+    stored = table.read_partitioned().where(F.col(SALE_YEAR) == year)
     replace_year(table, year, oldest_per_key(stored, "ticket_id", ["fact_id"]))
     return (
         table.read_partitioned()

@@ -7,18 +7,13 @@ from pyspark.sql import functions as F
 
 from reelmart.operators.lookup import lookup
 from reelmart.operators.merging import next_key
-from reelmart.operators.numbering import with_total_before
 from reelmart.plans.loading.bulk import accepted_facts, judge_files
 from reelmart.schema import FACTS, TICKET_FEED
-from reelmart.session import run_together
 from reelmart.sources.fact_table import FactTable
 from reelmart.sources.paths import Folder, child
 from reelmart.sources.scratch import materialize, scratch_scope, target_folder
 from reelmart.warehouse import Source, Warehouse
 
-# Facts are matched to files' id ranges within pages of ids, which makes it an equi-join.
-_IDS_PER_PAGE = 256
-
 
 @scratch_scope()
 def load_new_files(
@@ -45,35 +40,15 @@ def load_new_files(
     lines = lookup(feed, {"file_name": taken}, TICKET_FEED.key)
     files = judge_files(warehouse.with_table(TICKET_FEED, lines))
     first_id = next_key(table.read(), FACTS.key) if table.exists() else 1
-    facts, file_log = run_together(
-        spark,
-        [
-            lambda: accepted_facts(feed, files, ["first_line_id", "line_id"], first_id),
-            lambda: _with_first_fact_id(files, first_id),
-        ],
-    )
-    table.append(facts, file_log)
+    table.append(accepted_facts(feed, files, ["first_line_id", "line_id"], first_id), files)
     return table.file_log()
 
 
-def _with_first_fact_id(files: DataFrame, first_id: int) -> DataFrame:
-    sized = files.selectExpr("*", "if(status = 'LOADED', line_count, 0) AS facts")
-    placed = with_total_before(sized, "earlier_facts", "facts", ["first_line_id"])
-    return placed.selectExpr("*", f"if(facts > 0, {first_id} + earlier_facts, NULL) AS first_fact_id")
-
-
 def audit_loaded_files(spark: SparkSession, folder: Folder) -> DataFrame:
-    """List every logged file with the facts that the stored table holds in the file's id range."""
+    """List every logged file with the facts that the stored table really holds of it."""
     table = FactTable(spark, child(folder))
-    files = table.file_log()
-    ranges = files.selectExpr(
-        "file_name", "first_fact_id AS low", "first_fact_id + line_count - 1 AS high"
-    ).selectExpr("*", f"explode(sequence(low div {_IDS_PER_PAGE}, high div {_IDS_PER_PAGE})) AS page")
     found = (
-        table.read()
-        .selectExpr("fact_id", f"fact_id div {_IDS_PER_PAGE} AS page")
-        .join(ranges, "page")
-        .where("fact_id BETWEEN low AND high")
+        table.read_partitioned()
         .groupBy("file_name")
         .agg(
             F.count("*").alias("stored_rows"),
@@ -81,7 +56,7 @@ def audit_loaded_files(spark: SparkSession, folder: Folder) -> DataFrame:
             F.max("fact_id").alias("last_fact_id"),
         )
     )
-    verdicts = files.select("file_name", "status", "line_count", "bad_lines")
+    verdicts = table.file_log().select("file_name", "status", "line_count", "bad_lines")
     return verdicts.join(found, "file_name", "left").fillna({"stored_rows": 0})
 
 

@@ -55,8 +55,9 @@ def accepted_facts(feed: DataFrame, files: DataFrame, order: Order, first_fact_i
     Their keys were checked when the files were judged, so no dimension is joined again.
     """
     loaded = files.where("status = 'LOADED'").select("file_name", "first_line_id")
-    lines = lookup(feed, {"file_name": loaded}, TICKET_FEED.key).select(*order, "raw_line")
-    return parse_lines(with_row_numbers(lines, FACTS.key, order, first_fact_id))
+    lines = lookup(feed, {"file_name": loaded}, TICKET_FEED.key)
+    unparsed = lines.select(*order, "file_name", "raw_line")
+    return parse_lines(with_row_numbers(unparsed, FACTS.key, order, first_fact_id))
 
 
 def prepare_load(warehouse: Warehouse) -> Load:
@@ -65,8 +66,8 @@ def prepare_load(warehouse: Warehouse) -> Load:
     return Load(accepted_facts(warehouse.table(TICKET_FEED), files, ["line_id"], 1), files)
 
 
-def store_load(load: Load, folder: str) -> DataFrame:
-    """Replace the fact table and ``rejected_files`` in ``folder``; return the stored facts."""
+def store_load(load: Load, folder: str) -> None:
+    """Replace the fact table and ``rejected_files`` in ``folder``."""
     spark = load.facts.sparkSession
     table = FactTable(spark, folder)
     rejected = load.files.where("status = 'REJECTED'").drop("status", "first_line_id")
@@ -77,7 +78,6 @@ def store_load(load: Load, folder: str) -> DataFrame:
             lambda: write_rows(rejected, folder, REJECTED_FILES),
         ],
     )
-    return table.read()
 
 
 @scratch_scope()
@@ -86,4 +86,6 @@ def load_fact_files(spark: SparkSession, source: Source, target: Folder | None =
 
     The other files are listed in ``rejected_files``, each with its first bad line and the reason.
     """
-    return store_load(prepare_load(Warehouse.open(spark, source)), target_folder(spark, target))
+    folder = target_folder(spark, target)
+    store_load(prepare_load(Warehouse.open(spark, source)), folder)
+    return FactTable(spark, folder).read()

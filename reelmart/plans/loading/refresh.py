@@ -12,7 +12,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmart.operators.calendars import date_dimension
 from reelmart.operators.ranking import ascending
 from reelmart.plans.analytics.cinemas import yearly_cinema_rank
 from reelmart.plans.loading.bulk import prepare_load, store_load
@@ -64,14 +63,11 @@ def build_warehouse(
 ) -> DataFrame:
     """Replace the warehouse from the source's dimensions and fact files; return the manifest.
 
-    ``start`` and ``end`` bound the calendar, 2014 to 2026 by default, and with it the purchase days
-    that can be loaded. Files with a bad line are listed in ``rejected_files``.
+    ``start`` and ``end`` bound the calendar, and with it the purchase days that can be loaded. They
+    default to the source's calendar. Files with a bad line are listed in ``rejected_files``.
     """
     given = Warehouse.open(spark, source)
-    calendar = DateRange(start or given.calendar.start, end or given.calendar.end)
-    warehouse = replace(given, calendar=calendar).with_table(
-        DIM_DATE, date_dimension(spark, calendar)
-    )
+    warehouse = replace(given, days=DateRange(start or given.calendar.start, end or given.calendar.end))
     load, _ = run_together(
         spark, [lambda: prepare_load(warehouse), lambda: enforce_constraints(warehouse, DIMENSIONS)]
     )

@@ -66,7 +66,7 @@ def predict_ticket_prices(
     )
     model = LogLinearModel.fit(alike, list(PRICE_FEATURES), trends=["years"])
     return model.with_prediction(described.where(~is_past)).selectExpr(
-        "fact_id", "ticket_price", "exp(prediction) AS predicted_price"
+        "fact_id", "ticket_price", "round(exp(prediction), 2) AS predicted_price"
     )
 
 
@@ -82,5 +82,5 @@ def predict_showing_demand(
     past = described.where(is_past).selectExpr("*", "log1p(tickets_sold) AS label", "1D AS weight")
     model = LogLinearModel.fit(past, list(DEMAND_FEATURES))
     return model.with_prediction(described.where(~is_past)).selectExpr(
-        "showing_key", "tickets_sold", "expm1(prediction) AS predicted_tickets"
+        "showing_key", "tickets_sold", "round(expm1(prediction), 2) AS predicted_tickets"
     )

@@ -23,7 +23,7 @@ def segment_customers(
     """Group buyers into segments by how recently, how often and how much they buy.
 
     Recency counts back from the latest purchase of all. The three measures are put on a standardised
-    log scale and clustered by k-means.
+    log scale and clustered by k-means. Segment 0 is the one that bought most recently.
     """
     totals = materialize(
         Warehouse.open(spark, source)
@@ -60,7 +60,7 @@ def _with_points(customers: DataFrame) -> DataFrame:
 
 
 def _centres(points: DataFrame, segments: int, seed: int) -> list:
-    """The k-means centres of the points.
+    """The k-means centres of the points, sorted.
 
     The iterations run over weighted grid cells. The grid bounds their number, so the customers are
     read once however many iterations there are.
@@ -72,6 +72,9 @@ def _centres(points: DataFrame, segments: int, seed: int) -> list:
     )
     clustering = KMeans(k=segments, seed=seed, weightCol="customers", maxIter=100, tol=0.005)
     try:
-        return clustering.fit(cells.persist()).clusterCenters()
+        few = cells.persist().take(segments + 1)
+        if len(few) <= segments:
+            return sorted(list(cell.features) for cell in few)
+        return sorted(map(list, clustering.fit(cells).clusterCenters()))
     finally:
         cells.unpersist()

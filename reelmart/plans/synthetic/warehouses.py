@@ -40,7 +40,7 @@ def synthetic_warehouse(
     """A warehouse whose tables are generated whenever they are read, without being stored."""
     dimensions = Warehouse(
         spark,
-        calendar=calendar,
+        days=calendar,
         frames={
             DIM_PROMOTION.name: standard_promotions(spark),
             DIM_CHANNEL.name: standard_channels(spark),

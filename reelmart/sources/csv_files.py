@@ -27,7 +27,7 @@ _DIALECT = {
 
 # The writer quotes a first field that starts with its comment character, '#' by default. Naming a
 # character that is quoted anyway switches that off.
-_WRITER_ONLY = {"emptyValue": "", "comment": '"'}
+_NO_COMMENTS = '"'
 
 
 def csv_path(folder: Folder, name: str) -> str:
@@ -38,7 +38,10 @@ def csv_path(folder: Folder, name: str) -> str:
 def write_csv(rows: DataFrame, folder: Folder, name: str) -> str:
     """Export ``rows`` in their order, replacing an earlier export, and return its path."""
     path = csv_path(folder, name)
-    rows.write.options(**_DIALECT, **_WRITER_ONLY).csv(path, mode="overwrite")
+    # A record of one empty field would be a blank line, which writers and readers skip.
+    nothing = '""' if len(rows.columns) == 1 else ""
+    writer = rows.write.options(**_DIALECT, comment=_NO_COMMENTS)
+    writer.csv(path, mode="overwrite", nullValue=nothing, emptyValue=nothing)
     return path
 
 

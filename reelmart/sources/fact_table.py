@@ -29,6 +29,9 @@ SALE_YEAR = "sale_year"
 PARTITION_COLUMNS = (LOAD_ID, SALE_YEAR)
 FIRST_LOAD = 0
 
+# Facts that came from a file are stored with its name, after their declared columns.
+ORIGIN = "file_name"
+
 Partition = tuple[int, int]
 
 # What became of each fact file. A load keeps this record inside its own folder, under a name that
@@ -40,7 +43,6 @@ FILE_LOG = Table(
         Field("status", "string", required=True),
         Field("line_count", "bigint", required=True),
         Field("bad_lines", "bigint", required=True),
-        Field("first_fact_id", "bigint"),
         Field("bad_line_no", "int"),
         Field("bad_line", "string"),
         Field("reason", "string"),
@@ -49,11 +51,13 @@ FILE_LOG = Table(
 _LOG_FOLDER = "_log"
 
 
-def _clustered(facts: DataFrame) -> DataFrame:
-    """Sort each task's facts by day, so Parquet statistics can skip days. Nothing is shuffled."""
+def _as_stored(facts: DataFrame, *folders: str) -> DataFrame:
+    """Type the facts and sort each task's by day, so Parquet statistics can skip days."""
+    extras = [Field(ORIGIN, "string")] if ORIGIN in facts.columns else []
+    extras += [Field(folder, "int", required=True) for folder in folders]
     dated = facts.withColumn(SALE_YEAR, key_year("date_key"))
-    folders = [column for column in PARTITION_COLUMNS if column in dated.columns]
-    return dated.sortWithinPartitions(*folders, "date_key")
+    typed = conform(dated, Table(FACTS.name, (*FACTS.fields, *extras)))
+    return typed.sortWithinPartitions(*folders, "date_key")
 
 
 @dataclass(frozen=True)
@@ -76,8 +80,8 @@ class FactTable:
         return read_table(self.spark, self.folder, FACTS).drop(*PARTITION_COLUMNS)
 
     def read_partitioned(self) -> DataFrame:
-        """All facts, followed by their ``load_id`` and ``sale_year``."""
-        schema = f"{FACTS.ddl}, {LOAD_ID} int, {SALE_YEAR} int"
+        """All facts, followed by their ``file_name``, ``load_id`` and ``sale_year``."""
+        schema = f"{FACTS.ddl}, {ORIGIN} string, {LOAD_ID} int, {SALE_YEAR} int"
         return self.spark.read.schema(schema).parquet(self.path)
 
     def read_partitions(self, partitions: Collection[Partition]) -> DataFrame:
@@ -103,7 +107,7 @@ class FactTable:
 
         What a stopped job left staged is replaced.
         """
-        _clustered(conform(facts, FACTS)).write.option("partitionOverwriteMode", "static").parquet(
+        _as_stored(facts, SALE_YEAR).write.option("partitionOverwriteMode", "static").parquet(
             self._staging_path, mode="overwrite", partitionBy=SALE_YEAR
         )
         if file_log is not None:
@@ -132,10 +136,9 @@ class FactTable:
     def rewrite(self, partitions: Collection[Partition], facts: DataFrame) -> None:
         """Make ``facts``, which carry a ``load_id``, the new content of ``partitions``."""
         written = Observation()
-        rows = facts.select(*FACTS.columns, LOAD_ID).observe(
-            written, F.collect_set(F.array(LOAD_ID, key_year("date_key"))).alias("partitions")
-        )
-        replace_partitions(_clustered(rows), self.folder, FACTS.name, PARTITION_COLUMNS)
+        seen = F.collect_set(F.array(LOAD_ID, key_year("date_key"))).alias("partitions")
+        rows = _as_stored(facts.observe(written, seen), *PARTITION_COLUMNS)
+        replace_partitions(rows, self.folder, FACTS.name, PARTITION_COLUMNS)
         # Spark only replaces partitions that received a row; the others must become empty.
         for emptied in set(partitions) - set(map(tuple, written.get["partitions"])):
             no_facts = empty_table(self.spark, FACTS)

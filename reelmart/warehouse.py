@@ -6,6 +6,7 @@ import os
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,19 +51,27 @@ class Warehouse:
     """The tables and raw feeds in ``folder``.
 
     ``frames`` supplies tables by name from anywhere else, such as JDBC or a catalog, and takes
-    precedence over the folder. ``calendar`` is the range of purchase days that loads accept.
+    precedence over the folder. ``days`` gives it a calendar of its own in the same way.
     """
 
     spark: SparkSession
     folder: str | None = None
     frames: Mapping[str, DataFrame] = field(default_factory=dict)
-    calendar: DateRange = DEFAULT_CALENDAR
+    days: DateRange | None = None
 
     @classmethod
     def open(cls, spark: SparkSession, source: Source) -> Warehouse:
         """The warehouse in the folder ``source``, or ``source`` itself if it already is one."""
         return source if isinstance(source, cls) else cls(spark, os.fspath(source))
 
+    @cached_property
+    def calendar(self) -> DateRange:
+        """The purchase days that loads accept: those of the date dimension, or else 2014 to 2026."""
+        if self.days is None and self._has(DIM_DATE):
+            first, last = self._stored(DIM_DATE).agg(F.min("full_date"), F.max("full_date")).first()
+            return DateRange(first or date.max, last or date.min)
+        return self.days or DEFAULT_CALENDAR
+
     def with_table(self, table: Table, rows: DataFrame) -> Warehouse:
         """The same warehouse with ``rows`` in place of one table."""
         return replace(self, frames={**self.frames, table.name: rows})
@@ -145,17 +154,19 @@ class Warehouse:
         )
 
     def _stored(self, table: Table) -> DataFrame:
-        if table.name in self.frames:
-            return self.frames[table.name]
-        if table == DIM_DATE and not self._has_stored(table):
+        if table == DIM_DATE and (self.days or not self._has(table)):
             return date_dimension(self.spark, self.calendar)
-        if table == DIM_TIME and not self._has_stored(table):
+        if table == DIM_TIME and not self._has(table):
             return time_dimension(self.spark)
+        if table.name in self.frames:
+            return self.frames[table.name]
         if self.folder is None:
             raise LookupError(f"this warehouse has no table {table.name}")
         return read_table(self.spark, self.folder, table)
 
-    def _has_stored(self, table: Table) -> bool:
+    def _has(self, table: Table) -> bool:
+        if table.name in self.frames:
+            return True
         return self.folder is not None and exists(self.spark, table_path(self.folder, table.name))
 
 
