@@ -39,6 +39,7 @@ JOBS = (
     dimensions.build_dim_channel,
     warehouses.generate_warehouse,
     warehouses.warehouse_like,
+    warehouses.generate_and_report,
     warehouses.customers_like,
     warehouses.showings_like,
     warehouses.sales_like,
@@ -48,8 +49,10 @@ JOBS = (
     audits.find_repeated_keys,
     audits.find_unknown_keys,
     audits.find_irregular_transactions,
+    audits.find_impossible_sales,
     audits.find_hierarchy_conflicts,
     audits.reconcile_feed_with_facts,
+    audits.feed_delivery_report,
     duplicates.link_duplicate_customers,
     file_loads.load_new_files,
     file_loads.load_with_pilot_run,
@@ -74,6 +77,7 @@ JOBS = (
     customers.customer_spend_trend,
     customers.cohort_retention,
     cinemas.weekly_cinema_sales,
+    cinemas.weekly_city_sales,
     cinemas.smooth_weekly_sales,
     cinemas.yearly_cinema_rank,
     cinemas.cinema_rank_changes,
@@ -87,6 +91,7 @@ JOBS = (
     movies.movies_with_shared_audience,
     sales.sales_by_calendar_level,
     sales.sales_by_place_level,
+    sales.sales_by_purchase_time,
     sales.promotion_uptake,
     sales.channel_mix_by_year,
     sales.top_transactions,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -37,27 +38,49 @@ def null_counts(checks: Sequence[Columns]) -> DataFrame:
     return union_all(map(of_table, checks))
 
 
-def repeated_values(checks: Sequence[Columns], value_type: str = "bigint") -> DataFrame:
-    """Every non-null ``key_value`` with several ``occurrences`` in one of the given columns.
+def repeated_values(checks: Sequence[Columns]) -> DataFrame:
+    """Every non-null ``key_value`` with several ``occurrences`` in one of some integer columns."""
+    repeats = (
+        _key_values(checks)
+        .groupBy("column_no", "key_value")
+        .agg(F.count("*").alias("occurrences"))
+        .where("occurrences > 1")
+    )
+    return _labelled(repeats, checks)
+
 
-    All columns share one scan per table and one shuffle, in which a small number stands for the
-    table and column.
+def surplus_counts(checks: Sequence[Columns]) -> DataFrame:
+    """For some integer columns, the number of ``surplus_rows`` that repeat an earlier value.
+
+    Each run of 64 values is reduced to a count and a bit mask before the shuffle, so checking
+    surrogate keys moves a small fraction of the rows.
     """
-    labels: list[str] = []
+    distinct_values = "bit_count(bit_or(shiftleft(1L, int(key_value & 63))))"
+    surplus = (
+        _key_values(checks)
+        .groupBy("column_no", F.shiftright("key_value", 6))
+        .agg(F.expr(f"count(*) - {distinct_values} AS surplus_rows"))
+        .groupBy("column_no")
+        .agg(F.sum("surplus_rows").alias("surplus_rows"))
+    )
+    return _labelled(surplus, checks)
+
+
+def _key_values(checks: Sequence[Columns]) -> DataFrame:
+    """The non-null values of all columns in one table, so that they share scans and a shuffle."""
+    numbers = count()
     cells = []
     for check in checks:
-        numbered = ", ".join(
-            f"struct({number} AS label_no, cast({column} AS {value_type}) AS key_value)"
-            for number, column in enumerate(check.names, start=len(labels))
-        )
-        cells.append(check.rows.selectExpr(f"inline(array({numbered}))"))
-        labels += [f"struct({_label(check.table_name, column)})" for column in check.names]
-    return (
-        union_all(cells)
-        .where("key_value IS NOT NULL")
-        .groupBy("label_no", "key_value")
-        .agg(F.count("*").alias("occurrences"))
-        .where("occurrences > 1")
-        .withColumn("label", F.expr(f"array({', '.join(labels)})[label_no]"))
-        .select("label.*", "key_value", "occurrences")
+        numbered = ", ".join(f"{next(numbers)}, bigint({column})" for column in check.names)
+        stacked = f"stack({len(check.names)}, {numbered}) AS (column_no, key_value)"
+        cells.append(check.rows.selectExpr(stacked))
+    return union_all(cells).where("key_value IS NOT NULL")
+
+
+def _labelled(findings: DataFrame, checks: Sequence[Columns]) -> DataFrame:
+    """Put ``table_name`` and ``column_name`` in place of ``column_no``."""
+    labels = ", ".join(
+        f"struct({_label(check.table_name, column)})" for check in checks for column in check.names
     )
+    named = findings.withColumn("label", F.expr(f"array({labels})[column_no]"))
+    return named.selectExpr("label.*", "* EXCEPT (label, column_no)")

@@ -40,7 +40,7 @@ def lookup(
     """Join ``rows`` to each dimension on the column that it is listed under.
 
     If both sides are large, the rows of the most frequent keys are spread over all tasks by their
-    ``row_id``. A sample of ``rows``, or of the cheaper ``sample_from``, only picks those keys; every
+    ``row_id``. A sample of ``rows``, or of a cheaper ``sample_from``, only picks those keys; every
     row is joined either way.
     """
     joined = rows
@@ -74,6 +74,18 @@ def _salted_join(
     )
 
 
+def without_matches(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """The ``rows`` whose ``key`` does not occur in a large ``table``.
+
+    An anti-join cannot broadcast its left side and would shuffle every key of the table. Few rows
+    therefore first pick their own keys out of it. Repeats of a key are dropped before the shuffle.
+    """
+    present = table.select(key)
+    if fits_broadcast(rows.select(key)):
+        present = present.join(rows, key, "left_semi")
+    return rows.join(present.distinct(), key, "left_anti")
+
+
 def with_membership(rows: DataFrame, members: Mapping[str, DataFrame], row_id: str) -> DataFrame:
     """For each key, add ``known_<key>``: whether its table of members has it; null for a null key.
 

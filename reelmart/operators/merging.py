@@ -2,16 +2,38 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.operators.lookup import lookup
+from reelmart.operators.lookup import lookup, without_matches
 from reelmart.operators.numbering import with_row_numbers
-from reelmart.operators.sets import union_all
 from reelmart.schema import Table
+from reelmart.session import run_together
 from reelmart.sources.scratch import materialize
 
-MERGE_ACTION = "merge_action"
+
+@dataclass(frozen=True)
+class Changes:
+    """The rows that an upsert writes to ``table``. They are stored, so they outlast the rewrite.
+
+    ``updates`` also holds each row as it was, in the struct ``before``.
+    """
+
+    table: Table
+    updates: DataFrame
+    inserts: DataFrame
+    first_new_key: int
+
+    def mark(self, merged: DataFrame) -> DataFrame:
+        """Add ``merge_action`` to the merged table: INSERTED, UPDATED or UNCHANGED."""
+        key = self.table.key
+        action = f"""CASE WHEN {key} >= {self.first_new_key} THEN 'INSERTED'
+                          WHEN updated THEN 'UPDATED'
+                          ELSE 'UNCHANGED' END AS merge_action"""
+        updated = self.updates.selectExpr(key, "true AS updated")
+        return merged.join(updated, key, "left").selectExpr(*self.table.columns, action)
 
 
 def next_key(rows: DataFrame, key: str) -> int:
@@ -21,34 +43,25 @@ def next_key(rows: DataFrame, key: str) -> int:
 
 def upsert_changes(
     stored: DataFrame, incoming: DataFrame, table: Table, match_on: str, insert_order: str
-) -> DataFrame:
-    """The rows of ``table`` that an upsert writes, each with its ``merge_action``.
+) -> Changes:
+    """Compare ``incoming``, which has one row per ``match_on`` value, with the ``stored`` table.
 
-    ``incoming`` has one row per ``match_on`` value. Every stored row with that value keeps its
-    surrogate key and is UPDATED if any value differs; the struct ``before`` holds it as it was.
-    Unmatched rows are INSERTED under the next free keys, in ``insert_order``. The result is
-    stored, so it stays valid while the table is being rewritten.
+    Every stored row with that value keeps its surrogate key and is updated if any value differs.
+    Unmatched rows are inserted under the next free keys, in ``insert_order``.
     """
     values = [column for column in table.columns if column not in (table.key, match_on)]
     incoming = materialize(incoming, "incoming")
+    first_new_key = next_key(stored, table.key)
 
-    old = stored.select(table.key, match_on, F.struct("*").alias("before"))
-    same = " AND ".join(f"{column} <=> before.{column}" for column in values)
-    updates = lookup(old, {match_on: incoming}, table.key).where(f"NOT ({same})")
-
-    unmatched = incoming.join(stored.select(match_on).distinct(), match_on, "left_anti")
-    inserts = with_row_numbers(unmatched, table.key, [insert_order], next_key(stored, table.key))
-
-    changes = union_all(
-        [
-            updates.selectExpr(*table.columns, f"'UPDATED' AS {MERGE_ACTION}", "before"),
-            inserts.selectExpr(*table.columns, f"'INSERTED' AS {MERGE_ACTION}"),
-        ]
-    )
-    return materialize(changes, "changes")
+    def updates() -> DataFrame:
+        old = stored.select(table.key, match_on, F.struct("*").alias("before"))
+        same = " AND ".join(f"{column} <=> before.{column}" for column in values)
+        changed = lookup(old, {match_on: incoming}, table.key).where(f"NOT ({same})")
+        return materialize(changed.selectExpr(*table.columns, "before"), "updates")
 
+    def inserts() -> DataFrame:
+        unmatched = without_matches(incoming, stored, match_on)
+        numbered = with_row_numbers(unmatched, table.key, [insert_order], first_new_key)
+        return numbered.selectExpr(*table.columns)
 
-def with_merge_action(merged: DataFrame, changes: DataFrame, key: str) -> DataFrame:
-    """Tell for every row of a merged table whether it was INSERTED, UPDATED or is UNCHANGED."""
-    marked = merged.join(changes.select(key, MERGE_ACTION), key, "left")
-    return marked.fillna({MERGE_ACTION: "UNCHANGED"})
+    return Changes(table, *run_together(stored.sparkSession, [updates, inserts]), first_new_key)

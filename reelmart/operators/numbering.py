@@ -45,7 +45,9 @@ def block_starts(blocks: DataFrame, amount: str = "1") -> tuple[Column, int]:
     subtotals = dict(blocks.groupBy(BLOCK).agg(F.expr(f"coalesce(sum({amount}), 0)")).collect())
     in_order = (subtotals.get(block, 0) for block in range(max(subtotals, default=0) + 1))
     *starts, total = accumulate(in_order, initial=0)
-    return F.expr(f"array({', '.join(f'{start}L' for start in starts)})[{BLOCK}]"), total
+    # Spark folds this to one constant, where an array(...) call would need a plan node per block.
+    listed = f"cast(split('{','.join(map(str, starts))}', ',') AS array<bigint>)"
+    return F.expr(f"{listed}[{BLOCK}]"), total
 
 
 def number_blocks(blocks: DataFrame, name: str, first: int = 1) -> DataFrame:
@@ -63,6 +65,7 @@ def with_total_before(rows: DataFrame, name: str, amount: str, order: Order) ->
     """Add the column ``name``: the sum of the integer column ``amount`` over all earlier rows."""
     blocks = materialize(sorted_blocks(rows, order), "running-total")
     start, _ = block_starts(blocks, amount)
-    earlier = Window.partitionBy(BLOCK).orderBy(BLOCK_ROW).rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy(BLOCK).orderBy(BLOCK_ROW)
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     in_block = F.coalesce(F.sum(amount).over(earlier), F.lit(0))
     return blocks.withColumn(name, start + in_block).drop(BLOCK, BLOCK_ROW)

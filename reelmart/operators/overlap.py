@@ -30,7 +30,7 @@ def overlap_counts(
     at_least: int = 1,
     chunk_memberships: int = CHUNK_MEMBERSHIPS,
 ) -> DataFrame:
-    """Each ``item`` and ``other`` item with ``shared`` members, if there are ``at_least`` that many.
+    """Each ``item`` and ``other`` item with ``at_least`` so many ``shared`` members.
 
     Items and members are non-null bigints, and repeated rows count once. A member's items are held
     as one set, so items must come from a catalogue; members may be unlimited.

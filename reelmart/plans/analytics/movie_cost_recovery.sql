@@ -1,6 +1,7 @@
 SELECT movie_id, movie_title, movie_cost,
        coalesce(sum(ticket_price), 0)::DECIMAL(18, 2) AS total_sales,
-       CASE WHEN movie_cost > 0 THEN total_sales::DOUBLE / movie_cost::DOUBLE END AS recovered_share,
+       CASE WHEN movie_cost > 0 THEN total_sales::DOUBLE / movie_cost::DOUBLE END
+           AS recovered_share,
        min(purchase_date) FILTER (movie_cost > 0 AND earned >= movie_cost) AS paid_off_on
 FROM movies
 LEFT JOIN (

@@ -1,5 +1,6 @@
 WITH bought AS (
-    SELECT DISTINCT customer_key, movie_id FROM fact_ticket_sales JOIN dim_showing USING (showing_key)
+    SELECT DISTINCT customer_key, movie_id
+    FROM fact_ticket_sales JOIN dim_showing USING (showing_key)
 )
 SELECT one.movie_id,
        row_number() OVER (PARTITION BY one.movie_id ORDER BY count(*) DESC, other.movie_id)::INT

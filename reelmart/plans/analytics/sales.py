@@ -51,8 +51,15 @@ def sales_by_place_level(spark: SparkSession, source: Source) -> DataFrame:
     return _roll_up(tickets, levels, "transaction_id", "tx_count")
 
 
+def sales_by_purchase_time(spark: SparkSession, source: Source) -> DataFrame:
+    """Show when each channel type is busy: sales by hour of purchase, on weekends and weekdays."""
+    group = ("channel_type", "is_weekend", "time_slot", "hour_num")
+    tickets = Warehouse.open(spark, source).tickets(*group)
+    return tickets.groupBy(*group).agg(total_sales(), tickets_sold(), tx_count())
+
+
 def promotion_uptake(spark: SparkSession, source: Source) -> DataFrame:
-    """Show every promotion's use, revenue and mean price, and how often it was used off its dates."""
+    """Show every promotion's use, revenue and mean price, and its use outside its dates."""
     warehouse = Warehouse.open(spark, source)
     off_dates = F.expr("count_if(full_date < start_date OR full_date > end_date) AS outside_dates")
     uptake = (

@@ -42,7 +42,7 @@ def slice_tickets(
     genders: Sequence[str] = ("M", "F"),
     under_age: int = 40,
 ) -> DataFrame:
-    """Drill through to the tickets behind the reports, by years, channel, gender and age at once."""
+    """Drill through to the tickets behind the reports, by years, channel, gender and age."""
     attributes = ("full_date", "channel_type", "customer_id", "gender", "dob")
     return (
         Warehouse.open(spark, source)
@@ -64,7 +64,7 @@ def slice_tickets(
 
 
 def buyer_ages(spark: SparkSession, source: Source) -> DataFrame:
-    """Give every ticket its buyer's age on the purchase day; implausible dates are not corrected."""
+    """Give every ticket its buyer's age on the purchase day, however implausible."""
     tickets = Warehouse.open(spark, source).tickets("full_date", "dob")
     aged = tickets.withColumn("age", age_on("date_key", "dob"))
     return aged.selectExpr("fact_id", "full_date AS purchase_date", "dob", "age")

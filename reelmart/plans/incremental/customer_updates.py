@@ -4,17 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmart.operators.merging import upsert_changes, with_merge_action
+from reelmart.operators.merging import upsert_changes
 from reelmart.plans.loading.feeds import REJECTED_CUSTOMERS, read_customer_records
 from reelmart.schema import CUSTOMER_FEED, DIM_CUSTOMER
 from reelmart.session import run_together
 from reelmart.sources.paths import Folder
 from reelmart.sources.scratch import target_folder
 from reelmart.sources.tables import (
-    KEY_RANGE,
+    KEY_BUCKET,
     is_stored,
     upsert_rows,
-    with_key_range,
+    with_key_bucket,
     write_dimension,
     write_rows,
 )
@@ -45,6 +45,7 @@ def upsert_dim_customer(
             lambda: write_rows(rejected, folder, REJECTED_CUSTOMERS),
         ],
     )
-    new_rows = with_key_range(changes.select(DIM_CUSTOMER.columns))
-    upsert_rows(new_rows, folder, DIM_CUSTOMER.name, [DIM_CUSTOMER.key], KEY_RANGE)
-    return with_merge_action(stored.table(DIM_CUSTOMER), changes, DIM_CUSTOMER.key)
+    written = changes.updates.drop("before").unionByName(changes.inserts)
+    key = DIM_CUSTOMER.key
+    upsert_rows(with_key_bucket(written, key), folder, DIM_CUSTOMER.name, [key], KEY_BUCKET)
+    return changes.mark(stored.table(DIM_CUSTOMER))

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.dates import key_year
 from reelmart.functions.measures import tickets_sold, total_sales
-from reelmart.operators.merging import upsert_changes, with_merge_action
-from reelmart.operators.sets import oldest_per_key
+from reelmart.operators.merging import Changes, upsert_changes
+from reelmart.operators.sets import oldest_per_key, union_all
 from reelmart.plans.quality.screening import (
     QUARANTINE,
     faulty_lines,
@@ -48,24 +48,22 @@ def merge_fact_feed(spark: SparkSession, source: Source, target: Folder | None =
     table, incoming = run_together(spark, [lambda: _fact_table(warehouse, folder), screen_feed])
     changes = upsert_changes(table.read_partitioned(), incoming, FACTS, "ticket_id", "line_id")
     _apply(table, changes)
-    return with_merge_action(table.read(), changes, FACTS.key)
+    return changes.mark(table.read())
 
 
-def _apply(table: FactTable, changes: DataFrame) -> None:
+def _apply(table: FactTable, changes: Changes) -> None:
     """Rewrite the partitions that a changed fact enters or leaves. It stays within its load."""
-    placed = changes.withColumns(
-        {
-            ORIGIN: F.col(f"before.{ORIGIN}"),
-            LOAD_ID: F.expr(f"coalesce(before.{LOAD_ID}, {FIRST_LOAD})"),
-            SALE_YEAR: key_year("date_key"),
-        }
+    placed = union_all(
+        [
+            changes.updates.selectExpr("*", f"before.{ORIGIN}", f"before.{LOAD_ID}"),
+            changes.inserts.withColumn(LOAD_ID, F.lit(FIRST_LOAD)),
+        ]
     )
-    moves = placed.selectExpr(LOAD_ID, f"explode(array({SALE_YEAR}, before.{SALE_YEAR}))")
-    touched = [tuple(partition) for partition in moves.dropna().distinct().collect()]
-    if not touched:
-        return
-    kept = table.read_partitions(touched).join(changes.select(FACTS.key), FACTS.key, "left_anti")
-    table.rewrite(touched, kept.unionByName(placed.select(kept.columns)))
+    years = F.explode(F.array(key_year("date_key"), f"before.{SALE_YEAR}"))
+    touched = [tuple(row) for row in placed.select(LOAD_ID, years).dropna().distinct().collect()]
+    if touched:
+        kept = table.read_partitions(touched).join(changes.updates, FACTS.key, "left_anti")
+        table.rewrite(touched, union_all([kept, placed.drop("before")]))
 
 
 def replace_year(table: FactTable, year: int, facts: DataFrame) -> None:
@@ -81,12 +79,14 @@ def replace_year(table: FactTable, year: int, facts: DataFrame) -> None:
 def reload_year_without_repeats(
     spark: SparkSession, source: Source, target: Folder | None = None, year: int = 2018
 ) -> DataFrame:
-    """Replace one stored year by a copy with each ticket's first fact only; return yearly totals."""
+    """Replace one stored year by a copy with only each ticket's first fact; return year totals."""
     table = _fact_table(Warehouse.open(spark, source), target_folder(spark, target))
     stored = table.read_partitioned().where(F.col(SALE_YEAR) == year)
     replace_year(table, year, oldest_per_key(stored, "ticket_id", ["fact_id"]))
     return (
         table.read_partitioned()
         .groupBy(SALE_YEAR)
-        .agg(tickets_sold("fact_rows"), F.count_distinct("ticket_id").alias("tickets"), total_sales())
+        .agg(
+            tickets_sold("fact_rows"), F.count_distinct("ticket_id").alias("tickets"), total_sales()
+        )
     )

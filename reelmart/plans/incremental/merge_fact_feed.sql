@@ -8,6 +8,7 @@ SELECT *, 'UNCHANGED' AS merge_action FROM (FROM merged INTERSECT FROM fact_tick
 UNION ALL
 SELECT *, 'UPDATED' FROM (FROM merged EXCEPT FROM fact_ticket_sales)
 UNION ALL
-SELECT (SELECT coalesce(max(fact_id), 0) FROM fact_ticket_sales) + row_number() OVER (ORDER BY line_id),
+SELECT (SELECT coalesce(max(fact_id), 0) FROM fact_ticket_sales)
+           + row_number() OVER (ORDER BY line_id),
        * EXCLUDE (line_id), 'INSERTED'
 FROM lines ANTI JOIN fact_ticket_sales USING (ticket_id)

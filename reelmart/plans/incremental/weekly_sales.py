@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.functions.measures import MONEY, count_sum, money_sum, tickets_sold, total_sales
-from reelmart.operators.sets import newest_per_key, union_all
+from reelmart.operators.lookup import without_matches
 from reelmart.operators.series import trailing_mean
+from reelmart.operators.sets import newest_per_key, union_all
 from reelmart.plans.quality.screening import latest_tickets, screen_lines
 from reelmart.schema import FACTS, Field, Table
 from reelmart.session import run_together
@@ -62,7 +63,8 @@ def update_weekly_sales(
     warehouse = Warehouse.open(spark, source)
     folder = target_folder(spark, target)
     run_together(
-        spark, [lambda: _store_fact_totals(warehouse, folder), lambda: _add_lines(warehouse, folder)]
+        spark,
+        [lambda: _store_fact_totals(warehouse, folder), lambda: _add_lines(warehouse, folder)],
     )
     added = (
         newest_per_key(read_table(spark, folder, ADDED_LINES), "ticket_id", ["line_id"])
@@ -87,12 +89,10 @@ def _store_fact_totals(warehouse: Warehouse, folder: str) -> None:
 def _add_lines(warehouse: Warehouse, folder: str) -> None:
     """Append the last line of each ticket outside the facts, unless it was appended before."""
     known_lines = read_or_empty(warehouse.spark, folder, ADDED_LINES)
-    lines = (
-        latest_tickets(screen_lines(warehouse))
-        .join(warehouse.table(FACTS, "ticket_id").distinct(), "ticket_id", "left_anti")
-        .join(known_lines, ["ticket_id", "line_id"], "left_anti")
-    )
-    as_facts = materialize(lines.withColumnRenamed("line_id", FACTS.key), "lines")
+    latest = latest_tickets(screen_lines(warehouse))
+    offered = materialize(latest.join(known_lines, ["ticket_id", "line_id"], "left_anti"), "lines")
+    lines = without_matches(offered, warehouse.table(FACTS), "ticket_id")
+    as_facts = lines.withColumnRenamed("line_id", FACTS.key)
     placed = warehouse.with_table(FACTS, as_facts).tickets("week_start_date", "cinema_city")
     added = placed.withColumnsRenamed({FACTS.key: "line_id", "week_start_date": "week_start"})
     conform(added, ADDED_LINES).write.parquet(table_path(folder, ADDED_LINES.name), mode="append")

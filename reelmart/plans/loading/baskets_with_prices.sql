@@ -1,7 +1,8 @@
 -- Each distinct basket with its price and the list of its tickets' prices.
 SELECT *,
        list_transform(seat_offsets,
-                      lambda seat: round(greatest(basket_price + coalesce(seat, 0), 10), 2)) AS prices
+                      lambda seat: round(greatest(basket_price + coalesce(seat, 0), 10), 2))
+           AS prices
 FROM (
     SELECT *,
            ((base_price + coalesce(CASE WHEN channel_type = 'ONLINE' THEN online_adjustment END, 0))

@@ -4,7 +4,8 @@ WITH options AS (
            list_distinct(list(browser_name)) AS browsers
     FROM dim_channel
 )
-SELECT row_number() OVER (ORDER BY channel_type, pay_method, system_name, browser_name) AS channel_key,
+SELECT row_number() OVER (ORDER BY channel_type, pay_method, system_name, browser_name)
+           AS channel_key,
        *
 FROM (
     SELECT 'ONLINE' AS channel_type, system_name, unnest(browsers) AS browser_name, pay_method

@@ -10,7 +10,8 @@ SELECT strftime(full_date, '%Y%m%d')::INT AS date_key,
        isoyear(full_date)::SMALLINT AS iso_year,
        week(full_date)::SMALLINT AS iso_week
 FROM (
-    SELECT unnest(generate_series(make_date(min(sale_year), 1, 1), make_date(max(sale_year), 12, 31),
+    SELECT unnest(generate_series(make_date(min(sale_year), 1, 1),
+                                  make_date(max(sale_year), 12, 31),
                                   INTERVAL 1 DAY))::DATE AS full_date
     FROM ({{dated_facts}})
 )

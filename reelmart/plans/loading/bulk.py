@@ -31,17 +31,18 @@ class Load(NamedTuple):
 
 def judge_files(warehouse: Warehouse) -> DataFrame:
     """One stored row per file of the ticket feed: LOADED, or REJECTED with its first bad line."""
+    fault = "if(reason IS NULL, NULL, struct(line_no AS bad_line_no, raw_line AS bad_line, reason))"
+    # Finding the least struct takes a sort, so the good lines are first counted away by hashing.
     files = (
         screen_lines(warehouse)
+        .groupBy("file_name", F.expr(f"{fault} AS fault"))
+        .agg(F.expr("count(*) AS lines"), F.expr("min(line_id) AS line_id"))
         .groupBy("file_name")
         .agg(
-            F.expr("count(*) AS line_count"),
-            F.expr("count(reason) AS bad_lines"),
+            F.expr("sum(lines) AS line_count"),
+            F.expr("coalesce(sum(lines) FILTER (WHERE fault IS NOT NULL), 0) AS bad_lines"),
             F.expr("min(line_id) AS first_line_id"),
-            F.expr(
-                """min(struct(line_no AS bad_line_no, raw_line AS bad_line, reason))
-                   FILTER (WHERE reason IS NOT NULL) AS first_fault"""
-            ),
+            F.expr("min(fault) AS first_fault"),
         )
         .selectExpr("*", "first_fault.*", "if(bad_lines = 0, 'LOADED', 'REJECTED') AS status")
         .drop("first_fault")
@@ -49,7 +50,9 @@ def judge_files(warehouse: Warehouse) -> DataFrame:
     return materialize(files, "files")
 
 
-def accepted_facts(feed: DataFrame, files: DataFrame, order: Order, first_fact_id: int) -> DataFrame:
+def accepted_facts(
+    feed: DataFrame, files: DataFrame, order: Order, first_fact_id: int
+) -> DataFrame:
     """The lines of the LOADED ``files`` as facts, numbered in ``order`` without gaps.
 
     Their keys were checked when the files were judged, so no dimension is joined again.

@@ -36,7 +36,8 @@ def price_baskets(spark: SparkSession, source: Source) -> DataFrame:
     A basket without a base price has no price and no total; an unknown channel is not online.
     """
     warehouse = Warehouse.open(spark, source)
-    baskets = warehouse.table(BASKETS).drop("purchased_at", "uploaded_at", "customer_id", "showing_id")
+    unused = ("purchased_at", "uploaded_at", "customer_id", "showing_id")
+    baskets = warehouse.table(BASKETS).drop(*unused)
     channels = warehouse.table(DIM_CHANNEL, "channel_key", "channel_type")
     total = F.aggregate(
         F.expr("coalesce(seat_offsets, array())"),
@@ -55,7 +56,9 @@ def price_baskets(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def allot_ticket_numbers(spark: SparkSession, source: Source, total: int | None = None) -> DataFrame:
+def allot_ticket_numbers(
+    spark: SparkSession, source: Source, total: int | None = None
+) -> DataFrame:
     """Hand out the ticket numbers 1..``total`` to baskets in id order, cutting the last to fit.
 
     By default nine tenths of all tickets that the baskets ask for are handed out.

@@ -12,8 +12,8 @@ from reelmart.functions.showings import showing_attributes
 from reelmart.functions.times import clock_text
 from reelmart.operators.calendars import date_dimension, time_dimension
 from reelmart.operators.lookup import lookup
-from reelmart.operators.sets import newest_per_key, union_all
 from reelmart.operators.numbering import with_row_numbers
+from reelmart.operators.sets import newest_per_key, union_all
 from reelmart.plans.loading.feeds import (
     REJECTED_CUSTOMERS,
     missing_values,
@@ -58,7 +58,7 @@ def build_dim_date(
     start: date | None = None,
     end: date | None = None,
 ) -> DataFrame:
-    """Store the calendar from ``start`` to ``end``, by default the whole years that the facts span."""
+    """Store the calendar from ``start`` to ``end``, by default the whole years of the facts."""
     folder = target_folder(spark, target)
     if start is None or end is None:
         tickets = Warehouse.open(spark, source).tickets("sale_year")
@@ -138,7 +138,7 @@ def load_dim_customer(
 def flatten_showings(
     screenings: DataFrame, cinemas: DataFrame, movies: DataFrame, featured_actor: str
 ) -> DataFrame:
-    """Copy each screening's cinema and movie into it, null if unknown, and derive its attributes."""
+    """Copy each screening's cinema and movie into it, null if unknown; derive its attributes."""
     catalogue = {CINEMAS.key: cinemas, MOVIES.key: movies}
     flat = lookup(screenings, catalogue, DIM_SHOWING.key, "left")
     return conform(flat.withColumns(showing_attributes(featured_actor)), DIM_SHOWING)

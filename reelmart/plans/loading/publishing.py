@@ -29,7 +29,10 @@ def publish_warehouse(warehouse: Warehouse, database: Database) -> None:
         database.create(table, _staged(table))
     run_together(
         database.spark,
-        [partial(database.fill, _staged(table), warehouse.table(table)) for table in WAREHOUSE_TABLES],
+        [
+            partial(database.fill, _staged(table), warehouse.table(table))
+            for table in WAREHOUSE_TABLES
+        ],
     )
     database.execute(_swap_statements(database))
 
@@ -86,4 +89,5 @@ def _constraints(table: Table, database: Database) -> Iterator[str]:
         yield f'ADD UNIQUE ("{column}")'
     if table == FACTS:
         for dimension in DIMENSIONS:
-            yield f'ADD FOREIGN KEY ("{dimension.key}") REFERENCES {database.qualified(dimension.name)}'
+            parent = database.qualified(dimension.name)
+            yield f'ADD FOREIGN KEY ("{dimension.key}") REFERENCES {parent}'

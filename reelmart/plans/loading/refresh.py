@@ -16,7 +16,7 @@ from reelmart.operators.ranking import ascending
 from reelmart.plans.analytics.cinemas import yearly_cinema_rank
 from reelmart.plans.loading.bulk import prepare_load, store_load
 from reelmart.plans.quality.integrity import enforce_constraints
-from reelmart.schema import DIM_DATE, DIMENSIONS, FACTS, WAREHOUSE_TABLES, DateRange
+from reelmart.schema import DIMENSIONS, FACTS, WAREHOUSE_TABLES, DateRange
 from reelmart.session import run_together
 from reelmart.sources.csv_files import write_csv
 from reelmart.sources.fact_table import FactTable
@@ -27,7 +27,7 @@ from reelmart.warehouse import Source, Warehouse
 
 
 def _store_dimensions(warehouse: Warehouse, folder: str) -> None:
-    writes = [partial(write_dimension, warehouse.table(table), folder, table) for table in DIMENSIONS]
+    writes = (partial(write_dimension, warehouse.table(each), folder, each) for each in DIMENSIONS)
     run_together(warehouse.spark, writes)
 
 
@@ -67,7 +67,8 @@ def build_warehouse(
     default to the source's calendar. Files with a bad line are listed in ``rejected_files``.
     """
     given = Warehouse.open(spark, source)
-    warehouse = replace(given, days=DateRange(start or given.calendar.start, end or given.calendar.end))
+    days = DateRange(start or given.calendar.start, end or given.calendar.end)
+    warehouse = replace(given, days=days)
     load, _ = run_together(
         spark, [lambda: prepare_load(warehouse), lambda: enforce_constraints(warehouse, DIMENSIONS)]
     )

@@ -7,7 +7,8 @@ WITH RECURSIVE screenings AS (
 fit AS (
     SELECT *, 0 AS iteration, 1::DOUBLE AS movie_effect, 1::DOUBLE AS cinema_effect FROM screenings
     UNION ALL
-    SELECT *, sum(tickets) OVER (PARTITION BY cinema_id) / sum(movie_effect) OVER (PARTITION BY cinema_id)
+    SELECT *, sum(tickets) OVER (PARTITION BY cinema_id)
+                  / sum(movie_effect) OVER (PARTITION BY cinema_id)
     FROM (
         SELECT cinema_id, movie_id, tickets, iteration + 1,
                sum(tickets) OVER (PARTITION BY movie_id)
@@ -16,7 +17,8 @@ fit AS (
         WHERE iteration < 10
     )
 )
-SELECT kind, member_id, count(*) AS showings, sum(tickets)::BIGINT AS tickets_sold, max(effect) AS effect
+SELECT kind, member_id, count(*) AS showings, sum(tickets)::BIGINT AS tickets_sold,
+       max(effect) AS effect
 FROM (
     SELECT unnest(['CINEMA', 'MOVIE']) AS kind, unnest([cinema_id, movie_id]) AS member_id,
            unnest([cinema_effect, movie_effect]) AS effect, tickets

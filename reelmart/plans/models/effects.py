@@ -10,7 +10,9 @@ from reelmart.schema import DIM_SHOWING
 from reelmart.warehouse import Source, Warehouse
 
 
-def cinema_and_movie_effects(spark: SparkSession, source: Source, iterations: int = 10) -> DataFrame:
+def cinema_and_movie_effects(
+    spark: SparkSession, source: Source, iterations: int = 10
+) -> DataFrame:
     """Model a screening's tickets as its cinema's effect times its movie's effect.
 
     Cinema effects start at 1. Each iteration first scales every movie's effect so that its

@@ -73,7 +73,7 @@ def predict_ticket_prices(
 def predict_showing_demand(
     spark: SparkSession, source: Source, cutoff: date = DEFAULT_CUTOFF
 ) -> DataFrame:
-    """Predict the tickets of each screening from ``cutoff`` on, from what earlier screenings sold."""
+    """Predict the tickets of each screening from ``cutoff`` on, from what earlier ones sold."""
     warehouse = Warehouse.open(spark, source)
     sold = warehouse.totals(warehouse.tickets(), "showing_key")
     showings = _with_features(warehouse.table(DIM_SHOWING), DEMAND_FEATURES)

@@ -14,7 +14,7 @@ from reelmart.warehouse import Source, Warehouse
 MEASURES = ("recency_days", "tx_count", "total_sales")
 
 # Customers are pooled in cells of this many standard deviations before they are clustered.
-CELL_WIDTH = 0.05
+CELL_WIDTH = 0.1
 
 
 def segment_customers(
@@ -22,7 +22,7 @@ def segment_customers(
 ) -> DataFrame:
     """Group buyers into segments by how recently, how often and how much they buy.
 
-    Recency counts back from the latest purchase of all. The three measures are put on a standardised
+    Recency counts back from the latest purchase of all. The measures are put on a standardised
     log scale and clustered by k-means. Segment 0 is the one that bought most recently.
     """
     totals = materialize(
@@ -51,7 +51,7 @@ def segment_customers(
 def _with_points(customers: DataFrame) -> DataFrame:
     """Add ``point``: ln(1 + measure) with mean 0 and variance 1, or 0 where all are equal."""
     logs = [f"log1p(greatest(double({measure}), 0))" for measure in MEASURES]
-    moments = customers.selectExpr(*(f"array(avg({log}), stddev_pop({log}))" for log in logs)).first()
+    moments = customers.selectExpr([f"array(avg({x}), stddev_pop({x}))" for x in logs]).first()
     axes = ", ".join(
         f"({log} - {mean}D) / {spread}D" if spread > 0 else "0D"
         for log, (mean, spread) in zip(logs, moments)
@@ -70,7 +70,7 @@ def _centres(points: DataFrame, segments: int, seed: int) -> list:
         array_to_vector(F.array(*(F.expr(f"avg({axis})") for axis in axes))).alias("features"),
         F.count("*").alias("customers"),
     )
-    clustering = KMeans(k=segments, seed=seed, weightCol="customers", maxIter=100, tol=0.005)
+    clustering = KMeans(k=segments, seed=seed, weightCol="customers", maxIter=100, tol=0.015)
     try:
         few = cells.persist().take(segments + 1)
         if len(few) <= segments:

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmart.functions.measures import money_sum, tickets_sold, total_sales
+from reelmart.functions.dates import date_to_key, key_to_date
+from reelmart.functions.measures import count_sum, money_sum, tickets_sold, total_sales
 from reelmart.operators.constraints import Columns, null_counts, repeated_values
 from reelmart.operators.sets import newest_per_key
 from reelmart.plans.quality.integrity import unknown_keys
@@ -60,7 +61,9 @@ def count_missing_values(spark: SparkSession, source: Source) -> DataFrame:
         for index, column in enumerate(TICKETS.columns)
     )
     lines = with_fields(warehouse.table(TICKET_FEED)).where(_HAS_ALL_FIELDS).selectExpr(*fields)
-    feeds = [Columns(feed.name, warehouse.table(feed), names) for feed, names in LOAD_REQUIRES.items()]
+    feeds = [
+        Columns(feed.name, warehouse.table(feed), names) for feed, names in LOAD_REQUIRES.items()
+    ]
     return null_counts([*feeds, Columns(TICKET_FEED.name, lines, TICKETS.columns)])
 
 
@@ -87,7 +90,7 @@ def find_unknown_keys(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def find_irregular_transactions(spark: SparkSession, source: Source) -> DataFrame:
-    """Find transactions with too many tickets, with differing keys or with a ticket loaded twice."""
+    """Find transactions with too many tickets, differing keys or a ticket loaded twice."""
     return (
         Warehouse.open(spark, source)
         .table(FACTS)
@@ -102,8 +105,50 @@ def find_irregular_transactions(spark: SparkSession, source: Source) -> DataFram
     )
 
 
+def find_impossible_sales(spark: SparkSession, source: Source) -> DataFrame:
+    """Find screenings that sold more seats than their hall has, or sold tickets after their day.
+
+    A twin seat takes two seats. A hall without a positive size cannot be oversold.
+    """
+    warehouse = Warehouse.open(spark, source)
+    daily = (
+        warehouse.table(FACTS)
+        .groupBy("showing_key", "date_key")
+        .agg(tickets_sold(), F.sum("ticket_count").alias("seats_sold"))
+    )
+    too_late = F.when(F.col("date_key") > date_to_key("showing_date"), F.col("tickets_sold"))
+    return (
+        daily.join(warehouse.table(DIM_SHOWING), "showing_key")
+        .withColumn("late_tickets", too_late)
+        .groupBy("showing_key", "showing_date", "hall_size")
+        .agg(count_sum("seats_sold"), count_sum("late_tickets"))
+        .where("late_tickets > 0 OR (hall_size > 0 AND seats_sold > hall_size)")
+    )
+
+
+def feed_delivery_report(spark: SparkSession, source: Source) -> DataFrame:
+    """Rate each month's deliveries of fact files by their faults and by how late their tickets are.
+
+    ``oldest_purchase`` tells how far back those deliveries revise reports that were already run.
+    A ticket is late if it was bought before the month preceding its delivery.
+    """
+    bought = F.when(F.isnull("reason"), key_to_date("date_key"))
+    return (
+        screen_lines(Warehouse.open(spark, source), "received_at")
+        .withColumns({"received_month": F.expr("trunc(received_at, 'month')"), "bought": bought})
+        .groupBy("received_month")
+        .agg(
+            F.expr("count(DISTINCT file_name) AS files"),
+            F.expr("count(*) AS line_count"),
+            F.expr("count(reason) AS bad_lines"),
+            F.expr("count_if(bought < add_months(received_month, -1)) AS late_tickets"),
+            F.expr("min(bought) AS oldest_purchase"),
+        )
+    )
+
+
 def find_hierarchy_conflicts(spark: SparkSession, source: Source) -> DataFrame:
-    """Find ids and names of screenings that would split or merge rows in reports grouped by name."""
+    """Find ids and names that would split or merge the rows of reports grouped by name."""
     links = ", ".join(
         f"""struct('{parent}' AS parent_column, '{child}' AS child_column,
                    string({parent}) AS parent_value, string({child}) AS child_value)"""

@@ -2,7 +2,8 @@
 SELECT *,
        CASE WHEN len(fields) != 10 THEN 'FIELD_COUNT'
             WHEN list_contains(fields, '\N') THEN 'NULL_VALUE'
-            WHEN list_count([ticket_id, transaction_id, date_key, time_key, customer_key, promotion_key,
+            WHEN list_count([ticket_id, transaction_id, date_key, time_key,
+                             customer_key, promotion_key,
                              channel_key, showing_key, ticket_price, ticket_count]) < 10
                 THEN 'BAD_VALUE'
             WHEN date_key NOT IN ({{calendar_keys}})

@@ -15,7 +15,8 @@ filled AS (
     FROM showing_schedule
     UNION ALL BY NAME
     SELECT 'baskets' AS table_name, count(*) AS checked_rows,
-           count(COLUMNS(['purchased_at', 'customer_id', 'showing_id', 'promotion_key', 'channel_key',
+           count(COLUMNS(['purchased_at', 'customer_id', 'showing_id',
+                          'promotion_key', 'channel_key',
                           'base_price']))
     FROM baskets
     UNION ALL BY NAME

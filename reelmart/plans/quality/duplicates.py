@@ -9,23 +9,25 @@ from reelmart.functions.text import match_form
 from reelmart.operators.components import component_roots
 from reelmart.operators.lookup import lookup
 from reelmart.schema import DIM_CUSTOMER
+from reelmart.sources.scratch import materialize
 from reelmart.warehouse import Source, Warehouse
 
 
 def link_duplicate_customers(spark: SparkSession, source: Source) -> DataFrame:
-    """Link accounts that agree in two of name, birth date and address, through chains of any length.
+    """Link accounts that agree in two of name, birth date and address, and chains of those.
 
     Every account gets its person's lowest key as ``person_key`` and their number of ``accounts``.
     Accounts that share two details are each tied to the lowest of them rather than to one another,
     so a placeholder shared by millions of accounts gives millions of links, not their square.
     """
     customers = Warehouse.open(spark, source).table(DIM_CUSTOMER)
-    details = customers.select(
+    comparable = customers.select(
         "customer_key",
         match_form("name").alias("name"),
         F.expr("string(dob) AS dob"),
         match_form("address").alias("address"),
     )
+    details = materialize(comparable, "details")
     # The length keeps names and addresses apart wherever one ends and the other begins.
     clues = details.selectExpr(
         "customer_key",

@@ -1,6 +1,7 @@
 WITH keys AS (
     SELECT 'fact_ticket_sales' AS table_name, fact_id, ticket_id FROM fact_ticket_sales
-    UNION ALL BY NAME SELECT 'dim_customer' AS table_name, customer_key, customer_id FROM dim_customer
+    UNION ALL BY NAME
+    SELECT 'dim_customer' AS table_name, customer_key, customer_id FROM dim_customer
     UNION ALL BY NAME SELECT 'dim_showing' AS table_name, showing_key, showing_id FROM dim_showing
     UNION ALL BY NAME
     SELECT 'dim_promotion' AS table_name, promotion_key, promotion_id FROM dim_promotion

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.dates import is_real_day
 from reelmart.functions.times import is_tick
-from reelmart.operators.constraints import Columns, null_counts, repeated_values
+from reelmart.operators.constraints import Columns, null_counts, surplus_counts
 from reelmart.operators.lookup import with_membership
 from reelmart.operators.sets import union_all
 from reelmart.schema import FACTS, FOREIGN_KEYS, JOINED_DIMENSIONS, Table
@@ -51,19 +51,23 @@ def constraint_violations(warehouse: Warehouse, tables: Sequence[Table]) -> Data
     """Each declared constraint of ``tables`` that is broken, with its number of ``bad_rows``."""
     rows = {table: warehouse.table(table) for table in tables}
     required = [Columns(table.name, rows[table], table.required_columns) for table in tables]
-    findings = [null_counts(required).selectExpr("*", "'NOT NULL' AS rule", "null_rows AS bad_rows")]
-
-    # Integer keys are compared as numbers; the calendar's dates and times as text.
-    for value_type, is_integer in (("bigint", True), ("string", False)):
-        unique = [
-            Columns(table.name, rows[table], names)
-            for table in tables
-            if (names := _unique_columns(table, is_integer))
-        ]
-        if unique:
-            repeats = repeated_values(unique, value_type).drop("key_value")
-            findings.append(repeats.selectExpr("*", "'UNIQUE' AS rule", "occurrences AS bad_rows"))
-
+    integer_keys = [
+        Columns(table.name, rows[table], _unique_columns(table, integers=True)) for table in tables
+    ]
+    other_keys = [
+        rows[table].selectExpr(
+            f"'{table.name}' AS table_name",
+            f"'{column}' AS column_name",
+            f"count({column}) - count(DISTINCT {column}) AS surplus_rows",
+        )
+        for table in tables
+        for column in _unique_columns(table, integers=False)
+    ]
+    repeats = union_all([surplus_counts(integer_keys), *other_keys])
+    findings = [
+        null_counts(required).selectExpr("*", "'NOT NULL' AS rule", "null_rows AS bad_rows"),
+        repeats.selectExpr("*", "'UNIQUE' AS rule", "surplus_rows AS bad_rows"),
+    ]
     if FACTS in rows:
         orphans = unknown_keys(rows[FACTS], warehouse, FACTS)
         findings.append(orphans.selectExpr("*", "'FOREIGN KEY' AS rule", "1L AS bad_rows"))
@@ -75,11 +79,11 @@ def constraint_violations(warehouse: Warehouse, tables: Sequence[Table]) -> Data
     )
 
 
-def _unique_columns(table: Table, is_integer: bool) -> list[str]:
+def _unique_columns(table: Table, integers: bool) -> list[str]:
     return [
         field.name
         for field in table.fields
-        if field.unique and field.type.endswith("int") == is_integer
+        if field.unique and field.type.endswith("int") == integers
     ]
 
 

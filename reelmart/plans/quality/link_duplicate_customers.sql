@@ -5,7 +5,8 @@ WITH RECURSIVE details AS (
     FROM dim_customer
 ),
 links AS (
-    SELECT a.customer_key AS one, b.customer_key AS other FROM details a JOIN details b USING (name, dob)
+    SELECT a.customer_key AS one, b.customer_key AS other
+    FROM details a JOIN details b USING (name, dob)
     UNION SELECT a.customer_key, b.customer_key FROM details a JOIN details b USING (name, address)
     UNION SELECT a.customer_key, b.customer_key FROM details a JOIN details b USING (dob, address)
 ),

@@ -27,7 +27,7 @@ QUARANTINE = Table(
 )
 
 
-def screen_lines(warehouse: Warehouse) -> DataFrame:
+def screen_lines(warehouse: Warehouse, *more_columns: str) -> DataFrame:
     """Every line of the ticket feed with its ten typed values and the ``reason`` it would fail.
 
     The reason is the first that applies of FIELD_COUNT, NULL_VALUE, BAD_VALUE and UNKNOWN_KEY. A
@@ -45,7 +45,7 @@ def screen_lines(warehouse: Warehouse) -> DataFrame:
         with_known_keys(parsed.drop("fields"), warehouse, TICKET_FEED.key)
         .withColumn("reason", F.expr(f"coalesce(malformed, if({keys_known}, NULL, 'UNKNOWN_KEY'))"))
         .withColumn("raw_line", F.expr("if(reason IS NULL, NULL, raw_line)"))
-        .selectExpr(*QUARANTINE.columns, *TICKETS.columns)
+        .selectExpr(*QUARANTINE.columns, *TICKETS.columns, *more_columns)
     )
 
 

@@ -24,7 +24,7 @@ from reelmart.schema import (
 )
 from reelmart.sources.tables import conform
 
-ROWS_PER_TASK = 2_000_000
+ROWS_PER_TASK = 10_000_000
 MIN_ROWS_PER_TASK = 10_000
 
 # Ranges include both ends.

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.plans.loading.refresh import store_warehouse
+from reelmart.plans.reports.exports import run_reports
 from reelmart.plans.synthetic.dimensions import (
     generate_customers,
     generate_showings,
@@ -23,7 +24,8 @@ from reelmart.schema import (
     FACTS,
     DateRange,
 )
-from reelmart.sources.paths import Folder
+from reelmart.sources.paths import Folder, child
+from reelmart.sources.scratch import target_folder
 from reelmart.warehouse import Source, Warehouse
 
 DEFAULT_SEED = 42
@@ -77,6 +79,18 @@ def warehouse_like(
     )
 
 
+def generate_and_report(
+    spark: SparkSession, source: Source, target: Folder | None = None, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Rehearse the whole workload without real data; return the manifest of the exports.
+
+    A stand-in warehouse of the source's size is stored, and the standard reports are run on it.
+    """
+    folder = target_folder(spark, target)
+    warehouse_like(spark, source, folder, seed)
+    return run_reports(spark, folder, child(folder, "reports"))
+
+
 def customers_like(spark: SparkSession, source: Source, seed: int = DEFAULT_SEED) -> DataFrame:
     """Generate as many customers as the source has."""
     count = Warehouse.open(spark, source).table(DIM_CUSTOMER).count()

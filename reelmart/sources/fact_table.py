@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.functions.dates import key_year
@@ -116,7 +116,7 @@ class FactTable:
         return self.spark.read.schema(FACTS.ddl).parquet(self._staging_path).drop(SALE_YEAR)
 
     def commit(self, *, replace: bool) -> None:
-        """Show the staged load to readers all at once, beside the earlier loads or in their place."""
+        """Show the staged load to readers all at once, beside the earlier loads or instead."""
         if replace and exists(self.spark, self.path):
             no_facts = empty_table(self.spark, FACTS).withColumn(LOAD_ID, F.lit(FIRST_LOAD))
             write_rows(no_facts, self.folder, FACTS.name, [LOAD_ID])
@@ -135,14 +135,14 @@ class FactTable:
 
     def rewrite(self, partitions: Collection[Partition], facts: DataFrame) -> None:
         """Make ``facts``, which carry a ``load_id``, the new content of ``partitions``."""
-        written = Observation()
-        seen = F.collect_set(F.array(LOAD_ID, key_year("date_key"))).alias("partitions")
-        rows = _as_stored(facts.observe(written, seen), *PARTITION_COLUMNS)
+        folders = [self._partition_path(partition) for partition in partitions]
+        old_files = {folder: names_in(self.spark, folder, "part-") for folder in folders}
+        rows = _as_stored(facts, *PARTITION_COLUMNS)
         replace_partitions(rows, self.folder, FACTS.name, PARTITION_COLUMNS)
         # Spark only replaces partitions that received a row; the others must become empty.
-        for emptied in set(partitions) - set(map(tuple, written.get["partitions"])):
-            no_facts = empty_table(self.spark, FACTS)
-            no_facts.write.parquet(self._partition_path(emptied), mode="overwrite")
+        for folder, files in old_files.items():
+            if files and names_in(self.spark, folder, "part-") == files:
+                empty_table(self.spark, FACTS).write.parquet(folder, mode="overwrite")
 
     def _loads(self) -> list[int]:
         prefix = f"{LOAD_ID}="

@@ -25,7 +25,7 @@ def _new_folder(spark: SparkSession, label: str) -> TemporaryFolder:
 
 
 def target_folder(spark: SparkSession, target: Folder | None) -> str:
-    """Where a job writes: ``target``, or else a new folder that lasts until the application ends."""
+    """Where a job writes: ``target``, or a new folder that lasts until the application ends."""
     return _new_folder(spark, "output").path if target is None else child(target)
 
 

@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 from reelmart.schema import DIM_CUSTOMER, Table
 from reelmart.sources.paths import Folder, child, exists
 
-# Customers are stored in ranges of their key, so an upsert rewrites only the ranges it touches.
-KEY_RANGE = "key_range"
-KEYS_PER_RANGE = 10_000_000
+# Customers are stored in buckets, and an upsert rewrites only those it touches. A long run of
+# consecutive keys shares a bucket, so a batch of new customers touches few.
+KEY_BUCKET = "key_bucket"
+KEY_BUCKETS = 64
+KEYS_PER_RUN = 10_000_000
 
 
 def table_path(folder: Folder, name: str) -> str:
@@ -66,7 +68,9 @@ def read_or_empty(spark: SparkSession, folder: Folder, table: Table) -> DataFram
     return read_table(spark, folder, table).selectExpr(*table.columns)
 
 
-def write_rows(rows: DataFrame, folder: Folder, name: str, partition_by: Sequence[str] = ()) -> None:
+def write_rows(
+    rows: DataFrame, folder: Folder, name: str, partition_by: Sequence[str] = ()
+) -> None:
     """Store ``rows`` as the table ``name``, replacing an earlier one."""
     rows.write.option("partitionOverwriteMode", "static").parquet(
         table_path(folder, name), mode="overwrite", partitionBy=list(partition_by)
@@ -111,16 +115,16 @@ def upsert_rows(
     replace_partitions(kept.unionByName(rows), folder, name, [partition])
 
 
-def with_key_range(customers: DataFrame) -> DataFrame:
-    """Add the column that the customer dimension is partitioned by."""
-    return customers.withColumn(KEY_RANGE, F.expr(f"{DIM_CUSTOMER.key} div {KEYS_PER_RANGE}"))
+def with_key_bucket(rows: DataFrame, key: str) -> DataFrame:
+    """Add the partition column ``key_bucket`` for an integer key."""
+    return rows.withColumn(KEY_BUCKET, F.expr(f"pmod({key} div {KEYS_PER_RUN}, {KEY_BUCKETS})"))
 
 
 def write_dimension(rows: DataFrame, folder: Folder, table: Table) -> DataFrame:
     """Store a dimension with its declared schema and return what was stored."""
     conformed = conform(rows, table)
     if table == DIM_CUSTOMER:
-        write_rows(with_key_range(conformed), folder, table.name, [KEY_RANGE])
+        write_rows(with_key_bucket(conformed, table.key), folder, table.name, [KEY_BUCKET])
     else:
         write_rows(conformed, folder, table.name)
-    return read_table(rows.sparkSession, folder, table).drop(KEY_RANGE)
+    return read_table(rows.sparkSession, folder, table).drop(KEY_BUCKET)

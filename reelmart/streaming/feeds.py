@@ -25,10 +25,12 @@ from reelmart.schema import (
 from reelmart.sources.paths import Folder
 from reelmart.sources.scratch import materialize, target_folder
 from reelmart.sources.tables import (
+    KEY_BUCKET,
     read_or_empty,
     read_same_partitions,
     replace_partitions,
     upsert_rows,
+    with_key_bucket,
 )
 from reelmart.streaming.runtime import CATCH_UP, Pace, read_stream, run_stream
 from reelmart.streaming.sinks import BatchWriter
@@ -38,10 +40,6 @@ QUARANTINED_LINES = "live_quarantined_lines"
 LATE_BASKETS = "live_late_baskets"
 REJECTED_RECORDS = "live_rejected_customer_records"
 
-# Runs of consecutive customer ids share a bucket, so a batch of new customers touches few of them.
-CUSTOMER_BUCKETS = 1024
-IDS_PER_BUCKET_RUN = 100_000
-
 LIVE_TICKETS = Table("live_ticket_sales", TICKETS.fields)
 
 HOURLY_CHECKOUTS = Table(
@@ -79,7 +77,8 @@ def stream_ticket_lines(
         writer = BatchWriter(folder, batch_id)
         screened = materialize(screen_lines(warehouse.with_table(TICKET_FEED, lines)), "screened")
         writer.append(faulty_lines(screened), QUARANTINED_LINES)
-        writer.append_unseen(loadable_lines(screened).drop("line_id"), LIVE_TICKETS.name, "date_key")
+        tickets = loadable_lines(screened).drop("line_id")
+        writer.append_unseen(tickets, LIVE_TICKETS.name, "date_key")
 
     run_stream(read_stream(warehouse, TICKET_FEED, pace), store, folder, LIVE_TICKETS.name, pace)
     return read_or_empty(spark, folder, LIVE_TICKETS)
@@ -128,10 +127,7 @@ def stream_hourly_checkouts(
 
 
 def stream_customer_records(
-    spark: SparkSession,
-    source: Source,
-    target: Folder | None = None,
-    pace: Pace = CATCH_UP,
+    spark: SparkSession, source: Source, target: Folder | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep every customer's newest record; an older or repeated one changes nothing.
 
@@ -139,15 +135,15 @@ def stream_customer_records(
     go to ``live_rejected_customer_records``.
     """
     folder = target_folder(spark, target)
-    bucket = F.expr(f"pmod(hash(customer_id div {IDS_PER_BUCKET_RUN}), {CUSTOMER_BUCKETS})")
 
     def store(records: DataFrame, batch_id: int) -> None:
         newest, rejected = read_customer_records(records)
         BatchWriter(folder, batch_id).append(rejected, REJECTED_RECORDS)
-        arrived = newest.withColumn("bucket", bucket)
-        stored = read_same_partitions(arrived, folder, LIVE_CUSTOMERS.name, "bucket")
+        arrived = with_key_bucket(newest, "customer_id")
+        stored = read_same_partitions(arrived, folder, LIVE_CUSTOMERS.name, KEY_BUCKET)
         merged = newest_per_key(stored.unionByName(arrived), "customer_id", CUSTOMER_RECENCY)
-        replace_partitions(merged.hint("rebalance", "bucket"), folder, LIVE_CUSTOMERS.name, ["bucket"])
+        in_few_files = merged.repartitionByRange(KEY_BUCKET, "customer_id")
+        replace_partitions(in_few_files, folder, LIVE_CUSTOMERS.name, [KEY_BUCKET])
 
     feed = read_stream(Warehouse.open(spark, source), CUSTOMER_FEED, pace)
     run_stream(feed, store, folder, LIVE_CUSTOMERS.name, pace)

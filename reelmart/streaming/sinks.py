@@ -37,7 +37,7 @@ class BatchWriter:
     def append_unseen(self, rows: DataFrame, name: str, ordered_by: str) -> DataFrame:
         """Append each distinct row that no earlier batch stored.
 
-        ``ordered_by`` is a non-null integer column that grows roughly with time. Files are sorted by
+        ``ordered_by`` is a non-null integer that grows roughly with time. Files are sorted by
         it, and a batch's folder is named after its highest value, so only the stretch of history
         that this batch overlaps is searched. Returns the stored rows of that stretch, old and new,
         with a flag ``is_new``.
@@ -70,7 +70,7 @@ class BatchWriter:
         """
         spark = counts.sparkSession
         groups = [column for column in counts.columns if column != count]
-        current, previous = (f"{name}_{number % 2}" for number in (self.batch_id, self.batch_id + 1))
+        current, previous = f"{name}_{self.batch_id % 2}", f"{name}_{1 - self.batch_id % 2}"
         if self.batch_id > 0:
             earlier = spark.read.schema(counts.schema).parquet(table_path(self.folder, previous))
             counts = counts.unionByName(earlier).groupBy(groups).agg(count_sum(count))

@@ -66,7 +66,7 @@ class Warehouse:
 
     @cached_property
     def calendar(self) -> DateRange:
-        """The purchase days that loads accept: those of the date dimension, or else 2014 to 2026."""
+        """The purchase days that loads accept: the date dimension's, or else 2014 to 2026."""
         if self.days is None and self._has(DIM_DATE):
             first, last = self._stored(DIM_DATE).agg(F.min("full_date"), F.max("full_date")).first()
             return DateRange(first or date.max, last or date.min)

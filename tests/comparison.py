@@ -19,7 +19,8 @@ def run_sql(folder: Path, sql: str) -> pa.Table:
         for path in Path(folder).glob("*.parquet"):
             files = f"{path}/**/*.parquet" if path.is_dir() else path
             connection.execute(
-                f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}', hive_partitioning = false)"
+                f"""CREATE VIEW {path.stem} AS
+                    FROM read_parquet('{files}', hive_partitioning = false)"""
             )
         return connection.sql(sql).to_arrow_table()
 
@@ -49,5 +50,5 @@ def assert_same_table(actual: pa.Table, expected: pa.Table, ordered: bool = Fals
 def assert_matches_definition(
     result: DataFrame, query: Callable, folder: Path, ordered: bool = False
 ) -> None:
-    """``result`` must be what the SQL definition of ``query`` gives over the tables in ``folder``."""
+    """``result`` must be what the SQL definition of ``query`` gives over ``folder``."""
     assert_same_table(result.toArrow(), run_sql(folder, sql_definition(query)), ordered)

@@ -70,7 +70,8 @@ def _facts(draw: Random) -> list[dict]:
         ticket_id=[1] * 200 + list(range(700)),
         transaction_id=[1] * 100 + list(range(400)),
         date_key=in_2018 + 2 * EDGE_DAY_KEYS + IMPOSSIBLE_DAY_KEYS,
-        time_key=4 * [0, 55500, 60000, 115500, 120000, 175500, 180000, 235500] + [100, 6000, 240000],
+        time_key=4 * [0, 55500, 60000, 115500, 120000, 175500, 180000, 235500]
+        + [100, 6000, 240000],
         customer_key=[1] * 20 + list(range(1, 43)),
         promotion_key=[1, 1, 1, 1, 2, 2, 3, 3, 9],
         channel_key=[1, 1, 1, 2, 2, 3, 4, 5, 9],
@@ -102,7 +103,7 @@ def _feed(draw: Random) -> list[dict]:
         *(line(**fields) for fields in clean),
         *odd,
         *({"file_name": "shapes.tsv", "raw_line": text} for text in shapes),
-        line(file_name="keys.tsv", promotion_key=9, channel_key=9, showing_key=-1, ticket_price="?"),
+        line(file_name="keys", promotion_key=9, channel_key=9, showing_key=-1, ticket_price="?"),
     ]
     ids = draw.sample(range(-50, 10**12), len(lines))
     return [{**row, "line_id": line_id} for row, line_id in zip(lines, ids)]
@@ -165,7 +166,8 @@ def write_odd_tables(folder: Path, seed: int = 7) -> Path:
             draw,
             80,
             showing_date=DAYS,
-            showing_time=["05:59:59", "06:00:00", "11:59:00", "12:00:00", "18:00:00", "7:30", " 7", ""],
+            showing_time=["05:59:59", "06:00:00", "11:59:00", "12:00:00", "18:00:00"]
+            + ["7:30", " 7", ""],
             cinema_state=TEXTS[:4],
             **screening,
             **cinema,

@@ -29,12 +29,14 @@ def test_generate_export_reload_and_report(run, tmp_path):
     assert "|500 " in run(f"generate-warehouse --target {first} {sizes}")
 
     run(f"export-fact-files --source {first} --target {files}")
-    run(f"build-warehouse --source {first} --fact-files {files}/fact_ticket_sales.tsv --target {second}")
+    exported = files / "fact_ticket_sales.tsv"
+    run(f"build-warehouse --source {first} --fact-files {exported} --target {second}")
     tickets = ("fact_ticket_sales", "ticket_id", "date_key", "showing_key", "ticket_price")
     assert stored(second, *tickets) == stored(first, *tickets)
 
     assert "max_ma_2wk" in run(f"city-peak-average --source {second} --years 2030 2030 --weeks 2")
     (tmp_path / "days.sql").write_text("SELECT count(*) AS days FROM dw.dim_date;\n")
-    run(f"run-sql-reports --source {second} --reports {tmp_path} --target {reports} --csv {reports}")
+    outputs = f"--target {reports} --csv {reports}"
+    run(f"run-sql-reports --source {second} --reports {tmp_path} {outputs}")
     assert [part.read_text() for part in reports.glob("days.csv/part-*")] == ["days\n90\n"]
     assert (reports / "run_sql_reports.csv").is_dir()

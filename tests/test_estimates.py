@@ -76,7 +76,8 @@ def test_price_quantiles(spark, folder):
 def test_heavy_buyers(spark, folder):
     buyers = exact(
         folder,
-        f"""SELECT sale_year, customer_key, sum(count(*)) OVER (PARTITION BY sale_year)::INT, count(*)
+        f"""SELECT sale_year, customer_key,
+                   sum(count(*)) OVER (PARTITION BY sale_year)::INT, count(*)
             FROM {DATED_TICKETS} GROUP BY sale_year, customer_key""",
     )
     estimates = by_group(rows_of(sketches.estimate_heavy_buyers(spark, folder)))

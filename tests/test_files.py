@@ -29,7 +29,8 @@ def data_records(folder):
 @pytest.mark.usefixtures("as_if_large")
 def test_csv_keeps_awkward_text_and_row_order_across_files(spark, target):
     rows = [(text, str(number)) for number, text in enumerate(AWKWARD)]
-    path = write_csv(spark.createDataFrame(rows, "text string, n string").orderBy("text"), target, "t")
+    report = spark.createDataFrame(rows, "text string, n string").orderBy("text")
+    path = write_csv(report, target, "t")
 
     assert len(list((target / "t.csv").glob("part-*"))) > 1
     assert list(map(tuple, data_records(target / "t.csv"))) == rows

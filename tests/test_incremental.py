@@ -16,7 +16,7 @@ from reelmart.plans.loading.refresh import build_warehouse
 from reelmart.plans.reports.standard import cinema_sales_rank
 from reelmart.schema import FACTS
 from reelmart.sources.fact_table import FactTable
-from reelmart.sources.tables import KEYS_PER_RANGE
+from reelmart.sources.tables import KEYS_PER_RUN
 from tests.tables import data_files, line, rows_of, stored, write_source
 
 # Three good files whose lines are interleaved, and one with a corrupted line made up for the tests.
@@ -60,7 +60,8 @@ def test_a_stopped_load_shows_nothing_and_is_resumed(spark, source, target, monk
 
 def test_all_jobs_work_on_one_warehouse(spark, source, target):
     build_warehouse(spark, write_source(source, ticket_feed=[line(1, "a"), line(2, "a")]), target)
-    later = [line(1, "a"), line(2, "a"), line(1, "b"), line(3, "b"), line(4, "b", date_key=20190101)]
+    later = [line(1, "a"), line(2, "a")]
+    later += [line(1, "b"), line(3, "b"), line(4, "b", date_key=20190101)]
     load_new_files(spark, write_source(source, ticket_feed=later), target)
     assert facts_in(target, "ticket_id") == [(1, 1), (2, 2), (3, 1), (4, 3), (5, 4)]
     audit = audit_loaded_files(spark, target)
@@ -125,11 +126,11 @@ def test_a_year_cannot_be_replaced_by_facts_of_another(spark, source, target):
     assert facts_in(target) == [(1,), (2,)]
 
 
-def test_an_upsert_keeps_keys_and_rewrites_only_touched_ranges(spark, source, target):
-    high = 3 * KEYS_PER_RANGE
+def test_an_upsert_keeps_keys_and_rewrites_only_touched_buckets(spark, source, target):
+    high = 3 * KEYS_PER_RUN
     write_source(source, dim_customer=[{}, {"customer_key": high, "gender": "F"}])
     upsert_dim_customer(spark, source, target)
-    untouched = data_files(target / "dim_customer.parquet" / "key_range=0")
+    untouched = data_files(target / "dim_customer.parquet" / "key_bucket=0")
 
     write_source(source, customer_feed=[{"customer_id": number} for number in (9, 1, 2, 7)])
     merged = upsert_dim_customer(spark, source, target)
@@ -139,7 +140,7 @@ def test_an_upsert_keeps_keys_and_rewrites_only_touched_ranges(spark, source, ta
         (high + 1, 7, None, "INSERTED"),
         (high + 2, 9, None, "INSERTED"),
     ]
-    assert untouched and data_files(target / "dim_customer.parquet" / "key_range=0") == untouched
+    assert untouched and data_files(target / "dim_customer.parquet" / "key_bucket=0") == untouched
     again = upsert_dim_customer(spark, source, target)
     assert rows_of(again, "merge_action") == [("UNCHANGED",)] * 4
 

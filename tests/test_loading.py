@@ -76,11 +76,12 @@ def test_every_kind_of_violation_is_found_once(spark, source):
     write_source(
         source,
         dim_promotion=[{"promotion_id": None}, {"promotion_id": None}],
-        dim_customer=[{"customer_id": 5}, {"customer_id": 5}],
+        dim_customer=[{"customer_id": n} for n in (-65, -64, -1, 0, 63, 64, 2**63 - 1, -1)],
         fact_ticket_sales=[{"showing_key": 9}, {"ticket_price": None}, {"time_key": 1}],
     )
-    assert sorted(rows_of(constraint_violations(Warehouse.open(spark, source), WAREHOUSE_TABLES))) == [
-        ("dim_customer", "customer_id", "UNIQUE", 2),
+    violations = constraint_violations(Warehouse.open(spark, source), WAREHOUSE_TABLES)
+    assert sorted(rows_of(violations)) == [
+        ("dim_customer", "customer_id", "UNIQUE", 1),
         (FACTS.name, "showing_key", "FOREIGN KEY", 1),
         (FACTS.name, "ticket_price", "NOT NULL", 1),
         (FACTS.name, "time_key", "FOREIGN KEY", 1),
@@ -135,7 +136,8 @@ def test_baskets_become_priced_tickets_or_are_set_aside(spark, source, target):
         (4, 2, 180500, Decimal("16.03")),
     ]
     reasons = ["NULL_BASE_PRICE", "NO_SEATS", "UNKNOWN_CUSTOMER", "UNKNOWN_CHANNEL"]
-    assert stored(target, "rejected_baskets", "transaction_id", "reason") == list(enumerate(reasons, 1))
+    rejected = stored(target, "rejected_baskets", "transaction_id", "reason")
+    assert rejected == list(enumerate(reasons, start=1))
 
 
 @pytest.mark.parametrize(
@@ -148,8 +150,9 @@ def test_only_the_last_basket_is_cut(spark, source, total, ranges):
 
 
 def test_a_rejected_customer_record_does_not_hide_an_older_one(spark, source, target):
-    records = [{"name": ""}, {"name": None, "updated_at": datetime(2026, 1, 1)}, {"customer_id": None}]
-    customers = dimensions.load_dim_customer(spark, write_source(source, customer_feed=records), target)
+    nameless = {"name": None, "updated_at": datetime(2026, 1, 1)}
+    write_source(source, customer_feed=[{"name": ""}, nameless, {"customer_id": None}])
+    customers = dimensions.load_dim_customer(spark, source, target)
     assert rows_of(customers) == [(1, 1, "", None, None, None)]
     rejected = stored(target, "rejected_customer_records", "record_id", "reason")
     assert rejected == [(2, "NULL_NAME"), (3, "NULL_CUSTOMER_ID")]
@@ -164,7 +167,8 @@ def test_a_screening_follows_its_last_usable_entry(spark, source, target):
     showings = dimensions.build_dim_showing(spark, source, target, featured_actor="Bo")
     columns = ("hall_size_category", "cinema_id", "cinema_name", "has_featured_actor")
     assert rows_of(showings, *columns) == [(None, 9, None, True)]
-    assert stored(target, "rejected_schedule_entries", "entry_id", "reason") == [(3, "NULL_STARTS_AT")]
+    rejected = stored(target, "rejected_schedule_entries", "entry_id", "reason")
+    assert rejected == [(3, "NULL_STARTS_AT")]
 
 
 @pytest.mark.parametrize(("last_day", "days"), [(1, 0), (2, 1), (31, 30)])

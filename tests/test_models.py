@@ -58,7 +58,8 @@ def test_prices_beat_the_mean_without_seeing_held_out_prices(spark, data):
     assert error_ratio(result.ticket_price, result.predicted_price, mean) <= 0.7
 
     free_later = F.expr("if(date_key < 20250101, ticket_price, 0.0)")
-    changed = warehouse.with_table(FACTS, warehouse.table(FACTS).withColumn("ticket_price", free_later))
+    repriced = warehouse.table(FACTS).withColumn("ticket_price", free_later)
+    changed = warehouse.with_table(FACTS, repriced)
     again = predict_ticket_prices(spark, changed).orderBy("fact_id").toPandas()
     assert list(again.predicted_price) == list(result.predicted_price)
 
@@ -67,7 +68,8 @@ def test_every_later_ticket_gets_a_price(spark, hard_folder):
     later = """SELECT fact_id, ticket_price FROM fact_ticket_sales
                NATURAL JOIN dim_showing NATURAL JOIN dim_channel NATURAL JOIN dim_promotion
                WHERE date_key >= 20250101"""
-    assert_predicts_for(predict_ticket_prices(spark, hard_folder), "predicted_price", hard_folder, later)
+    result = predict_ticket_prices(spark, hard_folder)
+    assert_predicts_for(result, "predicted_price", hard_folder, later)
 
 
 def test_demand_beats_the_mean(spark, data):
@@ -75,7 +77,8 @@ def test_demand_beats_the_mean(spark, data):
     mean = one_value(
         data / "sf0.01",
         """SELECT count(fact_id) / count(DISTINCT showing_key)
-           FROM dim_showing NATURAL LEFT JOIN fact_ticket_sales WHERE showing_date < '2025-01-01'""",
+           FROM dim_showing NATURAL LEFT JOIN fact_ticket_sales
+           WHERE showing_date < '2025-01-01'""",
     )
     assert error_ratio(result.tickets_sold, result.predicted_tickets, mean) <= 0.9
 
@@ -105,7 +108,8 @@ def test_the_forecast_beats_the_eight_week_mean(spark, data, first_week):
 
 def test_steady_sales_are_forecast_unchanged_whatever_follows(spark, source):
     days = [date(2025, 12, 28) - timedelta(weeks=back) for back in range(70)]
-    facts = [{"date_key": day_key(day)} for day in days] + [{"date_key": 20251229, "ticket_price": 999}]
+    facts = [{"date_key": day_key(day)} for day in days]
+    facts.append({"date_key": 20251229, "ticket_price": 999})
     forecast = forecast_weekly_city_sales(spark, write_source(source, fact_ticket_sales=facts))
     assert [week.forecast_sales for week in forecast.collect()] == pytest.approx([10] * 52)
 
@@ -113,13 +117,16 @@ def test_steady_sales_are_forecast_unchanged_whatever_follows(spark, source):
 def test_every_known_city_gets_a_year_of_forecasts(spark, hard_folder):
     weeks = """
         WITH sales AS (
-            SELECT cinema_city AS city, try_strptime(date_key::VARCHAR, '%Y%m%d') AS day, ticket_price
+            SELECT cinema_city AS city, try_strptime(date_key::VARCHAR, '%Y%m%d') AS day,
+                   ticket_price
             FROM fact_ticket_sales NATURAL JOIN dim_showing)
-        SELECT cinema_city, week_start, coalesce(sum(ticket_price), 0)::DECIMAL(18, 2) AS actual_sales
+        SELECT cinema_city, week_start,
+               coalesce(sum(ticket_price), 0)::DECIMAL(18, 2) AS actual_sales
         FROM (SELECT DISTINCT city AS cinema_city,
                      DATE '2025-12-29' + 7 * unnest(range(52))::INT AS week_start
               FROM sales WHERE day < '2025-12-29')
-        LEFT JOIN sales ON city IS NOT DISTINCT FROM cinema_city AND date_trunc('week', day) = week_start
+        LEFT JOIN sales
+          ON city IS NOT DISTINCT FROM cinema_city AND date_trunc('week', day) = week_start
         GROUP BY ALL"""
     result = forecast_weekly_city_sales(spark, hard_folder)
     assert_predicts_for(result, "forecast_sales", hard_folder, weeks)
@@ -142,7 +149,8 @@ def test_every_buyer_gets_a_segment(spark, hard_folder):
         SELECT customer_key, (max(max(day)) OVER () - max(day))::INT AS recency_days,
                count(DISTINCT transaction_id) AS tx_count,
                sum(ticket_price)::DECIMAL(18, 2) AS total_sales
-        FROM (SELECT *, try_strptime(date_key::VARCHAR, '%Y%m%d')::DATE AS day FROM fact_ticket_sales)
+        FROM (SELECT *, try_strptime(date_key::VARCHAR, '%Y%m%d')::DATE AS day
+              FROM fact_ticket_sales)
         WHERE day IS NOT NULL GROUP BY customer_key"""
     assert_predicts_for(segment_customers(spark, hard_folder), "segment", hard_folder, buyers)
 
@@ -163,7 +171,7 @@ def split_histories(folder):
 
 
 def checked_lists(result, remaining):
-    """Each customer's recommendations, after checking that they are complete, distinct and unseen."""
+    """Each customer's recommendations, which must be complete, distinct and unseen."""
     lists = defaultdict(list)
     for customer, position, movie in sorted(rows_of(result)):
         lists[customer].append(movie)
@@ -172,7 +180,8 @@ def checked_lists(result, remaining):
     assert lists.keys() <= remaining.keys()
     for customer, seen in remaining.items():
         eligible = catalogue - seen
-        assert len(lists[customer]) == len(eligible & set(lists[customer])) == min(10, len(eligible))
+        picks = lists[customer]
+        assert len(picks) == len(eligible & set(picks)) == min(10, len(eligible))
     return lists
 
 

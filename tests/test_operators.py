@@ -120,8 +120,10 @@ def test_lookup_spreads_a_hot_key_and_loses_nothing(spark, hot_key):
 @pytest.mark.parametrize("threshold", [-1, 100, 10**6])
 def test_membership_is_the_same_by_every_route(spark, set_conf, threshold):
     set_conf("spark.sql.autoBroadcastJoinThreshold", threshold)
-    rows = spark.createDataFrame([(1, 1, 500), (2, 500, 5000), (3, None, 1)], "id int, a long, b long")
-    flagged = with_membership(rows, {"a": spark.range(3).toDF("a"), "b": spark.range(999).toDF("b")}, "id")
+    keys = [(1, 1, 500), (2, 500, 5000), (3, None, 1)]
+    rows = spark.createDataFrame(keys, "id int, a bigint, b bigint")
+    members = {"a": spark.range(3).toDF("a"), "b": spark.range(999).toDF("b")}
+    flagged = with_membership(rows, members, "id")
     expected = [(1, True, True), (2, False, False), (3, None, True)]
     assert sorted(rows_of(flagged, "id", "known_a", "known_b")) == expected
 

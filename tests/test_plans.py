@@ -46,7 +46,7 @@ def test_a_stored_warehouse_is_read_one_year_at_a_time(spark, odd_folder, target
 @pytest.mark.usefixtures("as_if_large")
 def test_facts_are_added_up_before_they_meet_the_screenings(spark, odd_folder, plan_of):
     _, below_join = plan_of(cinema_sales_rank(spark, odd_folder)).split("SortMergeJoin")
-    assert re.search(r"HashAggregate\(keys=\[showing_key#\w+\], functions=\[partial_sum", below_join)
+    assert re.search(r"keys=\[showing_key#\w+\], functions=\[partial_sum", below_join)
 
 
 @pytest.mark.usefixtures("as_if_large")

@@ -71,7 +71,10 @@ def test_browsers_count_online_transactions_not_tickets(spark, source):
     write_source(
         source,
         dim_channel=[{"browser_name": "Web"}, {"channel_type": "online", "browser_name": "Web"}],
-        fact_ticket_sales=[{}, {}, {}, {"transaction_id": 2}, {"transaction_id": 3, "channel_key": 2}],
+        fact_ticket_sales=[
+            *({"transaction_id": number} for number in (1, 1, 1, 2)),
+            {"transaction_id": 3, "channel_key": 2},
+        ],
     )
     assert rows_of(standard.browser_rank(spark, source)) == [(None, "Web", 2, 1)]
 
@@ -101,7 +104,8 @@ def test_short_frames_count_and_can_win(spark, source):
 
 
 def test_missing_weeks_are_skipped_and_the_year_ends_midweek(spark, source):
-    facts = weekly_facts([(1, 10), (3, 30), (53, 50)]) + [{"date_key": 20190101, "ticket_price": 99}]
+    facts = weekly_facts([(1, 10), (3, 30), (53, 50)])
+    facts.append({"date_key": 20190101, "ticket_price": 99})
     write_source(source, fact_ticket_sales=facts)
     trend = standard.weekly_sales_trend(spark, source)
     assert rows_of(trend) == [(monday(1), 10, 10), (monday(3), 30, 20), (monday(53), 50, 30)]
@@ -156,7 +160,8 @@ def test_sql_can_use_the_dw_namespace_and_age(spark, data):
     register_views(Warehouse.open(spark, data / "sf0.001"))
     report = spark.sql(
         """
-        SELECT director_name, movie_title, sum(ticket_price) AS total_sales, count(*) AS tickets_sold,
+        SELECT director_name, movie_title,
+               sum(ticket_price) AS total_sales, count(*) AS tickets_sold,
                (rank() OVER (PARTITION BY director_name ORDER BY sum(ticket_price) DESC))::BIGINT
                    AS movie_rank
         FROM dw.fact_ticket_sales

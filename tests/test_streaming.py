@@ -64,7 +64,8 @@ def test_batches_order_and_replays_do_not_matter(spark, odd_folder, source, targ
         (
             feeds.stream_customer_records,
             feeds.REJECTED_RECORDS,
-            "SELECT DISTINCT record_id FROM customer_feed WHERE customer_id IS NULL OR name IS NULL",
+            """SELECT DISTINCT record_id FROM customer_feed
+               WHERE customer_id IS NULL OR name IS NULL""",
         ),
     ],
 )
@@ -89,7 +90,8 @@ def test_a_line_that_comes_again_much_later_is_stored_once(spark, source, target
     for number, lines in enumerate(batches):
         write_table(inbox / f"{number}.parquet", schema.TICKET_FEED, lines)
         tickets = feeds.stream_ticket_lines(spark, source, target)
-    assert sorted(rows_of(tickets, "ticket_id", "ticket_price")) == [(1, 47.5), (1, 48), (2, 10), (3, 10)]
+    expected = [(1, 47.5), (1, 48), (2, 10), (3, 10)]
+    assert sorted(rows_of(tickets, "ticket_id", "ticket_price")) == expected
     assert stored(target, feeds.QUARANTINED_LINES, "reason") == [("BAD_VALUE",)]
 
 

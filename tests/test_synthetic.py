@@ -9,6 +9,7 @@ import pytest
 
 from reelmart import DateRange, Warehouse
 from reelmart.plans.extracts.tickets import sample_transactions
+from reelmart.plans.reports.exports import run_reports
 from reelmart.plans.reports.standard import STANDARD_REPORTS
 from reelmart.plans.synthetic import dimensions, warehouses
 from reelmart.plans.synthetic.sales import generate_sales
@@ -81,7 +82,8 @@ def test_baskets_share_existing_keys_and_follow_the_price_rules(spark, source):
         dim_promotion=[{}, {"discount": 99}],
         dim_channel=[{}, {"channel_type": "online"}],
     )
-    facts = generate_sales(Warehouse.open(spark, source), 200_003, 42).orderBy("ticket_id").toPandas()
+    generated = generate_sales(Warehouse.open(spark, source), 200_003, 42)
+    facts = generated.orderBy("ticket_id").toPandas()
     assert list(facts.ticket_id) == list(range(1, 200_004))
     assert facts.transaction_id[0] == 1 and set(np.diff(facts.transaction_id)) == {0, 1}
     assert_uniform(facts.groupby("transaction_id").size().iloc[:-1], range(1, 7))
@@ -154,6 +156,11 @@ def test_stand_ins_have_the_size_of_their_source(spark, odd_folder):
     assert warehouses.sales_like(spark, odd_folder).count() == sizes[FACTS.name] == 901
 
 
+def test_a_rehearsal_reports_on_the_warehouse_it_generated(spark, odd_folder, target):
+    manifest = warehouses.generate_and_report(spark, odd_folder, target)
+    assert_matches_definition(manifest, run_reports, target)
+
+
 def test_an_empty_source_gives_an_empty_stand_in(spark, empty_folder):
     assert (FACTS.name, 0, None, None) in rows_of(warehouses.warehouse_like(spark, empty_folder))
 
