@@ -9,6 +9,7 @@ from hashlib import blake2b
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from reelmart.functions.text import text_list
 from reelmart.schema import DateRange
 
 _DOUBLE_BITS = 53
@@ -43,9 +44,9 @@ class Draws:
         """True with the given probability."""
         return self.real(tag) < probability
 
-    def choice(self, tag: str, values: Sequence[object]) -> Column:
+    def choice(self, tag: str, values: Sequence[str]) -> Column:
         """One of ``values``. Equally long lists drawn under one tag use the same position."""
-        return F.lit(list(values))[self.integer(tag, 0, len(values) - 1)]
+        return text_list(values)[self.integer(tag, 0, len(values) - 1)]
 
     def day(self, tag: str, within: DateRange) -> Column:
         """A day of a date range."""

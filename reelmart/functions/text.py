@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+import json
+from collections.abc import Sequence
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def text_list(values: Sequence[str]) -> Column:
+    """A constant array of texts, passed to Spark in one piece rather than value by value."""
+    return F.from_json(F.lit(json.dumps(values)), "array<string>")
+
+
 def _numbered_label(pattern: str, number: str) -> Column:
     return F.expr(f"CASE WHEN {number} IS NOT NULL THEN format_string('{pattern}', {number}) END")
 

@@ -12,7 +12,7 @@ from reelmart.sources.paths import Folder
 from reelmart.sources.scratch import target_folder
 from reelmart.sources.tables import (
     KEY_BUCKET,
-    is_stored,
+    has_partitions,
     upsert_rows,
     with_key_bucket,
     write_dimension,
@@ -31,7 +31,7 @@ def upsert_dim_customer(
     """
     warehouse = Warehouse.open(spark, source)
     folder = target_folder(spark, target)
-    if not is_stored(spark, folder, DIM_CUSTOMER.name):
+    if not has_partitions(spark, folder, DIM_CUSTOMER.name, KEY_BUCKET):
         write_dimension(warehouse.table(DIM_CUSTOMER), folder, DIM_CUSTOMER)
     stored = Warehouse(spark, folder)
 

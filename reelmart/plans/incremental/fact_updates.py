@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.dates import key_year
 from reelmart.functions.measures import tickets_sold, total_sales
-from reelmart.operators.merging import Changes, upsert_changes
+from reelmart.operators.merging import upsert_changes
 from reelmart.operators.sets import oldest_per_key, union_all
 from reelmart.plans.quality.screening import (
     QUARANTINE,
@@ -47,22 +47,19 @@ def merge_fact_feed(spark: SparkSession, source: Source, target: Folder | None =
 
     table, incoming = run_together(spark, [lambda: _fact_table(warehouse, folder), screen_feed])
     changes = upsert_changes(table.read_partitioned(), incoming, FACTS, "ticket_id", "line_id")
-    _apply(table, changes)
+    _update(table, changes.updates)
+    if not changes.inserts.isEmpty():
+        table.append(changes.inserts)
     return changes.mark(table.read())
 
 
-def _apply(table: FactTable, changes: Changes) -> None:
+def _update(table: FactTable, updates: DataFrame) -> None:
     """Rewrite the partitions that a changed fact enters or leaves. It stays within its load."""
-    placed = union_all(
-        [
-            changes.updates.selectExpr("*", f"before.{ORIGIN}", f"before.{LOAD_ID}"),
-            changes.inserts.withColumn(LOAD_ID, F.lit(FIRST_LOAD)),
-        ]
-    )
+    placed = updates.selectExpr("*", f"before.{ORIGIN}", f"before.{LOAD_ID}")
     years = F.explode(F.array(key_year("date_key"), f"before.{SALE_YEAR}"))
-    touched = [tuple(row) for row in placed.select(LOAD_ID, years).dropna().distinct().collect()]
+    touched = [tuple(row) for row in placed.select(LOAD_ID, years).distinct().collect()]
     if touched:
-        kept = table.read_partitions(touched).join(changes.updates, FACTS.key, "left_anti")
+        kept = table.read_partitions(touched).join(updates, FACTS.key, "left_anti")
         table.rewrite(touched, union_all([kept, placed.drop("before")]))
 
 

@@ -23,7 +23,8 @@ def load_new_files(
 
     A run takes at most ``max_files`` and leaves the rest to the next. Its facts and its record of
     loaded and rejected files become visible together, so a run that stops loses and repeats
-    nothing. ``fact_id`` continues without gaps, file by file.
+    nothing. ``fact_id`` continues without gaps, file by file. A rejected file counts as finished,
+    so its correction must be sent under a new name.
     """
     warehouse = Warehouse.open(spark, source)
     table = FactTable(spark, child(target))

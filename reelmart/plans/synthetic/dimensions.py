@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.functions.draws import Draws
-from reelmart.functions.text import cinema_label, comma_joined, movie_label
+from reelmart.functions.text import cinema_label, comma_joined, movie_label, text_list
 from reelmart.functions.times import TICKS_PER_DAY, TICKS_PER_HOUR, tick_attributes
 from reelmart.plans.loading.dimensions import channel_dimension, flatten_showings
 from reelmart.plans.synthetic import vocabulary
@@ -58,9 +58,7 @@ def _day_in_years(draws: Draws, tag: str, years: tuple[int, int]) -> Column:
     return F.make_date(*(draws.integer(f"{tag} {part}", *span) for part, span in parts.items()))
 
 
-def _record(
-    draws: Draws, records: Sequence[tuple], columns: Sequence[str]
-) -> dict[str, Column]:
+def _record(draws: Draws, records: Sequence[tuple], columns: Sequence[str]) -> dict[str, Column]:
     """The fields of one drawn record, by column name."""
     fields = zip(columns, zip(*records))
     return {column: draws.choice(columns[0], values) for column, values in fields}
@@ -171,8 +169,8 @@ def standard_promotions(spark: SparkSession) -> DataFrame:
 def standard_channels(spark: SparkSession) -> DataFrame:
     """Every standard pay method offline, and online with every standard system and browser."""
     options = id_range(spark, 1, "one").select(
-        F.lit(list(vocabulary.PAY_METHODS)).alias("pay_methods"),
-        F.lit(list(vocabulary.SYSTEMS)).alias("systems"),
-        F.lit(list(vocabulary.BROWSERS)).alias("browsers"),
+        text_list(vocabulary.PAY_METHODS).alias("pay_methods"),
+        text_list(vocabulary.SYSTEMS).alias("systems"),
+        text_list(vocabulary.BROWSERS).alias("browsers"),
     )
     return channel_dimension(options)

@@ -1,7 +1,5 @@
 """The values that generated rows are drawn from. All people and places are invented."""
 
-from datetime import date
-
 FIRST_NAMES = (
     "Anvel", "Brisa", "Corven", "Dalith", "Elsmer", "Fenna", "Garrow",
     "Halvi", "Ismene", "Jorrel", "Kessa", "Lorvin", "Mirel", "Norra",
@@ -29,11 +27,11 @@ CINEMA_PLACES = (
 
 # Name, birth date and gender.
 DIRECTORS = (
-    ("Odrin Vashmere", date(1946, 3, 9), "M"),
-    ("Perella Tolvane", date(1961, 11, 21), "F"),
-    ("Quillon Marsk", date(1968, 5, 2), "M"),
-    ("Rhosyn Eldquist", date(1977, 9, 14), "F"),
-    ("Soren Ulvarro", date(1985, 1, 27), "M"),
+    ("Odrin Vashmere", "1946-03-09", "M"),
+    ("Perella Tolvane", "1961-11-21", "F"),
+    ("Quillon Marsk", "1968-05-02", "M"),
+    ("Rhosyn Eldquist", "1977-09-14", "F"),
+    ("Soren Ulvarro", "1985-01-27", "M"),
 )
 GENRES = ("Action", "Animation", "Comedy", "Drama", "Horror", "Romance", "Sci-Fi", "Thriller")
 LANGUAGES = ("Marovian", "Ostrevian", "Pellandic", "Quenish", "Veldorian")

@@ -1,7 +1,7 @@
 """The stored fact table: Parquet folders ``load_id=<n>/sale_year=<yyyy>``.
 
-Years let reports skip and corrections rewrite most of the table. Loads let new files arrive all
-at once. Any Parquet reader can read the table.
+Years let reports and corrections leave most of the table alone. Loads let new files arrive all at
+once. Any Parquet reader can read the table.
 """
 
 from __future__ import annotations
@@ -18,6 +18,8 @@ from reelmart.sources.paths import child, exists, names_in, publish
 from reelmart.sources.tables import (
     conform,
     empty_table,
+    has_partitions,
+    is_stored,
     read_table,
     replace_partitions,
     table_path,
@@ -60,6 +62,11 @@ def _as_stored(facts: DataFrame, *folders: str) -> DataFrame:
     return typed.sortWithinPartitions(*folders, "date_key")
 
 
+def _write_log(file_log: DataFrame | None, load_path: str) -> None:
+    if file_log is not None:
+        write_rows(conform(file_log, FILE_LOG), child(load_path, _LOG_FOLDER), FILE_LOG.name)
+
+
 @dataclass(frozen=True)
 class FactTable:
     """The fact table of the warehouse in ``folder``. One job at a time may write to it."""
@@ -72,8 +79,9 @@ class FactTable:
         return table_path(self.folder, FACTS.name)
 
     def exists(self) -> bool:
-        """Whether a load has finished."""
-        return bool(self._loads())
+        """Whether a load has finished. Raises if the folder holds facts in another layout."""
+        has_loads = has_partitions(self.spark, self.folder, FACTS.name, LOAD_ID)
+        return has_loads or is_stored(self.spark, self.folder, FACTS.name)
 
     def read(self) -> DataFrame:
         """All facts, in their declared columns."""
@@ -102,36 +110,23 @@ class FactTable:
         candidates = [(load, year) for load in self._loads()]
         return [each for each in candidates if exists(self.spark, self._partition_path(each))]
 
-    def stage(self, facts: DataFrame, file_log: DataFrame | None = None) -> DataFrame:
-        """Write the next load where no reader sees it yet, and return its facts for checking.
-
-        What a stopped job left staged is replaced.
-        """
-        _as_stored(facts, SALE_YEAR).write.option("partitionOverwriteMode", "static").parquet(
-            self._staging_path, mode="overwrite", partitionBy=SALE_YEAR
-        )
-        if file_log is not None:
-            log_folder = child(self._staging_path, _LOG_FOLDER)
-            write_rows(conform(file_log, FILE_LOG), log_folder, FILE_LOG.name)
-        return self.spark.read.schema(FACTS.ddl).parquet(self._staging_path).drop(SALE_YEAR)
-
-    def commit(self, *, replace: bool) -> None:
-        """Show the staged load to readers all at once, beside the earlier loads or instead."""
-        if replace and exists(self.spark, self.path):
-            no_facts = empty_table(self.spark, FACTS).withColumn(LOAD_ID, F.lit(FIRST_LOAD))
-            write_rows(no_facts, self.folder, FACTS.name, [LOAD_ID])
-        load = max(self._loads(), default=FIRST_LOAD - 1) + 1
-        publish(self.spark, self._staging_path, self._load_path(load))
-
     def replace(self, facts: DataFrame, file_log: DataFrame | None = None) -> None:
-        """Make ``facts`` the whole table. The earlier one stays readable while they are written."""
-        self.stage(facts, file_log)
-        self.commit(replace=True)
+        """Make ``facts`` the whole table, in place of all earlier loads and their file logs."""
+        rows = _as_stored(facts.withColumn(LOAD_ID, F.lit(FIRST_LOAD)), *PARTITION_COLUMNS)
+        write_rows(rows, self.folder, FACTS.name, PARTITION_COLUMNS)
+        _write_log(file_log, self._load_path(FIRST_LOAD))
 
     def append(self, facts: DataFrame, file_log: DataFrame | None = None) -> None:
-        """Add a load. Readers see all of it or, if the job stops early, none of it."""
-        self.stage(facts, file_log)
-        self.commit(replace=False)
+        """Add a load. Readers see all of it or, if the job stops early, none of it.
+
+        It is written to a staging folder, which the next attempt reuses, and then moved in.
+        """
+        staging = child(self.folder, "_staging")
+        staged = table_path(staging, FACTS.name)
+        write_rows(_as_stored(facts, SALE_YEAR), staging, FACTS.name, [SALE_YEAR])
+        _write_log(file_log, staged)
+        load = max(self._loads(), default=FIRST_LOAD - 1) + 1
+        publish(self.spark, staged, self._load_path(load))
 
     def rewrite(self, partitions: Collection[Partition], facts: DataFrame) -> None:
         """Make ``facts``, which carry a ``load_id``, the new content of ``partitions``."""
@@ -154,7 +149,3 @@ class FactTable:
     def _partition_path(self, partition: Partition) -> str:
         load, year = partition
         return child(self._load_path(load), f"{SALE_YEAR}={year}")
-
-    @property
-    def _staging_path(self) -> str:
-        return child(self.folder, "_staging", FACTS.name)

@@ -39,7 +39,7 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.isDirectory(location)
 
 
-def names_in(spark: SparkSession, folder: str, prefix: str) -> list[str]:
+def names_in(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
     """The sorted names in ``folder`` that start with ``prefix``; none if the folder is missing."""
     file_system, location = _locate(spark, folder)
     if not file_system.isDirectory(location):

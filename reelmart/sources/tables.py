@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.schema import DIM_CUSTOMER, Table
-from reelmart.sources.paths import Folder, child, exists
+from reelmart.sources.paths import Folder, child, exists, is_folder, names_in
 
 # Customers are stored in buckets, and an upsert rewrites only those it touches. A long run of
 # consecutive keys shares a bucket, so a batch of new customers touches few.
@@ -30,6 +30,20 @@ def is_stored(spark: SparkSession, folder: Folder, name: str) -> bool:
     return exists(spark, child(table_path(folder, name), "_SUCCESS"))
 
 
+def has_partitions(spark: SparkSession, folder: Folder, name: str, column: str) -> bool:
+    """Whether the table ``name`` has any partition by ``column``.
+
+    Raises if it is stored in some other way, since updating it by partition would damage it.
+    """
+    path = table_path(folder, name)
+    if not exists(spark, path):
+        return False
+    entries = [entry for entry in names_in(spark, path) if not entry.startswith(("_", "."))]
+    if not is_folder(spark, path) or not all(entry.startswith(f"{column}=") for entry in entries):
+        raise ValueError(f"{path} is not partitioned by {column}; copy it with store_warehouse")
+    return bool(entries)
+
+
 def conform(rows: DataFrame, table: Table) -> DataFrame:
     """Give ``rows`` the columns, order and types of ``table``.
 
@@ -93,11 +107,10 @@ def replace_partitions(
 def read_same_partitions(rows: DataFrame, folder: Folder, name: str, partition: str) -> DataFrame:
     """The stored rows of the partitions that occur in ``rows``; none if there is no table yet."""
     spark = rows.sparkSession
-    path = table_path(folder, name)
-    if not exists(spark, path):
+    if not has_partitions(spark, folder, name, partition):
         return rows.limit(0)
     touched = [row[partition] for row in rows.select(partition).distinct().collect()]
-    stored = spark.read.schema(rows.schema).parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(table_path(folder, name))
     return stored.where(F.col(partition).isin(touched)).select(rows.columns)
 
 

@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager, nullcontext
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from reelmart.schema import Table
-from reelmart.session import SHUFFLE_PARTITIONS, shuffle_partitions
+from reelmart.session import SHUFFLE_PARTITIONS, session_settings
 from reelmart.sources.paths import child, is_folder
 from reelmart.sources.scratch import scratch_scope
 from reelmart.sources.tables import table_path
@@ -72,24 +71,12 @@ def run_stream(
         .trigger(**trigger)
         .foreachBatch(scratch_scope()(store_batch))
     )
-    with _few_state_stores(rows.sparkSession) if mode == "complete" else nullcontext():
+    # A complete result is small, yet every shuffle partition would commit a state store per batch.
+    # The stream copies the session's settings as it starts, so they are restored right after.
+    few_stores = {SHUFFLE_PARTITIONS: STATE_PARTITIONS} if mode == "complete" else {}
+    with session_settings(rows.sparkSession, few_stores):
         query = writer.start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
-
-
-@contextmanager
-def _few_state_stores(spark: SparkSession) -> Iterator[None]:
-    """Let a stream that starts in this block keep its small state in few partitions.
-
-    Each shuffle partition commits a state store per batch, even an empty one. A stream copies the
-    session's settings as it starts, so the caller's value can be restored right after.
-    """
-    partitions = shuffle_partitions(spark)
-    spark.conf.set(SHUFFLE_PARTITIONS, min(partitions, STATE_PARTITIONS))
-    try:
-        yield
-    finally:
-        spark.conf.set(SHUFFLE_PARTITIONS, partitions)

@@ -4,17 +4,25 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from reelmart import get_spark
+from reelmart.session import session_settings
 from tests.odd_data import write_odd_tables
 from tests.tables import SOURCE_TABLES, write_table
 
 pytest.register_assert_rewrite("tests.comparison")
 
+# Makes small tables take the routes of huge ones: no broadcasts, and many partitions.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.coalescePartitions.enabled": False,
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -27,7 +35,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.checkpoint.dir": str(folder / "checkpoints"),
             "spark.sql.warehouse.dir": str(folder / "catalog"),
             "spark.driver.memory": "3g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -38,22 +45,14 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture
 def set_conf(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
     """Change session settings until the test ends."""
-    before = {}
-
-    def change(name: str, value: object) -> None:
-        before.setdefault(name, spark.conf.get(name))
-        spark.conf.set(name, value)
-
-    yield change
-    for name, value in before.items():
-        spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda name, value: changes.enter_context(session_settings(spark, {name: value}))
 
 
 @pytest.fixture
-def as_if_large(set_conf: Callable[[str, object], None]) -> None:
-    """Make small tables take the routes of huge ones: no broadcasts, and many partitions."""
-    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
-    set_conf("spark.sql.adaptive.coalescePartitions.enabled", False)
+def as_if_large(spark: SparkSession) -> Iterator[None]:
+    with session_settings(spark, AS_IF_LARGE):
+        yield
 
 
 @pytest.fixture(scope="session")

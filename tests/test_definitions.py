@@ -1,5 +1,7 @@
 """Every query that SQL can state gives exactly the rows of its SQL definition."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from reelmart.catalog import JOBS
@@ -7,31 +9,44 @@ from reelmart.definitions import sql_definition
 from reelmart.plans.loading.publishing import publish_and_rank_cinemas
 from reelmart.plans.loading.refresh import store_warehouse
 from reelmart.plans.reports.standard import STANDARD_REPORTS
-from tests.comparison import assert_matches_definition
-
-DEFINED = [job for job in JOBS if sql_definition(job)]
+from reelmart.session import session_settings
+from tests.comparison import assert_same_table, run_sql
+from tests.conftest import AS_IF_LARGE
 
-# These refuse facts with unknown keys, which their own tests cover.
+# These must refuse the odd facts for their unknown keys.
 STRICT = (store_warehouse, publish_and_rank_cinemas)
 
+DEFINED = [job for job in JOBS if sql_definition(job)]
 
-def check(spark, query, folder):
-    is_sorted = query in STANDARD_REPORTS.values()
-    assert_matches_definition(query(spark, folder), query, folder, ordered=is_sorted)
 
+@pytest.fixture(scope="module", params=["sample", "odd", "empty"])
+def runs(request, spark, data, odd_folder, empty_folder):
+    """A folder of tables, and the pending result of each selected query on it.
 
-@pytest.mark.parametrize("query", DEFINED)
-def test_on_sample_data(spark, data, query):
-    check(spark, query, data / "sf0.001")
+    Jobs this small mostly wait for Spark to schedule them, so several run at a time. The odd tables
+    take the routes for large ones, in a time zone with daylight saving.
+    """
+    folder, settings = {
+        "sample": (data / "sf0.001", {}),
+        "odd": (odd_folder, {**AS_IF_LARGE, "spark.sql.session.timeZone": "America/New_York"}),
+        "empty": (empty_folder, {}),
+    }[request.param]
+    cases = [item.callspec.params for item in request.session.items if "runs" in item.fixturenames]
+    queries = [case["query"] for case in cases if case["runs"] == request.param]
 
+    def result(query):
+        return query(spark, folder).toArrow()
 
-@pytest.mark.usefixtures("as_if_large")
-@pytest.mark.parametrize("query", [query for query in DEFINED if query not in STRICT])
-def test_on_odd_data_by_the_routes_for_large_tables(spark, set_conf, odd_folder, query):
-    set_conf("spark.sql.session.timeZone", "America/New_York")
-    check(spark, query, odd_folder)
+    with session_settings(spark, settings), ThreadPoolExecutor(6) as pool:
+        yield folder, {query: pool.submit(result, query) for query in queries}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("query", DEFINED)
-def test_on_empty_tables(spark, empty_folder, query):
-    check(spark, query, empty_folder)
+def test_query_matches_its_definition(runs, odd_folder, query):
+    folder, results = runs
+    if folder == odd_folder and query in STRICT:
+        assert "foreign key" in str(results[query].exception()).lower()
+    else:
+        expected = run_sql(folder, sql_definition(query))
+        assert_same_table(results[query].result(), expected, query in STANDARD_REPORTS.values())

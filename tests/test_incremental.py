@@ -40,7 +40,7 @@ def test_a_stopped_load_shows_nothing_and_is_resumed(spark, source, target, monk
     write_source(source, ticket_feed=FEED)
     load_new_files(spark, source, target, max_files=1)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(FactTable, "commit", stop)
+        patch.setattr("reelmart.sources.fact_table.publish", stop)
         load_new_files(spark, source, target, max_files=2)
     assert facts_in(target, "ticket_id") == LOADED[:2]
 
@@ -145,6 +145,14 @@ def test_an_upsert_keeps_keys_and_rewrites_only_touched_buckets(spark, source, t
     assert rows_of(again, "merge_action") == [("UNCHANGED",)] * 4
 
 
+@pytest.mark.parametrize("job", [merge_fact_feed, load_new_files, upsert_dim_customer])
+def test_a_table_in_a_foreign_layout_is_refused_and_kept(spark, source, target, job):
+    write_source(target, fact_ticket_sales=[{}, {}], dim_customer=[{}, {}])
+    with pytest.raises(ValueError, match="not partitioned"):
+        job(spark, write_source(source, ticket_feed=[line()]), target)
+    assert facts_in(target) == stored(target, "dim_customer", "customer_key") == [(1,), (2,)]
+
+
 def test_weekly_sales_follow_late_and_corrected_tickets(spark, source, target):
     facts = [{"date_key": 20180101}, {"date_key": 20180115, "ticket_price": 40}]
 

@@ -62,7 +62,7 @@ def test_a_refresh_stores_the_declared_schemas_and_keeps_nothing_older(spark, so
 def test_a_refresh_that_stopped_is_repaired_by_the_next(spark, source, target, monkeypatch):
     write_source(source, ticket_feed=[line(1), line(2, date_key=20190101)])
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="not created"):
-        patch.setattr(FactTable, "commit", lambda *_, **__: None)
+        patch.setattr(FactTable, "replace", lambda *_, **__: None)
         build_warehouse(spark, source, target)
 
     ranking = load_and_rank_cinemas(spark, write_source(source, ticket_feed=[line(3)]), target)
