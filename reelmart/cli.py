@@ -13,6 +13,7 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.catalog import JOBS
@@ -44,6 +45,12 @@ _OPTION_KINDS = {
     "Folder": {"metavar": "FOLDER"},
 }
 
+_HELP = {
+    "source": "the folder that holds the input tables",
+    "target": "the folder to write to; where it is optional, leaving it out makes a trial run",
+    "pace": "keep running and look for new files this often, such as '1 minute'",
+}
+
 
 def _add_job_options(parser: argparse.ArgumentParser, job: Callable[..., DataFrame]) -> None:
     parameters = inspect.signature(job).parameters
@@ -55,7 +62,7 @@ def _add_job_options(parser: argparse.ArgumentParser, job: Callable[..., DataFra
                 f"--{name.replace('_', '-')}",
                 required=parameter.default is parameter.empty,
                 default=argparse.SUPPRESS,
-                help=f"default: {parameter.default}" if is_plain else None,
+                help=f"default: {parameter.default}" if is_plain else _HELP.get(name),
                 **kind,
             )
     if "source" in parameters:
@@ -90,13 +97,7 @@ def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
     return warehouse
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job and print or export its result."""
-    options = _parser().parse_args(arguments)
-    logging.basicConfig(stream=sys.stdout, format="%(message)s\n")
-    logging.getLogger(__package__).setLevel(logging.INFO)
-    spark = get_spark()
-
+def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     parameters = inspect.signature(options.job).parameters
     given = {name: value for name, value in vars(options).items() if name in parameters}
     if "source" in given:
@@ -106,3 +107,14 @@ def main(arguments: Sequence[str] | None = None) -> None:
         print(write_csv(result, options.csv, options.job.__name__))
     else:
         result.show(options.show, truncate=False)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one job and print or export its result."""
+    options = _parser().parse_args(arguments)
+    logging.basicConfig(stream=sys.stdout, format="%(message)s\n")
+    logging.getLogger(__package__).setLevel(logging.INFO)
+    try:
+        _run(get_spark(), options)
+    except (AnalysisException, ValueError) as mistake:
+        sys.exit(f"reelmart: {mistake}")

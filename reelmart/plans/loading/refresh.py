@@ -20,14 +20,17 @@ from reelmart.schema import DIMENSIONS, FACTS, WAREHOUSE_TABLES, DateRange
 from reelmart.session import run_together
 from reelmart.sources.csv_files import write_csv
 from reelmart.sources.fact_table import FactTable
-from reelmart.sources.paths import Folder
+from reelmart.sources.paths import Folder, ensure_replaceable
 from reelmart.sources.scratch import materialize, scratch_scope, target_folder
-from reelmart.sources.tables import write_dimension
+from reelmart.sources.tables import table_path, write_dimension
 from reelmart.warehouse import Source, Warehouse
 
 
 def _store_dimensions(warehouse: Warehouse, folder: str) -> None:
-    writes = (partial(write_dimension, warehouse.table(each), folder, each) for each in DIMENSIONS)
+    dimensions = {table: warehouse.table(table) for table in DIMENSIONS}
+    for table, rows in dimensions.items():
+        ensure_replaceable(table_path(folder, table.name), rows)
+    writes = [partial(write_dimension, rows, folder, table) for table, rows in dimensions.items()]
     run_together(warehouse.spark, writes)
 
 

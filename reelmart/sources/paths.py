@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import os
 import re
+from urllib.parse import urlsplit
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Folder = str | os.PathLike[str]
 
@@ -48,6 +49,20 @@ def names_in(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
     return sorted(name for name in names if name.startswith(prefix))
 
 
+def _comparable(uri: str) -> str:
+    parts = urlsplit(uri)
+    return f"{parts.netloc}{parts.path}/"
+
+
+def ensure_replaceable(path: str, by: DataFrame) -> None:
+    """Raise if ``by`` reads from ``path``. Spark would clear the path first and lose the data."""
+    file_system, location = _locate(by.sparkSession, path)
+    if file_system.exists(location):
+        folder = _comparable(file_system.makeQualified(location).toUri().toString())
+        if any(_comparable(file).startswith(folder) for file in by.inputFiles()):
+            raise ValueError(f"{path} cannot be replaced while it is read; choose another target")
+
+
 def publish(spark: SparkSession, staged: str, final: str) -> None:
     """Make a finished folder visible under a name that is not yet taken, by one rename."""
     file_system, destination = _locate(spark, final)

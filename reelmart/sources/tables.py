@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.schema import DIM_CUSTOMER, Table
-from reelmart.sources.paths import Folder, child, exists, is_folder, names_in
+from reelmart.sources.paths import Folder, child, ensure_replaceable, exists, is_folder, names_in
 
 # Customers are stored in buckets, and an upsert rewrites only those it touches. A long run of
 # consecutive keys shares a bucket, so a batch of new customers touches few.
@@ -86,8 +86,10 @@ def write_rows(
     rows: DataFrame, folder: Folder, name: str, partition_by: Sequence[str] = ()
 ) -> None:
     """Store ``rows`` as the table ``name``, replacing an earlier one."""
+    path = table_path(folder, name)
+    ensure_replaceable(path, rows)
     rows.write.option("partitionOverwriteMode", "static").parquet(
-        table_path(folder, name), mode="overwrite", partitionBy=list(partition_by)
+        path, mode="overwrite", partitionBy=list(partition_by)
     )
 
 

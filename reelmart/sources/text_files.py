@@ -12,7 +12,7 @@ def read_lines(spark: SparkSession, folder: str, line_end: str | None = None) ->
     default LF, CR and CRLF all end a line.
     """
     return spark.read.text(folder, lineSep=line_end).selectExpr(
-        "_metadata.file_name AS file_name",
+        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
         "_metadata.file_modification_time AS modified_at",
         "struct(_metadata.file_block_start, monotonically_increasing_id() AS line) AS line_order",
         "value AS raw_line",

@@ -39,8 +39,8 @@ def read_stream(warehouse: Warehouse, table: Table, pace: Pace) -> DataFrame:
 
     Every new file counts as new rows, so the table must only ever be appended to.
     """
-    if warehouse.folder is None:
-        raise ValueError("only tables in a folder can be read as a stream")
+    if warehouse.folder is None or table.name in warehouse.frames:
+        raise ValueError("only Parquet tables in a folder can be read as a stream")
     spark = warehouse.spark
     path = table_path(warehouse.folder, table.name)
     if not is_folder(spark, path):

@@ -23,6 +23,11 @@ def test_help_lists_every_job(capsys):
     assert all(job.__name__.replace("_", "-") in listed for job in JOBS)
 
 
+def test_a_missing_source_is_reported_in_one_line(run, source):
+    with pytest.raises(SystemExit, match="reelmart: .*does not exist"):
+        run(f"peak-weeks --source {source}")
+
+
 def test_generate_export_reload_and_report(run, tmp_path):
     first, second, files, reports = (tmp_path / name for name in ("a", "b", "files", "reports"))
     sizes = "--rows 500 --customers 20 --showings 30 --start 2030-01-01 --end 2030-03-31"

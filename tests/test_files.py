@@ -63,11 +63,11 @@ def test_exported_fact_files_parse_back_to_the_facts(spark, odd_folder, target):
 def test_lines_keep_their_numbers_when_tasks_share_a_file(spark, set_conf, source):
     set_conf("spark.sql.files.maxPartitionBytes", 300)
     source.mkdir()
-    (source / "b.tsv").write_bytes(b"".join(b"b%d\r\n" % number for number in range(1, 301)))
+    (source / "b +%.tsv").write_bytes(b"".join(b"b%d\r\n" % number for number in range(1, 301)))
     (source / "a.tsv").write_bytes(b"a1\n\na3")
     feed = read_fact_files(spark, source)
     expected = [(1, "a.tsv", 1, "a1"), (2, "a.tsv", 2, ""), (3, "a.tsv", 3, "a3")]
-    expected += [(3 + number, "b.tsv", number, f"b{number}") for number in range(1, 301)]
+    expected += [(3 + number, "b +%.tsv", number, f"b{number}") for number in range(1, 301)]
     assert sorted(rows_of(feed, "line_id", "file_name", "line_no", "raw_line")) == expected
 
 

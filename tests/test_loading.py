@@ -103,6 +103,15 @@ def test_a_broken_constraint_leaves_the_warehouse_as_it_was(spark, source, targe
     assert {table: data_files(table) for table in target.glob("*.parquet")} == before
 
 
+@pytest.mark.parametrize("job", [build_warehouse, store_warehouse, dimensions.build_dim_channel])
+def test_a_table_is_never_replaced_while_it_is_being_read(spark, tmp_path, job):
+    folder = write_source(tmp_path / "my tables")
+    before = {path: path.read_bytes() for path in folder.iterdir()}
+    with pytest.raises(ValueError, match="another target"):
+        job(spark, folder, f"file://{folder}/")
+    assert {path: path.read_bytes() for path in folder.iterdir()} == before
+
+
 def test_conforming_needs_every_required_column_without_a_default(spark, odd_folder):
     facts = Warehouse.open(spark, odd_folder).table(FACTS)
     assert conform(facts.drop("ticket_count"), FACTS).first().ticket_count == 1
