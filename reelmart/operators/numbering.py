@@ -12,6 +12,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelmart.session import shuffle_partitions
 from reelmart.sources.scratch import materialize
 
 Order = Sequence[str | Column]
@@ -40,6 +41,11 @@ def sorted_blocks(rows: DataFrame, order: Order) -> DataFrame:
     return as_blocks(rows.repartitionByRange(*order).sortWithinPartitions(*order))
 
 
+def one_task_per_block(blocks: DataFrame) -> DataFrame:
+    """Give each block a partition to itself for a window; hashing would pile some of them up."""
+    return blocks.repartitionById(shuffle_partitions(blocks.sparkSession), BLOCK)
+
+
 def block_starts(blocks: DataFrame, amount: str = "1") -> tuple[Column, int]:
     """The sum of an integer ``amount`` over the blocks before a row's own, and over all rows."""
     subtotals = dict(blocks.groupBy(BLOCK).agg(F.expr(f"coalesce(sum({amount}), 0)")).collect())
@@ -68,4 +74,4 @@ def with_total_before(rows: DataFrame, name: str, amount: str, order: Order) ->
     in_order = Window.partitionBy(BLOCK).orderBy(BLOCK_ROW)
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     in_block = F.coalesce(F.sum(amount).over(earlier), F.lit(0))
-    return blocks.withColumn(name, start + in_block).drop(BLOCK, BLOCK_ROW)
+    return one_task_per_block(blocks).withColumn(name, start + in_block).drop(BLOCK, BLOCK_ROW)

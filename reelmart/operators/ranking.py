@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from reelmart.operators.numbering import BLOCK, BLOCK_ROW, Order, sorted_blocks
+from reelmart.operators.numbering import BLOCK, BLOCK_ROW, Order, one_task_per_block, sorted_blocks
 from reelmart.sources.scratch import materialize
 
 
@@ -63,7 +63,7 @@ def with_league_ranks(
     blocks = materialize(sorted_blocks(rows, order).drop(BLOCK_ROW), "ranking")
     section = F.struct(BLOCK, *within).alias("_section")
     in_block = _best_first(measure, [BLOCK, *within])
-    ranked = blocks.select(
+    ranked = one_task_per_block(blocks).select(
         "*",
         section,
         F.rank().over(in_block).alias("_rank"),

@@ -2,53 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelmart.functions.measures import count_sum, money_sum, tickets_sold, total_sales, tx_count
+from reelmart.functions.measures import tickets_sold, total_sales, tx_count
 from reelmart.operators.ranking import descending, first_rows
+from reelmart.operators.rollup import roll_up
 from reelmart.schema import DIM_PROMOTION
 from reelmart.warehouse import Source, Warehouse
 
 
-def _roll_up(tickets: DataFrame, levels: Mapping[str, str], counted: str, name: str) -> DataFrame:
-    """Sales, tickets and distinct ``counted`` values at every level of a hierarchy and for ALL.
-
-    ``levels`` maps level names to columns, coarsest first. Tickets are reduced to the finest level
-    first, so the roll-up copies only those rows, and its distinct count is shuffled by the counted
-    value, so no level ends up in one task.
-    """
-    columns = list(levels.values())
-    labels = ", ".join(f"'{label}'" for label in (*reversed(levels), "ALL"))
-    return (
-        tickets.groupBy(*columns, counted)
-        .agg(total_sales(), tickets_sold())
-        .rollup(*columns)
-        .agg(
-            F.expr(f"array({labels})[bit_count(grouping_id())] AS level"),
-            money_sum("total_sales"),
-            count_sum("tickets_sold"),
-            F.count_distinct(counted).alias(name),
-        )
-        .selectExpr("level", *columns, "total_sales", "tickets_sold", name)
-    )
-
-
 def sales_by_calendar_level(spark: SparkSession, source: Source) -> DataFrame:
     """Roll revenue, tickets and distinct buyers up from months to quarters, years and the total."""
     levels = {"YEAR": "year_num", "QUARTER": "quarter_num", "MONTH": "month_num"}
     tickets = Warehouse.open(spark, source).tickets(*levels.values())
     periods = tickets.withColumns({column: F.expr(f"int({column})") for column in levels.values()})
-    return _roll_up(periods, levels, "customer_key", "buyers")
+    return roll_up(periods, levels, "customer_key", "buyers")
 
 
 def sales_by_place_level(spark: SparkSession, source: Source) -> DataFrame:
     """Roll revenue, tickets and transactions up from cinemas to cities, states and the total."""
     levels = {"STATE": "cinema_state", "CITY": "cinema_city", "CINEMA": "cinema_name"}
     tickets = Warehouse.open(spark, source).tickets(*levels.values())
-    return _roll_up(tickets, levels, "transaction_id", "tx_count")
+    return roll_up(tickets, levels, "transaction_id", "tx_count")
 
 
 def sales_by_purchase_time(spark: SparkSession, source: Source) -> DataFrame:
