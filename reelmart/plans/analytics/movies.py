@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelmart.functions.dates import age_on
 from reelmart.functions.measures import MONEY, count_sum, money_sum
 from reelmart.functions.text import listed_names
 from reelmart.operators.overlap import overlap_counts
@@ -91,11 +90,11 @@ def genre_rank_by_age_group(spark: SparkSession, source: Source, age: int = 40)
     """Rank genres by tickets for each buyer gender and age group on the purchase day."""
     warehouse = Warehouse.open(spark, source)
     age_group = (
-        F.when(F.isnull("dob"), "UNKNOWN")
-        .when(age_on("date_key", "dob") < age, f"UNDER_{age}")
+        F.when(F.isnull("age"), "UNKNOWN")
+        .when(F.col("age") < age, f"UNDER_{age}")
         .otherwise(f"FROM_{age}")
     )
-    tickets = warehouse.tickets("full_date", "dob", "gender").withColumn("age_group", age_group)
+    tickets = warehouse.tickets("age", "gender").withColumn("age_group", age_group)
     genres = warehouse.totals(tickets, "age_group", "gender", "genre_name").drop("total_sales")
     return with_rank(genres, "genre_rank", "tickets_sold", within=["age_group", "gender"])
 

@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmart.functions.dates import age_on
 from reelmart.functions.draws import Draws
 from reelmart.operators.numbering import number_blocks, sorted_blocks, with_row_numbers
 from reelmart.operators.ranking import ascending, descending
@@ -43,13 +42,13 @@ def slice_tickets(
     under_age: int = 40,
 ) -> DataFrame:
     """Drill through to the tickets behind the reports, by years, channel, gender and age."""
-    attributes = ("full_date", "channel_type", "customer_id", "gender", "dob")
+    attributes = ("full_date", "channel_type", "customer_id", "gender", "age")
     return (
         Warehouse.open(spark, source)
         .tickets(*attributes, "cinema_city", "movie_title", years=years)
         .where(F.col("channel_type") == channel_type)
         .where(F.col("gender").isin(*genders))
-        .where(age_on("date_key", "dob") < under_age)
+        .where(F.col("age") < under_age)
         .selectExpr(
             "fact_id",
             "ticket_id",
@@ -65,9 +64,8 @@ def slice_tickets(
 
 def buyer_ages(spark: SparkSession, source: Source) -> DataFrame:
     """Give every ticket its buyer's age on the purchase day, however implausible."""
-    tickets = Warehouse.open(spark, source).tickets("full_date", "dob")
-    aged = tickets.withColumn("age", age_on("date_key", "dob"))
-    return aged.selectExpr("fact_id", "full_date AS purchase_date", "dob", "age")
+    tickets = Warehouse.open(spark, source).tickets("full_date", "dob", "age")
+    return tickets.selectExpr("fact_id", "full_date AS purchase_date", "dob", "age")
 
 
 def booking_dates(spark: SparkSession, source: Source) -> DataFrame:

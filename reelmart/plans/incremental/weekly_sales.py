@@ -58,7 +58,8 @@ def update_weekly_sales(
     """Add the feed's new and late tickets to the stored weekly city revenue; return that table.
 
     A ticket that is not among the facts counts once, by its last loadable line, even if that line
-    comes in a later run. A late ticket revises its week and the trailing means after it.
+    comes in a later run; ``line_id`` must therefore keep growing from run to run. A late ticket
+    revises its week and the trailing means after it.
     """
     warehouse = Warehouse.open(spark, source)
     folder = target_folder(spark, target)

@@ -29,7 +29,7 @@ class Load(NamedTuple):
     files: DataFrame
 
 
-def judge_files(warehouse: Warehouse) -> DataFrame:
+def screen_files(warehouse: Warehouse) -> DataFrame:
     """One stored row per file of the ticket feed: LOADED, or REJECTED with its first bad line."""
     fault = "if(reason IS NULL, NULL, struct(line_no AS bad_line_no, raw_line AS bad_line, reason))"
     # Finding the least struct takes a sort, so the good lines are first counted away by hashing.
@@ -55,7 +55,7 @@ def accepted_facts(
 ) -> DataFrame:
     """The lines of the LOADED ``files`` as facts, numbered in ``order`` without gaps.
 
-    Their keys were checked when the files were judged, so no dimension is joined again.
+    Their keys were checked when the files were screened, so no dimension is joined again.
     """
     loaded = files.where("status = 'LOADED'").select("file_name", "first_line_id")
     lines = lookup(feed, {"file_name": loaded}, TICKET_FEED.key)
@@ -64,8 +64,8 @@ def accepted_facts(
 
 
 def prepare_load(warehouse: Warehouse) -> Load:
-    """Judge all files of the ticket feed and number the accepted lines from 1 in load order."""
-    files = judge_files(warehouse)
+    """Screen all files of the ticket feed and number the accepted lines from 1 in load order."""
+    files = screen_files(warehouse)
     return Load(accepted_facts(warehouse.table(TICKET_FEED), files, ["line_id"], 1), files)
 
 

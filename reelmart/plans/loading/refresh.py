@@ -62,7 +62,8 @@ def build_warehouse(
     """Replace the warehouse from the source's dimensions and fact files; return the manifest.
 
     ``start`` and ``end`` bound the calendar, and with it the purchase days that can be loaded. They
-    default to the source's calendar. Files with a bad line are listed in ``rejected_files``.
+    default to the source's calendar. A dimension that breaks a constraint stops the job, while a
+    line with a null, an unreadable value or an unknown key sends its file to ``rejected_files``.
     """
     given = Warehouse.open(spark, source)
     days = DateRange(start or given.calendar.start, end or given.calendar.end)

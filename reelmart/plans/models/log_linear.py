@@ -11,6 +11,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmart.sources.scratch import materialize, scratch_scope
+
 # Only the most frequent attribute values get a factor, which bounds the model's size and lets one
 # pass over the data solve it.
 MAX_FACTORS = 2000
@@ -37,31 +39,29 @@ class LogLinearModel:
     highest: float
 
     @classmethod
+    @scratch_scope()
     def fit(
         cls, rows: DataFrame, attributes: Sequence[str], trends: Sequence[str] = ()
     ) -> LogLinearModel:
         """Fit the column ``label``, counting each row as often as its ``weight`` says."""
-        training = _with_tokens(rows, attributes).select("tokens", *trends, "label", "weight")
-        training.persist()
-        try:
-            lowest, highest, weight = training.selectExpr(
-                "coalesce(min(label), 0)", "coalesce(max(label), 0)", "sum(weight)"
-            ).first()
-            if lowest == highest:
-                return cls(attributes, None, lowest, highest)
-            stages = [
-                CountVectorizer(inputCol="tokens", outputCol="values", vocabSize=MAX_FACTORS),
-                VectorAssembler(inputCols=["values", *trends], outputCol="features"),
-                LinearRegression(
-                    solver="normal",
-                    weightCol="weight",
-                    regParam=PRIOR_OBSERVATIONS / weight,
-                    standardization=False,
-                ),
-            ]
-            return cls(attributes, Pipeline(stages=stages).fit(training), lowest, highest)
-        finally:
-            training.unpersist()
+        described = _with_tokens(rows, attributes).select("tokens", *trends, "label", "weight")
+        training = materialize(described, "training")
+        lowest, highest, weight = training.selectExpr(
+            "coalesce(min(label), 0)", "coalesce(max(label), 0)", "sum(weight)"
+        ).first()
+        if lowest == highest:
+            return cls(attributes, None, lowest, highest)
+        stages = [
+            CountVectorizer(inputCol="tokens", outputCol="values", vocabSize=MAX_FACTORS),
+            VectorAssembler(inputCols=["values", *trends], outputCol="features"),
+            LinearRegression(
+                solver="normal",
+                weightCol="weight",
+                regParam=PRIOR_OBSERVATIONS / weight,
+                standardization=False,
+            ),
+        ]
+        return cls(attributes, Pipeline(stages=stages).fit(training), lowest, highest)
 
     def with_prediction(self, rows: DataFrame) -> DataFrame:
         """Add ``prediction``, a logarithm that stays within the range of the training labels."""

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.functions.measures import total_sales, tx_count
-from reelmart.sources.scratch import materialize
+from reelmart.session import run_together
+from reelmart.sources.scratch import materialize, scratch_scope
 from reelmart.warehouse import Source, Warehouse
 
 MEASURES = ("recency_days", "tx_count", "total_sales")
@@ -16,6 +19,9 @@ MEASURES = ("recency_days", "tx_count", "total_sales")
 # Customers are pooled in cells of this many standard deviations before they are clustered.
 CELL_WIDTH = 0.1
 
+# One start can spend a whole segment on a single outlier, so the best of several is kept.
+STARTS = 3
+
 
 def segment_customers(
     spark: SparkSession, source: Source, segments: int = 5, seed: int = 42
@@ -59,6 +65,7 @@ def _with_points(customers: DataFrame) -> DataFrame:
     return customers.selectExpr("*", f"array({axes}) AS point")
 
 
+@scratch_scope()
 def _centres(points: DataFrame, segments: int, seed: int) -> list:
     """The k-means centres of the points, sorted.
 
@@ -66,15 +73,15 @@ def _centres(points: DataFrame, segments: int, seed: int) -> list:
     read once however many iterations there are.
     """
     axes = [f"point[{axis}]" for axis in range(len(MEASURES))]
-    cells = points.groupBy(*(F.expr(f"floor({axis} / {CELL_WIDTH}D)") for axis in axes)).agg(
+    pooled = points.groupBy(*(F.expr(f"floor({axis} / {CELL_WIDTH}D)") for axis in axes)).agg(
         array_to_vector(F.array(*(F.expr(f"avg({axis})") for axis in axes))).alias("features"),
         F.count("*").alias("customers"),
     )
-    clustering = KMeans(k=segments, seed=seed, weightCol="customers", maxIter=100, tol=0.015)
-    try:
-        few = cells.persist().take(segments + 1)
-        if len(few) <= segments:
-            return sorted(list(cell.features) for cell in few)
-        return sorted(map(list, clustering.fit(cells).clusterCenters()))
-    finally:
-        cells.unpersist()
+    cells = materialize(pooled.select("features", "customers"), "cells")
+    few = cells.take(segments + 1)
+    if len(few) <= segments:
+        return sorted(list(cell.features) for cell in few)
+    clustering = partial(KMeans, k=segments, weightCol="customers", maxIter=100, tol=0.015)
+    fits = [partial(clustering(seed=seed + start).fit, cells) for start in range(STARTS)]
+    best = min(run_together(cells.sparkSession, fits), key=lambda fit: fit.summary.trainingCost)
+    return sorted(map(list, best.clusterCenters()))

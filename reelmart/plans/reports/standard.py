@@ -12,7 +12,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmart.functions.dates import age_on
 from reelmart.functions.measures import tx_count
 from reelmart.operators.ranking import ascending, descending, first_rows, top_with_ties, with_rank
 from reelmart.operators.series import trailing_mean
@@ -47,7 +46,7 @@ def director_movie_rank(spark: SparkSession, source: Source, under_age: int = 40
     Buyers without a birth date are left out.
     """
     warehouse = Warehouse.open(spark, source)
-    young = warehouse.tickets("full_date", "dob").where(age_on("date_key", "dob") < under_age)
+    young = warehouse.tickets("age").where(F.col("age") < under_age)
     movies = warehouse.totals(young, "director_name", "movie_title")
     ranked = with_rank(movies, "movie_rank", "total_sales", within=["director_name"])
     return ranked.orderBy(ascending("director_name"), "movie_rank", ascending("movie_title"))

@@ -95,4 +95,4 @@ def _with_drawn_key(
         return tickets.withColumn(key, basket.integer(key, low, high))
     positions = with_row_numbers(warehouse.table(dimension, key), "position", [key])
     drawn = tickets.withColumn("position", basket.integer(key, 1, span.row_count))
-    return drawn.join(positions, "position").drop("position")
+    return lookup(drawn, {"position": positions}, "ticket_id").drop("position")

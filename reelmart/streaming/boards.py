@@ -86,7 +86,8 @@ def stream_top_cinemas(
         board = top_with_ties(cinemas, n, "tickets_sold", within=["sale_year", "cinema_city"])
         replace_partitions(board, folder, TOP_CINEMAS.name, ["sale_year"])
 
-    run_stream(read_stream(warehouse, FACTS, pace), store, folder, TOP_CINEMAS.name, pace)
+    sales = read_stream(warehouse, FACTS, pace).select("date_key", "showing_key", "ticket_price")
+    run_stream(sales, store, folder, TOP_CINEMAS.name, pace)
     return read_or_empty(spark, folder, TOP_CINEMAS)
 
 
@@ -111,5 +112,7 @@ def stream_browser_ranks(
         board = with_rank(browsers, "browser_rank", "tx_count", within=["cinema_city"])
         replace_partitions(board, folder, BROWSER_RANKS.name, ["channel_type"])
 
-    run_stream(read_stream(warehouse, FACTS, pace), store, folder, BROWSER_RANKS.name, pace)
+    keys = ("fact_id", "transaction_id", "channel_key", "showing_key")
+    sales = read_stream(warehouse, FACTS, pace).select(*keys)
+    run_stream(sales, store, folder, BROWSER_RANKS.name, pace)
     return read_or_empty(spark, folder, BROWSER_RANKS)

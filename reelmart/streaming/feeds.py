@@ -103,7 +103,7 @@ def stream_hourly_checkouts(
 
     def store(baskets: DataFrame, batch_id: int) -> None:
         writer = BatchWriter(folder, batch_id)
-        writer.append(baskets.where(is_late).distinct(), LATE_BASKETS)
+        writer.append_unseen(baskets.where(is_late), LATE_BASKETS, BASKETS.key)
         in_time = baskets.where(~is_late).select(
             "transaction_id",
             "showing_id",
@@ -138,7 +138,7 @@ def stream_customer_records(
 
     def store(records: DataFrame, batch_id: int) -> None:
         newest, rejected = read_customer_records(records)
-        BatchWriter(folder, batch_id).append(rejected, REJECTED_RECORDS)
+        BatchWriter(folder, batch_id).append_unseen(rejected, REJECTED_RECORDS, CUSTOMER_FEED.key)
         arrived = with_key_bucket(newest, "customer_id")
         stored = read_same_partitions(arrived, folder, LIVE_CUSTOMERS.name, KEY_BUCKET)
         merged = newest_per_key(stored.unionByName(arrived), "customer_id", CUSTOMER_RECENCY)

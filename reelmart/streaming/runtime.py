@@ -62,7 +62,8 @@ def run_stream(
     """Pass each batch of ``rows``, with its number, to ``store_batch`` until the stream ends.
 
     The checkpoint ``name`` in ``folder`` makes the next run go on from there. A batch that was cut
-    short is passed again, with the same rows and number.
+    short is passed again, with the same rows and number. Spark reads every column of ``rows``,
+    whichever ones ``store_batch`` uses, so select them first.
     """
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     writer = (

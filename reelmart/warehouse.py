@@ -12,7 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.functions import measures
-from reelmart.functions.dates import ALL_DAYS, date_attributes, is_real_day, key_to_date, key_year
+from reelmart.functions.dates import (
+    ALL_DAYS,
+    age_on,
+    date_attributes,
+    is_real_day,
+    key_to_date,
+    key_year,
+)
 from reelmart.functions.showings import showing_attributes
 from reelmart.functions.times import is_tick, key_to_tick, tick_attributes
 from reelmart.operators.calendars import date_dimension, time_dimension
@@ -29,7 +36,7 @@ from reelmart.schema import (
     DateRange,
     Table,
 )
-from reelmart.sources.fact_table import LOAD_ID, SALE_YEAR
+from reelmart.sources.fact_table import SALE_YEAR
 from reelmart.sources.paths import Folder, exists
 from reelmart.sources.tables import read_table, table_path
 
@@ -91,15 +98,19 @@ class Warehouse:
     def tickets(self, *attributes: str, years: Years | None = None) -> DataFrame:
         """The star join: every fact with the named columns of any of the six dimensions.
 
-        ``sale_year`` is available too. ``years`` keeps the purchases of those calendar years, both
-        included. A fact drops out if it has no match in a dimension that is asked for. Date and
-        time attributes are computed from their keys, which saves two joins and lets the year
-        filter reach the scan.
+        ``sale_year`` and the buyer's ``age`` on the purchase day are available too. ``years`` keeps
+        the purchases of those calendar years, both included. A fact drops out if it has no match in
+        a dimension that is asked for. Date and time attributes are computed from their keys, which
+        saves two joins and lets the year filter reach the scan.
         """
         wanted = set(attributes)
+        if "age" in wanted:
+            wanted = wanted - {"age"} | {"full_date", "dob"}
         if unknown := wanted - _DATE_ATTRIBUTES - _TIME_ATTRIBUTES - _JOINED_ATTRIBUTES:
             raise ValueError(f"no dimension has the columns {sorted(unknown)}")
-        facts = self._stored(FACTS).drop(LOAD_ID)
+
+        facts = self._stored(FACTS)
+        own = [column for column in FACTS.columns if column in facts.columns]
         if years or wanted & _DATE_ATTRIBUTES:
             facts = _with_date_attributes(facts, wanted, years)
         if wanted & _TIME_ATTRIBUTES:
@@ -107,9 +118,12 @@ class Warehouse:
         dimensions = {
             table.key: self.table(table, table.key, *columns)
             for table in JOINED_DIMENSIONS
-            if (columns := [name for name in attributes if name in table.columns])
+            if (columns := [name for name in table.columns if name in wanted])
         }
-        return lookup(facts, dimensions, FACTS.key).selectExpr(*FACTS.columns, *attributes)
+        star = lookup(facts, dimensions, FACTS.key)
+        if "age" in attributes:
+            star = star.withColumn("age", age_on("date_key", "dob"))
+        return star.selectExpr(*own, *attributes)
 
     def totals(self, tickets: DataFrame, *by: str) -> DataFrame:
         """``total_sales`` and ``tickets_sold`` per group.
@@ -123,10 +137,11 @@ class Warehouse:
         sums = (measures.total_sales(), measures.tickets_sold())
         if not of_showing:
             return tickets.groupBy(*by).agg(*sums)
+        showings = self.table(DIM_SHOWING, DIM_SHOWING.key, *of_showing)
         return (
             tickets.groupBy(*dict.fromkeys([DIM_SHOWING.key, *own]))
             .agg(*sums)
-            .join(self.table(DIM_SHOWING, DIM_SHOWING.key, *of_showing), DIM_SHOWING.key)
+            .join(showings, DIM_SHOWING.key)
             .groupBy(*by)
             .agg(measures.money_sum("total_sales"), measures.count_sum("tickets_sold"))
         )

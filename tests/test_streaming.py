@@ -24,6 +24,15 @@ STREAMS = {
 }
 
 
+def open_inbox(source, tables, table):
+    """An empty folder for one streamed table, beside the dimensions, and the rows to send to it."""
+    inbox = source / f"{table.name}.parquet"
+    inbox.mkdir(parents=True)
+    for dimension in tables.glob("dim_*"):
+        (source / dimension.name).symlink_to(dimension)
+    return inbox, pq.read_table(tables / inbox.name)
+
+
 def forget_last_commit(target):
     """Leave the checkpoint as if the job had died between storing a batch and recording that."""
     (commits,) = target.glob("_checkpoints/*/commits")
@@ -34,11 +43,7 @@ def forget_last_commit(target):
 
 @pytest.mark.parametrize(("job", "table"), STREAMS.items())
 def test_batches_order_and_replays_do_not_matter(spark, odd_folder, source, target, job, table):
-    inbox = source / f"{table.name}.parquet"
-    inbox.mkdir(parents=True)
-    for dimension in odd_folder.glob("dim_*"):
-        (source / dimension.name).symlink_to(dimension)
-    rows = pq.read_table(odd_folder / inbox.name)
+    inbox, rows = open_inbox(source, odd_folder, table)
     order = Random(8).sample(range(len(rows)), len(rows))
 
     pq.write_table(rows.slice(0, 0), inbox / "empty.parquet")
@@ -69,10 +74,13 @@ def test_batches_order_and_replays_do_not_matter(spark, odd_folder, source, targ
         ),
     ],
 )
-def test_rows_are_set_aside_once(spark, odd_folder, target, job, side_table, expected):
-    job(spark, odd_folder, target)
+def test_rows_are_set_aside_once(spark, odd_folder, source, target, job, side_table, expected):
+    inbox, rows = open_inbox(source, odd_folder, STREAMS[job])
+    pq.write_table(rows, inbox / "sent.parquet")
+    job(spark, source, target)
     forget_last_commit(target)
-    job(spark, odd_folder, target)
+    pq.write_table(rows, inbox / "sent_again.parquet")
+    job(spark, source, target)
     ((column, ids),) = run_sql(odd_folder, expected).to_pydict().items()
     assert ids and stored(target, side_table, column) == sorted(zip(ids))
 
