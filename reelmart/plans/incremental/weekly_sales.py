@@ -1,12 +1,16 @@
 """A stored table of weekly city revenue that follows the ticket feed without re-adding the facts.
 
-The result is derived from two tables that only ever grow: the facts' weekly totals, written once,
-and the feed lines added since. A repeated feed or a run that stopped midway therefore does no harm.
+The result is derived from two stored tables: the facts' weekly totals, which are reused for as long
+as the facts' files stay the same, and a log of feed lines that only grows. A repeated feed, a run
+that stopped midway and tickets that have since become facts therefore do no harm.
 """
 
 from __future__ import annotations
 
+from hashlib import blake2b
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelmart.functions.measures import MONEY, count_sum, money_sum, tickets_sold, total_sales
 from reelmart.operators.lookup import without_matches
@@ -15,7 +19,7 @@ from reelmart.operators.sets import newest_per_key, union_all
 from reelmart.plans.quality.screening import latest_tickets, screen_lines
 from reelmart.schema import FACTS, Field, Table
 from reelmart.session import run_together
-from reelmart.sources.paths import Folder
+from reelmart.sources.paths import Folder, child, exists
 from reelmart.sources.scratch import materialize, scratch_scope, target_folder
 from reelmart.sources.tables import (
     conform,
@@ -31,8 +35,8 @@ _WEEK = (Field("cinema_city", "string"), Field("week_start", "date", required=Tr
 
 FACT_TOTALS = Table("weekly_fact_sales", (*_WEEK, Field("week_sales", MONEY, required=True)))
 
-ADDED_LINES = Table(
-    "weekly_added_lines",
+FEED_LINES = Table(
+    "weekly_feed_lines",
     (
         Field("line_id", "bigint", required=True),
         Field("ticket_id", "bigint", required=True),
@@ -65,10 +69,11 @@ def update_weekly_sales(
     folder = target_folder(spark, target)
     run_together(
         spark,
-        [lambda: _store_fact_totals(warehouse, folder), lambda: _add_lines(warehouse, folder)],
+        [lambda: _store_fact_totals(warehouse, folder), lambda: _log_lines(warehouse, folder)],
     )
+    tickets = newest_per_key(read_table(spark, folder, FEED_LINES), "ticket_id", ["line_id"])
     added = (
-        newest_per_key(read_table(spark, folder, ADDED_LINES), "ticket_id", ["line_id"])
+        without_matches(tickets, warehouse.table(FACTS), "ticket_id")
         .groupBy("cinema_city", "week_start")
         .agg(total_sales("week_sales"), tickets_sold("added_tickets"))
     )
@@ -83,17 +88,22 @@ def update_weekly_sales(
 
 
 def _store_fact_totals(warehouse: Warehouse, folder: str) -> None:
-    if not is_stored(warehouse.spark, folder, FACT_TOTALS.name):
-        write_rows(warehouse.weekly_sales("cinema_city"), folder, FACT_TOTALS.name)
+    """Store the facts' weekly totals under a digest of their file names, unless that is done."""
+    spark = warehouse.spark
+    files = sorted(warehouse.table(FACTS).inputFiles())
+    digest = "x" + blake2b("\n".join(files).encode(), digest_size=16).hexdigest()
+    partition = child(table_path(folder, FACT_TOTALS.name), f"fact_files={digest}")
+    if not (files and is_stored(spark, folder, FACT_TOTALS.name) and exists(spark, partition)):
+        totals = warehouse.weekly_sales("cinema_city").withColumn("fact_files", F.lit(digest))
+        write_rows(totals, folder, FACT_TOTALS.name, ["fact_files"])
 
 
-def _add_lines(warehouse: Warehouse, folder: str) -> None:
-    """Append the last line of each ticket outside the facts, unless it was appended before."""
-    known_lines = read_or_empty(warehouse.spark, folder, ADDED_LINES)
+def _log_lines(warehouse: Warehouse, folder: str) -> None:
+    """Append each ticket's last line, with its city and week, unless it was appended before."""
+    logged = read_or_empty(warehouse.spark, folder, FEED_LINES)
     latest = latest_tickets(screen_lines(warehouse))
-    offered = materialize(latest.join(known_lines, ["ticket_id", "line_id"], "left_anti"), "lines")
-    lines = without_matches(offered, warehouse.table(FACTS), "ticket_id")
-    as_facts = lines.withColumnRenamed("line_id", FACTS.key)
-    placed = warehouse.with_table(FACTS, as_facts).tickets("week_start_date", "cinema_city")
-    added = placed.withColumnsRenamed({FACTS.key: "line_id", "week_start_date": "week_start"})
-    conform(added, ADDED_LINES).write.parquet(table_path(folder, ADDED_LINES.name), mode="append")
+    new = materialize(latest.join(logged, ["ticket_id", "line_id"], "left_anti"), "lines")
+    as_facts = warehouse.with_table(FACTS, new.withColumnRenamed("line_id", FACTS.key))
+    placed = as_facts.tickets("week_start_date", "cinema_city")
+    lines = placed.withColumnsRenamed({FACTS.key: "line_id", "week_start_date": "week_start"})
+    conform(lines, FEED_LINES).write.parquet(table_path(folder, FEED_LINES.name), mode="append")

@@ -58,6 +58,9 @@ def _as_stored(facts: DataFrame, *folders: str) -> DataFrame:
     extras = [Field(ORIGIN, "string")] if ORIGIN in facts.columns else []
     extras += [Field(folder, "int", required=True) for folder in folders]
     dated = facts.withColumn(SALE_YEAR, key_year("date_key"))
+    if LOAD_ID in folders:
+        # Spark drops a constant from the sort, and the writer then re-sorts by the folders alone.
+        dated = dated.withColumn(LOAD_ID, F.expr(f"{LOAD_ID} + (date_key - date_key)"))
     typed = conform(dated, Table(FACTS.name, (*FACTS.fields, *extras)))
     return typed.sortWithinPartitions(*folders, "date_key")
 

@@ -165,3 +165,21 @@ def test_weekly_sales_follow_late_and_corrected_tickets(spark, source, target):
     assert update(feed) == update(feed) == [(10, 0, 10), (40, 1, 25), (40, 0, 30)]
     moved = [*feed, line(7, date_key=20180102, ticket_price=50)]
     assert update(moved) == [(60, 1, 60), (40, 0, 50)]
+
+
+def test_weekly_sales_reuse_the_fact_totals_until_the_facts_change(spark, source, target):
+    def update():
+        facts = FactTable(spark, str(target)).read()
+        warehouse = Warehouse.open(spark, source).with_table(FACTS, facts)
+        return rows_of(update_weekly_sales(spark, warehouse, target), "week_sales", "added_tickets")
+
+    merge_fact_feed(spark, write_source(source, fact_ticket_sales=[{}]), target)
+    write_source(source, ticket_feed=[line(2)])
+    assert update() == [(20, 1)]
+    totals = data_files(target / "weekly_fact_sales.parquet")
+    assert update() == [(20, 1)]
+    assert totals and data_files(target / "weekly_fact_sales.parquet") == totals
+
+    feed = [line(2), line(3), line(1, ticket_price=15)]
+    merge_fact_feed(spark, write_source(source, ticket_feed=feed), target)
+    assert update() == [(35, 0)]

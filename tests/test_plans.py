@@ -4,6 +4,7 @@ import re
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
 from reelmart import Warehouse
@@ -15,6 +16,7 @@ from reelmart.schema import FACTS
 from reelmart.session import run_together
 from reelmart.sources.fact_table import FactTable
 from reelmart.sources.scratch import materialize, scratch_scope, target_folder
+from reelmart.streaming.sinks import BatchWriter
 
 ANALYSES = [job for job in JOBS if ".analytics." in job.__module__]
 
@@ -43,6 +45,17 @@ def test_a_stored_warehouse_is_read_one_year_at_a_time(spark, odd_folder, target
     assert re.search(r"PartitionFilters: .*sale_year#\d+ >= 2018.*sale_year#\d+ <= 2018", plan)
 
 
+@pytest.mark.parametrize("writer", ["replace", "append", "stream"])
+def test_stored_files_are_sorted_by_day(spark, odd_folder, target, writer):
+    facts = Warehouse.open(spark, odd_folder).table(FACTS)
+    if writer == "stream":
+        BatchWriter(str(target), 0).append_unseen(facts, FACTS.name, "date_key")
+    else:
+        getattr(FactTable(spark, str(target)), writer)(facts)
+    files = [pq.ParquetFile(part).read()["date_key"].to_pylist() for part in target.rglob("part-*")]
+    assert files and all(days == sorted(days) for days in files)
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_facts_are_added_up_before_they_meet_the_screenings(spark, odd_folder, plan_of):
     _, below_join = plan_of(cinema_sales_rank(spark, odd_folder)).split("SortMergeJoin")
