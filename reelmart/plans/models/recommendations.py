@@ -1,9 +1,9 @@
 """Movie recommendations from what other buyers in the same place went on to see.
 
 Cinema visits are tied to place and time: people mostly return to their own city and choose among
-the movies that play there next, leaning toward genres they know. Lists are therefore learned per
-city and month, and tuned per customer. No customer is ever compared with another or with the whole
-catalogue.
+the movies that play there next, leaning toward their usual genre. One chart is therefore learned
+per city, month and genre, and a customer gets the best unseen movies of theirs. No customer is ever
+compared with another or with the whole catalogue.
 """
 
 from __future__ import annotations
@@ -17,15 +17,13 @@ from reelmart.operators.ranking import descending, first_rows
 from reelmart.sources.scratch import materialize
 from reelmart.warehouse import Source, Warehouse
 
-# A month's list draws on purchases from this month to HORIZON_MONTHS later, each further month
+# A month's chart draws on purchases from this month to HORIZON_MONTHS later, each further month
 # counting MONTHLY_DECAY times as much as the one before.
 HORIZON_MONTHS = 18
 MONTHLY_DECAY = 0.9
 
-CANDIDATES_PER_PICK = 5
-
-# A movie's score grows by this factor times the share of its genre in the customer's history.
-GENRE_PULL = 4.0
+# A movie of the customer's usual genre counts this many times as much.
+GENRE_PULL = 3
 
 
 def recommend_movies(
@@ -39,9 +37,12 @@ def recommend_movies(
     seen = _movies_seen(Warehouse.open(spark, source))
     seen = materialize(_without_last_movie(seen) if hold_out else seen, "seen")
 
-    candidates = _candidates_by_city_and_month(seen, n * CANDIDATES_PER_PICK)
-    profiles = lookup(_profiles(seen), {"context": candidates}, "customer_key", "left")
-    picked = materialize(_with_picks(profiles, n), "picks")
+    profiles = materialize(_profiles(seen), "profiles")
+    charted = lookup(profiles, {"audience": _charts(seen, profiles)}, "customer_key", "left")
+    # The best n unseen movies are always within the first n places plus one per seen movie.
+    unseen = f"array_except(slice(coalesce(chart, array()), 1, {n} + size(movies)), movies)"
+    picks = charted.selectExpr("customer_key", "movies", f"slice({unseen}, 1, {n}) AS picks")
+    picked = materialize(picks, "picks")
 
     personal = picked.selectExpr("customer_key", "posexplode(picks) AS (place, movie_id)")
     return personal.selectExpr("customer_key", "place + 1 AS position", "movie_id").unionByName(
@@ -71,45 +72,42 @@ def _without_last_movie(seen: DataFrame) -> DataFrame:
 
 
 def _profiles(seen: DataFrame) -> DataFrame:
-    """Each customer's usual city and last month as one ``context``, and their movies and genres.
+    """Each customer's ``movies``, and their ``audience``: usual city, last month and usual genre.
 
-    The lists hold a movie once, so the catalogue bounds them even for a booking agency.
+    A movie is listed once, so the catalogue bounds the list even for a booking agency.
     """
-    return seen.groupBy("customer_key").agg(
-        F.expr("xxhash64(mode(city, true), max(month)) AS context"),
+    profiles = seen.groupBy("customer_key").agg(
+        F.mode("city", deterministic=True).alias("city"),
+        F.max("month").alias("month"),
+        F.mode("genre", deterministic=True).alias("usual_genre"),
         F.collect_list("movie_id").alias("movies"),
-        F.collect_list("genre").alias("genres"),
     )
+    return profiles.withColumn("audience", F.xxhash64("city", "month", "usual_genre"))
 
 
-def _candidates_by_city_and_month(seen: DataFrame, size: int) -> DataFrame:
-    """For each ``context``, the movies with the most buyers there from that month on."""
-    scores = (
+def _charts(seen: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Each audience's ``chart``: every movie that its city saw from its month on, best first."""
+    # Whole-number weights make the sums, and so the charts, independent of the order of the rows.
+    score = f"sum(buyers * bigint(1000 * pow({MONTHLY_DECAY}, wait))) AS score"
+    playing = (
         seen.groupBy("city", "month", "movie_id")
         .agg(F.count("*").alias("buyers"), F.min("genre").alias("genre"))
         .selectExpr("*", f"explode(sequence(0, {HORIZON_MONTHS})) AS wait")
-        .groupBy(F.expr("xxhash64(city, month - wait) AS context"), "movie_id")
-        .agg(
-            # Whole-number weights make the sum, and so the order, independent of the row order.
-            F.expr(f"sum(buyers * bigint(1000 * pow({MONTHLY_DECAY}, wait))) AS score"),
-            F.min("genre").alias("genre"),
-        )
+        .groupBy("city", F.expr("month - wait AS month"), "movie_id")
+        .agg(F.expr(score), F.min("genre").alias("genre"))
+        .groupBy("city", "month")
+        .agg(F.collect_list(F.struct("movie_id", "genre", "score")).alias("playing"))
     )
-    best = first_rows(scores, size, [descending("score"), "movie_id"], within=["context"])
-    return best.groupBy("context").agg(
-        F.collect_list(F.struct("movie_id", "genre", "score")).alias("candidates")
+    appeal = f"movie.score * if(movie.genre = usual_genre, {GENRE_PULL}, 1)"
+    best_first = f"sort_array(transform(playing, movie -> struct(-{appeal}, movie.movie_id)))"
+    return (
+        profiles.drop("customer_key", "movies")
+        .distinct()
+        .join(playing, ["city", "month"])
+        .selectExpr("audience", f"{best_first}.movie_id AS chart")
     )
 
 
-def _with_picks(profiles: DataFrame, n: int) -> DataFrame:
-    """Each customer's ``picks``: the best unseen candidates, favouring familiar genres."""
-    genre_share = "1 - size(array_remove(genres, movie.genre)) / size(genres)"
-    ranked = f"""sort_array(transform(candidates, movie ->
-        struct(-movie.score * (1 + {GENRE_PULL}D * ({genre_share})), movie.movie_id)))"""
-    picks = f"slice(array_except(coalesce({ranked}.movie_id, array()), movies), 1, {n})"
-    return profiles.selectExpr("customer_key", "movies", f"{picks} AS picks")
-
-
 def _fill_with_popular(picked: DataFrame, seen: DataFrame, n: int) -> DataFrame:
     """Complete short lists with the unseen movies that have the most buyers overall.
 
