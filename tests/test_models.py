@@ -83,6 +83,16 @@ def test_demand_beats_the_mean(spark, data):
     assert error_ratio(result.tickets_sold, result.predicted_tickets, mean) <= 0.9
 
 
+def test_demand_ignores_the_sales_of_the_screenings_it_predicts(spark, odd_folder):
+    warehouse = Warehouse.open(spark, odd_folder)
+    past = warehouse.tickets("showing_date").where("showing_date < '2025-01-01'")
+    with_sales, without = (
+        sorted(rows_of(predict_showing_demand(spark, source), "showing_key", "predicted_tickets"))
+        for source in (warehouse, warehouse.with_table(FACTS, past))
+    )
+    assert with_sales and with_sales == without
+
+
 def test_every_later_screening_gets_a_demand(spark, hard_folder):
     later = """SELECT showing_key, count(fact_id) AS tickets_sold
                FROM dim_showing NATURAL LEFT JOIN fact_ticket_sales
@@ -202,6 +212,16 @@ def test_every_buyer_gets_as_many_recommendations_as_there_are(spark, hard_folde
     checked_lists(recommend_movies(spark, hard_folder), split_histories(hard_folder)[0])
 
 
+def test_hidden_purchases_have_no_influence_on_recommendations(spark, odd_folder):
+    warehouse = Warehouse.open(spark, odd_folder)
+    _, hidden = split_histories(odd_folder)
+    last_movies = spark.createDataFrame(hidden.items(), "customer_key bigint, movie_id bigint")
+    tickets = warehouse.tickets("movie_id").join(last_movies, last_movies.columns, "left_anti")
+    without_them = warehouse.with_table(FACTS, tickets.drop("movie_id"))
+    held_out = sorted(rows_of(recommend_movies(spark, warehouse)))
+    assert held_out == sorted(rows_of(recommend_movies(spark, without_them, hold_out=False)))
+
+
 def test_effects_recover_a_multiplicative_pattern(spark, source):
     screenings = [(cinema, movie) for cinema in (1, 2) for movie in (1, 3, 5)][:-1]
     write_source(
