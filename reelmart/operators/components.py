@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.operators.lookup import lookup
-from reelmart.sources.scratch import materialize
+from reelmart.sources.scratch import materialize, release
 
 
 def component_roots(edges: DataFrame, one: str, other: str) -> DataFrame:
@@ -24,8 +24,9 @@ def component_roots(edges: DataFrame, one: str, other: str) -> DataFrame:
     )
     links = materialize(downward.distinct(), "components")
     while not _are_stars(links):
-        links = materialize(_join_parents(links), "components")
-        links = materialize(_skip_parents(links), "components")
+        for contract in (_join_parents, _skip_parents):
+            earlier, links = links, materialize(contract(links), "components")
+            release(earlier)
     return links.withColumnRenamed("parent", "root")
 
 

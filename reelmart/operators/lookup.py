@@ -6,22 +6,26 @@ and Spark broadcasts it; beyond the threshold each operator takes another route
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import json
+from collections.abc import Mapping, Sequence
+from math import ceil
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.operators.sets import union_all
 from reelmart.session import shuffle_partitions
 from reelmart.sources.scratch import materialize
 
-# Any key with more than a hundredth of the rows is among the hundred most frequent ones.
-SALTED_KEYS = 100
-SALTS_PER_PARTITION = 4
 KEY_SAMPLE = 0.01
+# A key is hot from half of one partition's fair share of the rows, and is cut into quarter shares.
+HOT_SHARE = 0.5
+SALT_SHARE = 0.25
+# Fewer sampled rows than this say nothing about a key's share.
+MIN_SIGHTINGS = 5
 
-_SALT = "_salt"
+_KEY_HASH, _SALTS, _SALT = "_lookup_key_hash", "_lookup_salts", "_lookup_salt"
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -39,39 +43,58 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows`` to each dimension on the column that it is listed under.
 
-    If both sides are large, the rows of the most frequent keys are spread over all tasks by their
-    ``row_id``. A sample of ``rows``, or of a cheaper ``sample_from``, only picks those keys; every
-    row is joined either way.
+    If both sides are large, the rows of each hot key are spread by their ``row_id`` over as many
+    tasks as its share needs. One sample of ``rows``, or of a cheaper ``sample_from``, only measures
+    those shares; every row is joined either way.
     """
+    large = [key for key, dimension in dimensions.items() if not fits_broadcast(dimension)]
+    salts = {}
+    if large and not rows.isStreaming and not fits_broadcast(rows):
+        salts = salts_per_key(rows if sample_from is None else sample_from, large)
     joined = rows
     for key, dimension in dimensions.items():
-        if rows.isStreaming or fits_broadcast(dimension) or fits_broadcast(rows):
-            joined = joined.join(dimension, key, how)
+        if salts.get(key):
+            joined = _salted_join(joined, dimension, key, salts[key], row_id, how)
         else:
-            hot_keys = frequent_keys(rows if sample_from is None else sample_from, key)
-            joined = _salted_join(joined, dimension, key, hot_keys, row_id, how)
+            joined = joined.join(dimension, key, how)
     return joined
 
 
-def frequent_keys(rows: DataFrame, key: str) -> list:
-    """Up to ``SALTED_KEYS`` values of ``key`` that are the most frequent in a sample."""
-    counts = rows.sample(KEY_SAMPLE, seed=0).select(key).dropna().groupBy(key).count()
-    return [row[key] for row in counts.orderBy(F.desc("count"), key).take(SALTED_KEYS)]
+def salts_per_key(rows: DataFrame, keys: Sequence[str]) -> dict[str, dict[int, int]]:
+    """For each key column, the hashes of its hot values and the number of salts that each needs.
+
+    All columns are measured in one pass, and null counts as a value. By their shares, a column
+    has at most two hot values and six salts per shuffle partition.
+    """
+    partitions = shuffle_partitions(rows.sparkSession)
+    # One more column with a single value counts the sample itself, and so sorts first.
+    hashes = F.array(*(F.xxhash64(key) for key in keys), F.lit(0).cast("long"))
+    sightings = rows.sample(KEY_SAMPLE, seed=0).select(F.posexplode(hashes).alias("key_no", "hash"))
+    counts = sightings.groupBy("key_no", "hash").count().where(F.col("count") >= MIN_SIGHTINGS)
+    most = counts.orderBy(F.desc("count")).take(ceil(len(keys) * partitions / HOT_SHARE) + 1)
+    salts = {key: {} for key in keys}
+    for key_no, value_hash, count in most:
+        fair_shares = count * partitions / most[0]["count"]
+        if key_no < len(keys) and fair_shares >= HOT_SHARE:
+            salts[keys[key_no]][value_hash] = ceil(fair_shares / SALT_SHARE)
+    return salts
 
 
 def _salted_join(
-    rows: DataFrame, dimension: DataFrame, key: str, hot_keys: list, row_id: str, how: str
+    rows: DataFrame, dimension: DataFrame, key: str, salts: Mapping[int, int], row_id: str, how: str
 ) -> DataFrame:
-    salts = SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    # Null keys match nothing, but a left join would still send all of them to one task.
-    is_hot = F.col(key).isNull() | F.col(key).isin(hot_keys)
-    one_salt = F.when(is_hot, F.pmod(F.hash(row_id), salts)).otherwise(0)
-    all_salts = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    return (
-        rows.withColumn(_SALT, one_salt)
-        .join(dimension.withColumn(_SALT, all_salts), [key, _SALT], how)
-        .drop(_SALT)
-    )
+    listed = F.from_json(F.lit(json.dumps(salts)), "map<string, int>").cast("map<bigint, int>")
+    hot = rows.sparkSession.range(0, 1, 1, 1).select(F.explode(listed).alias(_KEY_HASH, _SALTS))
+    count = F.coalesce(_SALTS, F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        value_hash = F.xxhash64(F.col(key).try_cast(rows.schema[key].dataType))
+        marked = side.join(F.broadcast(hot), value_hash == F.col(_KEY_HASH), "left")
+        return marked.withColumn(_SALT, salt).drop(_KEY_HASH, _SALTS)
+
+    one_salt = salted(rows, F.pmod(F.hash(row_id), count))
+    all_salts = salted(dimension, F.explode(F.sequence(F.lit(0), count - 1)))
+    return one_salt.join(all_salts, [key, _SALT], how).drop(_SALT)
 
 
 def without_matches(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:

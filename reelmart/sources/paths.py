@@ -49,6 +49,12 @@ def names_in(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
     return sorted(name for name in names if name.startswith(prefix))
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """``path`` as an absolute URI that names the file system Spark would take it to be on."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toString()
+
+
 def _comparable(uri: str) -> str:
     parts = urlsplit(uri)
     return f"{parts.netloc}{parts.path}/"
@@ -56,9 +62,8 @@ def _comparable(uri: str) -> str:
 
 def ensure_replaceable(path: str, by: DataFrame) -> None:
     """Raise if ``by`` reads from ``path``. Spark would clear the path first and lose the data."""
-    file_system, location = _locate(by.sparkSession, path)
-    if file_system.exists(location):
-        folder = _comparable(file_system.makeQualified(location).toUri().toString())
+    if exists(by.sparkSession, path):
+        folder = _comparable(full_uri(by.sparkSession, path))
         if any(_comparable(file).startswith(folder) for file in by.inputFiles()):
             raise ValueError(f"{path} cannot be replaced while it is read; choose another target")
 

@@ -6,6 +6,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +16,7 @@ from reelmart.sources.paths import Folder, TemporaryFolder, child
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _made_in_scope: ContextVar[list[TemporaryFolder]] = ContextVar("made_in_scope")
+_folder_of: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
 
 
 def _new_folder(spark: SparkSession, label: str) -> TemporaryFolder:
@@ -33,15 +35,23 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Write ``rows`` to a scratch table and return that table.
 
     This cuts the lineage and outlives lost executors. Later steps also get column pruning and a
-    true size for choosing their joins. The table lasts until the enclosing ``scratch_scope`` ends,
-    or else until the application does.
+    true size for choosing their joins. The table lasts until it is released or the enclosing
+    ``scratch_scope`` ends, or else until the application does.
     """
     spark = rows.sparkSession
     folder = _new_folder(spark, label)
     _made_in_scope.get([]).append(folder)
     path = child(folder.path, "rows")
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _folder_of[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free tables that ``materialize`` returned, once nothing will read them again."""
+    for table in tables:
+        _folder_of.pop(table).remove()
 
 
 @contextmanager
