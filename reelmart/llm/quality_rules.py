@@ -12,7 +12,7 @@ from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
-from math import sqrt
+from math import hypot, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -66,12 +66,15 @@ class DistanceLimit:
 
 @dataclass(frozen=True)
 class QualityLimits:
-    """The base rules, which need no reference, and the limits of the two distances."""
+    """The base rules, which need no reference, and the limits of the two distances.
+
+    The distances are judged together: the squares of their usages may add up to at most 1.
+    """
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    classes: DistanceLimit = DistanceLimit(distance=0.28, noise=16, min_items=200)
-    words: DistanceLimit = DistanceLimit(distance=0.30, noise=4, min_items=40)
+    classes: DistanceLimit = DistanceLimit(distance=0.22, noise=16, min_items=200)
+    words: DistanceLimit = DistanceLimit(distance=0.30, noise=6, min_items=40)
 
 
 def jensen_shannon_distance(one: np.ndarray, other: np.ndarray) -> float:
@@ -123,7 +126,7 @@ def with_quality_verdicts(
     """Add the counts, distances and verdicts of ``VERDICT_FIELDS``, without a shuffle.
 
     ``base_failed`` marks texts that are too short, null and empty ones included, or in which too
-    many words lie in repeated triples. ``kept`` also needs both distances to be within their limits
+    many words lie in repeated triples. ``kept`` also needs the distances to be within the limits
     for the reference that fits best, so a wrong or null ``lang`` costs a document nothing; ties go
     to the earlier reference. References are learned from ``docs`` unless given. If there are none,
     the distances are null and the base rules decide.
@@ -231,7 +234,7 @@ def _verdict(references: Sequence[Reference], limits: QualityLimits, text: bytes
         histogram = _word_histogram(counts, len(words), reference.words)
         class_distance = jensen_shannon_distance(classes, np.array(reference.class_shares))
         word_distance = jensen_shannon_distance(histogram, np.array(reference.word_shares))
-        usage = max(
+        usage = hypot(
             limits.classes.usage(class_distance, characters),
             limits.words.usage(word_distance, len(words)),
         )

@@ -13,6 +13,7 @@ import numpy as np
 
 CHARACTER_CLASSES = ("lower", "upper", "caseless", "digit", "space", "stop", "symbol", "other")
 
+_DIGIT = CHARACTER_CLASSES.index("digit")
 _SYMBOLS = b"#*$%&|<>"
 # Unicode files these under punctuation, but prose has little use for them.
 _SYMBOL_LIKE = "#%&*/@[\\]_{}"
@@ -79,9 +80,16 @@ def _class_table() -> np.ndarray:
 
 
 def class_counts(text: bytes) -> np.ndarray:
-    """The number of characters in each of ``CHARACTER_CLASSES``."""
+    """The number of characters in each of ``CHARACTER_CLASSES``.
+
+    A run of digits counts once, so that one long id cannot outweigh a short text.
+    """
     code_points = np.frombuffer(text.decode(errors="replace").encode("utf-32-le"), "<u4")
-    return np.bincount(_class_table().take(code_points), minlength=len(CHARACTER_CLASSES))
+    classes = _class_table().take(code_points)
+    counts = np.bincount(classes, minlength=len(CHARACTER_CLASSES))
+    is_digit = classes == _DIGIT
+    counts[_DIGIT] -= np.count_nonzero(is_digit[1:] & is_digit[:-1])
+    return counts
 
 
 def plain_words(text: bytes) -> list[str]:
