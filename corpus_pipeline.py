@@ -1,7 +1,7 @@
 """From raw documents to training tokens: filter, deduplicate, mask secrets, mix and encode.
 
-Every stage takes the session, the rows that the stage before it kept, and the corpus folder. All but
-the last return the columns that they were given. An empty table passes through all of them.
+Every stage takes the session, the rows that the stage before it kept, and the corpus folder. All
+but the last return the columns that they were given. An empty table passes through all of them.
 
     spark-submit --conf spark.checkpoint.dir=<shared folder> corpus_pipeline.py <corpus> <target>
 """
@@ -36,7 +36,7 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: Folder) -> DataFra
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: Folder) -> DataFrame:
-    """Keep every row, with its secrets masked and ``n_chars`` the length of the text as it is now."""
+    """Keep every row, with its secrets masked and ``n_chars`` the new length of its text."""
     masked = redact_secrets(docs, recipe.secret_forest(spark), path="source")
     return masked.withColumn("n_chars", F.length("text").cast("long"))
 
