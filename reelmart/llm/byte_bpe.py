@@ -59,10 +59,10 @@ class BpeModel:
         """Build the model of a vocabulary that has all 256 bytes. Ranks may have gaps."""
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for every byte")
-        tokens = sorted(filter(None, ranks), key=ranks.get)
+        ranked = sorted((rank, token) for token, rank in ranks.items() if token)
         pieces = [
-            _field(_PIECE_TEXT, _to_piece(token).encode()) + _field(_PIECE_SCORE, -float(ranks[token]))
-            for token in tokens
+            _field(_PIECE_TEXT, _to_piece(token).encode()) + _field(_PIECE_SCORE, -float(rank))
+            for rank, token in ranked
         ]
         # SentencePiece insists on a piece for unknown input, which cannot occur here.
         pieces.append(_field(_PIECE_TEXT, b"<unk>") + _field(_PIECE_TYPE, _UNKNOWN))
@@ -72,7 +72,7 @@ class BpeModel:
             _field(_TRAINER, _field(_MODEL_TYPE, _BPE)),
             _field(_NORMALIZER, _field(_NAME, b"identity") + b"".join(switched_off)),
         )
-        return cls(b"".join(message), _pack([ranks[token] for token in tokens]), pattern)
+        return cls(b"".join(message), _pack([rank for rank, _ in ranked]), pattern)
 
 
 def _varint(value: int) -> bytes:
@@ -114,7 +114,7 @@ class BpeCodec:
 
     def _encode_pre_token(self, pre_token: str) -> bytes:
         piece = _to_piece(pre_token.encode())
-        # A pre-token that is in the vocabulary is one token, even if no chain of merges leads there.
+        # A pre-token in the vocabulary is one token, even if no chain of merges leads there.
         if piece in self._rank_of:
             return _pack([self._rank_of[piece]])
         return _pack([self._ranks[number] for number in self._processor.encode(piece)])

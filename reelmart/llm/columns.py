@@ -28,3 +28,8 @@ def unused_name(rows: DataFrame, name: str) -> str:
     while name in taken:
         name += "_"
     return name
+
+
+def unused_names(rows: DataFrame, *names: str) -> list[str]:
+    """``unused_name`` for several working columns."""
+    return [unused_name(rows, name) for name in names]

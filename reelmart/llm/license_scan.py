@@ -28,8 +28,9 @@ BASE_CONFIDENCE = 0.5
 
 SCAN_FIELDS = """
     n_words bigint, n_base bigint, first_word bigint, last_word bigint, base_labels string,
-    labels string, score double,
-    detections array<struct<first_word: bigint, last_word: bigint, label: string, confidence: double>>
+    labels string, score double, detections array<struct<
+        first_word: bigint, last_word: bigint, label: string, confidence: double
+    >>
 """
 
 # Lowers A-Z, and turns all other ASCII characters but letters and digits into spaces.
@@ -52,7 +53,7 @@ class SignatureSet:
     def __init__(self, signatures: Iterable[Signature]) -> None:
         self._signatures = list(signatures)
         self._patterns = [
-            re.compile(f"(?<![^ ])(?:{signature.pattern})(?![^ ])") for signature in self._signatures
+            re.compile(f"(?<![^ ])(?:{rule.pattern})(?![^ ])") for rule in self._signatures
         ]
         self._gated_by = defaultdict(list)
         for priority, signature in enumerate(self._signatures):
@@ -99,9 +100,9 @@ def with_licenses(
 
     The base phrases are never suppressed: ``n_base`` counts their places, ``first_word`` and
     ``last_word`` are the smallest and largest start among them, or null, and ``base_labels`` lists
-    their labels. ``labels`` adds those of the surviving ``detections``; both are distinct, sorted and
-    joined by commas. ``score`` is the highest confidence. A text without any match, such as a null
-    or empty one, has empty labels and the score 0.
+    their labels. ``labels`` adds those of the surviving ``detections``; both are distinct, sorted
+    and joined by commas. ``score`` is the highest confidence. A text without any match, such as a
+    null or empty one, has empty labels and the score 0.
     """
     rules = SignatureSet(signatures)
     phrases = SignatureSet(

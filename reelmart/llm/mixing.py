@@ -16,7 +16,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelmart.llm.columns import unused_name
+from reelmart.llm.columns import unused_names
 from reelmart.llm.corpus import word_count
 from reelmart.operators.lookup import lookup
 from reelmart.operators.numbering import with_total_before
@@ -38,7 +38,7 @@ def plan_mix(
     """Per input row: ``doc_id``, ``source``, ``size``, ``source_size``, ``target`` and ``copies``.
 
     The sources share ``total`` times the size of all documents by their ``weights``: a mapping, in
-    which a missing source weighs nothing, or a sequence that is dealt round and round to the sources
+    which a missing source weighs nothing, or a sequence that is dealt in turn to the sources
     in code point order, null last. No target exceeds ``max_copies`` times its source's size; the
     excess is shared again. ``size`` defaults to the number of words; with a size of 1, targets and
     samples count documents.
@@ -70,7 +70,7 @@ def mix_documents(
     sizes = _sizes(docs, size)
     sources = _source_plans(sizes, weights, total, max_copies, seed)
     release(sizes)
-    key, plan, own_size, copy = (unused_name(docs, name) for name in ("key", "plan", "size", "copy"))
+    key, plan, own_size, copy = unused_names(docs, "key", "plan", "size", "copy")
     keyed = docs.withColumns({key: _source_key(), own_size: _size(size)})
     planned = lookup(keyed, {key: sources.toDF(key, plan)}, "doc_id")
     copies = _copies(F.col(plan), F.col(own_size), seed)
@@ -145,10 +145,12 @@ def _source_plans(
         raise ValueError("total and max_copies cannot be negative")
     steps = sizes.groupBy("source_key", _size_weight(F.col("size")).alias("step"))
     steps = materialize(steps.agg(F.sum("size").alias("size")), "size-steps")
-    sources = materialize(_sample_designs(steps, _targets(steps, weights, total, max_copies)), "mix")
+    targets = _targets(steps, weights, total, max_copies)
+    sources = materialize(_sample_designs(steps, targets), "sample-designs")
 
     rank = _pareto_rank(F.col("level"), F.col("size"), seed).alias("rank")
-    entrants = lookup(sizes, {"source_key": sources.where("amount > 0")}, "doc_id").where("size > 0")
+    sampled = sources.where("amount > 0")
+    entrants = lookup(sizes.where("size > 0"), {"source_key": sampled}, "doc_id")
     queue = entrants.groupBy("source_key", "sample_end", rank).agg(F.sum("size").alias("size"))
     queue = with_total_before(queue, "before", "size", ["source_key", "rank"])
     drawn = queue.where("before + size / 2 <= sample_end")

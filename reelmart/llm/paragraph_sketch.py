@@ -1,10 +1,10 @@
 """Document fingerprints that tell which paragraphs differ, built only from Spark's own functions.
 
 A fingerprint is an invertible Bloom lookup table (Goodrich and Mitzenmacher, 2011) of the digests
-of a text's paragraphs. Each digest is added to one cell in each of three rows; a cell holds a count,
-the XOR of its digests and the XOR of their checksums. Subtracting two tables cancels the shared
-paragraphs. A cell that is left with one digest gives it away, and peeling that digest off frees
-others. If the peeling gets stuck, both tables are built again four times as wide.
+of a text's paragraphs. Each digest is added to one cell in each of three rows; a cell holds a
+count, the XOR of its digests and the XOR of their checksums. Subtracting two tables cancels the
+shared paragraphs. A cell that is left with one digest gives it away, and peeling that digest off
+frees others. If the peeling gets stuck, both tables are built again four times as wide.
 
 Only occupied cells are kept, so time and memory follow the number of paragraphs, not the width.
 Everything happens within a row, without a shuffle.
@@ -31,7 +31,8 @@ _SPACES = " \t\n\x0b\x0c\r"
 
 def paragraph_digests(text: Column, paragraph_break: str = PARAGRAPH_BREAK) -> Column:
     """The distinct XXH64 digests of the paragraphs that are not blank, without outer spaces."""
-    paragraphs = F.transform(F.split(text, paragraph_break), lambda raw: F.btrim(raw, F.lit(_SPACES)))
+    pieces = F.split(text, paragraph_break)
+    paragraphs = F.transform(pieces, lambda piece: F.btrim(piece, F.lit(_SPACES)))
     digests = F.transform(F.array_remove(paragraphs, ""), lambda paragraph: F.xxhash64(paragraph))
     return F.array_distinct(digests)
 
@@ -49,7 +50,7 @@ def with_fingerprints(
 
 
 def compare_fingerprints(old: Column, new: Column) -> Column:
-    """What two stored fingerprints alone tell: ``removed``, ``added`` and ``likeness``, as a struct.
+    """The changes that ``compare_versions`` would find, from two stored fingerprints alone.
 
     The struct is null if a fingerprint is, if their widths differ, or if too many paragraphs differ
     for that width; ``compare_versions`` then gives the answer from the texts.
@@ -65,7 +66,8 @@ def compare_fingerprints(old: Column, new: Column) -> Column:
             ),
         )
 
-    return F.when(old.isNotNull() & new.isNotNull(), let(F.array(_parse(old), _parse(new)), compare))
+    parsed = F.array(_parse(old), _parse(new))
+    return F.when(old.isNotNull() & new.isNotNull(), let(parsed, compare))
 
 
 def compare_versions(
@@ -192,18 +194,17 @@ def _parse(fingerprint: Column) -> Column:
 
 
 def _peel(old_cells: Column, new_cells: Column, width: Column) -> Column:
-    """Subtract two tables and peel: the digests ``removed`` and ``added``, and the ``cells`` left."""
+    """Subtract and peel: the digests ``removed`` and ``added``, and the ``cells`` left over."""
 
     def state(cells: Column, removed: Column, added: Column, moving: Column) -> Column:
-        named = {"cells": cells, "removed": removed, "added": added, "moving": moving, "width": width}
+        named = dict(cells=cells, removed=removed, added=added, moving=moving, width=width)
         return F.struct(*(value.alias(name) for name, value in named.items()))
 
     def lone_digests(cells: Column, sign: int) -> Column:
-        pure = F.filter(
-            cells,
-            lambda cell: (cell["count"] == sign) & (cell["checksums"] == _checksum(cell["digests"])),
-        )
-        return F.array_distinct(pure["digests"])
+        def is_pure(cell: Column) -> Column:
+            return (cell["count"] == sign) & (cell["checksums"] == _checksum(cell["digests"]))
+
+        return F.array_distinct(F.filter(cells, is_pure)["digests"])
 
     def take_off(before: Column, removed: Column, added: Column) -> Column:
         undone = F.concat(before["cells"], _entries(removed, width, -1), _entries(added, width, 1))
@@ -244,7 +245,8 @@ def _changes(old: Column, new: Column, width: int) -> Column:
     """Peel the difference of two sketches, and retry with wider tables until nothing is left."""
 
     def at_width(wider: Column) -> Column:
-        return _peel(*(_table(_entries(sketch["digests"], wider, 1)) for sketch in (old, new)), wider)
+        tables = (_table(_entries(sketch["digests"], wider, 1)) for sketch in (old, new))
+        return _peel(*tables, wider)
 
     def retry(attempt: Column, _: Column) -> Column:
         failed = F.size(attempt["cells"]) > 0

@@ -68,7 +68,7 @@ def preference_pairs(
 ) -> DataFrame:
     """Pairs (``winner``, ``loser``) of ids from ``labels`` (``doc_id``, ``label`` 1 or 0).
 
-    Each of up to ``max_labelled`` documents meets ``partners`` with the other label, picked by hash.
+    Each of up to ``max_labelled`` documents meets ``partners`` of the other label, picked by hash.
     """
     sample = _label_sample(labels, max_labelled)
     place = F.row_number().over(Window.partitionBy("label").orderBy("doc_id")) - 1

@@ -61,8 +61,8 @@ def token_file_index(
 def quality_scores(spark: SparkSession, source: Folder) -> DataFrame:
     """Each document's learned quality. A third of the ids is held out, so that it can be tested."""
     held_out = F.expr("crc32(string(doc_id)) % 3 <=> 1")
-    labels = read_table(spark, source, "labels").where(~held_out)
-    scores = score_by_labels(_documents(spark, source), labels.selectExpr("doc_id", "quality AS label"))
+    labels = read_table(spark, source, "labels").selectExpr("doc_id", "quality AS label")
+    scores = score_by_labels(_documents(spark, source), labels.where(~held_out))
     return scores.select("doc_id", held_out.alias("held_out"), "score", "predicted", "strength")
 
 
@@ -89,7 +89,9 @@ def license_findings(spark: SparkSession, source: Folder) -> DataFrame:
     return with_licenses(_documents(spark, source)).drop("text")
 
 
-def bpe_round_trip(spark: SparkSession, source: Folder, tokenizers: Folder | None = None) -> DataFrame:
+def bpe_round_trip(
+    spark: SparkSession, source: Folder, tokenizers: Folder | None = None
+) -> DataFrame:
     """Encode and decode each document, and give digests of its ids and of the decoded bytes."""
     model = recipe.bpe_model(tokenizers)
     return with_token_ids(_documents(spark, source), model, packed=True, round_trip=True).select(

@@ -19,7 +19,7 @@ MIX = {"weights": (3, 1, 2), "total": 1.5, "max_copies": 2}
 
 
 def bpe_model(tokenizers: Folder | None = None) -> BpeModel:
-    """The model of the standard vocabulary, from that folder or the one that TOKENIZER_DIR names."""
+    """The model of the standard vocabulary, from that folder or else from TOKENIZER_DIR."""
     return BpeModel.from_rank_file(vocabulary_file(RANK_FILE, tokenizers))
 
 

@@ -86,7 +86,8 @@ def _assigned(*names: str) -> list[tuple[str, str]]:
 
 
 _AS_SECRET = [
-    *_assigned("token", "TOKEN", "api_key", "secret", "password", "DB_PASSWORD", "access_key", "pwd"),
+    *_assigned("token", "TOKEN", "api_key", "secret", "access_key"),
+    *_assigned("password", "DB_PASSWORD", "pwd"),
     ("Authorization: Bearer ", "\n"),
     ("sign in with the token ", " and"),
 ]

@@ -17,7 +17,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.llm.columns import let, positions, unused_name
+from reelmart.llm.columns import let, positions, unused_name, unused_names
 from reelmart.llm.corpus import whole_text
 
 MASK = "[SECRET]"
@@ -32,23 +32,24 @@ CANDIDATE = "|".join(
         r"""(?<=[:=] ?["'])[^\s"']{6,}+(?=["'])""",  # a quoted value
         r"""(?<=[:=] ?)[^\s"'`,;&:<>/=][^\s"'`,;&:<>]{5,}+""",  # a bare value
         # A long token that is not a plain word, with up to two more parts as in a web token.
-        r"(?<![\w+/-])(?![A-Z]?[a-z]++(?![\w+/-]))[\w+/-]{16,}+(?:\.[\w-]{6,}+){0,2}+(?:=++(?!\w))?",
+        r"(?<![\w+/-])(?![A-Z]?[a-z]++(?![\w+/-]))"
+        r"[\w+/-]{16,}+(?:\.[\w-]{6,}+){0,2}+(?:=++(?![\w\x22']))?",
     )
 )
 
 _DICTIONARY = """
-    about access account admin api application array auth base before build cache change class client
-    code com config content create data date default demo dev doc dummy enter env error event example
-    fake false field file foo form get handler here home host html http image index info ing input
-    insert item java json key lib line list load local log main manager ment message method model
-    module name new node none null number object option org page param pass path placeholder private
-    process project public read redacted replace request response sample secret server service
-    session set source src static string system test text the this time tion todo token true type
-    update user util value variable version view word your 0000 1234 5678 abcd xxxx
+    about access account admin api application array auth base before build cache change class
+    client code com config content create data date default demo dev doc dummy enter env error event
+    example fake false field file foo form get handler here home host html http image index info ing
+    input insert item java json key lib line list load local log main manager ment message method
+    model module name new node none null number object option org page param pass path placeholder
+    private process project public read redacted replace request response sample secret server
+    service session set source src static string system test text the this time tion todo token true
+    type update user util value variable version view word your 0000 1234 5678 abcd xxxx
 """.split()
-_ISSUED_PREFIX = r"^(A[KS]IA|AIza|gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[sr]k[-_]|hf_|npm_|SG\.|eyJ)"
+_ISSUED = r"^(A[KS]IA|AIza|gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[sr]k[-_]|hf_|npm_|SG\.|eyJ)"
 _SECRET_NAME = r"(secret|token|passw(or)?d|pwd|pass|key|credentials?|auth|bearer|basic)\W{0,8}$"
-_HARMLESS_NAME = r"(id|commit|sha\d*|md5|hash|checksum|digest|etag|version|public.key|mailto)\W{0,8}$"
+_ID_NAME = r"(id|commit|sha\d*|md5|hash|checksum|digest|etag|version|public.key|mailto)\W{0,8}$"
 _SAMPLE_WORD = r"example|sample|dummy|fake|placeholder|e\.g\."
 _SAMPLE_PATH = r"(^|[^a-z])(tests?|spec|examples?|samples?|docs?|fixtures?|mocks?|readme)($|[^a-z])"
 _SETTINGS_PATH = r"config|settings|secrets?|credentials|\.(env|ini|ya?ml|toml|properties|pem)$"
@@ -79,7 +80,7 @@ def candidate_features(value: Column, before: Column, after: Column, path: Colum
     dictionary = "|".join(sorted(_DICTIONARY, key=len, reverse=True))
     features = (
         length,
-        # Transitions: between character classes, letters and digits, cases, and to the same character.
+        # Transitions: between classes, letters and digits, cases, and to the same character.
         share("[a-z]+|[A-Z]+|[0-9]+|[^a-zA-Z0-9]+"),
         share("[a-zA-Z](?=[0-9])|[0-9](?=[a-zA-Z])"),
         share("[a-z](?=[A-Z])"),
@@ -89,11 +90,11 @@ def candidate_features(value: Column, before: Column, after: Column, path: Colum
         share("[g-zG-Z]"),
         share(r"[./(){}\[\]<>]"),
         1 - F.length(F.regexp_replace(F.lower(value), dictionary, "")) / length,
-        value.rlike(_ISSUED_PREFIX),
+        value.rlike(_ISSUED),
         path.rlike(f"(?i){_SAMPLE_PATH}"),
         path.rlike(f"(?i){_SETTINGS_PATH}"),
         before.rlike(f"(?i){_SECRET_NAME}"),
-        before.rlike(f"(?i){_HARMLESS_NAME}"),
+        before.rlike(f"(?i){_ID_NAME}"),
         before.rlike(r"""[:=] ?["']?$"""),
         before.rlike(r"://[^\s/]*:$") & after.startswith("@"),
         F.concat(before, after).rlike(f"(?i){_SAMPLE_WORD}"),
@@ -111,7 +112,7 @@ def train_forest(
     """Train on a sample of at most ``max_examples`` labelled findings.
 
     ``findings`` has the columns of ``find_candidates`` and a ``label``, 1 for a real secret and 0
-    for a false positive. Rows without a value or such a label are ignored; other nulls count as empty.
+    for a false positive. Rows without a value or such a label are ignored; other nulls are empty.
     """
     texts = ("value", "before", "after", "path")
     label = F.col("label").try_cast("int").alias("label")
@@ -158,12 +159,12 @@ def with_secrets(
 ) -> DataFrame:
     """Add ``n_candidates``, the ``secrets`` among them, and ``redacted_text``.
 
-    ``path`` names the column with a document's path or URL; a null path counts as empty. A secret is
-    a candidate whose ``score`` reaches the threshold. It is listed with its ``start``, from 0, and
-    its ``length`` in code points, never with its value. The redacted text has ``mask`` in its place
-    and is otherwise the same; a null text has no candidates and stays null.
+    ``path`` names the column with a document's path or URL; a null path counts as empty. A secret
+    is a candidate whose ``score`` reaches the threshold. It is listed with its ``start``, from 0,
+    and its ``length`` in code points, never with its value. The redacted text has ``mask`` in its
+    place and is otherwise the same; a null text has no candidates and stays null.
     """
-    pieces, features, scores = (unused_name(docs, name) for name in ("pieces", "features", "scores"))
+    pieces, features, scores = unused_names(docs, "pieces", "features", "scores")
     candidates, gaps = F.col(pieces)["candidates"], F.col(pieces)["gaps"]
 
     def features_of(found: Column) -> Column:
@@ -210,7 +211,7 @@ def _path(column: str | None) -> Column:
 
 
 def _pieces(text: Column) -> Column:
-    """A text cut into its ``candidates``, each with its surroundings, and the ``gaps`` around them."""
+    """A text cut into its ``candidates``, with their surroundings, and the ``gaps`` between."""
 
     def cut(values: Column, gaps: Column) -> Column:
         def candidate(value: Column, number: Column) -> Column:

@@ -54,5 +54,7 @@ def open_file(uri: str) -> pa.NativeFile:
 
 def list_files(spark: SparkSession, folder: Folder, pattern: str) -> DataFrame:
     """The ``uri`` of each matching file below ``folder``, dealt to tasks by size."""
-    reader = spark.read.format("binaryFile").options(pathGlobFilter=pattern, recursiveFileLookup=True)
-    return reader.load(child(folder)).selectExpr("_metadata.file_path AS uri")
+    files = spark.read.load(
+        child(folder), "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True
+    )
+    return files.selectExpr("_metadata.file_path AS uri")

@@ -79,8 +79,10 @@ def near_duplicate_groups(
     prints = with_simhash(docs, shingle_words).select("doc_id", "fingerprint")
     prints = materialize(prints, "fingerprints")
     classes = _with_roots(prints, "doc_id", max_distance, shard_size)
-    ids = classes.groupBy("root").agg(F.min("first").alias("component_id"), F.sum("rows").alias("n"))
-    shared = materialize(ids.where("n > 1").drop("n"), "group-ids")
+    groups = classes.groupBy("root").agg(
+        F.min("first").alias("component_id"), F.sum("rows").alias("rows")
+    )
+    shared = materialize(groups.where("rows > 1").drop("rows"), "group-ids")
     members = lookup(classes, {"root": shared}, "fingerprint").select("fingerprint", "component_id")
     members = materialize(members, "group-members")
     release(classes, shared)
@@ -115,7 +117,7 @@ def drop_near_duplicates(
 
 
 def _with_roots(prints: DataFrame, order: str, max_distance: int, shard_size: int) -> DataFrame:
-    """Each distinct fingerprint, its ``rows``, the ``first`` by ``order``, and its group's ``root``."""
+    """Each distinct fingerprint, its ``rows``, the ``first`` by ``order`` and its ``root``."""
     classes = prints.groupBy("fingerprint").agg(
         F.min(order).alias("first"), F.count("*").alias("rows")
     )

@@ -48,8 +48,8 @@ def write_token_files(docs: DataFrame, target: Folder, tokenizer_file: Folder, e
 
     ``tokenizer_file`` is a local file of the tokenizers library. No special tokens are added, and
     their strings in a text are ordinary text. A null or empty text is only the end id. Every row is
-    written: rows with the same id in a fixed order, and those without one last. Ids that are equally
-    frequent rank by their value. Returns the manifest.
+    written: rows with the same id in a fixed order, and those without one last. Ids that are
+    equally frequent rank by their value. Returns the manifest.
     """
     definition = Path(tokenizer_file).read_text("utf-8")
     id_count = 1 + max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
@@ -151,7 +151,9 @@ def _blocks(
             yield documents, np.frombuffer(b"".join(ids), id_type)
 
 
-def _count_ids(id_count: int, id_type: np.dtype, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+def _count_ids(
+    id_count: int, id_type: np.dtype, batches: Iterator[pa.RecordBatch]
+) -> Iterator[dict]:
     counts = np.zeros(id_count, np.int64)
     for _, ids in _blocks(batches, id_type):
         counts += np.bincount(ids, minlength=id_count)

@@ -103,11 +103,11 @@ def read_archives(spark: SparkSession, folder: Folder) -> DataFrame:
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:
-    """The headers of ``read_archives``, with each revisit tied to the response that has its payload.
+    """The headers of ``read_archives``, each revisit tied to the response that has its payload.
 
-    Adds ``payload_bytes``, the size of the full payload, and for revisits that response's page id as
-    ``refers_to`` and its ``original_record``. Among several responses the largest page id counts. All
-    three are null for a revisit whose payload is in none of the archives.
+    Adds ``payload_bytes``, the size of the full payload, and for revisits that response's page id
+    as ``refers_to`` and its ``original_record``. Of several responses the largest page id counts.
+    All three are null for a revisit whose payload is in none of the archives.
     """
     size = F.length("payload").cast("long")
     headers = records.withColumn("payload_bytes", size).drop("payload", "http_head")
@@ -207,7 +207,8 @@ def _write_shard(folder: str, date: str, batches: Iterator[pa.RecordBatch]) -> I
 
 
 def _record_row(fields: dict[str, str], block: bytes) -> dict:
-    head, _, payload = block.partition(HEAD_END) if block.startswith(b"HTTP/") else (None, "", block)
+    is_http = block.startswith(b"HTTP/")
+    head, _, payload = block.partition(HEAD_END) if is_http else (None, None, block)
     page_id = fields.get("warc-page-id", "")
     return {
         "record_type": fields["warc-type"],

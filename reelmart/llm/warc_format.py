@@ -22,7 +22,7 @@ def format_record(fields: Mapping[str, object], block: bytes) -> bytes:
 
 
 def parse_records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
-    """The header fields, by lower-case name, and the block of each record of an uncompressed stream.
+    """The header fields, by lower-case name, and the block of each record of a plain stream.
 
     A damaged or cut record raises a ValueError.
     """
