@@ -1,9 +1,16 @@
 """Every job and query that the command line offers."""
 
-from reelmart.plans.analytics import cinemas, customers, movies, sales
+from reelmart.plans.analytics import cinemas, cube, customers, movies, sales
 from reelmart.plans.estimates import sketches
 from reelmart.plans.extracts import enrichment, tickets
-from reelmart.plans.incremental import customer_updates, fact_updates, file_loads, weekly_sales
+from reelmart.plans.incremental import (
+    customer_history,
+    customer_updates,
+    erasure,
+    fact_updates,
+    file_loads,
+    weekly_sales,
+)
 from reelmart.plans.loading import bulk, checkouts, dimensions, publishing, refresh
 from reelmart.plans.models import effects, forecasts, predictions, recommendations, segments
 from reelmart.plans.quality import audits, duplicates, screening
@@ -60,6 +67,8 @@ JOBS = (
     fact_updates.merge_fact_feed,
     fact_updates.reload_year_without_repeats,
     customer_updates.upsert_dim_customer,
+    customer_history.track_customer_history,
+    erasure.erase_inactive_customers,
     weekly_sales.update_weekly_sales,
     tickets.wide_tickets,
     tickets.slice_tickets,
@@ -95,6 +104,8 @@ JOBS = (
     sales.promotion_uptake,
     sales.channel_mix_by_year,
     sales.top_transactions,
+    cube.build_sales_cube,
+    cube.slice_sales_cube,
     sketches.estimate_browser_transactions,
     sketches.estimate_audiences,
     sketches.audiences_from_sketches,

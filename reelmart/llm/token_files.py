@@ -12,24 +12,22 @@ its number of tokens (uint32); the control bytes; the data bytes.
 from __future__ import annotations
 
 import json
-import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache, partial
 from itertools import accumulate, chain
 from pathlib import Path
-from struct import Struct, pack
+from struct import Struct
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
 from zstandard import ZstdCompressor, ZstdDecompressor
 
 from reelmart.llm import stream_vbyte
-from reelmart.llm.piece_cache import PieceCache
 from reelmart.llm.shard_files import list_files, new_file, new_folder, open_file, shard_name
+from reelmart.llm.word_tokenizer import WordTokenizer
 from reelmart.llm.workers import byte_slices, map_batches, text_bytes, with_computed
 from reelmart.sources.paths import Folder, child, full_uri
 from reelmart.sources.scratch import materialize, scratch_scope
@@ -39,7 +37,6 @@ SUFFIX = ".svb"
 
 _BLOCK_HEADER = Struct("<QQQ")
 _DOCUMENT = np.dtype([("doc_id", "<i8"), ("has_id", "?"), ("n_tokens", "<u4")])
-_SPACE_BEFORE_WORD = re.compile(r" (?=\S)")
 
 
 @scratch_scope()
@@ -99,39 +96,15 @@ def read_token_files(spark: SparkSession, folder: Folder, packed: bool = False)
     )
 
 
-def _starts_anew_at_every_word(tokenizer: Tokenizer) -> bool:
-    """Whether no token reaches across the place before a space that a word follows."""
-    splitter = tokenizer.pre_tokenizer
-    return (
-        tokenizer.normalizer is None
-        and isinstance(splitter, ByteLevel)
-        and splitter.use_regex
-        and not splitter.add_prefix_space
-        and all(token.special for token in tokenizer.get_added_tokens_decoder().values())
-    )
-
-
 @lru_cache(maxsize=1)
 def _document_encoder(definition: str, end_id: int, id_type: np.dtype) -> Callable[[bytes], tuple]:
     """A function from a text to its ids, compressed for the scratch table and the shuffle."""
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.encode_special_tokens = True
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    by_word = _starts_anew_at_every_word(tokenizer)
-
-    def packed_ids(text: str) -> bytes:
-        ids = tokenizer.encode(text, add_special_tokens=False).ids
-        return pack(f"<{len(ids)}{id_type.char}", *ids)
-
-    words = PieceCache(lambda word: packed_ids(" " + word))
+    tokenizer = WordTokenizer(definition, id_type)
     ending = np.array([end_id], id_type).tobytes()
     compressor = ZstdCompressor(level=1)
 
-    def encode(utf8: bytes) -> tuple[bytes]:
-        text = utf8.decode(errors="replace")
-        first, *others = _SPACE_BEFORE_WORD.split(text) if by_word else [text]
-        return (compressor.compress(packed_ids(first) + words.encode_all(others) + ending),)
+    def encode(text: bytes) -> tuple[bytes]:
+        return (compressor.compress(tokenizer.encode(text.decode(errors="replace")) + ending),)
 
     return encode
 

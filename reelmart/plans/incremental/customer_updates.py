@@ -9,43 +9,52 @@ from reelmart.plans.loading.feeds import REJECTED_CUSTOMERS, read_customer_recor
 from reelmart.schema import CUSTOMER_FEED, DIM_CUSTOMER
 from reelmart.session import run_together
 from reelmart.sources.paths import Folder
-from reelmart.sources.scratch import target_folder
+from reelmart.sources.scratch import keep, scratch_scope, target_folder
 from reelmart.sources.tables import (
     KEY_BUCKET,
+    KEYS_PER_RUN,
     has_partitions,
+    key_bucket,
+    read_buckets,
     upsert_rows,
-    with_key_bucket,
     write_dimension,
     write_rows,
 )
 from reelmart.warehouse import Source, Warehouse
 
 
+@scratch_scope()
 def upsert_dim_customer(
-    spark: SparkSession, source: Source, target: Folder | None = None
+    spark: SparkSession,
+    source: Source,
+    target: Folder | None = None,
+    keys_per_run: int = KEYS_PER_RUN,
 ) -> DataFrame:
     """Apply each customer's newest record to the dimension; return it with ``merge_action``.
 
     Known customers keep their key, so their facts stay valid. New ones get the next keys in
     ``customer_id`` order. Records without an id or a name go to ``rejected_customer_records``.
+
+    Only the buckets with a change are rewritten. ``keys_per_run`` consecutive keys share a bucket;
+    stored customers stay in theirs, so it may differ from run to run.
     """
     warehouse = Warehouse.open(spark, source)
     folder = target_folder(spark, target)
     if not has_partitions(spark, folder, DIM_CUSTOMER.name, KEY_BUCKET):
-        write_dimension(warehouse.table(DIM_CUSTOMER), folder, DIM_CUSTOMER)
-    stored = Warehouse(spark, folder)
+        write_dimension(warehouse.table(DIM_CUSTOMER), folder, DIM_CUSTOMER, keys_per_run)
+    stored = read_buckets(spark, folder, DIM_CUSTOMER)
 
     newest, rejected = read_customer_records(warehouse.table(CUSTOMER_FEED))
     changes, _ = run_together(
         spark,
         [
-            lambda: upsert_changes(
-                stored.table(DIM_CUSTOMER), newest, DIM_CUSTOMER, "customer_id", "customer_id"
-            ),
+            lambda: upsert_changes(stored, newest, DIM_CUSTOMER, "customer_id", "customer_id"),
             lambda: write_rows(rejected, folder, REJECTED_CUSTOMERS),
         ],
     )
-    written = changes.updates.drop("before").unionByName(changes.inserts)
     key = DIM_CUSTOMER.key
-    upsert_rows(with_key_bucket(written, key), folder, DIM_CUSTOMER.name, [key], KEY_BUCKET)
-    return changes.mark(stored.table(DIM_CUSTOMER))
+    updated = changes.updates.select(*DIM_CUSTOMER.columns, f"before.{KEY_BUCKET}")
+    inserted = changes.inserts.withColumn(KEY_BUCKET, key_bucket(key, keys_per_run))
+    upsert_rows(updated.unionByName(inserted), folder, DIM_CUSTOMER.name, [key], KEY_BUCKET)
+    keep(changes.updates)
+    return changes.mark(read_buckets(spark, folder, DIM_CUSTOMER))

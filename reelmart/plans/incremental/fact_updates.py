@@ -1,4 +1,4 @@
-"""Corrections to the stored fact table that rewrite only the years they touch."""
+"""Corrections to the stored fact table that rewrite only the partitions they touch."""
 
 from __future__ import annotations
 
@@ -13,51 +13,68 @@ from reelmart.plans.quality.screening import (
     QUARANTINE,
     faulty_lines,
     latest_tickets,
-    screen_lines,
+    screen_once,
 )
 from reelmart.schema import FACTS
 from reelmart.session import run_together
-from reelmart.sources.fact_table import FIRST_LOAD, LOAD_ID, ORIGIN, SALE_YEAR, FactTable
+from reelmart.sources.fact_table import (
+    FIRST_LOAD,
+    LOAD_ID,
+    MONTH_OF_FACT,
+    ORIGIN,
+    PARTITION_COLUMNS,
+    SALE_MONTH,
+    SALE_YEAR,
+    WHOLE_YEAR,
+    FactTable,
+)
 from reelmart.sources.paths import Folder
-from reelmart.sources.scratch import materialize, target_folder
+from reelmart.sources.scratch import keep, scratch_scope, target_folder
 from reelmart.sources.tables import write_rows
 from reelmart.warehouse import Source, Warehouse
 
 
-def _fact_table(warehouse: Warehouse, folder: str) -> FactTable:
+def _fact_table(warehouse: Warehouse, folder: str, by_month: bool | None = None) -> FactTable:
     table = FactTable(warehouse.spark, folder)
     if not table.exists():
-        table.replace(warehouse.table(FACTS))
+        table.replace(warehouse.table(FACTS), by_month=by_month)
     return table
 
 
+@scratch_scope()
 def merge_fact_feed(spark: SparkSession, source: Source, target: Folder | None = None) -> DataFrame:
     """Upsert each ticket's last loadable line into the facts; return them with ``merge_action``.
 
     Every fact of a known ticket takes the line's values and keeps its ``fact_id``. New tickets get
     the next ids in load order. Bad lines go to ``quarantined_lines`` and do not reject their file.
+    A correction rewrites one month of one load, or one year if that load is small.
     """
     warehouse = Warehouse.open(spark, source)
     folder = target_folder(spark, target)
 
     def screen_feed() -> DataFrame:
-        screened = materialize(screen_lines(warehouse), "screened")
+        screened = screen_once(warehouse)
         write_rows(faulty_lines(screened), folder, QUARANTINE.name)
         return latest_tickets(screened)
 
-    table, incoming = run_together(spark, [lambda: _fact_table(warehouse, folder), screen_feed])
+    table, incoming = run_together(
+        spark, [lambda: _fact_table(warehouse, folder, by_month=True), screen_feed]
+    )
     changes = upsert_changes(table.read_partitioned(), incoming, FACTS, "ticket_id", "line_id")
     _update(table, changes.updates)
     if not changes.inserts.isEmpty():
         table.append(changes.inserts)
+    keep(changes.updates)
     return changes.mark(table.read())
 
 
 def _update(table: FactTable, updates: DataFrame) -> None:
     """Rewrite the partitions that a changed fact enters or leaves. It stays within its load."""
-    placed = updates.selectExpr("*", f"before.{ORIGIN}", f"before.{LOAD_ID}")
-    years = F.explode(F.array(key_year("date_key"), f"before.{SALE_YEAR}"))
-    touched = [tuple(row) for row in placed.select(LOAD_ID, years).distinct().collect()]
+    month = f"if(before.{SALE_MONTH} = {WHOLE_YEAR}, {WHOLE_YEAR}, {MONTH_OF_FACT}) AS {SALE_MONTH}"
+    placed = updates.selectExpr("*", f"before.{ORIGIN}", f"before.{LOAD_ID}", month)
+    entered = placed.withColumn(SALE_YEAR, key_year("date_key")).select(*PARTITION_COLUMNS)
+    left = updates.select("before.*").select(*PARTITION_COLUMNS)
+    touched = [tuple(row) for row in entered.union(left).distinct().collect()]
     if touched:
         kept = table.read_partitions(touched).join(updates, FACTS.key, "left_anti")
         table.rewrite(touched, union_all([kept, placed.drop("before")]))
@@ -69,8 +86,11 @@ def replace_year(table: FactTable, year: int, facts: DataFrame) -> None:
     The job fails, changing nothing, if one of the facts was bought in another year.
     """
     in_year = F.assert_true(key_year("date_key") == year, f"a fact was not bought in {year}")
-    checked = facts.where(in_year.isNull()).withColumn(LOAD_ID, F.lit(FIRST_LOAD))
-    table.rewrite(table.partitions_of(year), checked)
+    partitions = table.partitions_of(year)
+    is_whole = {month for _, _, month in partitions} == {WHOLE_YEAR}
+    month = F.lit(WHOLE_YEAR) if is_whole else F.expr(MONTH_OF_FACT)
+    placed = facts.withColumns({LOAD_ID: F.lit(FIRST_LOAD), SALE_MONTH: month})
+    table.rewrite(partitions, placed.where(in_year.isNull()))
 
 
 def reload_year_without_repeats(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelmart.operators.lookup import lookup
 from reelmart.operators.merging import next_key
-from reelmart.plans.loading.bulk import accepted_facts, screen_files
+from reelmart.plans.loading.bulk import prepare_load
 from reelmart.schema import FACTS, TICKET_FEED
 from reelmart.sources.fact_table import FactTable
 from reelmart.sources.paths import Folder, child
@@ -39,9 +39,9 @@ def load_new_files(
         return table.file_log()
 
     lines = lookup(feed, {"file_name": taken}, TICKET_FEED.key)
-    files = screen_files(warehouse.with_table(TICKET_FEED, lines))
     first_id = next_key(table.read(), FACTS.key) if table.exists() else 1
-    table.append(accepted_facts(feed, files, ["first_line_id", "line_id"], first_id), files)
+    file_by_file = ("first_line_id", "line_id")
+    table.append(*prepare_load(warehouse.with_table(TICKET_FEED, lines), file_by_file, first_id))
     return table.file_log()
 
 

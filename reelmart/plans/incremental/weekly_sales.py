@@ -1,23 +1,24 @@
 """A stored table of weekly city revenue that follows the ticket feed without re-adding the facts.
 
 The result is derived from two stored tables: the facts' weekly totals, which are reused for as long
-as the facts' files stay the same, and a log of feed lines that only grows. A repeated feed, a run
-that stopped midway and tickets that have since become facts therefore do no harm.
+as the facts' files and the screenings' cities stay the same, and a log of feed lines that only grows.
+A repeated feed, a run that stopped midway and tickets that have since become facts do no harm.
 """
 
 from __future__ import annotations
 
-from hashlib import blake2b
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmart.functions.measures import MONEY, count_sum, money_sum, tickets_sold, total_sales
+from reelmart.functions.measures import MONEY, count_sum, money_sum
 from reelmart.operators.lookup import without_matches
+from reelmart.operators.merging import next_key
 from reelmart.operators.series import trailing_mean
 from reelmart.operators.sets import newest_per_key, union_all
-from reelmart.plans.quality.screening import latest_tickets, screen_lines
-from reelmart.schema import FACTS, Field, Table
+from reelmart.plans.quality.screening import latest_tickets, screen_once
+from reelmart.schema import DIM_SHOWING, FACTS, Field, Table
 from reelmart.session import run_together
 from reelmart.sources.paths import Folder, child, exists
 from reelmart.sources.scratch import materialize, scratch_scope, target_folder
@@ -38,9 +39,10 @@ FACT_TOTALS = Table("weekly_fact_sales", (*_WEEK, Field("week_sales", MONEY, req
 FEED_LINES = Table(
     "weekly_feed_lines",
     (
-        Field("line_id", "bigint", required=True),
+        Field("run_no", "bigint", required=True),
         Field("ticket_id", "bigint", required=True),
-        *_WEEK,
+        Field("date_key", "int", required=True),
+        Field("showing_key", "bigint", required=True),
         Field("ticket_price", "decimal(8,2)", required=True),
     ),
 )
@@ -61,9 +63,8 @@ def update_weekly_sales(
 ) -> DataFrame:
     """Add the feed's new and late tickets to the stored weekly city revenue; return that table.
 
-    A ticket that is not among the facts counts once, by its last loadable line, even if that line
-    comes in a later run; ``line_id`` must therefore keep growing from run to run. A late ticket
-    revises its week and the trailing means after it.
+    A ticket that is not among the facts counts once, by its last loadable line in the latest run
+    that had one. A late ticket revises its week and the trailing means after it.
     """
     warehouse = Warehouse.open(spark, source)
     folder = target_folder(spark, target)
@@ -71,12 +72,10 @@ def update_weekly_sales(
         spark,
         [lambda: _store_fact_totals(warehouse, folder), lambda: _log_lines(warehouse, folder)],
     )
-    tickets = newest_per_key(read_table(spark, folder, FEED_LINES), "ticket_id", ["line_id"])
-    added = (
-        without_matches(tickets, warehouse.table(FACTS), "ticket_id")
-        .groupBy("cinema_city", "week_start")
-        .agg(total_sales("week_sales"), tickets_sold("added_tickets"))
-    )
+    tickets = newest_per_key(read_table(spark, folder, FEED_LINES), "ticket_id", ["run_no"])
+    new = warehouse.with_table(FACTS, without_matches(tickets, warehouse.table(FACTS), "ticket_id"))
+    totals = new.totals(new.tickets("week_start_date"), "cinema_city", "week_start_date")
+    added = totals.toDF("cinema_city", "week_start", "week_sales", "added_tickets")
     weekly = (
         union_all([read_table(spark, folder, FACT_TOTALS), added])
         .groupBy("cinema_city", "week_start")
@@ -87,23 +86,36 @@ def update_weekly_sales(
     return read_table(spark, folder, WEEKLY_SALES)
 
 
+def _input_version(warehouse: Warehouse) -> str:
+    """A name that changes with the path, size or time of a fact file, or with a screening's city.
+
+    Facts that are given as a DataFrame cannot be recognised again, so they always get a new name.
+    """
+    if FACTS.name in warehouse.frames:
+        return uuid4().hex
+    path = table_path(warehouse.folder, FACTS.name)
+    files = warehouse.spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    showings = warehouse.table(DIM_SHOWING, "showing_key", "cinema_city")
+    hashes = files.selectExpr("xxhash64(path, length, modificationTime) AS hash").union(
+        showings.selectExpr("xxhash64(showing_key, cinema_city, cinema_city IS NULL)")
+    )
+    return hashes.selectExpr("concat_ws('x', count(*), hex(bit_xor(hash)))").first()[0]
+
+
 def _store_fact_totals(warehouse: Warehouse, folder: str) -> None:
-    """Store the facts' weekly totals under a digest of their file names, unless that is done."""
-    spark = warehouse.spark
-    files = sorted(warehouse.table(FACTS).inputFiles())
-    digest = "x" + blake2b("\n".join(files).encode(), digest_size=16).hexdigest()
-    partition = child(table_path(folder, FACT_TOTALS.name), f"fact_files={digest}")
-    if not (files and is_stored(spark, folder, FACT_TOTALS.name) and exists(spark, partition)):
-        totals = warehouse.weekly_sales("cinema_city").withColumn("fact_files", F.lit(digest))
-        write_rows(totals, folder, FACT_TOTALS.name, ["fact_files"])
+    """Store the facts' weekly totals under the version of their inputs, unless that is done."""
+    spark, version = warehouse.spark, f"v{_input_version(warehouse)}"
+    partition = child(table_path(folder, FACT_TOTALS.name), f"inputs={version}")
+    if not (is_stored(spark, folder, FACT_TOTALS.name) and exists(spark, partition)):
+        totals = warehouse.weekly_sales("cinema_city").withColumn("inputs", F.lit(version))
+        write_rows(totals, folder, FACT_TOTALS.name, ["inputs"])
 
 
 def _log_lines(warehouse: Warehouse, folder: str) -> None:
-    """Append each ticket's last line, with its city and week, unless it was appended before."""
+    """Append each ticket's last line under a new run number, if it changes what the log says."""
     logged = read_or_empty(warehouse.spark, folder, FEED_LINES)
-    latest = latest_tickets(screen_lines(warehouse))
-    new = materialize(latest.join(logged, ["ticket_id", "line_id"], "left_anti"), "lines")
-    as_facts = warehouse.with_table(FACTS, new.withColumnRenamed("line_id", FACTS.key))
-    placed = as_facts.tickets("week_start_date", "cinema_city")
-    lines = placed.withColumnsRenamed({FACTS.key: "line_id", "week_start_date": "week_start"})
-    conform(lines, FEED_LINES).write.parquet(table_path(folder, FEED_LINES.name), mode="append")
+    known = newest_per_key(logged, "ticket_id", ["run_no"])
+    news = latest_tickets(screen_once(warehouse)).join(known, FEED_LINES.columns[1:], "left_anti")
+    numbered = news.withColumn("run_no", F.lit(next_key(logged, "run_no")))
+    lines = materialize(conform(numbered, FEED_LINES), "lines")
+    lines.write.parquet(table_path(folder, FEED_LINES.name), mode="append")

@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 
 from reelmart.operators.lookup import lookup
 from reelmart.operators.numbering import Order, with_row_numbers
-from reelmart.plans.quality.screening import screen_lines
-from reelmart.schema import FACTS, TICKET_FEED
+from reelmart.plans.quality.screening import store_parsed_lines, with_reasons
+from reelmart.schema import FACTS, TICKET_FEED, TICKETS
 from reelmart.session import run_together
-from reelmart.sources.fact_files import parse_lines
 from reelmart.sources.fact_table import FactTable
 from reelmart.sources.paths import Folder
 from reelmart.sources.scratch import materialize, scratch_scope, target_folder
@@ -29,13 +28,12 @@ class Load(NamedTuple):
     files: DataFrame
 
 
-def screen_files(warehouse: Warehouse) -> DataFrame:
+def _file_verdicts(screened: DataFrame) -> DataFrame:
     """One stored row per file of the ticket feed: LOADED, or REJECTED with its first bad line."""
     fault = "if(reason IS NULL, NULL, struct(line_no AS bad_line_no, raw_line AS bad_line, reason))"
     # Finding the least struct takes a sort, so the good lines are first counted away by hashing.
     files = (
-        screen_lines(warehouse)
-        .groupBy("file_name", F.expr(f"{fault} AS fault"))
+        screened.groupBy("file_name", F.expr(f"{fault} AS fault"))
         .agg(F.expr("count(*) AS lines"), F.expr("min(line_id) AS line_id"))
         .groupBy("file_name")
         .agg(
@@ -50,23 +48,17 @@ def screen_files(warehouse: Warehouse) -> DataFrame:
     return materialize(files, "files")
 
 
-def accepted_facts(
-    feed: DataFrame, files: DataFrame, order: Order, first_fact_id: int
-) -> DataFrame:
-    """The lines of the LOADED ``files`` as facts, numbered in ``order`` without gaps.
+def prepare_load(warehouse: Warehouse, order: Order = ("line_id",), first_fact_id: int = 1) -> Load:
+    """Screen all files of the ticket feed, and number the accepted lines in ``order`` without gaps.
 
-    Their keys were checked when the files were screened, so no dimension is joined again.
+    The feed is read once. ``order`` may also use a file's ``first_line_id``.
     """
+    parsed = store_parsed_lines(warehouse)
+    files = _file_verdicts(with_reasons(parsed, warehouse))
     loaded = files.where("status = 'LOADED'").select("file_name", "first_line_id")
-    lines = lookup(feed, {"file_name": loaded}, TICKET_FEED.key)
-    unparsed = lines.select(*order, "file_name", "raw_line")
-    return parse_lines(with_row_numbers(unparsed, FACTS.key, order, first_fact_id))
-
-
-def prepare_load(warehouse: Warehouse) -> Load:
-    """Screen all files of the ticket feed and number the accepted lines from 1 in load order."""
-    files = screen_files(warehouse)
-    return Load(accepted_facts(warehouse.table(TICKET_FEED), files, ["line_id"], 1), files)
+    lines = lookup(parsed, {"file_name": loaded}, TICKET_FEED.key)
+    tickets = lines.select(*order, "file_name", *TICKETS.columns)
+    return Load(with_row_numbers(tickets, FACTS.key, order, first_fact_id), files)
 
 
 def store_load(load: Load, folder: str) -> None:

@@ -6,6 +6,7 @@ running it again.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 from datetime import date
 from functools import partial
@@ -16,7 +17,7 @@ from reelmart.operators.ranking import ascending
 from reelmart.plans.analytics.cinemas import yearly_cinema_rank
 from reelmart.plans.loading.bulk import prepare_load, store_load
 from reelmart.plans.quality.integrity import enforce_constraints
-from reelmart.schema import DIMENSIONS, FACTS, WAREHOUSE_TABLES, DateRange
+from reelmart.schema import DIMENSIONS, FACTS, WAREHOUSE_TABLES, DateRange, Table
 from reelmart.session import run_together
 from reelmart.sources.csv_files import write_csv
 from reelmart.sources.fact_table import FactTable
@@ -26,12 +27,18 @@ from reelmart.sources.tables import table_path, write_dimension
 from reelmart.warehouse import Source, Warehouse
 
 
-def _store_dimensions(warehouse: Warehouse, folder: str) -> None:
-    dimensions = {table: warehouse.table(table) for table in DIMENSIONS}
-    for table, rows in dimensions.items():
+def _replacements(
+    warehouse: Warehouse, folder: str, tables: Sequence[Table]
+) -> dict[Table, DataFrame]:
+    """The new rows of each table. Raises if they are read from the table that they replace."""
+    replacements = {table: warehouse.table(table) for table in tables}
+    for table, rows in replacements.items():
         ensure_replaceable(table_path(folder, table.name), rows)
-    writes = [partial(write_dimension, rows, folder, table) for table, rows in dimensions.items()]
-    run_together(warehouse.spark, writes)
+    return replacements
+
+
+def _dimension_writes(rows: Mapping[Table, DataFrame], folder: str) -> list[Callable[[], object]]:
+    return [partial(write_dimension, rows[table], folder, table) for table in DIMENSIONS]
 
 
 def _stored_manifest(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,13 +48,26 @@ def _stored_manifest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 @scratch_scope()
-def store_warehouse(spark: SparkSession, source: Source, target: Folder | None = None) -> DataFrame:
-    """Check ready-made tables, wherever they come from, and store them; return the manifest."""
+def store_warehouse(
+    spark: SparkSession, source: Source, target: Folder | None = None, by_month: bool | None = None
+) -> DataFrame:
+    """Check ready-made tables, wherever they come from, and store them; return the manifest.
+
+    The facts are read once, into a staging folder, and checked there. ``by_month`` says whether
+    their years are divided into months, as those of a large table are by default.
+    """
     warehouse = Warehouse.open(spark, source)
-    enforce_constraints(warehouse, WAREHOUSE_TABLES)
     folder = target_folder(spark, target)
-    _store_dimensions(warehouse, folder)
-    FactTable(spark, folder).replace(warehouse.table(FACTS))
+    rows = _replacements(warehouse, folder, WAREHOUSE_TABLES)
+    table = FactTable(spark, folder)
+
+    def stage_facts() -> None:
+        staged = table.stage(rows[FACTS], by_month=by_month)
+        enforce_constraints(warehouse.with_table(FACTS, staged), [FACTS])
+
+    run_together(spark, [stage_facts, lambda: enforce_constraints(warehouse, DIMENSIONS)])
+    run_together(spark, _dimension_writes(rows, folder))
+    table.publish_alone()
     return _stored_manifest(spark, folder)
 
 
@@ -72,7 +92,7 @@ def build_warehouse(
         spark, [lambda: prepare_load(warehouse), lambda: enforce_constraints(warehouse, DIMENSIONS)]
     )
     folder = target_folder(spark, target)
-    _store_dimensions(warehouse, folder)
+    run_together(spark, _dimension_writes(_replacements(warehouse, folder, DIMENSIONS), folder))
     store_load(load, folder)
     return _stored_manifest(spark, folder)
 

@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from reelmart.sources.scratch import materialize, scratch_scope
 
-# Only the most frequent attribute values get a factor, which bounds the model's size and lets one
-# pass over the data solve it.
-MAX_FACTORS = 2000
+# Up to this many factors one pass solves the regression. That takes memory by their square, so more
+# are fitted by a sparse iterative solver, which reaches the same minimum.
+ONE_PASS_FACTORS = 1500
+
+_EVERY_VALUE = 2**31 - 1
 
 # Each factor is drawn toward 1 about as strongly as by this many average observations.
 PRIOR_OBSERVATIONS = 2.0
@@ -30,7 +32,7 @@ def _with_tokens(rows: DataFrame, attributes: Sequence[str]) -> DataFrame:
 class LogLinearModel:
     """A ridge regression of a logarithm on categorical attributes and numeric trends.
 
-    Null is a value like any other, and a value that training never saw has no effect.
+    Every value that training sees gets a factor, null included. Any other value has no effect.
     """
 
     attributes: Sequence[str]
@@ -52,16 +54,20 @@ class LogLinearModel:
         if lowest == highest:
             return cls(attributes, None, lowest, highest)
         stages = [
-            CountVectorizer(inputCol="tokens", outputCol="values", vocabSize=MAX_FACTORS),
+            CountVectorizer(inputCol="tokens", outputCol="values", vocabSize=_EVERY_VALUE),
             VectorAssembler(inputCols=["values", *trends], outputCol="features"),
-            LinearRegression(
-                solver="normal",
-                weightCol="weight",
-                regParam=PRIOR_OBSERVATIONS / weight,
-                standardization=False,
-            ),
         ]
-        return cls(attributes, Pipeline(stages=stages).fit(training), lowest, highest)
+        encoding = Pipeline(stages=stages).fit(training)
+        encoded = encoding.transform(training)
+        factors = encoded.schema["features"].metadata["ml_attr"]["num_attrs"]
+        regression = LinearRegression(
+            solver="normal" if factors <= ONE_PASS_FACTORS else "l-bfgs",
+            maxIter=1000,
+            weightCol="weight",
+            regParam=PRIOR_OBSERVATIONS / weight,
+            standardization=False,
+        )
+        return cls(attributes, PipelineModel([encoding, regression.fit(encoded)]), lowest, highest)
 
     def with_prediction(self, rows: DataFrame) -> DataFrame:
         """Add ``prediction``, a logarithm that stays within the range of the training labels."""

@@ -47,8 +47,9 @@ def predict_ticket_prices(
 ) -> DataFrame:
     """Say what each ticket bought from ``cutoff`` on should have cost, to expose mispriced sales.
 
-    Only earlier purchases are learned from. Refunds and free tickets say nothing about list prices
-    and are not learned from either. A yearly trend carries inflation forward.
+    All earlier purchases are learned from. Their prices are put on the scale of the inverse
+    hyperbolic sine, a logarithm that also takes refunds and free tickets. A yearly trend carries
+    inflation forward.
     """
     tickets = Warehouse.open(spark, source).tickets(
         *("discount", "channel_type", "cinema_id", "cinema_city"),
@@ -60,13 +61,13 @@ def predict_ticket_prices(
     is_past = F.col("date_key") < day_key(cutoff)
     # Tickets that look alike are one weighted row, so the fit's input does not grow with sales.
     alike = (
-        described.where(is_past & (F.col("ticket_price") > 0))
+        described.where(is_past)
         .groupBy(*PRICE_FEATURES, "years")
-        .agg(F.expr("avg(ln(ticket_price)) AS label"), F.expr("double(count(*)) AS weight"))
+        .agg(F.expr("avg(asinh(ticket_price)) AS label"), F.expr("double(count(*)) AS weight"))
     )
     model = LogLinearModel.fit(alike, list(PRICE_FEATURES), trends=["years"])
     return model.with_prediction(described.where(~is_past)).selectExpr(
-        "fact_id", "ticket_price", "round(exp(prediction), 2) AS predicted_price"
+        "fact_id", "ticket_price", "round(sinh(greatest(prediction, 0)), 2) AS predicted_price"
     )
 
 

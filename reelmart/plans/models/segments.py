@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,9 +16,6 @@ from reelmart.warehouse import Source, Warehouse
 
 MEASURES = ("recency_days", "tx_count", "total_sales")
 
-# Customers are pooled in cells of this many standard deviations before they are clustered.
-CELL_WIDTH = 0.1
-
 # One start can spend a whole segment on a single outlier, so the best of several is kept.
 STARTS = 3
 
@@ -69,19 +66,18 @@ def _with_points(customers: DataFrame) -> DataFrame:
 def _centres(points: DataFrame, segments: int, seed: int) -> list:
     """The k-means centres of the points, sorted.
 
-    The iterations run over weighted grid cells. The grid bounds their number, so the customers are
-    read once however many iterations there are.
+    The iterations run over the distinct points, each weighted by its number of customers.
     """
-    axes = [f"point[{axis}]" for axis in range(len(MEASURES))]
-    pooled = points.groupBy(*(F.expr(f"floor({axis} / {CELL_WIDTH}D)") for axis in axes)).agg(
-        array_to_vector(F.array(*(F.expr(f"avg({axis})") for axis in axes))).alias("features"),
-        F.count("*").alias("customers"),
+    distinct = points.groupBy("point").agg(F.count("*").alias("customers"))
+    weighted = distinct.select(array_to_vector("point").alias("features"), "customers")
+    weighted = materialize(weighted, "points")
+    clustering = partial(
+        KMeans, k=segments, weightCol="customers", initSteps=segments, maxIter=100, tol=0.01
     )
-    cells = materialize(pooled.select("features", "customers"), "cells")
-    few = cells.take(segments + 1)
-    if len(few) <= segments:
-        return sorted(list(cell.features) for cell in few)
-    clustering = partial(KMeans, k=segments, weightCol="customers", maxIter=100, tol=0.015)
-    fits = [partial(clustering(seed=seed + start).fit, cells) for start in range(STARTS)]
-    best = min(run_together(cells.sparkSession, fits), key=lambda fit: fit.summary.trainingCost)
+    fits = [partial(clustering(seed=seed + start).fit, weighted) for start in range(STARTS)]
+
+    def shortfall(fit: KMeansModel) -> tuple[int, float]:
+        return segments - sum(map(bool, fit.summary.clusterSizes)), fit.summary.trainingCost
+
+    best = min(run_together(points.sparkSession, fits), key=shortfall)
     return sorted(map(list, best.clusterCenters()))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.dates import is_real_day
 from reelmart.functions.times import is_tick
-from reelmart.operators.constraints import Columns, null_counts, surplus_counts
+from reelmart.operators.constraints import Columns, surplus_counts
 from reelmart.operators.lookup import with_membership
 from reelmart.operators.sets import union_all
 from reelmart.schema import FACTS, FOREIGN_KEYS, JOINED_DIMENSIONS, Table
@@ -50,7 +50,6 @@ def unknown_keys(tickets: DataFrame, warehouse: Warehouse, table: Table) -> Data
 def constraint_violations(warehouse: Warehouse, tables: Sequence[Table]) -> DataFrame:
     """Each declared constraint of ``tables`` that is broken, with its number of ``bad_rows``."""
     rows = {table: warehouse.table(table) for table in tables}
-    required = [Columns(table.name, rows[table], table.required_columns) for table in tables]
     integer_keys = [
         Columns(table.name, rows[table], _unique_columns(table, integers=True)) for table in tables
     ]
@@ -65,18 +64,24 @@ def constraint_violations(warehouse: Warehouse, tables: Sequence[Table]) -> Data
     ]
     repeats = union_all([surplus_counts(integer_keys), *other_keys])
     findings = [
-        null_counts(required).selectExpr("*", "'NOT NULL' AS rule", "null_rows AS bad_rows"),
-        repeats.selectExpr("*", "'UNIQUE' AS rule", "surplus_rows AS bad_rows"),
+        *(_row_violations(rows[table], table, warehouse) for table in tables),
+        repeats.withColumn("rule", F.lit("UNIQUE")).withColumnRenamed("surplus_rows", "bad_rows"),
     ]
-    if FACTS in rows:
-        orphans = unknown_keys(rows[FACTS], warehouse, FACTS)
-        findings.append(orphans.selectExpr("*", "'FOREIGN KEY' AS rule", "1L AS bad_rows"))
-    return (
-        union_all(findings)
-        .groupBy("table_name", "column_name", "rule")
-        .agg(F.sum("bad_rows").alias("bad_rows"))
-        .where("bad_rows > 0")
+    return union_all(findings).where("bad_rows > 0")
+
+
+def _row_violations(rows: DataFrame, table: Table, warehouse: Warehouse) -> DataFrame:
+    """The rows that break each NOT NULL and FOREIGN KEY constraint, counted in one pass."""
+    faults = [(column, "NOT NULL", f"{column} IS NULL") for column in table.required_columns]
+    if table == FACTS:
+        rows = with_known_keys(rows, warehouse, FACTS.key)
+        faults += [(key, "FOREIGN KEY", f"NOT known_{key}") for key in FOREIGN_KEYS]
+    counts = ", ".join(
+        f"""struct('{table.name}' AS table_name, '{column}' AS column_name, '{rule}' AS rule,
+                   count_if({condition}) AS bad_rows)"""
+        for column, rule, condition in faults
     )
+    return rows.selectExpr(f"array({counts}) AS counts").select(F.inline("counts"))
 
 
 def _unique_columns(table: Table, integers: bool) -> list[str]:

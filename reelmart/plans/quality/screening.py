@@ -9,7 +9,7 @@ from reelmart.operators.sets import newest_per_key
 from reelmart.plans.quality.integrity import with_known_keys
 from reelmart.schema import FOREIGN_KEYS, TICKET_FEED, TICKETS, Field, Table
 from reelmart.session import run_together
-from reelmart.sources.fact_files import FIELD_COUNT, NULL_MARK, parse_lines
+from reelmart.sources.fact_files import FIELD_COUNT, NULL_MARK, fact_line, parse_lines
 from reelmart.sources.paths import Folder
 from reelmart.sources.scratch import materialize, scratch_scope, target_folder
 from reelmart.sources.tables import read_table, write_rows
@@ -33,18 +33,41 @@ def screen_lines(warehouse: Warehouse, *more_columns: str) -> DataFrame:
     The reason is the first that applies of FIELD_COUNT, NULL_VALUE, BAD_VALUE and UNKNOWN_KEY. A
     loadable line has none, and its ``raw_line`` is dropped since the values say it all.
     """
+    return with_reasons(_parsed_lines(warehouse), warehouse, *more_columns)
+
+
+def screen_once(warehouse: Warehouse) -> DataFrame:
+    """``screen_lines`` for jobs that use the lines several times; the feed is parsed only once."""
+    return with_reasons(store_parsed_lines(warehouse), warehouse)
+
+
+def store_parsed_lines(warehouse: Warehouse) -> DataFrame:
+    """The feed as a typed scratch table, whose keys have not been checked yet.
+
+    It keeps a line's text only where its values would be written differently.
+    """
+    compact = _parsed_lines(warehouse).withColumn("raw_line", F.nullif("raw_line", fact_line()))
+    return materialize(compact.drop("received_at"), "parsed-lines")
+
+
+def _parsed_lines(warehouse: Warehouse) -> DataFrame:
     malformed = F.expr(
         f"""CASE WHEN size(fields) != {FIELD_COUNT} THEN 'FIELD_COUNT'
                  WHEN array_contains(fields, r'{NULL_MARK}') THEN 'NULL_VALUE'
                  WHEN {" OR ".join(f"{column} IS NULL" for column in TICKETS.columns)}
                  THEN 'BAD_VALUE' END"""
     )
-    parsed = parse_lines(warehouse.table(TICKET_FEED)).withColumn("malformed", malformed)
+    lines = parse_lines(warehouse.table(TICKET_FEED))
+    return lines.withColumn("malformed", malformed).drop("fields")
+
+
+def with_reasons(parsed: DataFrame, warehouse: Warehouse, *more_columns: str) -> DataFrame:
+    """Finish screening parsed lines by looking up their keys."""
     keys_known = " AND ".join(f"known_{key}" for key in FOREIGN_KEYS)
     return (
-        with_known_keys(parsed.drop("fields"), warehouse, TICKET_FEED.key)
+        with_known_keys(parsed, warehouse, TICKET_FEED.key)
         .withColumn("reason", F.expr(f"coalesce(malformed, if({keys_known}, NULL, 'UNKNOWN_KEY'))"))
-        .withColumn("raw_line", F.expr("if(reason IS NULL, NULL, raw_line)"))
+        .withColumn("raw_line", F.when(F.isnotnull("reason"), F.coalesce("raw_line", fact_line())))
         .selectExpr(*QUARANTINE.columns, *TICKETS.columns, *more_columns)
     )
 
@@ -73,7 +96,7 @@ def quarantine_fact_lines(
     Writes ``quarantined_lines``, and all other lines as typed rows to ``accepted_lines``.
     """
     folder = target_folder(spark, target)
-    screened = materialize(screen_lines(Warehouse.open(spark, source)), "screened")
+    screened = screen_once(Warehouse.open(spark, source))
     run_together(
         spark,
         [

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,13 @@ _AGE_FUNCTION = """
          + day(later) - day(earlier)) div 100))
 """
 
+# Text literals and comments are matched only so that they stay as they are.
+_SCHEMA_NAME = re.compile(
+    r"""(?P<verbatim>'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|--[^\n]*|/\*.*?\*/)"""
+    rf"|(?<![\w.])dw(?=\.(?:{'|'.join(table.name for table in WAREHOUSE_TABLES)})\b)",
+    re.IGNORECASE | re.DOTALL,
+)
+
 SALES_BY_PURCHASE_SLOT = """
     WITH ticks AS (
         SELECT date_key, time_key, sum(ticket_price) AS sales, count(*) AS tickets
@@ -80,7 +88,8 @@ STARTER_REPORTS = {
 def register_views(warehouse: Warehouse) -> None:
     """Make the seven tables and the function ``age`` available to ``spark.sql``.
 
-    The tables go by their plain names and, in a session from ``get_spark``, as ``dw.<table>``.
+    The tables go by their plain names. ``warehouse_sql`` also knows them as ``dw.<table>``, and so
+    does ``spark.sql`` in a session from ``get_spark``.
     """
     for table in WAREHOUSE_TABLES:
         rows = warehouse.table(table)
@@ -89,8 +98,18 @@ def register_views(warehouse: Warehouse) -> None:
     warehouse.spark.sql(_AGE_FUNCTION)
 
 
+def warehouse_sql(spark: SparkSession, text: str) -> DataFrame:
+    """``spark.sql`` for a statement that may name the registered tables as ``dw.<table>``.
+
+    Spark sorts nulls first when ascending and last when descending. PostgreSQL does the opposite,
+    so add NULLS LAST or NULLS FIRST to a report from there whose sort keys can be null.
+    """
+    views = spark.conf.get("spark.sql.globalTempDatabase")
+    return spark.sql(_SCHEMA_NAME.sub(lambda match: match["verbatim"] or views, text))
+
+
 def _sql_report(text: str) -> Report:
-    return lambda spark, _warehouse: spark.sql(text)
+    return lambda spark, _warehouse: warehouse_sql(spark, text)
 
 
 def run_sql_reports(
@@ -102,6 +121,7 @@ def run_sql_reports(
 ) -> DataFrame:
     """Run named Spark SQL reports over the warehouse and export each as CSV; return the manifest.
 
+    Reports name the tables plainly or as ``dw.<table>``, and nulls sort as the lowest values.
     The starter reports run if none are given. They use all seven tables, and show how adding up
     the facts before joining them keeps a report fast and safe from hot keys.
     """

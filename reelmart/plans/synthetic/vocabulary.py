@@ -33,13 +33,13 @@ DIRECTORS = (
     ("Rhosyn Eldquist", "1977-09-14", "F"),
     ("Soren Ulvarro", "1985-01-27", "M"),
 )
-GENRES = ("Action", "Animation", "Comedy", "Drama", "Horror", "Romance", "Sci-Fi", "Thriller")
+GENRES = ("Caper", "Chronicle", "Fable", "Farce", "Ghost Story", "Saga", "Star Voyage", "Whodunit")
 LANGUAGES = ("Marovian", "Ostrevian", "Pellandic", "Quenish", "Veldorian")
 FILM_COUNTRIES = ("Marovia", "Ostrevia", "Pellandia", "Quenmark", "Rusvenia", "Tessary", "Veldoria")
 
 PAY_METHODS = ("Cash", "Debit card", "Credit card", "Gift card", "Mobile wallet")
 SYSTEMS = ("Desktop", "Phone", "Tablet")
-BROWSERS = ("Chrome", "Edge", "Firefox", "Safari")
+BROWSERS = ("Glimmerway", "Netherlark", "Pagewren", "Tidewalk")
 
 # The description of the member that stands for no offer, then each offer's description and its
 # advertised discount in percent.

@@ -24,6 +24,8 @@ from reelmart.schema import (
     FACTS,
     DateRange,
 )
+from reelmart.session import run_together
+from reelmart.sources.fact_table import SMALL_LOAD_ROWS
 from reelmart.sources.paths import Folder, child
 from reelmart.sources.scratch import target_folder
 from reelmart.warehouse import Source, Warehouse
@@ -65,18 +67,16 @@ def generate_warehouse(
 ) -> DataFrame:
     """Generate, check and store a complete warehouse with ``rows`` facts; return its manifest."""
     generated = synthetic_warehouse(spark, rows, customers, showings, seed, DateRange(start, end))
-    return store_warehouse(spark, generated, target)
+    return store_warehouse(spark, generated, target, by_month=rows > SMALL_LOAD_ROWS)
 
 
 def warehouse_like(
     spark: SparkSession, source: Source, target: Folder | None = None, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Generate and store a warehouse with as many facts, customers and screenings as the source."""
-    sizes = Warehouse.open(spark, source).manifest([FACTS, DIM_CUSTOMER, DIM_SHOWING])
-    rows = {size.table_name: size.row_count for size in sizes.collect()}
-    return generate_warehouse(
-        spark, target, rows[FACTS.name], rows[DIM_CUSTOMER.name], rows[DIM_SHOWING.name], seed
-    )
+    given = Warehouse.open(spark, source)
+    counts = (given.table(table, table.key).count for table in (FACTS, DIM_CUSTOMER, DIM_SHOWING))
+    return generate_warehouse(spark, target, *run_together(spark, counts), seed)
 
 
 def generate_and_report(

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.operators.lookup import lookup
@@ -55,22 +55,27 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return split.selectExpr("*", *values).drop("well_formed")
 
 
-def write_fact_files(facts: DataFrame, folder: Folder) -> str:
-    """Export facts in the bulk-load format, replacing an earlier export, and return its path.
-
-    Prices drop a zero in the second decimal place: 47.25, 47.5, 47.0.
-    """
+def fact_line() -> Column:
+    """A row's ten values as a line. Prices drop a zero in the second place: 47.25, 47.5, 47.0."""
     price = """if(ticket_price = cast(ticket_price AS decimal(8,1)),
                   string(cast(ticket_price AS decimal(8,1))), string(ticket_price))"""
     fields = (price if name == "ticket_price" else f"string({name})" for name in TICKETS.columns)
     line = ", ".join(f"coalesce({field}, r'{NULL_MARK}')" for field in fields)
+    return F.expr(f"concat_ws(chr(9), {line})")
+
+
+def write_fact_files(facts: DataFrame, folder: Folder) -> str:
+    """Export facts in the bulk-load format, replacing an earlier export, and return its path."""
     path = child(folder, f"{FACTS.name}.tsv")
-    facts.selectExpr(f"concat_ws(chr(9), {line})").write.mode("overwrite").text(path)
+    facts.select(fact_line()).write.mode("overwrite").text(path)
     return path
 
 
 def read_fact_files(spark: SparkSession, folder: Folder) -> DataFrame:
-    """A folder of fact files as a ticket feed, in load order by file name and then by line."""
+    """A folder of fact files as a ticket feed, in load order by file name and then by line.
+
+    Files in subfolders are read too, and named by their path below ``folder``.
+    """
     lines = read_lines(spark, os.fspath(folder))
     numbered = with_row_numbers(lines, "line_id", ["file_name", "line_order"])
     files = numbered.groupBy("file_name").agg(F.min("line_id").alias("first_line_id"))

@@ -1,7 +1,7 @@
-"""The stored fact table: Parquet folders ``load_id=<n>/sale_year=<yyyy>``.
+"""The stored fact table: Parquet folders ``load_id=<n>/sale_year=<yyyy>/sale_month=<m>``.
 
-Years let reports and corrections leave most of the table alone. Loads let new files arrive all at
-once. Any Parquet reader can read the table.
+Years and months let reports and corrections leave most of the table alone. Loads let new files
+arrive all at once. Any Parquet reader can read the table.
 """
 
 from __future__ import annotations
@@ -14,12 +14,11 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.dates import key_year
 from reelmart.schema import FACTS, Field, Table
-from reelmart.sources.paths import child, exists, names_in, publish
+from reelmart.sources.paths import child, ensure_replaceable, exists, names_in, publish
 from reelmart.sources.tables import (
     conform,
     empty_table,
     has_partitions,
-    is_stored,
     read_table,
     replace_partitions,
     table_path,
@@ -28,13 +27,19 @@ from reelmart.sources.tables import (
 
 LOAD_ID = "load_id"
 SALE_YEAR = "sale_year"
-PARTITION_COLUMNS = (LOAD_ID, SALE_YEAR)
+SALE_MONTH = "sale_month"
+PARTITION_COLUMNS = (LOAD_ID, SALE_YEAR, SALE_MONTH)
 FIRST_LOAD = 0
 
+# Months would cut a small load into tiny files, so it keeps each year together as its month 0.
+SMALL_LOAD_ROWS = 5_000_000
+WHOLE_YEAR = 0
+MONTH_OF_FACT = "int(date_key div 100 % 100)"
+
 # Facts that came from a file are stored with its name, after their declared columns.
 ORIGIN = "file_name"
 
-Partition = tuple[int, int]
+Partition = tuple[int, int, int]
 
 # What became of each fact file. A load keeps this record inside its own folder, under a name that
 # Parquet readers skip, so the record and the facts appear and disappear together.
@@ -58,18 +63,12 @@ def _as_stored(facts: DataFrame, *folders: str) -> DataFrame:
     extras = [Field(ORIGIN, "string")] if ORIGIN in facts.columns else []
     extras += [Field(folder, "int", required=True) for folder in folders]
     dated = facts.withColumn(SALE_YEAR, key_year("date_key"))
-    if LOAD_ID in folders:
-        # Spark drops a constant from the sort, and the writer then re-sorts by the folders alone.
-        dated = dated.withColumn(LOAD_ID, F.expr(f"{LOAD_ID} + (date_key - date_key)"))
-    typed = conform(dated, Table(FACTS.name, (*FACTS.fields, *extras)))
+    # Spark drops a constant from the sort, and the writer then re-sorts by the folders alone.
+    varying = {folder: F.expr(f"{folder} + (date_key - date_key)") for folder in folders}
+    typed = conform(dated.withColumns(varying), Table(FACTS.name, (*FACTS.fields, *extras)))
     return typed.sortWithinPartitions(*folders, "date_key")
 
 
-def _write_log(file_log: DataFrame | None, load_path: str) -> None:
-    if file_log is not None:
-        write_rows(conform(file_log, FILE_LOG), child(load_path, _LOG_FOLDER), FILE_LOG.name)
-
-
 @dataclass(frozen=True)
 class FactTable:
     """The fact table of the warehouse in ``folder``. One job at a time may write to it."""
@@ -83,26 +82,25 @@ class FactTable:
 
     def exists(self) -> bool:
         """Whether a load has finished. Raises if the folder holds facts in another layout."""
-        has_loads = has_partitions(self.spark, self.folder, FACTS.name, LOAD_ID)
-        return has_loads or is_stored(self.spark, self.folder, FACTS.name)
+        return has_partitions(self.spark, self.folder, FACTS.name, LOAD_ID)
 
     def read(self) -> DataFrame:
         """All facts, in their declared columns."""
         return read_table(self.spark, self.folder, FACTS).drop(*PARTITION_COLUMNS)
 
     def read_partitioned(self) -> DataFrame:
-        """All facts, followed by their ``file_name``, ``load_id`` and ``sale_year``."""
-        schema = f"{FACTS.ddl}, {ORIGIN} string, {LOAD_ID} int, {SALE_YEAR} int"
-        return self.spark.read.schema(schema).parquet(self.path)
+        """All facts, followed by their ``file_name`` and the columns of their partition."""
+        folders = ", ".join(f"{column} int" for column in PARTITION_COLUMNS)
+        return self.spark.read.schema(f"{FACTS.ddl}, {ORIGIN} string, {folders}").parquet(self.path)
 
     def read_partitions(self, partitions: Collection[Partition]) -> DataFrame:
         """Like ``read_partitioned``, but opens only the files of ``partitions``."""
-        listed = ", ".join(f"array({load}, {year})" for load, year in partitions)
-        return self.read_partitioned().where(f"array({LOAD_ID}, {SALE_YEAR}) IN ({listed})")
+        listed = ", ".join(f"array{partition}" for partition in partitions)
+        return self.read_partitioned().where(f"array({', '.join(PARTITION_COLUMNS)}) IN ({listed})")
 
     def file_log(self) -> DataFrame:
         """One row per fact file that a finished load stored or rejected."""
-        folders = (child(self._load_path(load), _LOG_FOLDER) for load in self._loads())
+        folders = (child(self._folder(load), _LOG_FOLDER) for load in self._listed())
         logs = [table_path(each, FILE_LOG.name) for each in folders if exists(self.spark, each)]
         if not logs:
             return empty_table(self.spark, FILE_LOG)
@@ -110,30 +108,49 @@ class FactTable:
 
     def partitions_of(self, year: int) -> list[Partition]:
         """The stored partitions that hold ``year``."""
-        candidates = [(load, year) for load in self._loads()]
-        return [each for each in candidates if exists(self.spark, self._partition_path(each))]
+        return [
+            (load, year, month) for load in self._listed() for month in self._listed(load, year)
+        ]
 
-    def replace(self, facts: DataFrame, file_log: DataFrame | None = None) -> None:
+    def replace(
+        self, facts: DataFrame, file_log: DataFrame | None = None, by_month: bool | None = None
+    ) -> None:
         """Make ``facts`` the whole table, in place of all earlier loads and their file logs."""
-        rows = _as_stored(facts.withColumn(LOAD_ID, F.lit(FIRST_LOAD)), *PARTITION_COLUMNS)
-        write_rows(rows, self.folder, FACTS.name, PARTITION_COLUMNS)
-        _write_log(file_log, self._load_path(FIRST_LOAD))
+        ensure_replaceable(self.path, facts)
+        self.stage(facts, file_log, by_month)
+        self.publish_alone()
 
     def append(self, facts: DataFrame, file_log: DataFrame | None = None) -> None:
-        """Add a load. Readers see all of it or, if the job stops early, none of it.
+        """Add a load. Readers see all of it or, if the job stops early, none of it."""
+        self.stage(facts, file_log)
+        self._publish(max(self._listed(), default=FIRST_LOAD - 1) + 1)
 
-        It is written to a staging folder, which the next attempt reuses, and then moved in.
+    def stage(
+        self, facts: DataFrame, file_log: DataFrame | None = None, by_month: bool | None = None
+    ) -> DataFrame:
+        """Write a load where no reader sees it yet and return its facts, so they can be checked.
+
+        By default only a large load is divided by month. The next load reuses the staging folder.
         """
-        staging = child(self.folder, "_staging")
-        staged = table_path(staging, FACTS.name)
-        write_rows(_as_stored(facts, SALE_YEAR), staging, FACTS.name, [SALE_YEAR])
-        _write_log(file_log, staged)
-        load = max(self._loads(), default=FIRST_LOAD - 1) + 1
-        publish(self.spark, staged, self._load_path(load))
+        if by_month is None:
+            by_month = facts.count() > SMALL_LOAD_ROWS
+        month = F.expr(MONTH_OF_FACT) if by_month else F.lit(WHOLE_YEAR)
+        placed, folders = facts.withColumn(SALE_MONTH, month), (SALE_YEAR, SALE_MONTH)
+        write_rows(_as_stored(placed, *folders), self._staging, FACTS.name, folders)
+        if file_log is not None:
+            log_folder = child(table_path(self._staging, FACTS.name), _LOG_FOLDER)
+            write_rows(conform(file_log, FILE_LOG), log_folder, FILE_LOG.name)
+        return read_table(self.spark, self._staging, FACTS).drop(*folders)
+
+    def publish_alone(self) -> None:
+        """Make the staged load the whole table. Its facts and its log appear in one step."""
+        no_facts = empty_table(self.spark, FACTS).withColumn(LOAD_ID, F.lit(FIRST_LOAD))
+        write_rows(no_facts, self.folder, FACTS.name, [LOAD_ID])
+        self._publish(FIRST_LOAD)
 
     def rewrite(self, partitions: Collection[Partition], facts: DataFrame) -> None:
-        """Make ``facts``, which carry a ``load_id``, the new content of ``partitions``."""
-        folders = [self._partition_path(partition) for partition in partitions]
+        """Make ``facts``, which carry their load and month, the new content of ``partitions``."""
+        folders = [self._folder(*partition) for partition in partitions]
         old_files = {folder: names_in(self.spark, folder, "part-") for folder in folders}
         rows = _as_stored(facts, *PARTITION_COLUMNS)
         replace_partitions(rows, self.folder, FACTS.name, PARTITION_COLUMNS)
@@ -142,13 +159,19 @@ class FactTable:
             if files and names_in(self.spark, folder, "part-") == files:
                 empty_table(self.spark, FACTS).write.parquet(folder, mode="overwrite")
 
-    def _loads(self) -> list[int]:
-        prefix = f"{LOAD_ID}="
-        return [int(name.removeprefix(prefix)) for name in names_in(self.spark, self.path, prefix)]
+    @property
+    def _staging(self) -> str:
+        return child(self.folder, "_staging")
+
+    def _publish(self, load: int) -> None:
+        publish(self.spark, table_path(self._staging, FACTS.name), self._folder(load))
 
-    def _load_path(self, load: int) -> str:
-        return child(self.path, f"{LOAD_ID}={load}")
+    def _folder(self, *values: int) -> str:
+        """The folder of a load, of one of its years or of one of its months."""
+        return child(self.path, *map("{}={}".format, PARTITION_COLUMNS, values))
 
-    def _partition_path(self, partition: Partition) -> str:
-        load, year = partition
-        return child(self._load_path(load), f"{SALE_YEAR}={year}")
+    def _listed(self, *values: int) -> list[int]:
+        """The loads, the years of a load, or the months of one of its years."""
+        prefix = f"{PARTITION_COLUMNS[len(values)]}="
+        names = names_in(self.spark, self._folder(*values), prefix)
+        return [int(name.removeprefix(prefix)) for name in names]

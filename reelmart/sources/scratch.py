@@ -54,6 +54,11 @@ def release(*tables: DataFrame) -> None:
         _folder_of.pop(table).remove()
 
 
+def keep(table: DataFrame) -> None:
+    """Let a table from ``materialize`` outlast the current scope, because a result reads it."""
+    _made_in_scope.get().remove(_folder_of[table])
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Free the scratch tables made in a block, or a decorated function, as soon as it ends."""

@@ -7,17 +7,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.schema import DIM_CUSTOMER, Table
 from reelmart.sources.paths import Folder, child, ensure_replaceable, exists, is_folder, names_in
 
-# Customers are stored in buckets, and an upsert rewrites only those it touches. A long run of
+# Customers are stored in buckets, and an upsert rewrites only those it touches. A run of
 # consecutive keys shares a bucket, so a batch of new customers touches few.
 KEY_BUCKET = "key_bucket"
-KEY_BUCKETS = 64
-KEYS_PER_RUN = 10_000_000
+KEY_BUCKETS = 4096
+KEYS_PER_RUN = 100_000
 
 
 def table_path(folder: Folder, name: str) -> str:
@@ -127,19 +127,37 @@ def upsert_rows(
     stored = read_same_partitions(rows, folder, name, partition).alias("stored")
     same_key = F.expr(" AND ".join(f"stored.{key} <=> incoming.{key}" for key in keys))
     kept = stored.join(rows.alias("incoming"), same_key, "left_anti")
-    replace_partitions(kept.unionByName(rows), folder, name, [partition])
+    replace_partitions(kept.unionByName(rows.hint("rebalance", partition)), folder, name, [partition])
 
 
-def with_key_bucket(rows: DataFrame, key: str) -> DataFrame:
-    """Add the partition column ``key_bucket`` for an integer key."""
-    return rows.withColumn(KEY_BUCKET, F.expr(f"pmod({key} div {KEYS_PER_RUN}, {KEY_BUCKETS})"))
+def key_bucket(key: str, keys_per_run: int = KEYS_PER_RUN) -> Column:
+    """The bucket of an integer key."""
+    if keys_per_run < 1:
+        raise ValueError("keys_per_run must be positive")
+    return F.expr(f"pmod({key} div {keys_per_run}, {KEY_BUCKETS})")
 
 
-def write_dimension(rows: DataFrame, folder: Folder, table: Table) -> DataFrame:
+def write_buckets(
+    rows: DataFrame, folder: Folder, name: str, key: str, keys_per_run: int = KEYS_PER_RUN
+) -> None:
+    """``write_rows`` into few files for each bucket of ``key``."""
+    bucketed = rows.withColumn(KEY_BUCKET, key_bucket(key, keys_per_run))
+    write_rows(bucketed.hint("rebalance", KEY_BUCKET), folder, name, [KEY_BUCKET])
+
+
+def read_buckets(spark: SparkSession, folder: Folder, table: Table) -> DataFrame:
+    """A table that is stored in buckets, with each row's ``key_bucket``."""
+    schema = f"{table.ddl}, {KEY_BUCKET} bigint"
+    return spark.read.schema(schema).parquet(table_path(folder, table.name))
+
+
+def write_dimension(
+    rows: DataFrame, folder: Folder, table: Table, keys_per_run: int = KEYS_PER_RUN
+) -> DataFrame:
     """Store a dimension with its declared schema and return what was stored."""
     conformed = conform(rows, table)
     if table == DIM_CUSTOMER:
-        write_rows(with_key_bucket(conformed, table.key), folder, table.name, [KEY_BUCKET])
+        write_buckets(conformed, folder, table.name, table.key, keys_per_run)
     else:
         write_rows(conformed, folder, table.name)
     return read_table(rows.sparkSession, folder, table).drop(KEY_BUCKET)

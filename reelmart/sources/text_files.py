@@ -2,18 +2,36 @@
 
 from __future__ import annotations
 
+import re
+from itertools import takewhile
+
 from pyspark.sql import DataFrame, SparkSession
 
+from reelmart.sources.paths import full_uri, is_folder
+
+_WILDCARD = re.compile(r"[*?\[{]")
+_SCHEME_AND_HOST = "^[^/]*(//[^/]*)?"
+
 
 def read_lines(spark: SparkSession, folder: str, line_end: str | None = None) -> DataFrame:
-    """Every ``raw_line`` of the files in a folder, with its ``file_name`` and ``modified_at``.
+    """Every ``raw_line`` of the files below a folder, with its ``file_name`` and ``modified_at``.
 
-    ``line_order`` sorts the lines of a file, also when several tasks each read a part of it. By
-    default LF, CR and CRLF all end a line.
+    A file is named by its path below the folder. ``folder`` may be a pattern, whose part before the
+    first wildcard then counts. ``line_order`` sorts the lines of a file, also when several tasks
+    each read a part of it. By default LF, CR and CRLF all end a line.
     """
-    return spark.read.text(folder, lineSep=line_end).selectExpr(
-        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
+    above = f"{_SCHEME_AND_HOST}(/[^/]+){{{_depth(spark, folder)}}}/"
+    below = f"regexp_replace(_metadata.file_path, '{above}', '')"
+    return spark.read.text(folder, lineSep=line_end, recursiveFileLookup=True).selectExpr(
+        f"url_decode(replace({below}, '+', '%2B')) AS file_name",
         "_metadata.file_modification_time AS modified_at",
         "struct(_metadata.file_block_start, monotonically_increasing_id() AS line) AS line_order",
         "value AS raw_line",
     )
+
+
+def _depth(spark: SparkSession, pattern: str) -> int:
+    """How many names lead from the root to the deepest folder that holds all of a pattern."""
+    base = "/".join(takewhile(lambda name: not _WILDCARD.search(name), pattern.split("/"))) or "."
+    path = re.sub(_SCHEME_AND_HOST, "", full_uri(spark, base), count=1).rstrip("/")
+    return path.count("/") - (not is_folder(spark, base))

@@ -17,7 +17,7 @@ from reelmart.sources.paths import Folder
 from reelmart.sources.scratch import target_folder
 from reelmart.sources.tables import read_or_empty, replace_partitions
 from reelmart.streaming.runtime import CATCH_UP, Pace, read_stream, run_stream
-from reelmart.streaming.sinks import BatchWriter
+from reelmart.streaming.sinks import BatchWriter, by_id_range
 from reelmart.warehouse import Source, Warehouse
 
 WEEKLY_TREND = Table(
@@ -106,8 +106,9 @@ def stream_browser_ranks(
         writer = BatchWriter(folder, batch_id)
         tickets = warehouse.with_table(FACTS, facts).tickets(*group)
         online = tickets.where(F.col("channel_type") == ONLINE).select(*group, "transaction_id")
-        seen = writer.append_unseen(online, "live_online_transactions", "transaction_id")
-        new = seen.where("is_new").groupBy(*group).agg(F.count("*").alias("tx_count"))
+        filing = by_id_range("transaction_id")
+        unseen = writer.append_unseen(online, "live_online_transactions", filing)
+        new = unseen.groupBy(*group).agg(F.count("*").alias("tx_count"))
         browsers = writer.add_counts(new, "live_browser_transactions", "tx_count")
         board = with_rank(browsers, "browser_rank", "tx_count", within=["cinema_city"])
         replace_partitions(board, folder, BROWSER_RANKS.name, ["channel_type"])

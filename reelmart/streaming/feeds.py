@@ -9,9 +9,8 @@ from reelmart.functions.dates import date_to_key
 from reelmart.functions.pricing import seat_count
 from reelmart.functions.times import hour_start
 from reelmart.operators.lookup import lookup
-from reelmart.operators.sets import newest_per_key
 from reelmart.plans.loading.feeds import CUSTOMER_RECENCY, read_customer_records
-from reelmart.plans.quality.screening import faulty_lines, loadable_lines, screen_lines
+from reelmart.plans.quality.screening import faulty_lines, loadable_lines, screen_once
 from reelmart.schema import (
     BASKETS,
     CUSTOMER_FEED,
@@ -25,18 +24,18 @@ from reelmart.schema import (
 from reelmart.sources.paths import Folder
 from reelmart.sources.scratch import materialize, target_folder
 from reelmart.sources.tables import (
-    KEY_BUCKET,
+    KEYS_PER_RUN,
+    key_bucket,
     read_or_empty,
     read_same_partitions,
-    replace_partitions,
     upsert_rows,
-    with_key_bucket,
 )
 from reelmart.streaming.runtime import CATCH_UP, Pace, read_stream, run_stream
-from reelmart.streaming.sinks import BatchWriter
+from reelmart.streaming.sinks import BY_MONTH, BatchWriter, by_id_range
 from reelmart.warehouse import Source, Warehouse
 
 QUARANTINED_LINES = "live_quarantined_lines"
+CHECKOUTS = "live_checkouts"
 LATE_BASKETS = "live_late_baskets"
 REJECTED_RECORDS = "live_rejected_customer_records"
 
@@ -75,10 +74,10 @@ def stream_ticket_lines(
 
     def store(lines: DataFrame, batch_id: int) -> None:
         writer = BatchWriter(folder, batch_id)
-        screened = materialize(screen_lines(warehouse.with_table(TICKET_FEED, lines)), "screened")
+        screened = screen_once(warehouse.with_table(TICKET_FEED, lines))
         writer.append(faulty_lines(screened), QUARANTINED_LINES)
         tickets = loadable_lines(screened).drop("line_id")
-        writer.append_unseen(tickets, LIVE_TICKETS.name, "date_key")
+        writer.append_unseen(tickets, LIVE_TICKETS.name, BY_MONTH)
 
     run_stream(read_stream(warehouse, TICKET_FEED, pace), store, folder, LIVE_TICKETS.name, pace)
     return read_or_empty(spark, folder, LIVE_TICKETS)
@@ -103,7 +102,7 @@ def stream_hourly_checkouts(
 
     def store(baskets: DataFrame, batch_id: int) -> None:
         writer = BatchWriter(folder, batch_id)
-        writer.append_unseen(baskets.where(is_late), LATE_BASKETS, BASKETS.key)
+        writer.append_unseen(baskets.where(is_late), LATE_BASKETS, by_id_range(BASKETS.key))
         in_time = baskets.where(~is_late).select(
             "transaction_id",
             "showing_id",
@@ -111,8 +110,11 @@ def stream_hourly_checkouts(
             hour_start("purchased_at").alias("window_start"),
             seat_count("seat_offsets").alias("seats"),
         )
-        # The days that the batch touches are counted afresh, so no basket can count twice.
-        touched = writer.append_unseen(in_time, "live_checkouts", "date_key")
+        unseen = writer.append_unseen(in_time, CHECKOUTS, BY_MONTH)
+        if (nearby := writer.stored_near(unseen, CHECKOUTS, BY_MONTH)) is None:
+            return
+        # The hours with a new basket are counted afresh, so no basket can count twice.
+        touched = nearby.join(unseen.select("window_start").distinct(), "window_start", "left_semi")
         cities = warehouse.table(DIM_SHOWING, "showing_id", "cinema_city")
         hours = (
             lookup(touched, {"showing_id": cities}, BASKETS.key, "left")
@@ -127,24 +129,40 @@ def stream_hourly_checkouts(
 
 
 def stream_customer_records(
-    spark: SparkSession, source: Source, target: Folder | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    source: Source,
+    target: Folder | None = None,
+    pace: Pace = CATCH_UP,
+    ids_per_run: int = KEYS_PER_RUN,
 ) -> DataFrame:
     """Keep every customer's newest record; an older or repeated one changes nothing.
 
-    A batch rewrites only the buckets of customers that it touches. Records without an id or a name
-    go to ``live_rejected_customer_records``.
+    ``ids_per_run`` consecutive ids share a bucket, for as long as the table exists. A batch rewrites
+    only the buckets in which a record wins, and their other customers pass through unshuffled.
+    Records without an id or a name go to ``live_rejected_customer_records``.
     """
     folder = target_folder(spark, target)
+    # With the width in its name, a table that was bucketed differently is refused.
+    bucket = f"bucket_of_{ids_per_run}"
 
     def store(records: DataFrame, batch_id: int) -> None:
         newest, rejected = read_customer_records(records)
-        BatchWriter(folder, batch_id).append_unseen(rejected, REJECTED_RECORDS, CUSTOMER_FEED.key)
-        arrived = with_key_bucket(newest, "customer_id")
-        stored = read_same_partitions(arrived, folder, LIVE_CUSTOMERS.name, KEY_BUCKET)
-        merged = newest_per_key(stored.unionByName(arrived), "customer_id", CUSTOMER_RECENCY)
-        in_few_files = merged.repartitionByRange(KEY_BUCKET, "customer_id")
-        replace_partitions(in_few_files, folder, LIVE_CUSTOMERS.name, [KEY_BUCKET])
+        writer = BatchWriter(folder, batch_id)
+        writer.append_unseen(rejected, REJECTED_RECORDS, by_id_range(CUSTOMER_FEED.key))
+        arrived = newest.withColumn(bucket, key_bucket("customer_id", ids_per_run))
+        arrived = materialize(arrived, "records")
+        stored = read_same_partitions(arrived, folder, LIVE_CUSTOMERS.name, bucket)
+        winners = materialize(_newer_records(arrived, stored), "winners")
+        upsert_rows(winners, folder, LIVE_CUSTOMERS.name, ["customer_id"], bucket)
 
     feed = read_stream(Warehouse.open(spark, source), CUSTOMER_FEED, pace)
     run_stream(feed, store, folder, LIVE_CUSTOMERS.name, pace)
     return read_or_empty(spark, folder, LIVE_CUSTOMERS)
+
+
+def _newer_records(arrived: DataFrame, stored: DataFrame) -> DataFrame:
+    """The arrived records that beat their customer's stored one, if there is any."""
+    recency = F.struct(*CUSTOMER_RECENCY)
+    rivals = stored.join(arrived, "customer_id", "left_semi")
+    paired = arrived.join(rivals.select("customer_id", recency.alias("rival")), "customer_id", "left")
+    return paired.where(F.isnull("rival") | (recency > F.col("rival"))).drop("rival")

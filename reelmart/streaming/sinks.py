@@ -7,19 +7,40 @@ is shuffled, hot keys are split, and no executor holds state that grows with the
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.measures import count_sum
-from reelmart.sources.paths import exists
+from reelmart.sources.paths import child, names_in
 from reelmart.sources.scratch import materialize
 from reelmart.sources.tables import replace_partitions, table_path, write_rows
 
 BATCH_ID = "batch_id"
-UP_TO = "up_to"
+STRETCH = "stretch"
+
+IDS_PER_STRETCH = 5_000_000
+ID_STRETCHES = 4096
+
+
+class Filing(NamedTuple):
+    """How remembered rows are stored: a folder per ``stretch``, with files sorted by ``column``.
+
+    ``column`` is a non-null integer that grows roughly with time, and ``stretch`` is SQL over it.
+    """
+
+    column: str
+    stretch: str
+
+
+BY_MONTH = Filing("date_key", "date_key div 100")
+
+
+def by_id_range(column: str) -> Filing:
+    """Runs of consecutive ids share a folder."""
+    return Filing(column, f"pmod({column} div {IDS_PER_STRETCH}, {ID_STRETCHES})")
 
 
 @dataclass(frozen=True)
@@ -29,38 +50,45 @@ class BatchWriter:
     folder: str
     batch_id: int
 
-    def append(self, rows: DataFrame, name: str, partition_by: Sequence[str] = ()) -> None:
+    def append(self, rows: DataFrame, name: str) -> None:
         """Append ``rows`` as this batch's own partition."""
         numbered = rows.withColumn(BATCH_ID, F.lit(self.batch_id))
-        replace_partitions(numbered, self.folder, name, [BATCH_ID, *partition_by])
+        replace_partitions(numbered, self.folder, name, [BATCH_ID])
 
-    def append_unseen(self, rows: DataFrame, name: str, ordered_by: str) -> DataFrame:
-        """Append each distinct row that no earlier batch stored.
+    def append_unseen(self, rows: DataFrame, name: str, filing: Filing) -> DataFrame:
+        """Append each distinct row that no earlier batch stored, and return those rows.
 
-        ``ordered_by`` is a non-null integer that grows roughly with time. Files are sorted by
-        it, and a batch's folder is named after its highest value, so only the stretch of history
-        that this batch overlaps is searched. Returns the stored rows of that stretch, old and new,
-        with a flag ``is_new``.
+        Only the stretches in which this batch has a row are listed and read.
         """
-        arrived = materialize(rows.distinct(), "batch")
-        low, high = arrived.selectExpr(f"min({ordered_by})", f"max({ordered_by})").first()
-        if low is None:
-            return arrived.withColumn("is_new", F.lit(True))
-        spark, path = rows.sparkSession, table_path(self.folder, name)
-
-        def stretch() -> DataFrame:
-            schema = f"{arrived.schema.toDDL()}, {BATCH_ID} bigint, {UP_TO} bigint"
-            stored = spark.read.schema(schema).parquet(path)
-            return stored.where(f"{UP_TO} >= {low} AND {ordered_by} BETWEEN {low} AND {high}")
-
-        unseen = arrived
-        if exists(spark, path):
+        unseen = arrived = materialize(rows.distinct(), "batch")
+        if (stored := self.stored_near(arrived, name, filing)) is not None:
+            earlier = stored.where(f"{BATCH_ID} < {self.batch_id}").select(arrived.columns)
             # In the intersection the batch is the side that Spark can broadcast, if it is small.
-            earlier = stretch().where(f"{BATCH_ID} < {self.batch_id}").select(arrived.columns)
-            unseen = arrived.subtract(earlier.intersect(arrived))
-        labelled = unseen.withColumn(UP_TO, F.lit(high))
-        self.append(labelled.sortWithinPartitions(ordered_by), name, [UP_TO])
-        return stretch().selectExpr(*arrived.columns, f"{BATCH_ID} = {self.batch_id} AS is_new")
+            unseen = materialize(arrived.subtract(earlier.intersect(arrived)), "unseen")
+        # Spark drops a constant from the sort, and the writer then re-sorts by the folders alone.
+        batch_id = f"{self.batch_id} + ({filing.column} - {filing.column}) AS {BATCH_ID}"
+        filed = (
+            unseen.selectExpr("*", f"{filing.stretch} AS {STRETCH}", batch_id)
+            .hint("rebalance", STRETCH)
+            .sortWithinPartitions(STRETCH, BATCH_ID, filing.column)
+        )
+        replace_partitions(filed, self.folder, name, [STRETCH, BATCH_ID])
+        return unseen
+
+    def stored_near(self, rows: DataFrame, name: str, filing: Filing) -> DataFrame | None:
+        """The stored rows of the stretches that ``rows`` fall into; None if there are none."""
+        spark, path = rows.sparkSession, table_path(self.folder, name)
+        if not (present := set(names_in(spark, path, STRETCH))):
+            return None
+        extremes = (F.min(filing.column), F.max(filing.column))
+        touched = rows.groupBy(F.expr(f"concat('{STRETCH}=', {filing.stretch})")).agg(*extremes)
+        if not (overlap := [row for row in touched.collect() if row[0] in present]):
+            return None
+        folders, lows, highs = zip(*overlap)
+        schema = f"{rows.schema.toDDL()}, {STRETCH} bigint, {BATCH_ID} bigint"
+        reader = spark.read.schema(schema).option("basePath", path)
+        stored = reader.parquet(*(child(path, folder) for folder in folders))
+        return stored.where(F.col(filing.column).between(min(lows), max(highs)))
 
     def add_counts(self, counts: DataFrame, name: str, count: str) -> DataFrame:
         """Add this batch's ``count`` per group to that of all earlier batches; return the totals.

@@ -12,12 +12,15 @@ from reelmart.plans.incremental.fact_updates import (
 )
 from reelmart.plans.incremental.file_loads import audit_loaded_files, load_new_files
 from reelmart.plans.incremental.weekly_sales import update_weekly_sales
+from reelmart.plans.loading.bulk import load_fact_files
 from reelmart.plans.loading.refresh import build_warehouse
 from reelmart.plans.reports.standard import cinema_sales_rank
-from reelmart.schema import FACTS
-from reelmart.sources.fact_table import FactTable
-from reelmart.sources.tables import KEYS_PER_RUN
-from tests.tables import data_files, line, rows_of, stored, write_source
+from reelmart.schema import DIM_CUSTOMER, DIM_SHOWING, FACTS, JOINED_DIMENSIONS, TICKET_FEED
+from reelmart.sources import fact_table
+from reelmart.sources.fact_files import read_fact_files
+from reelmart.sources.fact_table import FILE_LOG, FactTable
+from reelmart.sources.tables import KEYS_PER_RUN, write_dimension, write_rows
+from tests.tables import data_files, line, rows_of, stored, write_source, write_table
 
 # Three good files whose lines are interleaved, and one with a corrupted line made up for the tests.
 FEED = [line(1, "c"), line(2, "a"), line(3, "c"), line("x", "bad"), line(5, "b"), line(6, "a")]
@@ -58,6 +61,22 @@ def test_a_stopped_load_shows_nothing_and_is_resumed(spark, source, target, monk
     assert data_files(target) == finished
 
 
+def stop_at_the_log(rows, folder, name, *more):
+    return stop() if name == FILE_LOG.name else write_rows(rows, folder, name, *more)
+
+
+@pytest.mark.parametrize("step", [("write_rows", stop_at_the_log), ("publish", stop)])
+def test_a_full_load_that_stops_never_leaves_facts_without_their_log(
+    spark, source, target, monkeypatch, step
+):
+    write_source(source, ticket_feed=[line(1), line(2)])
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(fact_table, *step)
+        load_fact_files(spark, source, target)
+    load_new_files(spark, source, target)
+    assert facts_in(target, "ticket_id") == [(1, 1), (2, 2)]
+
+
 def test_all_jobs_work_on_one_warehouse(spark, source, target):
     build_warehouse(spark, write_source(source, ticket_feed=[line(1, "a"), line(2, "a")]), target)
     later = [line(1, "a"), line(2, "a")]
@@ -101,6 +120,15 @@ def test_a_merge_rewrites_only_the_years_it_touches(spark, source, target):
     assert data_files(target / f"{FACTS.name}.parquet") == files
 
 
+def test_one_correction_leaves_the_other_months_of_its_year_alone(spark, source, target):
+    facts = [{"date_key": 20180015 + 100 * month} for month in range(1, 13)]
+    merge_fact_feed(spark, write_source(source, fact_ticket_sales=facts), target)
+    before = files_of_year(target, 2018)
+    merge_fact_feed(spark, write_source(source, ticket_feed=[line(6, ticket_price=77)]), target)
+    assert [file.parent.name for file in before - files_of_year(target, 2018)] == ["sale_month=6"]
+    assert facts_in(target, "ticket_price") == [(n, 77 if n == 6 else 10) for n in range(1, 13)]
+
+
 def test_reloading_a_year_leaves_the_others_alone(spark, source, target):
     facts = [{"ticket_id": 1, "date_key": day} for day in (20170101, 20170101, 20180202, 20180101)]
     write_source(source, fact_ticket_sales=facts)
@@ -145,6 +173,17 @@ def test_an_upsert_keeps_keys_and_rewrites_only_touched_buckets(spark, source, t
     assert rows_of(again, "merge_action") == [("UNCHANGED",)] * 4
 
 
+def test_one_changed_customer_leaves_most_of_a_large_dimension_alone(spark, source, target):
+    columns = ("id AS customer_key", "id AS customer_id", "'' AS name")
+    write_dimension(spark.range(2_000_000).selectExpr(*columns), target, DIM_CUSTOMER)
+    before = data_files(target)
+    write_source(source, customer_feed=[{"customer_id": 1_234_567}])
+    merged = upsert_dim_customer(spark, source, target, keys_per_run=7)
+    assert len(before) == 20 and len(before - data_files(target)) == 1
+    actions = dict(rows_of(merged.groupBy("merge_action").count()))
+    assert actions == {"UPDATED": 1, "UNCHANGED": 1_999_999}
+
+
 @pytest.mark.parametrize("job", [merge_fact_feed, load_new_files, upsert_dim_customer])
 def test_a_table_in_a_foreign_layout_is_refused_and_kept(spark, source, target, job):
     write_source(target, fact_ticket_sales=[{}, {}], dim_customer=[{}, {}])
@@ -169,8 +208,9 @@ def test_weekly_sales_follow_late_and_corrected_tickets(spark, source, target):
 
 def test_weekly_sales_reuse_the_fact_totals_until_the_facts_change(spark, source, target):
     def update():
-        facts = FactTable(spark, str(target)).read()
-        warehouse = Warehouse.open(spark, source).with_table(FACTS, facts)
+        given = Warehouse.open(spark, source)
+        others = {table.name: given.table(table) for table in (*JOINED_DIMENSIONS, TICKET_FEED)}
+        warehouse = Warehouse(spark, str(target), others)
         return rows_of(update_weekly_sales(spark, warehouse, target), "week_sales", "added_tickets")
 
     merge_fact_feed(spark, write_source(source, fact_ticket_sales=[{}]), target)
@@ -183,3 +223,27 @@ def test_weekly_sales_reuse_the_fact_totals_until_the_facts_change(spark, source
     feed = [line(2), line(3), line(1, ticket_price=15)]
     merge_fact_feed(spark, write_source(source, ticket_feed=feed), target)
     assert update() == [(35, 0)]
+
+
+def test_weekly_sales_notice_replaced_fact_files_and_moved_screenings(spark, source, target):
+    def update():
+        return rows_of(update_weekly_sales(spark, source, target), "cinema_city", "week_sales")
+
+    write_source(
+        source, fact_ticket_sales=[{}], dim_showing=[{"cinema_city": "A"}], ticket_feed=[line(9)]
+    )
+    assert update() == [("A", 20)]
+    write_table(source / f"{FACTS.name}.parquet", FACTS, [{"ticket_price": 90}])
+    assert update() == [("A", 100)]
+    write_table(source / f"{DIM_SHOWING.name}.parquet", DIM_SHOWING, [{"cinema_city": "B"}])
+    assert update() == [("B", 100)]
+
+
+def test_weekly_sales_take_a_correction_from_a_second_inbox(spark, source, target, tmp_path):
+    warehouse = Warehouse.open(spark, write_source(source))
+    for inbox, prices in enumerate([(5, 10), (77,), (10,)]):
+        (folder := tmp_path / f"inbox{inbox}").mkdir()
+        lines = (line(ticket_price=price)["raw_line"] for price in prices)
+        (folder / "a.tsv").write_text("\n".join(lines))
+        delivered = warehouse.with_table(TICKET_FEED, read_fact_files(spark, folder))
+        assert rows_of(update_weekly_sales(spark, delivered, target), "week_sales") == [prices[-1:]]

@@ -11,7 +11,8 @@ from reelmart.plans.loading.bulk import load_fact_files
 from reelmart.plans.loading.refresh import build_warehouse, load_and_rank_cinemas, store_warehouse
 from reelmart.plans.quality.integrity import ConstraintError, constraint_violations
 from reelmart.plans.quality.screening import quarantine_fact_lines
-from reelmart.schema import FACTS, WAREHOUSE_TABLES
+from reelmart.schema import FACTS, TICKET_FEED, WAREHOUSE_TABLES
+from reelmart.sources.fact_files import read_fact_files
 from reelmart.sources.fact_table import FactTable
 from reelmart.sources.tables import conform
 from tests.tables import data_files, line, rows_of, stored, write_source
@@ -28,6 +29,42 @@ def test_one_bad_line_rejects_its_file_and_is_reported(spark, source, target):
     assert report == [("bad.tsv", 2, first_bad["raw_line"], "UNKNOWN_KEY")]
 
 
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [(load_fact_files, TICKET_FEED), (build_warehouse, TICKET_FEED), (store_warehouse, FACTS)],
+)
+def test_a_load_reads_its_large_input_once(spark, source, job, table):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    write_source(source, ticket_feed=[line()] * 5, fact_ticket_sales=[{}] * 5)
+    warehouse = Warehouse.open(spark, source)
+    counted = warehouse.table(table).mapInArrow(count_rows, table.ddl)
+    assert job(spark, warehouse.with_table(table, counted)).collect()
+    assert rows_read.value == 5
+
+
+@pytest.mark.parametrize("pattern", ["", "/", "/*/*.tsv"])
+def test_files_of_one_name_in_different_folders_get_their_own_verdicts(
+    spark, source, target, tmp_path, pattern
+):
+    inbox = tmp_path / "the inbox"
+    # The line with an x is corrupted for the test.
+    for region, row in {"north": line(1), "south": line("x")}.items():
+        (inbox / region).mkdir(parents=True)
+        (inbox / region / "2018-06.tsv").write_text(row["raw_line"])
+    feed = read_fact_files(spark, f"{inbox}{pattern}")
+    warehouse = Warehouse.open(spark, write_source(source))
+    load_fact_files(spark, warehouse.with_table(TICKET_FEED, feed), target)
+    assert stored(target, FACTS.name, "file_name") == [("north/2018-06.tsv",)]
+    assert stored(target, "rejected_files", "file_name") == [("south/2018-06.tsv",)]
+
+
 def test_each_line_is_accepted_or_quarantined_for_its_first_fault(spark, source, target):
     # Corrupted lines made up for the test.
     feed = [

@@ -72,6 +72,24 @@ def test_every_later_ticket_gets_a_price(spark, hard_folder):
     assert_predicts_for(result, "predicted_price", hard_folder, later)
 
 
+def test_thousands_of_cinemas_each_get_their_own_factor(spark, source):
+    keys = range(1, 3001)
+    facts = [{"showing_key": key, "ticket_price": 10 + key / 10} for key in keys] * 4
+    facts += [{"showing_key": key, "date_key": 20250101} for key in keys]
+    write_source(source, dim_showing=[{"cinema_id": key} for key in keys], fact_ticket_sales=facts)
+    prices = predict_ticket_prices(spark, source).orderBy("fact_id").toPandas().predicted_price
+    assert len(prices) == 3000 and (np.diff(prices) > 0).all()
+
+
+def test_refunds_and_free_tickets_are_learned_from(spark, source):
+    def prediction(*prices):
+        facts = [*({"ticket_price": price} for price in prices), {"date_key": 20250101}]
+        write_source(source, fact_ticket_sales=facts)
+        return predict_ticket_prices(spark, source).first().predicted_price
+
+    assert 30 == prediction(30, 30) > prediction(30, 30, 0) > prediction(30, 30, -30) > 0
+
+
 def test_demand_beats_the_mean(spark, data):
     result = predict_showing_demand(spark, data / "sf0.01").toPandas()
     mean = one_value(
@@ -154,6 +172,12 @@ def test_segments_are_tight(spark, data, scale):
     assert (nearest == segments).mean() >= 0.95
 
 
+def test_close_but_distinct_customers_fill_all_segments(spark, source):
+    facts = [{"customer_key": n, "ticket_price": (50, 5000)[n % 2] + n / 100} for n in range(200)]
+    customers = segment_customers(spark, write_source(source, fact_ticket_sales=facts))
+    assert {row.segment for row in customers.collect()} == set(range(5))
+
+
 def test_every_buyer_gets_a_segment(spark, hard_folder):
     buyers = """
         SELECT customer_key, (max(max(day)) OVER () - max(day))::INT AS recency_days,

@@ -10,7 +10,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from reelmart.operators.components import component_roots
-from reelmart.operators.lookup import lookup, with_membership
+from reelmart.operators.lookup import lookup, salts_per_key, with_membership
 from reelmart.operators.numbering import with_row_numbers, with_total_before
 from reelmart.operators.overlap import overlap_counts
 from reelmart.operators.ranking import descending, top_with_ties, with_league_ranks, with_rank
@@ -117,6 +117,23 @@ def test_lookup_spreads_a_hot_key_and_loses_nothing(spark, hot_key):
     assert joined.exceptAll(rows.join(dimension, "key", "left")).isEmpty()
 
 
+def test_every_hot_key_gets_salts_by_its_share_and_even_keys_get_none(spark, set_conf):
+    set_conf("spark.sql.shuffle.partitions", 1000)
+    rows = spark.range(3_000_000).selectExpr(
+        "id % 150 AS few", "id % 500000 AS even", "if(id % 3 = 0, NULL, id) AS one"
+    )
+    salts = salts_per_key(rows, ["few", "even", "one"])
+    assert len(salts["few"]) == 150 and all(18 < count < 36 for count in salts["few"].values())
+    assert salts["even"] == {}
+    assert list(salts["one"].values()) == [pytest.approx(4000 / 3, rel=0.05)]
+
+
+def test_salting_finds_the_same_keys_in_a_wider_type(spark):
+    rows = spark.range(9000).selectExpr("id", "int(id % 3) AS key")
+    dimension = spark.sql(f"VALUES (0L), (1L), ({2**40}L) AS (key)")
+    assert lookup(rows, {"key": dimension}, "id").count() == 6000
+
+
 @pytest.mark.parametrize("threshold", [-1, 100, 10**6])
 def test_membership_is_the_same_by_every_route(spark, set_conf, threshold):
     set_conf("spark.sql.autoBroadcastJoinThreshold", threshold)

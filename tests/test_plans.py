@@ -9,6 +9,9 @@ import pytest
 
 from reelmart import Warehouse
 from reelmart.catalog import JOBS
+from reelmart.plans.incremental.fact_updates import merge_fact_feed
+from reelmart.plans.quality.audits import find_irregular_transactions
+from reelmart.plans.quality.duplicates import link_duplicate_customers
 from reelmart.plans.quality.screening import screen_lines
 from reelmart.plans.reports.standard import STANDARD_REPORTS, cinema_sales_rank, weekly_sales_trend
 from reelmart.plans.synthetic.warehouses import synthetic_warehouse
@@ -16,7 +19,7 @@ from reelmart.schema import FACTS
 from reelmart.session import run_together
 from reelmart.sources.fact_table import FactTable
 from reelmart.sources.scratch import materialize, scratch_scope, target_folder
-from reelmart.streaming.sinks import BatchWriter
+from reelmart.streaming.sinks import BY_MONTH, BatchWriter
 
 ANALYSES = [job for job in JOBS if ".analytics." in job.__module__]
 
@@ -49,7 +52,7 @@ def test_a_stored_warehouse_is_read_one_year_at_a_time(spark, odd_folder, target
 def test_stored_files_are_sorted_by_day(spark, odd_folder, target, writer):
     facts = Warehouse.open(spark, odd_folder).table(FACTS)
     if writer == "stream":
-        BatchWriter(str(target), 0).append_unseen(facts, FACTS.name, "date_key")
+        BatchWriter(str(target), 0).append_unseen(facts, FACTS.name, BY_MONTH)
     else:
         getattr(FactTable(spark, str(target)), writer)(facts)
     files = [pq.ParquetFile(part).read()["date_key"].to_pylist() for part in target.rglob("part-*")]
@@ -83,6 +86,10 @@ def test_lines_are_not_shuffled_to_meet_large_dimensions(spark, set_conf, data,
     assert "dim_customer" not in plan and "hashpartitioning" not in plan
 
 
+def test_checking_transactions_does_not_multiply_the_facts(spark, odd_folder, plan_of):
+    assert not re.search("Expand|Generate", plan_of(find_irregular_transactions(spark, odd_folder)))
+
+
 def test_generating_sales_shuffles_nothing(spark, plan_of):
     facts = synthetic_warehouse(spark, 50_000, 100, 100).table(FACTS)
     assert not re.search(r"\bExchange|Window", plan_of(facts))
@@ -98,6 +105,14 @@ def test_scratch_tables_lie_in_the_shared_folder_until_their_scope_ends(spark):
     assert outside.count() == 3
 
 
+@pytest.mark.parametrize("job", [merge_fact_feed, link_duplicate_customers])
+def test_only_the_scratch_tables_that_a_result_reads_are_left(spark, odd_folder, job):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("*/rows"))
+    read = "".join(job(spark, odd_folder).inputFiles())
+    assert all(table.parent.name in read for table in set(shared.glob("*/rows")) - before)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -2,7 +2,12 @@
 
 import csv
 import logging
+import os
+import subprocess
+import sys
 from datetime import date, timedelta
+from pathlib import Path
+from textwrap import dedent
 
 import pytest
 
@@ -184,3 +189,20 @@ def test_an_empty_sql_report_still_gets_its_header(spark, odd_folder, target):
 def test_a_report_name_cannot_leave_the_target(spark, odd_folder, target, name):
     with pytest.raises(ValueError, match="plain file name"):
         run_sql_reports(spark, odd_folder, target, reports={name: "SELECT 1"})
+
+
+def test_sql_reports_may_name_the_schema_in_a_session_that_the_caller_made(source, target):
+    script = dedent("""
+        import sys
+        from pyspark.sql import SparkSession
+        from reelmart.plans.reports.custom_sql import run_sql_reports
+
+        spark = SparkSession.builder.master("local[1]").config("spark.ui.enabled", False)
+        run_sql_reports(spark.getOrCreate(), *sys.argv[1:3], reports={"own": sys.argv[3]})
+    """)
+    report = """WITH dim_customer AS (SELECT 'dw.dim_customer' AS label)  -- it's not the table
+                SELECT label, (SELECT max(name) FROM DW.dim_customer) AS name FROM dim_customer"""
+    command = [sys.executable, "-c", script, write_source(source), target, report]
+    library = {"PYTHONPATH": str(Path(standard.__file__).parents[3])}
+    subprocess.run(command, check=True, timeout=300, cwd=source, env=os.environ | library)
+    assert exported(target / "own.csv") == [["label", "name"], ["dw.dim_customer", "Somebody"]]

@@ -1,5 +1,6 @@
 """Streams give their defined result whatever the batches, the arrival order and the restarts."""
 
+from datetime import datetime
 from random import Random
 
 import pyarrow.parquet as pq
@@ -7,10 +8,11 @@ import pytest
 
 from reelmart import schema
 from reelmart.plans.incremental.file_loads import load_new_files
+from reelmart.sources.tables import replace_partitions
 from reelmart.streaming import boards, feeds
 from reelmart.streaming.runtime import Pace
 from tests.comparison import assert_matches_definition, run_sql
-from tests.tables import line, rows_of, stored, write_source, write_table
+from tests.tables import data_files, line, rows_of, stored, write_source, write_table
 
 FILE_BY_FILE = Pace(files_per_batch=1)
 
@@ -103,6 +105,51 @@ def test_a_line_that_comes_again_much_later_is_stored_once(spark, source, target
     assert stored(target, feeds.QUARANTINED_LINES, "reason") == [("BAD_VALUE",)]
 
 
+@pytest.mark.parametrize("job", [feeds.stream_ticket_lines, feeds.stream_hourly_checkouts])
+def test_a_batch_reads_no_month_between_those_of_its_rows(spark, source, target, job):
+    table = STREAMS[job]
+    inbox = write_source(source) / f"{table.name}.parquet"
+    inbox.unlink()
+
+    def send(batch, years):
+        rows = [
+            line(batch, date_key=year * 10000 + 615)
+            | {"transaction_id": year * 10 + batch, "purchased_at": datetime(year, 6, 15)}
+            | {"uploaded_at": datetime(year, 6, 15)}
+            for year in years
+        ]
+        write_table(inbox / f"{batch}.parquet", table, rows)
+        job(spark, source, target)
+
+    send(1, [2014, 2020, 2026])
+    # Reading this file, corrupted for the test, would fail the batch.
+    (between,) = target.glob("*/stretch=202006/*/part-*")
+    between.write_bytes(b"not Parquet")
+    send(2, [2014, 2026])
+    assert len(list(target.glob("*/stretch=*/batch_id=1"))) == 2
+
+
+def test_a_batch_of_one_customer_shuffles_and_rewrites_no_other_bucket(
+    spark, source, target, monkeypatch
+):
+    inbox = source / "customer_feed.parquet"
+    write_table(inbox / "1.parquet", schema.CUSTOMER_FEED, [{"customer_id": n} for n in range(30)])
+    feeds.stream_customer_records(spark, source, target, ids_per_run=10)
+    before, plans = data_files(target), []
+
+    def record_plan(rows, *where):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        replace_partitions(rows, *where)
+
+    monkeypatch.setattr("reelmart.sources.tables.replace_partitions", record_plan)
+    changes = [{"customer_id": 15, "record_id": 99}, {"customer_id": 25, "record_id": 0}]
+    write_table(inbox / "2.parquet", schema.CUSTOMER_FEED, changes)
+    assert feeds.stream_customer_records(spark, source, target, ids_per_run=10).count() == 30
+    assert [file.parent.name for file in before - data_files(target)] == ["bucket_of_10=1"]
+    stored_side, _ = plans[0].split("REBALANCE")
+    assert "BroadcastHashJoin" in stored_side and stored_side.count(" Exchange ") == 1
+
+
 def test_a_board_follows_the_loads_of_a_warehouse(spark, source, target, tmp_path):
     cinemas = [{"cinema_name": "early"}, {"cinema_name": "late"}]
     write_table(target / "dim_showing.parquet", schema.DIM_SHOWING, cinemas)
