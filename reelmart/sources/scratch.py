@@ -31,6 +31,13 @@ def target_folder(spark: SparkSession, target: Folder | None) -> str:
     return _new_folder(spark, "output").path if target is None else child(target)
 
 
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A new shared folder that lasts until the enclosing ``scratch_scope`` ends."""
+    folder = _new_folder(spark, label)
+    _made_in_scope.get().append(folder)
+    return folder.path
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Write ``rows`` to a scratch table and return that table.
 
