@@ -9,7 +9,7 @@ become one SQL expression, so a scan is a projection: no Python runs, and nothin
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import RandomForestClassifier
@@ -17,25 +17,24 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.llm.columns import let, positions, unused_name, unused_names
+from reelmart.llm.columns import let, positions, unused_names
 from reelmart.llm.corpus import whole_text
 
 MASK = "[SECRET]"
 MAX_EXAMPLES = 50_000
 CONTEXT_CHARS = 48
 
-# No alternative backtracks, so the time is linear in the length of the text.
-CANDIDATE = "|".join(
-    (
-        r"(?<=PRIVATE KEY-----)[A-Za-z0-9+/=\s]{32,}+",  # the body of a key file
-        r"""(?<=:)[^\s:@/"']{4,}+(?=@[A-Za-z0-9])""",  # a password in a URL
-        r"""(?<=[:=] ?["'])[^\s"']{6,}+(?=["'])""",  # a quoted value
-        r"""(?<=[:=] ?)[^\s"'`,;&:<>/=][^\s"'`,;&:<>]{5,}+""",  # a bare value
-        # A long token that is not a plain word, with up to two more parts as in a web token.
-        r"(?<![\w+/-])(?![A-Z]?[a-z]++(?![\w+/-]))"
-        r"[\w+/-]{16,}+(?:\.[\w-]{6,}+){0,2}+(?:=++(?![\w\x22']))?",
-    )
+_CANDIDATE_FORMS = (
+    r"(?<=PRIVATE KEY-----)[A-Za-z0-9+/=\s]{32,}+",  # the body of a key file
+    r"""(?<=:)[^\s:@/"']{4,}+(?=@[A-Za-z0-9])""",  # a password in a URL
+    r"""(?<=[:=] ?["'])[^\s"']{6,}+(?=["'])""",  # a quoted value
+    r"""(?<=[:=] ?)[^\s"'`,;&:<>/=][^\s"'`,;&:<>]{5,}+""",  # a bare value
+    # A long token that is not a plain word, with up to two more parts as in a web token.
+    r"(?<![\w+/-])(?![A-Z]?[a-z]++(?![\w+/-]))"
+    r"[\w+/-]{16,}+(?:\.[\w-]{6,}+){0,2}+(?:=++(?![\w\x22']))?",
 )
+# No form backtracks, so the time is linear. None starts within a word, which is tested first.
+CANDIDATE = f"(?<![a-z])(?:{'|'.join(_CANDIDATE_FORMS)})"
 
 _DICTIONARY = """
     about access account admin api application array auth base before build cache change class
@@ -164,46 +163,60 @@ def with_secrets(
     and its ``length`` in code points, never with its value. The redacted text has ``mask`` in its
     place and is otherwise the same; a null text has no candidates and stays null.
     """
+
+    def findings(candidates: Column, gaps: Column, scores: Column) -> dict[str, Column]:
+        numbers = F.filter(positions(scores), lambda number: scores[number] >= threshold)
+        return {
+            "n_candidates": F.size(scores).cast("long"),
+            "secrets": _spans(candidates, gaps, scores, numbers),
+            "redacted_text": _masked(candidates, gaps, scores, threshold, mask),
+        }
+
+    return _scan(docs, forest, path, findings)
+
+
+def redact_secrets(
+    docs: DataFrame,
+    forest: SecretForest,
+    path: str | None = None,
+    threshold: float = 0.5,
+    mask: str = MASK,
+) -> DataFrame:
+    """The same rows and columns with the secrets in ``text`` masked. A null text stays null."""
+    return _scan(docs, forest, path, lambda *scan: {"text": _masked(*scan, threshold, mask)})
+
+
+def _scan(
+    docs: DataFrame,
+    forest: SecretForest,
+    path: str | None,
+    results: Callable[[Column, Column, Column], dict[str, Column]],
+) -> DataFrame:
+    """Add the columns that ``results`` makes of a text's candidates, its gaps and their scores."""
     pieces, features, scores = unused_names(docs, "pieces", "features", "scores")
     candidates, gaps = F.col(pieces)["candidates"], F.col(pieces)["gaps"]
 
     def features_of(found: Column) -> Column:
         return candidate_features(found["value"], found["before"], found["after"], _path(path))
 
-    def is_secret(number: Column) -> Column:
-        return F.col(scores)[number] >= threshold
-
-    def with_next_gap(found: Column, number: Column) -> Column:
-        return F.concat(F.when(is_secret(number), mask).otherwise(found["value"]), gaps[number + 1])
-
-    redacted = F.concat(gaps[0], F.array_join(F.transform(candidates, with_next_gap), ""))
-    secret_numbers = F.filter(positions(F.col(scores)), is_secret)
-    results = {
-        "n_candidates": F.size(scores).cast("long"),
-        "secrets": _spans(candidates, gaps, F.col(scores), secret_numbers),
-        "redacted_text": F.when(F.isnotnull("text"), redacted),
-    }
     return (
         docs.withColumn(pieces, _pieces(whole_text()))
         .withColumn(features, F.transform(candidates, features_of))
         .withColumn(scores, forest.scores(features))
-        .withColumns(results)
+        .withColumns(results(candidates, gaps, F.col(scores)))
         .drop(pieces, features, scores)
     )
 
 
-def redact_secrets(
-    docs: DataFrame,
-    forest: SecretForest,
-    path: str | None = None,
-    threshold: float = 0.5,
-    mask: str = MASK,
-) -> DataFrame:
-    """The same rows and columns with the secrets in ``text`` masked."""
-    row = unused_name(docs, "row")
-    scanned = with_secrets(docs.withColumn(row, F.struct("*")), forest, path, threshold, mask)
-    text = F.when(F.col("n_candidates") > 0, F.col("redacted_text")).otherwise(F.col("text"))
-    return scanned.select(F.inline(F.array(F.col(row).withField("text", text))))
+def _masked(
+    candidates: Column, gaps: Column, scores: Column, threshold: float, mask: str
+) -> Column:
+    def with_next_gap(found: Column, number: Column) -> Column:
+        shown = F.when(scores[number] >= threshold, mask).otherwise(found["value"])
+        return F.concat(shown, gaps[number + 1])
+
+    masked = F.concat(gaps[0], F.array_join(F.transform(candidates, with_next_gap), ""))
+    return F.when(F.isnotnull("text"), masked)
 
 
 def _path(column: str | None) -> Column:
