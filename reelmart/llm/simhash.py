@@ -27,7 +27,7 @@ from reelmart.llm.workers import bounded_slices, map_batches, text_bytes, with_c
 from reelmart.operators.components import component_roots
 from reelmart.operators.lookup import lookup
 from reelmart.operators.sets import union_all
-from reelmart.sources.scratch import materialize, release
+from reelmart.sources.scratch import keep, materialize, release, scratch_scope
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
@@ -77,16 +77,12 @@ def near_duplicate_groups(
     null ``component_id``.
     """
     prints = with_simhash(docs, shingle_words).select("doc_id", "fingerprint")
-    prints = materialize(prints, "fingerprints")
-    classes = _with_roots(prints, "doc_id", max_distance, shard_size)
-    groups = classes.groupBy("root").agg(
-        F.min("first").alias("component_id"), F.sum("rows").alias("rows")
+    rooted = _with_roots(prints, max_distance, shard_size)
+    groups = rooted.groupBy("root").agg(
+        F.min("doc_id").alias("component_id"), F.count("*").alias("rows")
     )
     shared = materialize(groups.where("rows > 1").drop("rows"), "group-ids")
-    members = lookup(classes, {"root": shared}, "fingerprint").select("fingerprint", "component_id")
-    members = materialize(members, "group-members")
-    release(classes, shared)
-    return lookup(prints, {"fingerprint": members}, "doc_id", "left").select(
+    return lookup(rooted, {"root": shared}, "doc_id", "left").select(
         "doc_id", "fingerprint", F.coalesce("component_id", "doc_id").alias("component_id")
     )
 
@@ -105,28 +101,25 @@ def drop_near_duplicates(
     identity = F.struct(
         F.isnull("doc_id").alias("no_id"), "doc_id", F.xxhash64(text_bytes()).alias("text_hash")
     )
-    prints = with_simhash(docs, shingle_words).select(identity.alias("identity"), "fingerprint")
-    prints = materialize(prints, "fingerprints")
-    classes = _with_roots(prints, "identity", max_distance, shard_size)
-    release(prints)
     key = unused_name(docs, "identity")
-    keepers = classes.groupBy("root").agg(F.min("first").alias(key)).select(key)
+    prints = with_simhash(docs, shingle_words).select("doc_id", "fingerprint", identity.alias(key))
+    rooted = _with_roots(prints, max_distance, shard_size)
+    keepers = rooted.groupBy("root").agg(F.min(key).alias(key)).select(key)
     # Repeated rows shrink to one in every task, and the join reuses that shuffle.
     distinct = docs.withColumn(key, identity).dropDuplicates([key])
     return distinct.join(keepers, distinct[key] == keepers[key], "left_semi").drop(key)
 
 
-def _with_roots(prints: DataFrame, order: str, max_distance: int, shard_size: int) -> DataFrame:
-    """Each distinct fingerprint, its ``rows``, the ``first`` by ``order`` and its ``root``."""
-    classes = prints.groupBy("fingerprint").agg(
-        F.min(order).alias("first"), F.count("*").alias("rows")
-    )
-    classes = materialize(classes, "fingerprint-classes")
-    links = linked_fingerprints(classes, max_distance, shard_size)
+@scratch_scope()
+def _with_roots(prints: DataFrame, max_distance: int, shard_size: int) -> DataFrame:
+    """Store the rows, each with the lowest fingerprint of its group as ``root``."""
+    prints = materialize(prints, "fingerprints")
+    distinct = materialize(prints.select("fingerprint").distinct(), "distinct-fingerprints")
+    links = linked_fingerprints(distinct, max_distance, shard_size)
     roots = component_roots(links, "one", "other").withColumnRenamed("node", "fingerprint")
-    rooted = classes.join(roots, "fingerprint", "left")
+    rooted = lookup(prints, {"fingerprint": roots}, "doc_id", "left")
     rooted = materialize(rooted.withColumn("root", F.coalesce("root", "fingerprint")), "roots")
-    release(classes, links)
+    keep(rooted)
     return rooted
 
 

@@ -31,7 +31,8 @@ def lowest_reachable(size, links):
 
     def root(node):
         while roots[node] != node:
-            node = roots[node] = roots[roots[node]]
+            roots[node] = roots[roots[node]]
+            node = roots[node]
         return node
 
     for link in links:
