@@ -86,17 +86,22 @@ def preference_pairs(
     )
 
 
+@scratch_scope()
 def fit_weights(
     featured: DataFrame, pairs: DataFrame, max_pairs: int = MAX_PAIRS, ridge: float = RIDGE
 ) -> list[float]:
     """Bradley-Terry weights from a sample of at most ``max_pairs`` distinct preferences.
 
-    ``featured`` has ``doc_id`` and ``features``. Pairs that name an unknown or null id are ignored.
+    ``featured`` has ``doc_id`` and ``features``. It is not shuffled: the ids of the sample, at most
+    twice ``max_pairs``, are broadcast to it. Pairs that name an unknown or null id are ignored.
     Without any pair all weights are zero.
     """
-    sample = pairs.select("winner", "loser").distinct()
+    sample = pairs.select("winner", "loser").dropna().distinct()
     sample = sample.orderBy(F.xxhash64("winner", "loser"), "winner", "loser").limit(max_pairs)
-    known = featured.groupBy("doc_id").agg(F.min("features"))
+    sample = materialize(sample, "pairs")
+    named = sample.select(F.explode(F.array("winner", "loser")).alias("doc_id"))
+    known = featured.join(F.broadcast(named), "doc_id", "left_semi")
+    known = materialize(known.groupBy("doc_id").agg(F.min("features").alias("features")), "known")
     differences = (
         sample.join(known.toDF("winner", "better"), "winner")
         .join(known.toDF("loser", "worse"), "loser")
@@ -141,25 +146,27 @@ def score_by_labels(
     nothing to learn, and every score is 0.5.
     """
     featured = _featured(docs)
-    known = labels.join(featured.select("doc_id").distinct(), "doc_id", "left_semi")
+    known = featured.select("doc_id").join(_agreed_labels(labels), "doc_id")
     sample = materialize(_label_sample(known, max_labelled), "label-sample")
-    with scratch_scope():
-        pairs = materialize(preference_pairs(sample, max_labelled=max_labelled), "pairs")
-        weights = fit_weights(featured, pairs, PARTNERS * max_labelled)
-    strengths = _strengths(featured, weights)
+    pairs = preference_pairs(sample, max_labelled=max_labelled)
+    strengths = _strengths(featured, fit_weights(featured, pairs, PARTNERS * max_labelled))
     histogram = _histogram(strengths)
     if quantile is None:
-        quantile = _best_quantile(histogram, strengths.distinct().join(sample, "doc_id"))
+        labelled = strengths.join(F.broadcast(sample), "doc_id").distinct()
+        quantile = _best_quantile(histogram, labelled)
     release(sample)
     return _scored(strengths, _threshold(histogram, quantile))
 
 
-def _label_sample(labels: DataFrame, size: int) -> DataFrame:
+def _agreed_labels(labels: DataFrame) -> DataFrame:
     label = F.col("label").try_cast("int")
     valid = labels.where(F.isnotnull("doc_id") & label.isin(0, 1))
     both = valid.groupBy("doc_id").agg(F.min(label).alias("label"), F.max(label).alias("highest"))
-    agreed = both.where("label = highest").drop("highest")
-    return agreed.orderBy(F.xxhash64("doc_id"), "doc_id").limit(size)
+    return both.where("label = highest").drop("highest")
+
+
+def _label_sample(labels: DataFrame, size: int) -> DataFrame:
+    return _agreed_labels(labels).orderBy(F.xxhash64("doc_id"), "doc_id").limit(size)
 
 
 def _featured(docs: DataFrame) -> DataFrame:
