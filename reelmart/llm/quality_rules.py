@@ -12,10 +12,12 @@ from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
-from math import hypot, sqrt
+from itertools import repeat
+from math import sqrt
 
 import numpy as np
 import pyarrow as pa
+from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_digest
@@ -57,11 +59,11 @@ class DistanceLimit:
     noise: float
     min_items: int
 
-    def usage(self, distance: float, items: int) -> float:
-        """The part of the limit that a distance takes up; none if there are too few items."""
+    def usage(self, distances: np.ndarray, items: int) -> np.ndarray:
+        """The part of the limit that each distance takes up; none if there are too few items."""
         if items < max(self.min_items, 1):
-            return 0.0
-        return distance / sqrt(self.distance**2 + self.noise / items)
+            return np.zeros_like(distances)
+        return distances / sqrt(self.distance**2 + self.noise / items)
 
 
 @dataclass(frozen=True)
@@ -77,13 +79,16 @@ class QualityLimits:
     words: DistanceLimit = DistanceLimit(distance=0.30, noise=6, min_items=40)
 
 
-def jensen_shannon_distance(one: np.ndarray, other: np.ndarray) -> float:
-    """The distance of two histograms: 0 if they are proportional, 1 if they share no bin."""
-    if not one.any() or not other.any():
-        return float(one.any() != other.any())
-    shares = np.array([one / one.sum(), other / other.sum()])
+def jensen_shannon_distance(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """The distance of two histograms, or row by row if either is a matrix of them.
+
+    It is 0 if they are proportional or both empty, and 1 if they share no bin.
+    """
+    shares = np.array(np.broadcast_arrays(_shares(one), _shares(other)))
     ratios = np.divide(2 * shares, shares[0] + shares[1], np.ones_like(shares), where=shares > 0)
-    return sqrt(min(max((shares * np.log2(ratios)).sum() / 2, 0), 1))
+    divergence = (shares * np.log2(ratios)).sum(axis=(0, -1)) / 2
+    filled = shares.any(axis=-1)
+    return np.where(filled[0] == filled[1], np.sqrt(divergence.clip(0, 1)), 1.0)
 
 
 def fit_references(
@@ -133,8 +138,7 @@ def with_quality_verdicts(
     """
     if references is None:
         references = fit_references(docs, min_words=limits.min_words)
-    judge = partial(_verdict, references, limits)
-    return with_computed(docs, VERDICT_FIELDS, lambda: judge, text_bytes())
+    return with_computed(docs, VERDICT_FIELDS, partial(_Judge, references, limits), text_bytes())
 
 
 def drop_low_quality(
@@ -148,8 +152,9 @@ def drop_low_quality(
     return verdicts.where("kept").select(f"{row}.*")
 
 
-def _shares(counts: Sequence[float]) -> np.ndarray:
-    return np.divide(counts, np.sum(counts) or 1)
+def _shares(counts: ArrayLike) -> np.ndarray:
+    totals = np.sum(counts, axis=-1, keepdims=True)
+    return counts / np.where(totals, totals, 1)
 
 
 def _word_histogram(counts: Counter, total: int, common: Sequence[str]) -> np.ndarray:
@@ -221,25 +226,44 @@ def _profiles(
         }
 
 
-def _verdict(references: Sequence[Reference], limits: QualityLimits, text: bytes) -> tuple:
-    base = base_counts(text)
-    base_failed = (
-        base.n_words < limits.min_words
-        or 100 * base.n_repeat_words > limits.max_repeat_percent * base.n_words
-    )
-    classes, words = class_counts(text), plain_words(text)
-    characters, counts = classes.sum(), Counter(words)
-
-    def compare(reference: Reference) -> tuple:
-        histogram = _word_histogram(counts, len(words), reference.words)
-        class_distance = jensen_shannon_distance(classes, np.array(reference.class_shares))
-        word_distance = jensen_shannon_distance(histogram, np.array(reference.word_shares))
-        usage = hypot(
-            limits.classes.usage(class_distance, characters),
-            limits.words.usage(word_distance, len(words)),
+class _Judge:
+    """Gives the ``VERDICT_FIELDS`` of a text. The references are rows of matrices, padded alike."""
+
+    def __init__(self, references: Sequence[Reference], limits: QualityLimits) -> None:
+        self._limits = limits
+        self._langs = [reference.lang for reference in references]
+        self._class_shares = np.array([reference.class_shares for reference in references])
+        bins = max((len(reference.word_shares) for reference in references), default=1)
+        self._word_shares = np.zeros((len(references), bins))
+        self._words = []
+        for shares, reference in zip(self._word_shares, references):
+            padding = bins - len(reference.word_shares)
+            shares[padding:] = reference.word_shares
+            self._words += [*[None] * padding, *reference.words, None]
+
+    def __call__(self, text: bytes) -> tuple:
+        base, limits = base_counts(text), self._limits
+        base_failed = (
+            base.n_words < limits.min_words
+            or 100 * base.n_repeat_words > limits.max_repeat_percent * base.n_words
         )
-        return usage, reference.lang, class_distance, word_distance
-
-    no_reference = (0, None, None, None)
-    usage, *nearest = min(map(compare, references), key=lambda fit: fit[0], default=no_reference)
-    return (*base, base_failed, not base_failed and bool(usage <= 1), *nearest)
+        if not self._langs:
+            return (*base, base_failed, not base_failed, None, None, None)
+
+        classes, words = class_counts(text), plain_words(text)
+        class_distances = jensen_shannon_distance(classes, self._class_shares)
+        word_distances = jensen_shannon_distance(self._word_histograms(words), self._word_shares)
+        usages = np.hypot(
+            limits.classes.usage(class_distances, classes.sum()),
+            limits.words.usage(word_distances, len(words)),
+        )
+        best = usages.argmin()
+        kept = not base_failed and bool(usages[best] <= 1)
+        nearest = (self._langs[best], class_distances[best], word_distances[best])
+        return (*base, base_failed, kept, *nearest)
+
+    def _word_histograms(self, words: list[str]) -> np.ndarray:
+        found = np.fromiter(map(Counter(words).get, self._words, repeat(0)), np.int64)
+        histograms = found.reshape(self._word_shares.shape)
+        histograms[:, -1] = len(words) - histograms.sum(axis=1)
+        return histograms
