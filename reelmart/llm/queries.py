@@ -15,7 +15,7 @@ from reelmart.llm.quality_rules import with_quality_verdicts
 from reelmart.llm.secret_scan import with_secrets
 from reelmart.llm.simhash import near_duplicate_groups
 from reelmart.llm.token_files import read_token_files, write_token_files
-from reelmart.llm.warc import read_archives, resolve_revisits, write_archives
+from reelmart.llm.warc import read_headers, resolve_revisits, write_archives
 from reelmart.sources.paths import Folder, child
 from reelmart.sources.scratch import target_folder
 
@@ -79,7 +79,7 @@ def archived_pages(spark: SparkSession, source: Folder, target: Folder | None =
     folder = child(target_folder(spark, target), "archives")
     pages = read_table(spark, source, "pages")
     write_archives(pages.selectExpr("page_id", "url", "binary(string(html)) AS payload"), folder)
-    return resolve_revisits(read_archives(spark, folder)).select(
+    return resolve_revisits(read_headers(spark, folder)).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
     )
 

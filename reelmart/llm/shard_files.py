@@ -41,6 +41,12 @@ def new_file(folder_uri: str, name: str) -> Iterator[pa.NativeFile]:
     file_system.move(attempt, f"{folder}/{name}")
 
 
+def create_file(uri: str) -> pa.NativeFile:
+    """Open a new file for writing, compressed if its name says so."""
+    file_system, path = FileSystem.from_uri(uri)
+    return file_system.open_output_stream(path)
+
+
 def shard_name(suffix: str) -> str:
     """The name of the running task's file, which is the same in every attempt."""
     return f"shard-{TaskContext.get().partitionId():06d}{suffix}"

@@ -1,52 +1,39 @@
 """Web archives in which a payload is stored once and its other captures are revisit records.
 
-Only headers are shuffled by payload digest, and they are reduced within each task first, so a
-payload that a third of all pages share costs no more than any other. Every record is a gzip member
-of its own, as archive tools expect.
+Only headers are shuffled. They meet by payload digest, where each revisit is joined to its original
+response, and then go back to the task that rewrites their file. Payloads stream from file to file,
+and one that a third of all pages share costs no more than any other.
 
 A table of captures has ``page_id``, ``url`` and a binary ``payload``. It may also have the ``date``
-and the binary ``http_head`` of each capture.
+and the binary ``http_head`` of each capture; other columns are ignored. No captures give a folder
+without archives, and reading that gives no rows.
 """
 
 from __future__ import annotations
 
-import gzip
-from collections.abc import Iterator
 from datetime import UTC, datetime
 from functools import partial
-from io import BufferedReader
-from itertools import chain
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmart.llm.shard_files import list_files, new_file, new_folder, open_file, shard_name
-from reelmart.llm.warc_format import (
-    HEAD_END,
-    REVISIT_PROFILE,
-    format_record,
-    header_uri,
-    parse_records,
-    record_id,
-    sha1_hex,
-)
-from reelmart.llm.workers import SLICE_BYTES, byte_slices, map_batches
+from reelmart.llm import warc_files
+from reelmart.llm.shard_files import list_files, new_folder
+from reelmart.llm.workers import map_batches
 from reelmart.operators.lookup import lookup
-from reelmart.sources.paths import Folder
-from reelmart.sources.scratch import materialize, scratch_scope
+from reelmart.sources.paths import Folder, full_uri
+from reelmart.sources.scratch import materialize, scratch_folder, scratch_scope
 
 # Below this size a revisit record saves nothing.
 MIN_REVISIT_BYTES = 1000
-COMPRESSION_LEVEL = 3
 
-_DEFAULT_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8"
-_RECORDS_PER_BATCH = 5000
-_RECORD_FIELDS = """
-    record_type string, record_id string, refers_to_record string, page_id bigint, url string,
-    date string, stated_digest string, http_head binary, payload binary
+HEADER_FIELDS = """
+    file string, record_no bigint, record_type string, record_id string, page_id bigint, url string,
+    date string, payload_digest string, payload_bytes bigint
 """
 
+_ARCHIVES = "*.{warc,warc.gz}"
+
 
 @scratch_scope()
 def write_archives(
@@ -61,63 +48,67 @@ def write_archives(
     ``page_id`` is the response and the others revisit it. Null is the smallest id, and URL and date
     break ties; rows that are equal in all of these are written as equal records. A null payload is
     empty, a null URL is ``about:blank``, and a null date is ``captured_at``, by default now.
+
+    The captures are read once, and their payloads wait in scratch files for the verdict.
     """
+    spark = captures.sparkSession
 
-    def given(name: str, kind: str, default: object) -> Column:
-        column = F.col(name) if (name, kind) in captures.dtypes else F.lit(None)
-        return F.coalesce(column, F.lit(default)).alias(name)
+    def optional(name: str, kind: str) -> Column:
+        return F.col(name) if (name, kind) in captures.dtypes else F.lit(None).cast(kind).name(name)
 
-    now = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     rows = captures.select(
         F.col("page_id").cast("long"),
-        F.col("url").cast("string"),
-        F.regexp_replace(given("date", "string", now), r"\s", "").alias("date"),
-        given("http_head", "binary", _DEFAULT_HTTP_HEAD),
+        F.make_valid_utf8(F.col("url").cast("string")).alias("url"),
+        optional("date", "string"),
+        optional("http_head", "binary"),
         F.coalesce(F.col("payload").cast("binary"), F.lit(b"")).alias("payload"),
-    ).withColumn("digest", F.sha1("payload"))
-
-    headers = rows.select("page_id", "url", "date", "digest", F.length("payload").alias("size"))
-    headers = materialize(headers, "capture-headers")
-    originals = (
-        headers.where(F.col("size") >= min_revisit_bytes)
-        .groupBy("digest")
-        .agg(F.expr("max(struct(page_id, url, date)) AS original"), F.count("*").alias("captures"))
     )
-    originals = materialize(originals.where("captures > 1").drop("captures"), "originals")
-    records = lookup(rows, {"digest": originals}, "page_id", "left", sample_from=headers)
-    with new_folder(captures.sparkSession, target) as folder:
-        files = map_batches(records, partial(_write_shard, folder, now), "name string, n bigint")
-        return dict(sorted(files.collect()))
+    spool = partial(warc_files.spool_captures, full_uri(spark, scratch_folder(spark, "payloads")))
+    headers = map_batches(rows, spool, HEADER_FIELDS)
+    return _rewrite(headers, target, min_revisit_bytes, captured_at or datetime.now(UTC))
 
 
-def read_archives(spark: SparkSession, folder: Folder) -> DataFrame:
-    """The response and revisit records of all ``.warc`` and ``.warc.gz`` files below ``folder``.
+def deduplicate_archives(
+    spark: SparkSession, source: Folder, target: Folder, min_revisit_bytes: int = MIN_REVISIT_BYTES
+) -> dict[str, int]:
+    """Merge the archives below ``source``, such as several crawls, into ones with fresh headers.
+
+    Responses are deduplicated as by ``write_archives``, and every revisit is pointed to the response
+    that stays. Records of other types are left out. Raises a ValueError, before anything is written,
+    if the payload of a revisit is in none of the archives.
+    """
+    return _rewrite(read_headers(spark, source), target, min_revisit_bytes, datetime.now(UTC))
+
+
+def read_headers(spark: SparkSession, folder: Folder) -> DataFrame:
+    """The responses and revisits of all ``.warc`` and ``.warc.gz`` files below ``folder``.
 
     Files are read as streams, so their size does not matter. A response's ``payload_digest`` is the
-    SHA-1 of its payload. A revisit has no payload, and the digest that its header states.
+    SHA-1 of its payload. A revisit has the digest that its header states, and no ``payload_bytes``.
     """
-    files = list_files(spark, folder, "*.{warc,warc.gz}")
-    records = map_batches(files, _read_shards, _RECORD_FIELDS)
-    digest = F.coalesce(F.sha1("payload"), "stated_digest")
-    return records.withColumn("payload_digest", digest).drop("stated_digest")
+    return map_batches(list_files(spark, folder, _ARCHIVES), warc_files.read_files, HEADER_FIELDS)
 
 
-def resolve_revisits(records: DataFrame) -> DataFrame:
-    """The headers of ``read_archives``, each revisit tied to the response that has its payload.
+def read_archives(spark: SparkSession, folder: Folder) -> DataFrame:
+    """``read_headers`` with each record's ``http_head`` and each response's ``payload``."""
+    fields = f"{HEADER_FIELDS}, http_head binary, payload binary"
+    return map_batches(list_files(spark, folder, _ARCHIVES), warc_files.read_files, fields)
 
-    Adds ``payload_bytes``, the size of the full payload, and for revisits that response's page id
-    as ``refers_to`` and its ``original_record``. Of several responses the largest page id counts.
-    All three are null for a revisit whose payload is in none of the archives.
+
+def resolve_revisits(headers: DataFrame) -> DataFrame:
+    """The rows of ``read_headers``, each revisit tied to the response that has its payload.
+
+    A revisit gets that response's ``payload_bytes``, its page id as ``refers_to`` and its record id
+    as ``original_record``. Of several responses the largest page id counts. All three are null for
+    a revisit whose payload is in none of the archives.
     """
-    size = F.length("payload").cast("long")
-    headers = records.withColumn("payload_bytes", size).drop("payload", "http_head")
-    headers = materialize(headers, "record-headers")
+    headers = materialize(headers.drop("payload", "http_head"), "record-headers")
     responses = headers.where("record_type = 'response'")
     revisits = headers.where("record_type = 'revisit'")
     originals = _revisited(
         responses, revisits, F.max(F.struct("page_id", "record_id", "payload_bytes"))
     )
-    resolved = lookup(revisits, {"payload_digest": originals}, "record_id", "left").withColumns(
+    resolved = lookup(revisits, {"payload_digest": originals}, "record_no", "left").withColumns(
         {
             "payload_bytes": F.col("original.payload_bytes"),
             "refers_to": F.col("original.page_id"),
@@ -130,28 +121,17 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
 def restore_captures(records: DataFrame) -> DataFrame:
     """The captures behind ``read_archives``, each revisit with its original's payload.
 
-    Raises a ValueError if the payload of a revisit is in none of the archives.
+    This is the one step that shuffles payloads. One that is in none of the archives is null.
     """
     records = materialize(records, "records")
     responses = records.where("record_type = 'response'")
     revisits = records.where("record_type = 'revisit'").drop("payload")
     originals = _revisited(responses, revisits, F.first("payload"))
-    digests = revisits.select("payload_digest").distinct()
-    if orphan := digests.join(originals, "payload_digest", "left_anti").first():
-        raise ValueError(f"no response has the revisited payload {orphan.payload_digest}")
-    restored = lookup(revisits, {"payload_digest": originals}, "record_id")
+    restored = lookup(revisits, {"payload_digest": originals}, "record_no", "left")
     captures = restored.withColumnRenamed("original", "payload").unionByName(responses)
     return captures.select("page_id", "url", "date", "http_head", "payload")
 
 
-@scratch_scope()
-def deduplicate_archives(
-    spark: SparkSession, source: Folder, target: Folder, min_revisit_bytes: int = MIN_REVISIT_BYTES
-) -> dict[str, int]:
-    """Merge the archives below ``source``, such as several crawls, into ones with fresh headers."""
-    return write_archives(restore_captures(read_archives(spark, source)), target, min_revisit_bytes)
-
-
 def _revisited(responses: DataFrame, revisits: DataFrame, original: Column) -> DataFrame:
     """One row per ``payload_digest`` that is revisited, with an aggregate over its responses."""
     originals = responses.groupBy("payload_digest").agg(original.alias("original"))
@@ -159,84 +139,33 @@ def _revisited(responses: DataFrame, revisits: DataFrame, original: Column) -> D
     return materialize(originals.join(wanted, "payload_digest", "left_semi"), "originals")
 
 
-def _capture_record(row: dict) -> bytes:
-    own = {name: row[name] for name in ("page_id", "url", "date")}
-    original = row["original"] or own
-    fields = {
-        "WARC-Type": "response" if original == own else "revisit",
-        "WARC-Record-ID": record_id(row["digest"], *own.values()),
-        "WARC-Date": row["date"],
-        "WARC-Target-URI": header_uri(row["url"]),
-        "WARC-Page-ID": row["page_id"],
-        "WARC-Payload-Digest": f"sha1:{row['digest']}",
-        "Content-Type": "application/http; msgtype=response",
-    }
-    if original == own:
-        return format_record(fields, row["http_head"] + HEAD_END + row["payload"])
-    reference = {
-        "WARC-Profile": REVISIT_PROFILE,
-        "WARC-Refers-To": record_id(row["digest"], *original.values()),
-        "WARC-Refers-To-Target-URI": header_uri(original["url"]),
-        "WARC-Refers-To-Date": original["date"],
-    }
-    return format_record(fields | reference, row["http_head"] + HEAD_END)
-
-
-def _info_record(folder: str, name: str, date: str) -> bytes:
-    fields = {
-        "WARC-Type": "warcinfo",
-        "WARC-Record-ID": record_id(folder, name),
-        "WARC-Date": date,
-        "WARC-Filename": name,
-        "Content-Type": "application/warc-fields",
-    }
-    return format_record(fields, b"software: reelmart\r\nformat: WARC File Format 1.1\r\n")
-
-
-def _write_shard(folder: str, date: str, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    slices = (batch[part] for batch in batches for part in byte_slices(batch["payload"]))
-    rows = chain.from_iterable(part.to_pylist() for part in slices)
-    if (first := next(rows, None)) is None:
-        return
-    name = shard_name(".warc.gz")
-    records = chain([_info_record(folder, name, date)], map(_capture_record, chain([first], rows)))
-    with new_file(folder, name) as stream:
-        for captures, record in enumerate(records):
-            stream.write(gzip.compress(record, COMPRESSION_LEVEL, mtime=0))
-    yield {"name": [name], "n": [captures]}
-
-
-def _record_row(fields: dict[str, str], block: bytes) -> dict:
-    is_http = block.startswith(b"HTTP/")
-    head, _, payload = block.partition(HEAD_END) if is_http else (None, None, block)
-    page_id = fields.get("warc-page-id", "")
-    return {
-        "record_type": fields["warc-type"],
-        "record_id": fields.get("warc-record-id"),
-        "refers_to_record": fields.get("warc-refers-to"),
-        "page_id": int(page_id) if page_id.removeprefix("-").isdecimal() else None,
-        "url": fields.get("warc-target-uri", "").strip("<>") or None,
-        "date": fields.get("warc-date"),
-        "stated_digest": sha1_hex(fields.get("warc-payload-digest")),
-        "http_head": head,
-        "payload": payload if fields["warc-type"] == "response" else None,
-    }
-
-
-def _read_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    rows, size = [], 0
-    for uri in chain.from_iterable(batch["uri"].to_pylist() for batch in batches):
-        with BufferedReader(open_file(uri), SLICE_BYTES) as stream:
-            for fields, block in parse_records(stream):
-                if fields.get("warc-type") in ("response", "revisit"):
-                    rows.append(_record_row(fields, block))
-                    size += len(block)
-                if size >= SLICE_BYTES or len(rows) >= _RECORDS_PER_BATCH:
-                    yield _as_columns(rows)
-                    rows, size = [], 0
-    if rows:
-        yield _as_columns(rows)
-
-
-def _as_columns(rows: list[dict]) -> dict:
-    return {name: [row[name] for row in rows] for name in rows[0]}
+@scratch_scope()
+def _rewrite(
+    headers: DataFrame, target: Folder, min_revisit_bytes: int, now: datetime
+) -> dict[str, int]:
+    """Write the files that the headers come from anew, about one of them in each task."""
+    headers = materialize(headers.drop("record_id"), "headers")
+    files = headers.select("file").distinct().count()
+    in_file_order = (
+        _with_originals(headers, min_revisit_bytes)
+        .repartitionByRange(max(files, 1), "file")
+        .sortWithinPartitions("file", "record_no")
+    )
+    with new_folder(headers.sparkSession, target) as folder:
+        writer = partial(warc_files.rewrite_files, folder, f"{now.astimezone(UTC):%FT%TZ}")
+        return dict(sorted(map_batches(in_file_order, writer, "name string, n bigint").collect()))
+
+
+def _with_originals(headers: DataFrame, min_revisit_bytes: int) -> DataFrame:
+    """Add ``original``: the capture that a record is to revisit, or null if it keeps its payload."""
+    capture = F.struct("page_id", "url", "date")
+    is_revisit = F.col("record_type") == "revisit"
+    payloads = headers.groupBy("payload_digest").agg(
+        F.max(F.when(~is_revisit, capture)).alias("original"), F.count("*").alias("records")
+    )
+    shared = materialize(payloads.where("records > 1 OR original IS NULL").drop("records"), "shared")
+    if orphan := shared.where("original IS NULL").first():
+        raise ValueError(f"no response has the revisited payload {orphan.payload_digest}")
+    is_repeat = (F.col("payload_bytes") >= min_revisit_bytes) & (capture != F.col("original"))
+    joined = lookup(headers, {"payload_digest": shared}, "record_no", "left")
+    return joined.withColumn("original", F.when(is_revisit | is_repeat, F.col("original")))

@@ -2,6 +2,8 @@
 
 from random import Random
 
+from pyspark import TaskContext
+
 # Made up for the tests, the control characters and odd spaces included.
 ODD_TEXTS = [
     None,
@@ -41,6 +43,18 @@ def documents(spark, texts, ids=None):
     return spark.createDataFrame(rows, "doc_id bigint, text string").coalesce(3)
 
 
+def failing_once(rows):
+    """The same rows, but the first attempt of every task that reads them dies after two batches."""
+
+    def read(batches):
+        for number, batch in enumerate(batches):
+            if number == 2 and TaskContext.get().attemptNumber() == 0:
+                raise OSError("a failure made up for the test")
+            yield batch
+
+    return rows.mapInArrow(read, rows.schema)
+
+
 def by_id(result):
     """The rows of a result in the order of their ids."""
     return sorted(result.collect(), key=lambda row: (row[0] is None, row[0]))

@@ -16,12 +16,14 @@ from reelmart.llm.queries import archived_pages
 from reelmart.llm.warc import (
     deduplicate_archives,
     read_archives,
+    read_headers,
     resolve_revisits,
     restore_captures,
     write_archives,
 )
 from reelmart.llm.warc_format import format_record, parse_records
 from tests.comparison import assert_matches_definition
+from tests.llm.samples import failing_once
 from tests.tables import rows_of
 
 LARGE = "é" * 500
@@ -85,6 +87,24 @@ def test_null_ids_and_repeated_rows(spark, target):
     }
 
 
+def test_tasks_that_die_halfway_lose_and_repeat_no_capture(spark, set_conf, target):
+    set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", 5)
+    rows = [(n, f"u{n}", LARGE + str(n % 7)) for n in range(60)]
+    write_archives(failing_once(captures(spark, rows).coalesce(2)), target)
+    restored = restore_captures(read_archives(spark, target))
+    assert sorted(rows_of(restored.selectExpr("page_id", "url", "string(payload)"))) == rows
+
+
+def test_an_odd_http_head_cannot_spill_into_the_payload(spark, target):
+    heads = [b"HTTP/1.1 404 Gone\r\n\r\nmore", b"HTTP/1.1 404 Gone\r\n", b"not a head", None]
+    rows = [(n, "u", b"\r\nbody", head) for n, head in enumerate(heads)]
+    columns = "page_id bigint, url string, payload binary, http_head binary"
+    write_archives(spark.createDataFrame(rows, columns).coalesce(1), target)
+    records = read_archives(spark, target).collect()
+    assert [row.http_head.split()[1] for row in records] == [b"404", b"404", b"200", b"200"]
+    assert {row.payload for row in records} == {b"\r\nbody"}
+
+
 def test_crawls_are_merged_without_losing_a_capture(spark, source, target):
     crawls = {
         "may": [(1, "a", LARGE), (2, "b", LARGE), (3, "c", "small")],
@@ -112,7 +132,8 @@ def test_archives_of_other_writers_and_orphaned_revisits(spark, source, target):
     response = format_record({"WARC-Type": "response"}, b"HTTP/1.0 200 OK\r\n\r\nbody")
     (source / "a.warc").write_bytes(format_record({"WARC-Type": "request"}, b"GET /") + response)
     (source / "b.warc.gz").write_bytes(gzip.compress(revisit(b"body") + revisit(b"elsewhere")))
-    resolved = rows_of(resolve_revisits(read_archives(spark, source)), "record_type", "payload_bytes")
+    headers = resolve_revisits(read_headers(spark, source))
+    resolved = rows_of(headers, "record_type", "payload_bytes")
     assert Counter(resolved) == Counter([("response", 4), ("revisit", 4), ("revisit", None)])
     with pytest.raises(ValueError, match=sha1(b"elsewhere").hexdigest()):
         deduplicate_archives(spark, source, target)
