@@ -104,25 +104,25 @@ ogl-uk          nationalarchives nationalarchives gov uk doc open government lic
 # Names and identifiers that fix a version or a variant.
 _EXACT_NAMES = r"""
 agpl-3.0        affero          (gnu )?affero (general public license|gpl)( agpl)? (version |v ?)?3( 0)?
-agpl-3.0        agpl,agpl3,agplv3   (gnu )?agpl ?(version |v ?)?3( 0)?
+agpl-3.0        agpl,agpl3,agplv3   (gnu )?agpl( version | v ?| |v)?3( 0)?
 lgpl-3.0        lesser          (gnu )?lesser (general public license|gpl)( lgpl)? (version |v ?)?3( 0)?
 lgpl-2.1        lesser          (gnu )?lesser (general public license|gpl)( lgpl)? (version |v ?)?2 1
 lgpl-2.0        library         (gnu )?library general public license( lgpl)? (version |v ?)?2( 0)?
-lgpl-3.0        lgpl,lgpl3,lgplv3   (gnu )?lgpl ?(version |v ?)?3( 0)?
-lgpl-2.1        lgpl,lgpl2,lgplv2   (gnu )?lgpl ?(version |v ?)?2 1
-lgpl-2.0        lgpl,lgpl2,lgplv2   (gnu )?lgpl ?(version |v ?)?2( 0)?
+lgpl-3.0        lgpl,lgpl3,lgplv3   (gnu )?lgpl( version | v ?| |v)?3( 0)?
+lgpl-2.1        lgpl,lgpl2,lgplv2   (gnu )?lgpl( version | v ?| |v)?2 1
+lgpl-2.0        lgpl,lgpl2,lgplv2   (gnu )?lgpl( version | v ?| |v)?2( 0)?
 gpl-3.0         general         (gnu )?general public license( gpl)? (version |v ?)?3( 0)?
 gpl-2.0         general         (gnu )?general public license( gpl)? (version |v ?)?2( 0)?
 gpl-1.0         general         (gnu )?general public license( gpl)? (version |v ?)1( 0)?
 gpl-3.0         gnu             version 3 of the gnu (general public license|gpl)
 gpl-2.0         gnu             version 2 of the gnu (general public license|gpl)
-gpl-3.0         gpl,gpl3,gplv3  (gnu )?gpl ?(version |v ?)?3( 0)?
-gpl-2.0         gpl,gpl2,gplv2  (gnu )?gpl ?(version |v ?)?2( 0)?
+gpl-3.0         gpl,gpl3,gplv3  (gnu )?gpl( version | v ?| |v)?3( 0)?
+gpl-2.0         gpl,gpl2,gplv2  (gnu )?gpl( version | v ?| |v)?2( 0)?
 gfdl-1.3        documentation,gfdl  (gnu free documentation license|gfdl) (version |v ?)?1 3
 gfdl-1.2        documentation,gfdl  (gnu free documentation license|gfdl) (version |v ?)?1 2
 apache-2.0      apache          apache( software)? license (version |v ?)?2( 0)?
 apache-2.0      apache          apache (v ?)?2 0( license)?
-apache-2.0      apache,apache2  apache ?(v ?)?2 licensed?
+apache-2.0      apache,apache2  apache( v ?| )?2 licensed?
 apache-1.1      apache          apache( software)? license (version |v ?)?1 1
 mpl-2.0         mozilla,mpl     (mozilla public license|mpl) (version |v ?)?2( 0)?
 mpl-1.1         mozilla,mpl     (mozilla public license|mpl) (version |v ?)?1 1
