@@ -59,7 +59,7 @@ def compare_fingerprints(old: Column, new: Column) -> Column:
     def compare(both: Column) -> Column:
         before, after = both[0], both[1]
         return let(
-            _peel(before["cells"], after["cells"], before["width"]),
+            _peel(_subtract(before["cells"], after["cells"]), before["width"]),
             lambda found: F.when(
                 (before["width"] == after["width"]) & (F.size(found["cells"]) == 0),
                 _summary(found, before["cells"]),
@@ -193,8 +193,16 @@ def _parse(fingerprint: Column) -> Column:
     )
 
 
-def _peel(old_cells: Column, new_cells: Column, width: Column) -> Column:
-    """Subtract and peel: the digests ``removed`` and ``added``, and the ``cells`` left over."""
+def _subtract(old_cells: Column, new_cells: Column) -> Column:
+    negated = F.transform(
+        new_cells,
+        lambda cell: _cell(cell["place"], -cell["count"], cell["digests"], cell["checksums"]),
+    )
+    return _table(F.concat(old_cells, negated))
+
+
+def _peel(difference: Column, width: Column) -> Column:
+    """The digests ``removed`` and ``added`` that a table gives away, and the ``cells`` left over."""
 
     def state(cells: Column, removed: Column, added: Column, moving: Column) -> Column:
         named = dict(cells=cells, removed=removed, added=added, moving=moving, width=width)
@@ -221,12 +229,8 @@ def _peel(old_cells: Column, new_cells: Column, width: Column) -> Column:
         after = let(lone, lambda found: take_off(before, found[0], found[1]))
         return F.when(before["moving"], after).otherwise(before)
 
-    negated = F.transform(
-        new_cells,
-        lambda cell: _cell(cell["place"], -cell["count"], cell["digests"], cell["checksums"]),
-    )
     nothing = F.array().cast("array<bigint>")
-    start = state(_table(F.concat(old_cells, negated)), nothing, nothing, F.lit(True))
+    start = state(difference, nothing, nothing, F.lit(True))
     return F.aggregate(F.array_repeat(F.lit(0), _PEELING_ROUNDS), start, peeling_round)
 
 
@@ -245,8 +249,9 @@ def _changes(old: Column, new: Column, width: int) -> Column:
     """Peel the difference of two sketches, and retry with wider tables until nothing is left."""
 
     def at_width(wider: Column) -> Column:
-        tables = (_table(_entries(sketch["digests"], wider, 1)) for sketch in (old, new))
-        return _peel(*tables, wider)
+        # Tables are linear, so their difference can be built in one go.
+        entries = F.concat(_entries(old["digests"], wider, 1), _entries(new["digests"], wider, -1))
+        return _peel(_table(entries), wider)
 
     def retry(attempt: Column, _: Column) -> Column:
         failed = F.size(attempt["cells"]) > 0
@@ -255,5 +260,5 @@ def _changes(old: Column, new: Column, width: int) -> Column:
     def finish(attempt: Column) -> Column:
         return F.when(F.size(attempt["cells"]) == 0, _summary(attempt, old["cells"]))
 
-    first = _peel(old["cells"], new["cells"], F.lit(width).cast("long"))
+    first = _peel(_subtract(old["cells"], new["cells"]), F.lit(width).cast("long"))
     return F.aggregate(F.array_repeat(F.lit(0), _RETRIES), first, retry, finish)
