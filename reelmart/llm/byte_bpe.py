@@ -147,6 +147,8 @@ def with_token_ids(
     def prepare() -> Callable[[bytes], tuple]:
         codec = _loaded(model)
 
+        # A mix repeats a document in consecutive rows.
+        @lru_cache(maxsize=1)
         def encode(text: bytes) -> tuple:
             ids = codec.encode(text.decode(errors="replace"))
             encoded = (ids.tobytes() if packed else ids.view("<i4"), len(ids))
