@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.functions.dates import day_key
-from reelmart.operators.lookup import without_matches
+from reelmart.operators.lookup import lookup, without_matches
 from reelmart.operators.sets import union_all
 from reelmart.schema import BASKETS, CUSTOMER_FEED, DIM_CUSTOMER, FACTS
 from reelmart.sources.paths import Folder
@@ -17,6 +17,7 @@ from reelmart.sources.tables import (
     KEY_BUCKET,
     has_partitions,
     read_buckets,
+    rewrite_partitions,
     upsert_rows,
     write_buckets,
     write_dimension,
@@ -32,10 +33,10 @@ def erase_inactive_customers(
 ) -> DataFrame:
     """Erase buyers with no purchase or checkout since ``cutoff``; return the stored dimension.
 
-    Their name becomes ERASED and their other details null, while keys and sales stay. In the stored
-    ``customer_feed`` all their records give way to one row that holds nothing but the id. Accounts
-    that never bought are left alone. Both tables are taken from the source unless the target has
-    them, and only their buckets with something to erase are replaced, leaving no earlier copy.
+    Their name becomes ERASED and their other details null, while keys and sales stay. Their rows in
+    the stored ``customer_feed`` are deleted. Accounts that never bought are left alone. Both tables
+    are taken from the source unless the target has them, and only their buckets with something to
+    erase are replaced, leaving no earlier copy. Tables that other jobs derived are not searched.
     """
     warehouse = Warehouse.open(spark, source)
     folder = target_folder(spark, target)
@@ -47,20 +48,21 @@ def erase_inactive_customers(
     with scratch_scope():
         inactive = _inactive(read_buckets(spark, folder, DIM_CUSTOMER), warehouse, cutoff)
         keep(inactive)
-        _erase(inactive, folder)
+        _blank_accounts(inactive, folder)
+        _delete_records(inactive, folder)
 
     records = read_buckets(spark, folder, CUSTOMER_FEED).groupBy("customer_id")
     return (
         read_buckets(spark, folder, DIM_CUSTOMER)
         .join(inactive.selectExpr("customer_key", "true AS erased"), "customer_key", "left")
-        .join(records.agg(F.count("record_id").alias("records_left")), "customer_id", "left")
+        .join(records.agg(F.count("*").alias("records_left")), "customer_id", "left")
         .select(*DIM_CUSTOMER.columns, "erased", "records_left")
         .fillna({"erased": False, "records_left": 0})
     )
 
 
 def _inactive(customers: DataFrame, warehouse: Warehouse, cutoff: date) -> DataFrame:
-    """The keys of the inactive accounts and whether they ``have_details``, but not those details."""
+    """The keys of the inactive accounts, and only whether they still ``have_details``."""
     buyers = warehouse.table(FACTS).groupBy("customer_key").agg(F.max("date_key").alias("last_day"))
     lapsed = buyers.where(F.col("last_day") < day_key(cutoff))
     recent = warehouse.table(BASKETS).where(f"purchased_at >= TIMESTAMP_NTZ '{cutoff}'")
@@ -73,15 +75,21 @@ def _inactive(customers: DataFrame, warehouse: Warehouse, cutoff: date) -> DataF
     return materialize(without_matches(accounts, recent, "customer_id"), "inactive")
 
 
-def _erase(inactive: DataFrame, folder: str) -> None:
-    spark = inactive.sparkSession
-    records = read_buckets(spark, folder, CUSTOMER_FEED)
-    senders = records.where("record_id IS NOT NULL").select("customer_id", KEY_BUCKET).distinct()
-    replacements = {
-        DIM_CUSTOMER: inactive.where("have_details").withColumn("name", F.lit(ERASED)),
-        CUSTOMER_FEED: materialize(senders.join(inactive, "customer_id", "left_semi"), "senders"),
-    }
-    for table, blanks in replacements.items():
-        stored = read_buckets(spark, folder, table)
-        rows = union_all([stored.limit(0), blanks]).select(stored.columns)
-        upsert_rows(rows, folder, table.name, ["customer_id"], KEY_BUCKET)
+def _blank_accounts(inactive: DataFrame, folder: str) -> None:
+    stored = read_buckets(inactive.sparkSession, folder, DIM_CUSTOMER)
+    blanks = inactive.where("have_details").withColumn("name", F.lit(ERASED))
+    rows = union_all([stored.limit(0), blanks]).select(stored.columns)
+    upsert_rows(rows, folder, DIM_CUSTOMER.name, [DIM_CUSTOMER.key], KEY_BUCKET)
+
+
+def _delete_records(inactive: DataFrame, folder: str) -> None:
+    records = read_buckets(inactive.sparkSession, folder, CUSTOMER_FEED)
+    senders = records.select("customer_id", KEY_BUCKET).distinct()
+    senders = materialize(senders.join(inactive, "customer_id", "left_semi"), "senders")
+    buckets = [row[KEY_BUCKET] for row in senders.select(KEY_BUCKET).distinct().collect()]
+    if not buckets:
+        return
+    marks = {"customer_id": senders.selectExpr("customer_id", "true AS erased")}
+    marked = lookup(records.where(F.col(KEY_BUCKET).isin(buckets)), marks, "record_id", "left")
+    kept = marked.where("erased IS NULL").select(records.columns).hint("rebalance", KEY_BUCKET)
+    rewrite_partitions(kept, folder, CUSTOMER_FEED, [KEY_BUCKET], zip(buckets))

@@ -20,7 +20,7 @@ from reelmart.sources.tables import (
     empty_table,
     has_partitions,
     read_table,
-    replace_partitions,
+    rewrite_partitions,
     table_path,
     write_rows,
 )
@@ -150,14 +150,8 @@ class FactTable:
 
     def rewrite(self, partitions: Collection[Partition], facts: DataFrame) -> None:
         """Make ``facts``, which carry their load and month, the new content of ``partitions``."""
-        folders = [self._folder(*partition) for partition in partitions]
-        old_files = {folder: names_in(self.spark, folder, "part-") for folder in folders}
         rows = _as_stored(facts, *PARTITION_COLUMNS)
-        replace_partitions(rows, self.folder, FACTS.name, PARTITION_COLUMNS)
-        # Spark only replaces partitions that received a row; the others must become empty.
-        for folder, files in old_files.items():
-            if files and names_in(self.spark, folder, "part-") == files:
-                empty_table(self.spark, FACTS).write.parquet(folder, mode="overwrite")
+        rewrite_partitions(rows, self.folder, FACTS, PARTITION_COLUMNS, partitions)
 
     @property
     def _staging(self) -> str:

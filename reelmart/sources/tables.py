@@ -5,7 +5,7 @@ A write replaces at most the one table that it names and never touches the rest
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -106,6 +106,23 @@ def replace_partitions(
     )
 
 
+def rewrite_partitions(
+    rows: DataFrame,
+    folder: Folder,
+    table: Table,
+    partition_by: Sequence[str],
+    partitions: Iterable[Sequence[int]],
+) -> None:
+    """``replace_partitions`` that also empties those of ``partitions`` that get no row."""
+    spark, path = rows.sparkSession, table_path(folder, table.name)
+    places = (child(path, *map("{}={}".format, partition_by, values)) for values in partitions)
+    old_files = {place: names_in(spark, place, "part-") for place in places}
+    replace_partitions(rows, folder, table.name, partition_by)
+    for place, files in old_files.items():
+        if files and names_in(spark, place, "part-") == files:
+            empty_table(spark, table).write.parquet(place, mode="overwrite")
+
+
 def read_same_partitions(rows: DataFrame, folder: Folder, name: str, partition: str) -> DataFrame:
     """The stored rows of the partitions that occur in ``rows``; none if there is no table yet."""
     spark = rows.sparkSession
@@ -127,7 +144,8 @@ def upsert_rows(
     stored = read_same_partitions(rows, folder, name, partition).alias("stored")
     same_key = F.expr(" AND ".join(f"stored.{key} <=> incoming.{key}" for key in keys))
     kept = stored.join(rows.alias("incoming"), same_key, "left_anti")
-    replace_partitions(kept.unionByName(rows.hint("rebalance", partition)), folder, name, [partition])
+    merged = kept.unionByName(rows.hint("rebalance", partition))
+    replace_partitions(merged, folder, name, [partition])
 
 
 def key_bucket(key: str, keys_per_run: int = KEYS_PER_RUN) -> Column:

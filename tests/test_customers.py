@@ -71,6 +71,7 @@ def test_erased_details_are_nowhere_in_the_target(spark, source, target):
         (4, "Never bought", False, 0),
     ]
     assert erase() == expected
+    assert stored(target, "customer_feed", "customer_id") == [(2,)]
     files = data_files(target)
     assert "Gone" not in str([pq.ParquetFile(target / file).read().to_pylist() for file in files])
     assert erase() == expected and data_files(target) == files
