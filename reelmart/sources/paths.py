@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterator
 from urllib.parse import urlsplit
 from uuid import uuid4
 
@@ -60,11 +61,24 @@ def _comparable(uri: str) -> str:
     return f"{parts.netloc}{parts.path}/"
 
 
+def _input_roots(rows: DataFrame) -> Iterator[str]:
+    """The paths that the scans of a plan were given. The files below them are not listed."""
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves().iterator()
+    while leaves.hasNext():
+        if (leaf := leaves.next()).nodeName() != "LogicalRelation":
+            continue
+        if (relation := leaf.relation()).getClass().getSimpleName() == "HadoopFsRelation":
+            roots = relation.location().rootPaths().iterator()
+            while roots.hasNext():
+                yield roots.next().toUri().toString()
+
+
 def ensure_replaceable(path: str, by: DataFrame) -> None:
     """Raise if ``by`` reads from ``path``. Spark would clear the path first and lose the data."""
     if exists(by.sparkSession, path):
         folder = _comparable(full_uri(by.sparkSession, path))
-        if any(_comparable(file).startswith(folder) for file in by.inputFiles()):
+        roots = map(_comparable, _input_roots(by))
+        if any(root.startswith(folder) or folder.startswith(root) for root in roots):
             raise ValueError(f"{path} cannot be replaced while it is read; choose another target")
 
 
