@@ -1,6 +1,7 @@
 """Distinct counts, quantiles and heavy buyers from sketches of bounded size.
 
-Each task sends one small sketch per group instead of one row per transaction or customer.
+Each task sends one small sketch per group instead of one row per transaction or customer. Groups by
+city first need the screenings; once those are too many to broadcast, that join is a shuffle.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from math import ceil
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmart.functions.measures import tickets_sold
+from reelmart.functions.measures import count_sum, tickets_sold
 from reelmart.schema import ONLINE, Field, Table
 from reelmart.sources.paths import Folder
 from reelmart.sources.scratch import target_folder
@@ -35,13 +36,14 @@ AUDIENCE_SKETCHES = Table(
 
 def estimate_browser_transactions(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate online transactions per city and browser. Close ranks need the exact report."""
+    warehouse, group = Warehouse.open(spark, source), ("cinema_city", "browser_name")
+    tickets = warehouse.tickets("channel_type", "browser_name")
+    online = tickets.where(F.col("channel_type") == ONLINE)
     sketch = F.hll_sketch_agg("transaction_id", HLL_LOG_REGISTERS)
     return (
-        Warehouse.open(spark, source)
-        .tickets("channel_type", "browser_name", "cinema_city")
-        .where(F.col("channel_type") == ONLINE)
-        .groupBy("cinema_city", "browser_name")
-        .agg(tickets_sold(), F.hll_sketch_estimate(sketch).alias("tx_estimate"))
+        warehouse.purchases(online, "transaction_id", *group)
+        .groupBy(*group)
+        .agg(count_sum("tickets_sold"), F.hll_sketch_estimate(sketch).alias("tx_estimate"))
     )
 
 
@@ -49,10 +51,10 @@ def estimate_audiences(
     spark: SparkSession, source: Source, target: Folder | None = None
 ) -> DataFrame:
     """Store a sketch of the buyers per city and year, and estimate all audiences from them."""
+    warehouse, group = Warehouse.open(spark, source), ("cinema_city", "sale_year")
     sketches = (
-        Warehouse.open(spark, source)
-        .tickets("sale_year", "cinema_city")
-        .groupBy("cinema_city", "sale_year")
+        warehouse.purchases(warehouse.tickets("sale_year"), "customer_key", *group)
+        .groupBy(*group)
         .agg(F.hll_sketch_agg("customer_key", HLL_LOG_REGISTERS).alias("buyers"))
     )
     folder = target_folder(spark, target)

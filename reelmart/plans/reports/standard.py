@@ -57,13 +57,10 @@ def browser_rank(spark: SparkSession, source: Source, channel_type: str = ONLINE
 
     A transaction that spans cities or browsers counts once in each.
     """
-    browsers = (
-        Warehouse.open(spark, source)
-        .tickets("channel_type", "browser_name", "cinema_city")
-        .where(F.col("channel_type") == channel_type)
-        .groupBy("cinema_city", "browser_name")
-        .agg(tx_count())
-    )
+    warehouse, group = Warehouse.open(spark, source), ("cinema_city", "browser_name")
+    tickets = warehouse.tickets("channel_type", "browser_name")
+    online = tickets.where(F.col("channel_type") == channel_type)
+    browsers = warehouse.purchases(online, "transaction_id", *group).groupBy(*group).agg(tx_count())
     ranked = with_rank(browsers, "browser_rank", "tx_count", within=["cinema_city"])
     return ranked.orderBy(ascending("cinema_city"), "browser_rank", ascending("browser_name"))
 

@@ -23,7 +23,7 @@ from reelmart.functions.dates import (
 from reelmart.functions.showings import showing_attributes
 from reelmart.functions.times import is_tick, key_to_tick, tick_attributes
 from reelmart.operators.calendars import date_dimension, time_dimension
-from reelmart.operators.lookup import lookup
+from reelmart.operators.lookup import fits_broadcast, lookup
 from reelmart.operators.sets import union_all
 from reelmart.schema import (
     DEFAULT_CALENDAR,
@@ -146,6 +146,20 @@ class Warehouse:
             .agg(measures.money_sum("total_sales"), measures.count_sum("tickets_sold"))
         )
 
+    def purchases(self, tickets: DataFrame, unit: str, *by: str) -> DataFrame:
+        """Rows for counting a ``unit``, such as the transaction, per group, with ``tickets_sold``.
+
+        Groups may use the same columns as in ``totals``. If the screenings are too many to
+        broadcast, a unit's tickets for one screening become one row before anything is shuffled.
+        """
+        keys = [unit, DIM_SHOWING.key, *(column for column in by if column in tickets.columns)]
+        of_showing = [column for column in by if column not in keys]
+        showings = self.table(DIM_SHOWING, DIM_SHOWING.key, *of_showing)
+        if fits_broadcast(showings):
+            return tickets.selectExpr(*keys, "1L AS tickets_sold").join(showings, DIM_SHOWING.key)
+        merged = tickets.groupBy(keys).agg(measures.tickets_sold())
+        return lookup(merged, {DIM_SHOWING.key: showings}, unit, sample_from=tickets)
+
     def weekly_sales(self, *by: str, years: Years | None = None) -> DataFrame:
         """``week_sales`` per ``week_start`` (a Monday) and group of showing attributes.
 
