@@ -21,9 +21,12 @@ from reelmart.schema import TICKET_FEED
 from reelmart.session import get_spark
 from reelmart.sources.csv_files import write_csv
 from reelmart.sources.fact_files import read_fact_files
+from reelmart.sources.tables import table_path
 from reelmart.streaming.runtime import Pace
 from reelmart.warehouse import Warehouse
 
+Job = Callable[..., DataFrame]
+
 
 def _sql_reports(folder: str) -> dict[str, str]:
     """The text of each ``<name>.sql`` in a local folder, by name."""
@@ -52,9 +55,12 @@ _HELP = {
 }
 
 
-def _add_job_options(parser: argparse.ArgumentParser, job: Callable[..., DataFrame]) -> None:
-    parameters = inspect.signature(job).parameters
-    for name, parameter in parameters.items():
+def _reads_warehouse(job: Job) -> bool:
+    return job.__annotations__.get("source") == "Source"
+
+
+def _add_job_options(parser: argparse.ArgumentParser, job: Job) -> None:
+    for name, parameter in inspect.signature(job).parameters.items():
         kind = _OPTION_KINDS.get(parameter.annotation.removesuffix(" | None"))
         if kind is not None:
             is_plain = isinstance(parameter.default, int | float | str | tuple | date)
@@ -65,19 +71,20 @@ def _add_job_options(parser: argparse.ArgumentParser, job: Callable[..., DataFra
                 help=f"default: {parameter.default}" if is_plain else _HELP.get(name),
                 **kind,
             )
-    if "source" in parameters:
+    if _reads_warehouse(job):
         parser.add_argument(
             "--fact-files", metavar="FOLDER", help="read the ticket feed from tab-separated files"
         )
-    result = parser.add_argument_group("result")
+    result = parser.add_argument_group("result").add_mutually_exclusive_group()
     result.add_argument("--show", type=int, default=25, metavar="ROWS", help="rows to print")
     result.add_argument("--csv", metavar="FOLDER", help="export all rows instead of printing")
+    result.add_argument("--parquet", metavar="FOLDER", help="store all rows as a new table")
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("reelmart", description="A cinema sales warehouse on Spark.")
+def _parser(jobs: Sequence[Job], program: str, description: str) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(program, description=description)
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for job in JOBS:
+    for job in jobs:
         about = inspect.getdoc(job)
         command = commands.add_parser(
             job.__name__.replace("_", "-"),
@@ -100,21 +107,29 @@ def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     parameters = inspect.signature(options.job).parameters
     given = {name: value for name, value in vars(options).items() if name in parameters}
-    if "source" in given:
+    if _reads_warehouse(options.job):
         given["source"] = _warehouse(spark, options)
     result = options.job(spark, **given)
     if options.csv:
         print(write_csv(result, options.csv, options.job.__name__))
+    elif options.parquet:
+        result.write.parquet(path := table_path(options.parquet, options.job.__name__))
+        print(path)
     else:
         result.show(options.show, truncate=False)
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job and print or export its result."""
-    options = _parser().parse_args(arguments)
+def main(
+    arguments: Sequence[str] | None = None,
+    jobs: Sequence[Job] = JOBS,
+    program: str = "reelmart",
+    description: str = "A cinema sales warehouse on Spark.",
+) -> None:
+    """Run one of the ``jobs`` and print or export its result."""
+    options = _parser(jobs, program, description).parse_args(arguments)
     logging.basicConfig(stream=sys.stdout, format="%(message)s\n")
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         _run(get_spark(), options)
-    except (AnalysisException, ValueError) as mistake:
-        sys.exit(f"reelmart: {mistake}")
+    except (AnalysisException, FileExistsError, ValueError) as mistake:
+        sys.exit(f"{program}: {mistake}")
