@@ -55,7 +55,8 @@ def build_sales_cube(
     )
     # Without partitions an empty cube still leaves a file that tells its columns.
     write_rows(cube, folder, SALES_CUBE, [] if parts.isEmpty() else ["grouped_by"])
-    return spark.read.schema(cube.schema).parquet(table_path(folder, SALES_CUBE)).select(cube.columns)
+    stored = spark.read.schema(cube.schema).parquet(table_path(folder, SALES_CUBE))
+    return stored.select(cube.columns)
 
 
 def slice_sales_cube(spark: SparkSession, folder: Folder, by: Sequence[str] = ()) -> DataFrame:

@@ -35,13 +35,13 @@ REJECTED_RECORDS = "rejected_history_records"
 _CUSTOMER = Field("customer_id", "bigint", required=True)
 _DETAILS = DIM_CUSTOMER.fields[2:]
 _VALID_FROM = Field("valid_from", "timestamp_ntz")
+_VALID_TO = Field("valid_to", "timestamp_ntz")
 
 RECORD_LOG = Table(
     "customer_record_log", (_CUSTOMER, _VALID_FROM, Field("record_id", "bigint"), *_DETAILS)
 )
 HISTORY = Table(
-    "customer_history",
-    (_CUSTOMER, Field("version", "int"), *_DETAILS, _VALID_FROM, Field("valid_to", "timestamp_ntz")),
+    "customer_history", (_CUSTOMER, Field("version", "int"), *_DETAILS, _VALID_FROM, _VALID_TO)
 )
 CHECKOUT_VERSIONS = Table(
     "checkout_customer_versions",
@@ -61,9 +61,9 @@ def track_customer_history(
     """Add a delivery of customer records to the stored history; return it with its basket counts.
 
     A customer's first version is the dimension's row, valid from the beginning. Each record that
-    changes a detail starts another at its ``updated_at``; of records with the same time the one sent
-    last counts. Deliveries may come in any order and may be repeated. Records without an id, a name
-    or a time go to ``rejected_history_records``, and ``checkout_customer_versions`` gets every
+    changes a detail starts another at its ``updated_at``; of records with the same time the one
+    sent last counts. Deliveries may come in any order and may be repeated. Records without an id, a
+    name or a time go to ``rejected_history_records``, and ``checkout_customer_versions`` gets every
     checkout with the version that was valid when it was bought, or null.
     """
     warehouse = Warehouse.open(spark, source)
@@ -72,7 +72,8 @@ def track_customer_history(
     accepted, rejected = split_by_reason(with_reason(warehouse.table(CUSTOMER_FEED), faults))
     write_rows(rejected.distinct(), folder, REJECTED_RECORDS)
 
-    records = accepted.withColumns({"dob": parse_iso_date("dob"), "valid_from": F.col("updated_at")})
+    dated = accepted.withColumnRenamed("updated_at", "valid_from")
+    records = dated.withColumn("dob", parse_iso_date("dob"))
     offered = (conform(rows, RECORD_LOG) for rows in (records, warehouse.table(DIM_CUSTOMER)))
     _take_in(union_all(offered), folder)
 
@@ -87,21 +88,22 @@ def track_customer_history(
 
 
 def _take_in(offered: DataFrame, folder: str) -> None:
-    """Rebuild the versions of customers with a new record. The log comes last, so a stop is safe."""
+    """Rebuild the versions of customers with a new record. The log is written last of all."""
     logged = read_or_empty(offered.sparkSession, folder, RECORD_LOG)
     new = materialize(offered.distinct().subtract(logged), "records")
     changed = materialize(new.select("customer_id").distinct(), "customers")
     records = lookup(logged, {"customer_id": changed}, "record_id").unionByName(new)
     versions = _versions(records).withColumn(KEY_BUCKET, key_bucket("customer_id"))
-    upsert_rows(materialize(versions, "versions"), folder, HISTORY.name, ["customer_id"], KEY_BUCKET)
+    versions = materialize(versions, "versions")
+    upsert_rows(versions, folder, HISTORY.name, ["customer_id"], KEY_BUCKET)
     new.write.parquet(table_path(folder, RECORD_LOG.name), mode="append")
 
 
 def _with_neighbour(rows: DataFrame, offset: int, column: str, name: str) -> DataFrame:
     """Number the rows as ``place`` and add a column of the same customer's row ``offset`` later."""
     placed = with_row_numbers(rows, "place", ["customer_id", "valid_from"])
-    neighbours = placed.selectExpr("customer_id", f"place - {offset} AS place", f"{column} AS {name}")
-    return placed.join(neighbours, ["customer_id", "place"], "left")
+    shifted = placed.selectExpr("customer_id", f"place - {offset} AS place", f"{column} AS {name}")
+    return placed.join(shifted, ["customer_id", "place"], "left")
 
 
 def _versions(records: DataFrame) -> DataFrame:
@@ -114,7 +116,8 @@ def _versions(records: DataFrame) -> DataFrame:
     periods = materialize(periods, "periods")
     firsts = periods.groupBy("customer_id").agg(F.min("place").alias("first_place"))
     numbered = lookup(periods, {"customer_id": firsts}, "place")
-    return conform(numbered.selectExpr("*", "details.*", "place - first_place + 1 AS version"), HISTORY)
+    versions = numbered.selectExpr("*", "details.*", "place - first_place + 1 AS version")
+    return conform(versions, HISTORY)
 
 
 def _with_versions(baskets: DataFrame, history: DataFrame) -> DataFrame:
@@ -132,6 +135,7 @@ def _with_versions(baskets: DataFrame, history: DataFrame) -> DataFrame:
     begun = events.where("starts = 1").selectExpr(
         "place + 1 AS place", "customer_id AS owner", "version AS begun"
     )
-    return lookup(events.where("starts = 0"), {"place": begun}, "transaction_id", "left").withColumn(
+    paired = lookup(events.where("starts = 0"), {"place": begun}, "transaction_id", "left")
+    return paired.withColumn(
         "version", F.expr("if(owner = customer_id AND purchased_at IS NOT NULL, begun, NULL)")
     )

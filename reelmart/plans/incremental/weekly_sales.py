@@ -1,7 +1,7 @@
 """A stored table of weekly city revenue that follows the ticket feed without re-adding the facts.
 
 The result is derived from two stored tables: the facts' weekly totals, which are reused for as long
-as the facts' files and the screenings' cities stay the same, and a log of feed lines that only grows.
+as the facts' files and the screenings' cities stay the same, and a growing log of feed lines.
 A repeated feed, a run that stopped midway and tickets that have since become facts do no harm.
 """
 

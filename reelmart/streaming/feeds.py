@@ -137,9 +137,9 @@ def stream_customer_records(
 ) -> DataFrame:
     """Keep every customer's newest record; an older or repeated one changes nothing.
 
-    ``ids_per_run`` consecutive ids share a bucket, for as long as the table exists. A batch rewrites
-    only the buckets in which a record wins, and their other customers pass through unshuffled.
-    Records without an id or a name go to ``live_rejected_customer_records``.
+    ``ids_per_run`` consecutive ids share a bucket, for as long as the table exists. A batch
+    rewrites only the buckets in which a record wins, and their other customers pass through
+    unshuffled. Records without an id or a name go to ``live_rejected_customer_records``.
     """
     folder = target_folder(spark, target)
     # With the width in its name, a table that was bucketed differently is refused.
@@ -164,5 +164,6 @@ def _newer_records(arrived: DataFrame, stored: DataFrame) -> DataFrame:
     """The arrived records that beat their customer's stored one, if there is any."""
     recency = F.struct(*CUSTOMER_RECENCY)
     rivals = stored.join(arrived, "customer_id", "left_semi")
-    paired = arrived.join(rivals.select("customer_id", recency.alias("rival")), "customer_id", "left")
+    rivals = rivals.select("customer_id", recency.alias("rival"))
+    paired = arrived.join(rivals, "customer_id", "left")
     return paired.where(F.isnull("rival") | (recency > F.col("rival"))).drop("rival")
