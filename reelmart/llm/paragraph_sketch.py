@@ -202,7 +202,7 @@ def _subtract(old_cells: Column, new_cells: Column) -> Column:
 
 
 def _peel(difference: Column, width: Column) -> Column:
-    """The digests ``removed`` and ``added`` that a table gives away, and the ``cells`` left over."""
+    """The digests ``removed`` and ``added`` that a table gives away, and the ``cells`` left."""
 
     def state(cells: Column, removed: Column, added: Column, moving: Column) -> Column:
         named = dict(cells=cells, removed=removed, added=added, moving=moving, width=width)

@@ -10,12 +10,13 @@ from reelmart.llm.byte_bpe import with_token_ids
 from reelmart.llm.corpus import read_table, vocabulary_file
 from reelmart.llm.license_scan import with_licenses
 from reelmart.llm.mixing import plan_mix
+from reelmart.llm.paragraph_sketch import with_fingerprints
 from reelmart.llm.quality_ranker import score_by_labels
 from reelmart.llm.quality_rules import with_quality_verdicts
 from reelmart.llm.secret_scan import with_secrets
 from reelmart.llm.simhash import near_duplicate_groups
 from reelmart.llm.token_files import read_token_files, write_token_files
-from reelmart.llm.warc import read_headers, resolve_revisits, write_archives
+from reelmart.llm.warc import deduplicate_archives, read_headers, resolve_revisits, write_archives
 from reelmart.sources.paths import Folder, child
 from reelmart.sources.scratch import target_folder
 
@@ -66,6 +67,11 @@ def quality_scores(spark: SparkSession, source: Folder) -> DataFrame:
     return scores.select("doc_id", held_out.alias("held_out"), "score", "predicted", "strength")
 
 
+def document_fingerprints(spark: SparkSession, source: Folder) -> DataFrame:
+    """Each document's paragraph sketch, to be stored and compared with that of a later version."""
+    return with_fingerprints(_documents(spark, source)).drop("text")
+
+
 def source_mix(spark: SparkSession, source: Folder) -> DataFrame:
     """How many words the training mix takes from each document."""
     plan = plan_mix(_documents(spark, source, "source"), **recipe.MIX)
@@ -84,6 +90,13 @@ def archived_pages(spark: SparkSession, source: Folder, target: Folder | None =
     )
 
 
+def merged_archives(spark: SparkSession, source: Folder, target: Folder | None = None) -> DataFrame:
+    """Deduplicate the web archives below the source into new ones, and list their records."""
+    folder = child(target_folder(spark, target), "archives")
+    deduplicate_archives(spark, source, folder)
+    return resolve_revisits(read_headers(spark, folder))
+
+
 def license_findings(spark: SparkSession, source: Folder) -> DataFrame:
     """The license statements in each document."""
     return with_licenses(_documents(spark, source)).drop("text")
@@ -100,3 +113,18 @@ def bpe_round_trip(
         F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+QUERIES = (
+    simhash_groups,
+    quality_verdicts,
+    secret_findings,
+    token_file_index,
+    quality_scores,
+    document_fingerprints,
+    source_mix,
+    archived_pages,
+    merged_archives,
+    license_findings,
+    bpe_round_trip,
+)

@@ -73,9 +73,9 @@ def deduplicate_archives(
 ) -> dict[str, int]:
     """Merge the archives below ``source``, such as several crawls, into ones with fresh headers.
 
-    Responses are deduplicated as by ``write_archives``, and every revisit is pointed to the response
-    that stays. Records of other types are left out. Raises a ValueError, before anything is written,
-    if the payload of a revisit is in none of the archives.
+    Responses are deduplicated as by ``write_archives``, and every revisit is pointed to the
+    response that stays. Records of other types are left out. Raises a ValueError, before anything
+    is written, if the payload of a revisit is in none of the archives.
     """
     return _rewrite(read_headers(spark, source), target, min_revisit_bytes, datetime.now(UTC))
 
@@ -157,13 +157,14 @@ def _rewrite(
 
 
 def _with_originals(headers: DataFrame, min_revisit_bytes: int) -> DataFrame:
-    """Add ``original``: the capture that a record is to revisit, or null if it keeps its payload."""
+    """Add ``original``: the capture that a record is to revisit; null if it stays a response."""
     capture = F.struct("page_id", "url", "date")
     is_revisit = F.col("record_type") == "revisit"
     payloads = headers.groupBy("payload_digest").agg(
         F.max(F.when(~is_revisit, capture)).alias("original"), F.count("*").alias("records")
     )
-    shared = materialize(payloads.where("records > 1 OR original IS NULL").drop("records"), "shared")
+    shared = payloads.where("records > 1 OR original IS NULL").drop("records")
+    shared = materialize(shared, "originals")
     if orphan := shared.where("original IS NULL").first():
         raise ValueError(f"no response has the revisited payload {orphan.payload_digest}")
     is_repeat = (F.col("payload_bytes") >= min_revisit_bytes) & (capture != F.col("original"))

@@ -33,7 +33,7 @@ _RECORDS_PER_BATCH = 5000
 def spool_captures(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     """Write captures as bare responses into a scratch archive, and give their headers.
 
-    Each attempt of a task has a file of its own, so headers always name the file that they describe.
+    Each attempt of a task has a file of its own, so a retry cannot change what headers describe.
     """
     uri = f"{folder}/{shard_name(f'-{uuid4().hex}.warc.zst')}"
     slices = (batch[part] for batch in batches for part in byte_slices(batch["payload"]))

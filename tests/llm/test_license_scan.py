@@ -74,7 +74,7 @@ def test_the_keywords_never_keep_a_signature_from_matching(data):
 def test_only_contained_detections_are_suppressed():
     draw = Random(1)
     extents = [sorted(draw.choices(range(start, start + 5), k=2)) for start in list(range(60)) * 3]
-    detections = [Detection(*extent, "label", 1, priority) for priority, extent in enumerate(extents)]
+    detections = [Detection(*extent, "label", 1, place) for place, extent in enumerate(extents)]
 
     def beats(one, other):
         contains = one.first_word <= other.first_word and other.last_word <= one.last_word
@@ -100,5 +100,6 @@ def test_base_phrases_stay_beside_the_detections(spark):
 def test_the_corpus(spark, corpus, corpus_texts):
     rows = by_id(license_findings(spark, corpus))
     assert [row[:6] for row in rows] == [(n, *plain_base(t)) for n, t in corpus_texts.items()]
-    stated = [bool(re.search("(?i)license|rights reserved", text)) for text in corpus_texts.values()]
+    statement = re.compile("(?i)license|rights reserved")
+    stated = [bool(statement.search(text)) for text in corpus_texts.values()]
     assert [row.score > 0 for row in rows] == stated

@@ -33,7 +33,8 @@ def assert_meets_targets(rows, total, most):
     sizes = {source: sum(row.size for row in own) for source, own in sources.items()}
     for source, target in plain_targets(sizes, total, most).items():
         own = sources[source]
-        assert all((row.source_size, row.target) == (sizes[source], pytest.approx(target)) for row in own)
+        expected = (sizes[source], pytest.approx(target))
+        assert all((row.source_size, row.target) == expected for row in own)
         taken = sum(row.size * row.copies for row in own)
         assert abs(taken - target) <= max(row.size for row in own) / 2 + 1e-6
         copies = [row.copies for row in own]
@@ -42,7 +43,8 @@ def assert_meets_targets(rows, total, most):
 
 def test_the_corpus_mix(spark, corpus, corpus_texts):
     rows = by_id(source_mix(spark, corpus))
-    assert [row[:2] for row in rows] == [(n, len(t.encode().split())) for n, t in corpus_texts.items()]
+    sizes = [(doc_id, len(text.encode().split())) for doc_id, text in corpus_texts.items()]
+    assert [row[:2] for row in rows] == sizes
     assert all(row.taken == row.size * row.copies for row in rows)
     assert_meets_targets(rows, 1.5, 2)
 

@@ -56,8 +56,7 @@ def operators(spark, forest, bpe_model):
 
 
 @pytest.mark.parametrize(
-    "name",
-    ["groups", "verdicts", "secrets", "scores", "fingerprints", "versions", "plan", "licenses", "ids"],
+    "name", "groups verdicts secrets scores fingerprints versions plan licenses ids".split()
 )
 def test_every_row_gets_one_result(operators, odd_docs, name):
     result = operators[name](odd_docs).toArrow()

@@ -17,8 +17,9 @@ SECRET = "5d1e0c7b9a3f4e6d8c2b1a0f9e8d7c6b5a493827"
 
 
 def write_corpus(folder, texts):
+    sources = ["a", "b", None]
     rows = [
-        dict(doc_id=n, text=text, lang="en", source=["a", "b", None][n % 3], n_chars=len(text or ""))
+        dict(doc_id=n, text=text, lang="en", source=sources[n % 3], n_chars=len(text or ""))
         for n, text in enumerate(texts)
     ]
     folder.mkdir()

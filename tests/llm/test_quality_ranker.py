@@ -60,5 +60,6 @@ def test_pairs_are_bounded_and_go_from_good_to_bad(spark):
 
 @pytest.mark.parametrize("labels", [[], [(0, 1), (1, 1), (77, 0)]])
 def test_without_both_labels_every_score_is_a_half(spark, labels):
-    scores = score_by_labels(documents(spark, ["a", prose(80, 1), None]), label_table(spark, labels))
+    docs = documents(spark, ["a", prose(80, 1), None])
+    scores = score_by_labels(docs, label_table(spark, labels))
     assert rows_of(scores, "score", "predicted") == [(0.5, 1)] * 3

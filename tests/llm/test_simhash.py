@@ -70,7 +70,8 @@ def test_no_link_is_lost_however_far_shards_are_split(spark, set_conf, distance,
     draw = Random(distance)
     centre = draw.getrandbits(64)
     values = {0, 2**63, 2**64 - 1, *(draw.getrandbits(64) for _ in range(300))}
-    values |= {centre ^ (1 << one) ^ (1 << other) for one, other in combinations(range(0, 64, 5), 2)}
+    bits = [1 << bit for bit in range(0, 64, 5)]
+    values |= {centre ^ one ^ other for one, other in combinations(bits, 2)}
     values |= {~centre % 2**64 ^ draw.getrandbits(16) for _ in range(400)}
     for _ in range(200):
         start = draw.getrandbits(64)
@@ -100,7 +101,8 @@ def test_chains_of_near_copies_and_many_exact_ones_are_grouped(spark):
 
 
 def test_null_and_repeated_ids(spark):
-    rows = [(None, "a"), (5, "A"), (5, "A"), (None, "b"), (None, "b"), (5, "c"), (9, None), (7, " ")]
+    rows = [(None, "a"), (5, "A"), (5, "A"), (None, "b"), (None, "b")]
+    rows += [(5, "c"), (9, None), (7, " ")]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string")
     groups = rows_of(near_duplicate_groups(docs), "doc_id", "component_id")
     expected = [(None, 5), (5, 5), (5, 5), (None, None), (None, None), (5, 5), (9, 7), (7, 7)]

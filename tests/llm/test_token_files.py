@@ -52,7 +52,8 @@ def test_documents_come_back_in_id_order(spark, tmp_path, name, end_id):
     jumbles = ["".join(draw.choices(pieces, k=40)) for _ in range(200)]
     texts = [*ODD_TEXTS, *jumbles, prose(50_000, 2), "same", "same", "no id"]
     ids = [*range(-9, len(texts) - 12), 2**62, 2**62, None]
-    docs = documents(spark, texts[::-1], ids[::-1]).withColumns({"ids": F.lit(1), "place": F.lit(1)})
+    clashing = dict.fromkeys(("ids", "place"), F.lit(1))
+    docs = documents(spark, texts[::-1], ids[::-1]).withColumns(clashing)
     folder = tmp_path / "my tokens 100%"
     manifest = write_token_files(docs, folder, vocabulary_file(name), end_id)
 
