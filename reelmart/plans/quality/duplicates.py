@@ -9,7 +9,7 @@ from reelmart.functions.text import match_form
 from reelmart.operators.components import component_roots
 from reelmart.operators.lookup import lookup
 from reelmart.schema import DIM_CUSTOMER
-from reelmart.sources.scratch import materialize
+from reelmart.sources.scratch import materialize, release
 from reelmart.warehouse import Source, Warehouse
 
 
@@ -42,6 +42,7 @@ def link_duplicate_customers(spark: SparkSession, source: Source) -> DataFrame:
     )
     links = lookup(clues, {"clue": shared}, "customer_key")
     roots = component_roots(links, "customer_key", "first_key").toDF("customer_key", "person_key")
+    release(details)
 
     people = (
         customers.select("customer_key")
