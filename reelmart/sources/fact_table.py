@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.functions.dates import key_year
+from reelmart.operators.lookup import estimated_bytes
 from reelmart.schema import FACTS, Field, Table
 from reelmart.sources.paths import child, ensure_replaceable, exists, names_in, publish
 from reelmart.sources.tables import (
@@ -33,6 +34,7 @@ FIRST_LOAD = 0
 
 # Months would cut a small load into tiny files, so it keeps each year together as its month 0.
 SMALL_LOAD_ROWS = 5_000_000
+_STORED_BYTES_PER_ROW = 13
 WHOLE_YEAR = 0
 MONTH_OF_FACT = "int(date_key div 100 % 100)"
 
@@ -130,10 +132,11 @@ class FactTable:
     ) -> DataFrame:
         """Write a load where no reader sees it yet and return its facts, so they can be checked.
 
-        By default only a large load is divided by month. The next load reuses the staging folder.
+        By default it is divided by month unless Spark knows it to be small. The next load reuses
+        the staging folder.
         """
         if by_month is None:
-            by_month = facts.count() > SMALL_LOAD_ROWS
+            by_month = estimated_bytes(facts) > SMALL_LOAD_ROWS * _STORED_BYTES_PER_ROW
         month = F.expr(MONTH_OF_FACT) if by_month else F.lit(WHOLE_YEAR)
         placed, folders = facts.withColumn(SALE_MONTH, month), (SALE_YEAR, SALE_MONTH)
         write_rows(_as_stored(placed, *folders), self._staging, FACTS.name, folders)
