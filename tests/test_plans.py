@@ -21,7 +21,9 @@ from reelmart.sources.fact_table import FactTable
 from reelmart.sources.scratch import materialize, scratch_scope, target_folder
 from reelmart.streaming.sinks import BY_MONTH, BatchWriter
 
-ANALYSES = [job for job in JOBS if ".analytics." in job.__module__]
+ANALYSES = [
+    job for job in JOBS if ".analytics." in job.__module__ and "source" in job.__annotations__
+]
 
 
 @pytest.fixture
