@@ -66,11 +66,14 @@ def _with_points(customers: DataFrame) -> DataFrame:
 def _centres(points: DataFrame, segments: int, seed: int) -> list:
     """The k-means centres of the points, sorted.
 
-    The iterations run over the distinct points, each weighted by its number of customers.
+    The iterations run over the distinct points, each weighted by its number of customers. There
+    cannot be more centres than such points, and a single centre is the mean of all, the origin.
     """
     distinct = points.groupBy("point").agg(F.count("*").alias("customers"))
     weighted = distinct.select(array_to_vector("point").alias("features"), "customers")
     weighted = materialize(weighted, "points")
+    if (segments := min(segments, weighted.count())) == 1:
+        return [[0.0] * len(MEASURES)]
     clustering = partial(
         KMeans, k=segments, weightCol="customers", initSteps=segments, maxIter=100, tol=0.01
     )
