@@ -24,6 +24,9 @@ SETTINGS = {
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # Lets SQL reports name the tables as dw.<table>.
     "spark.sql.globalTempDatabase": "dw",
+    # A job runs many short queries, which should find their generated classes again, and locally.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression slows down building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
