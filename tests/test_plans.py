@@ -20,6 +20,7 @@ from reelmart.session import run_together
 from reelmart.sources.fact_table import FactTable
 from reelmart.sources.scratch import materialize, scratch_scope, target_folder
 from reelmart.streaming.sinks import BY_MONTH, BatchWriter
+from tests.tables import rows_of, write_source
 
 ANALYSES = [
     job for job in JOBS if ".analytics." in job.__module__ and "source" in job.__annotations__
@@ -82,6 +83,14 @@ def test_analyses_join_only_on_keys(spark, odd_folder, plan_of, query):
     assert not re.search("CartesianProduct|NestedLoop|BatchEvalPython", plan)
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_basket_meets_a_large_showing_dimension_as_one_row(spark, source):
+    write_source(source, fact_ticket_sales=[{"transaction_id": 1}] * 3 + [{"transaction_id": 2}])
+    warehouse = Warehouse.open(spark, source)
+    purchases = warehouse.purchases(warehouse.tickets(), "transaction_id", "cinema_city")
+    assert sorted(rows_of(purchases, "transaction_id", "tickets_sold")) == [(1, 3), (2, 1)]
+
+
 def test_lines_are_not_shuffled_to_meet_large_dimensions(spark, set_conf, data, plan_of):
     set_conf("spark.sql.autoBroadcastJoinThreshold", 4000)
     plan = plan_of(screen_lines(Warehouse.open(spark, data / "sf0.01")), "formatted")
