@@ -9,7 +9,13 @@ from reelmart.operators.sets import newest_per_key
 from reelmart.plans.quality.integrity import with_known_keys
 from reelmart.schema import FOREIGN_KEYS, TICKET_FEED, TICKETS, Field, Table
 from reelmart.session import run_together
-from reelmart.sources.fact_files import FIELD_COUNT, NULL_MARK, fact_line, parse_lines
+from reelmart.sources.fact_files import (
+    FIELD_COUNT,
+    NULL_MARK,
+    fact_line,
+    is_plain_line,
+    parse_lines,
+)
 from reelmart.sources.paths import Folder
 from reelmart.sources.scratch import materialize, scratch_scope, target_folder
 from reelmart.sources.tables import read_table, write_rows
@@ -44,9 +50,10 @@ def screen_once(warehouse: Warehouse) -> DataFrame:
 def store_parsed_lines(warehouse: Warehouse) -> DataFrame:
     """The feed as a typed scratch table, whose keys have not been checked yet.
 
-    It keeps a line's text only where its values would be written differently.
+    It keeps a line's text only where its values may not tell it.
     """
-    compact = _parsed_lines(warehouse).withColumn("raw_line", F.nullif("raw_line", fact_line()))
+    needed_text = F.when(F.isnotnull("malformed") | ~is_plain_line(), F.col("raw_line"))
+    compact = _parsed_lines(warehouse).withColumn("raw_line", needed_text)
     return materialize(compact.drop("received_at"), "parsed-lines")
 
 

@@ -64,6 +64,14 @@ def fact_line() -> Column:
     return F.expr(f"concat_ws(chr(9), {line})")
 
 
+def is_plain_line() -> Column:
+    """Whether ``fact_line`` is sure to write the values of a readable ``raw_line`` the same way."""
+    whole = "(?:0|[1-9][0-9]*+)"
+    price = rf"{whole}\.[0-9][1-9]?"
+    fields = (price if name == "ticket_price" else whole for name in TICKETS.columns)
+    return F.expr(_matches("raw_line", r"\t".join(fields)))
+
+
 def write_fact_files(facts: DataFrame, folder: Folder) -> str:
     """Export facts in the bulk-load format, replacing an earlier export, and return its path."""
     path = child(folder, f"{FACTS.name}.tsv")

@@ -221,3 +221,11 @@ def test_a_screening_follows_its_last_usable_entry(spark, source, target):
 def test_the_calendar_takes_any_range(spark, empty_folder, last_day, days):
     start, end = date(1999, 12, 2), date(1999, 12, last_day)
     assert dimensions.build_dim_date(spark, empty_folder, start=start, end=end).count() == days
+
+
+def test_a_line_with_an_unknown_key_is_quarantined_exactly_as_it_was_written(spark, source):
+    prices = ["47.5", "47.50", "47", "0.05", "-0.0", "047.25", " 47.0", "47.255", "1234567.0"]
+    lines = [f"1\t1\t20180101\t0\t999\t1\t1\t1\t{price}\t1" for price in prices]
+    write_source(source, ticket_feed=[{"raw_line": text} for text in lines])
+    quarantined = quarantine_fact_lines(spark, source)
+    assert sorted(row.raw_line for row in quarantined.collect()) == sorted(lines)
