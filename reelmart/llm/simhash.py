@@ -98,16 +98,13 @@ def drop_near_duplicates(
     The smallest id stays, null being the largest; a hash of the text breaks ties. Of rows that are
     equal in both id and text, any one stays.
     """
-    identity = F.struct(
-        F.isnull("doc_id").alias("no_id"), "doc_id", F.xxhash64(text_bytes()).alias("text_hash")
-    )
     key = unused_name(docs, "identity")
-    prints = with_simhash(docs, shingle_words).select("doc_id", "fingerprint", identity.alias(key))
-    rooted = _with_roots(prints, max_distance, shard_size)
-    keepers = rooted.groupBy("root").agg(F.min(key).alias(key)).select(key)
+    keyed = docs.withColumn(key, F.concat_ws(":", "doc_id", F.xxhash64(text_bytes())))
+    prints = with_simhash(keyed, shingle_words).select("doc_id", "fingerprint", key)
+    first = F.min(F.struct(F.isnull("doc_id"), "doc_id", key))[key].alias(key)
+    keepers = _with_roots(prints, max_distance, shard_size).groupBy("root").agg(first).select(key)
     # Repeated rows shrink to one in every task, and the join reuses that shuffle.
-    distinct = docs.withColumn(key, identity).dropDuplicates([key])
-    return distinct.join(keepers, distinct[key] == keepers[key], "left_semi").drop(key)
+    return keyed.dropDuplicates([key]).join(keepers, key, "left_semi").drop(key)
 
 
 @scratch_scope()

@@ -15,7 +15,7 @@ from reelmart.llm.simhash import (
     near_duplicate_groups,
     simhash,
 )
-from tests.llm.samples import ODD_TEXTS, by_id, documents, prose
+from tests.llm.samples import ODD_TEXTS, by_id, documents, plan_of, prose
 from tests.tables import rows_of
 
 
@@ -97,7 +97,10 @@ def test_chains_of_near_copies_and_many_exact_ones_are_grouped(spark):
     assert len(set(roots[:150])) < len({simhash(text.encode()) for text in texts[:150]})
     docs = documents(spark, texts)
     assert [row.component_id for row in by_id(near_duplicate_groups(docs))] == roots
-    assert [row.doc_id for row in by_id(drop_near_duplicates(docs))] == sorted(set(roots))
+    kept = drop_near_duplicates(docs)
+    # One shuffle brings the texts together with their verdicts, which take the other.
+    assert plan_of(kept).count("Exchange hashpartitioning(identity") == 2
+    assert [row.doc_id for row in by_id(kept)] == sorted(set(roots))
 
 
 def test_null_and_repeated_ids(spark):
