@@ -9,13 +9,7 @@ from reelmart.operators.sets import newest_per_key
 from reelmart.plans.quality.integrity import with_known_keys
 from reelmart.schema import FOREIGN_KEYS, TICKET_FEED, TICKETS, Field, Table
 from reelmart.session import run_together
-from reelmart.sources.fact_files import (
-    FIELD_COUNT,
-    NULL_MARK,
-    fact_line,
-    is_plain_line,
-    parse_lines,
-)
+from reelmart.sources.fact_files import FIELD_COUNT, NULL_MARK, fact_line, parse_lines
 from reelmart.sources.paths import Folder
 from reelmart.sources.scratch import materialize, scratch_scope, target_folder
 from reelmart.sources.tables import read_table, write_rows
@@ -52,9 +46,9 @@ def store_parsed_lines(warehouse: Warehouse) -> DataFrame:
 
     It keeps a line's text only where its values may not tell it.
     """
-    needed_text = F.when(F.isnotnull("malformed") | ~is_plain_line(), F.col("raw_line"))
+    needed_text = F.expr("if(malformed IS NULL AND is_plain, NULL, raw_line)")
     compact = _parsed_lines(warehouse).withColumn("raw_line", needed_text)
-    return materialize(compact.drop("received_at"), "parsed-lines")
+    return materialize(compact.drop("received_at", "is_plain"), "parsed-lines")
 
 
 def _parsed_lines(warehouse: Warehouse) -> DataFrame:

@@ -43,7 +43,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """Add ``fields`` and the ten typed columns; a missing, null or unreadable field gives null.
 
     Spark's casts accept more than the format does, such as exponents, so patterns come first. One
-    match of the whole line spares nearly all lines the ten matches of single fields.
+    match of the whole line spares nearly all lines the ten matches of single fields. ``is_plain``
+    says that ``fact_line`` is sure to write the line's values, if they are readable, the same way.
     """
     whole_line = _matches("raw_line", r"\t".join(map(_pattern, TICKETS.fields)))
     values = (
@@ -51,7 +52,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
                  THEN try_cast(get(fields, {index}) AS {field.type}) END AS {field.name}"""
         for index, field in enumerate(TICKETS.fields)
     )
-    split = with_fields(lines).selectExpr("*", f"{whole_line} AS well_formed")
+    split = with_fields(lines).withColumn("is_plain", _is_plain_line())
+    split = split.selectExpr("*", f"is_plain OR {whole_line} AS well_formed")
     return split.selectExpr("*", *values).drop("well_formed")
 
 
@@ -64,8 +66,7 @@ def fact_line() -> Column:
     return F.expr(f"concat_ws(chr(9), {line})")
 
 
-def is_plain_line() -> Column:
-    """Whether ``fact_line`` is sure to write the values of a readable ``raw_line`` the same way."""
+def _is_plain_line() -> Column:
     whole = "(?:0|[1-9][0-9]*+)"
     price = rf"{whole}\.[0-9][1-9]?"
     fields = (price if name == "ticket_price" else whole for name in TICKETS.columns)
