@@ -27,7 +27,7 @@ from reelmart.schema import (
 from reelmart.session import run_together
 from reelmart.sources.fact_table import SMALL_LOAD_ROWS
 from reelmart.sources.paths import Folder, child
-from reelmart.sources.scratch import target_folder
+from reelmart.sources.scratch import materialize, scratch_scope, target_folder
 from reelmart.warehouse import Source, Warehouse
 
 DEFAULT_SEED = 42
@@ -41,7 +41,12 @@ def synthetic_warehouse(
     seed: int = DEFAULT_SEED,
     calendar: DateRange = DEFAULT_CALENDAR,
 ) -> Warehouse:
-    """A warehouse whose tables are generated whenever they are read, without being stored."""
+    """A warehouse whose tables are generated whenever they are read.
+
+    Only the screenings are kept in a scratch table: they take joins to make, which would also hide
+    their size from every plan that reads them.
+    """
+    screenings = materialize(generate_showings(spark, showings, seed, calendar), "showings")
     dimensions = Warehouse(
         spark,
         days=calendar,
@@ -49,12 +54,13 @@ def synthetic_warehouse(
             DIM_PROMOTION.name: standard_promotions(spark),
             DIM_CHANNEL.name: standard_channels(spark),
             DIM_CUSTOMER.name: generate_customers(spark, customers, seed),
-            DIM_SHOWING.name: generate_showings(spark, showings, seed, calendar),
+            DIM_SHOWING.name: screenings,
         },
     )
     return dimensions.with_table(FACTS, generate_sales(dimensions, rows, seed))
 
 
+@scratch_scope()
 def generate_warehouse(
     spark: SparkSession,
     target: Folder | None = None,
