@@ -38,10 +38,9 @@ def load_new_files(
     if table.exists() and taken.isEmpty():
         return table.file_log()
 
-    lines = lookup(feed, {"file_name": taken}, TICKET_FEED.key)
+    new = warehouse.with_table(TICKET_FEED, lookup(feed, {"file_name": taken}, TICKET_FEED.key))
     first_id = next_key(table.read(), FACTS.key) if table.exists() else 1
-    file_by_file = ("first_line_id", "line_id")
-    table.append(*prepare_load(warehouse.with_table(TICKET_FEED, lines), file_by_file, first_id))
+    table.append(*prepare_load(new, file_by_file=True, first_fact_id=first_id))
     return table.file_log()
 
 

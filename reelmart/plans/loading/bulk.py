@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.operators.lookup import lookup
-from reelmart.operators.numbering import Order, with_row_numbers
+from reelmart.operators.numbering import with_row_numbers, with_total_before
 from reelmart.plans.quality.screening import store_parsed_lines, with_reasons
 from reelmart.schema import FACTS, TICKET_FEED, TICKETS
 from reelmart.session import run_together
-from reelmart.sources.fact_table import FactTable
+from reelmart.sources.fact_table import FactTable, is_large_load
 from reelmart.sources.paths import Folder
 from reelmart.sources.scratch import materialize, scratch_scope, target_folder
 from reelmart.sources.tables import write_rows
@@ -22,10 +22,11 @@ REJECTED_FILES = "rejected_files"
 
 
 class Load(NamedTuple):
-    """The facts of the accepted files, and the verdict on every file."""
+    """The facts of the accepted files, the verdict on every file, and the layout for their size."""
 
     facts: DataFrame
     files: DataFrame
+    by_month: bool
 
 
 def _file_verdicts(screened: DataFrame) -> DataFrame:
@@ -34,12 +35,13 @@ def _file_verdicts(screened: DataFrame) -> DataFrame:
     # Finding the least struct takes a sort, so the good lines are first counted away by hashing.
     files = (
         screened.groupBy("file_name", F.expr(f"{fault} AS fault"))
-        .agg(F.expr("count(*) AS lines"), F.expr("min(line_id) AS line_id"))
+        .agg(*map(F.expr, ("count(*) AS lines", "min(line_id) AS low", "max(line_id) AS high")))
         .groupBy("file_name")
         .agg(
             F.expr("sum(lines) AS line_count"),
             F.expr("coalesce(sum(lines) FILTER (WHERE fault IS NOT NULL), 0) AS bad_lines"),
-            F.expr("min(line_id) AS first_line_id"),
+            F.expr("min(low) AS first_line_id"),
+            F.expr("max(high) AS last_line_id"),
             F.expr("min(fault) AS first_fault"),
         )
         .selectExpr("*", "first_fault.*", "if(bad_lines = 0, 'LOADED', 'REJECTED') AS status")
@@ -48,31 +50,37 @@ def _file_verdicts(screened: DataFrame) -> DataFrame:
     return materialize(files, "files")
 
 
-def prepare_load(warehouse: Warehouse, order: Order = ("line_id",), first_fact_id: int = 1) -> Load:
-    """Screen all files of the ticket feed, and number the accepted lines in ``order`` without gaps.
+def prepare_load(warehouse: Warehouse, file_by_file: bool = False, first_fact_id: int = 1) -> Load:
+    """Screen all files of the ticket feed, and number the accepted lines without gaps.
 
-    The feed is read once. ``order`` may also use a file's ``first_line_id``.
+    The feed is read once. Numbers follow ``line_id``; with ``file_by_file`` they follow each file's
+    first one and then the line's own. Where every file arrived in one piece, a line's number is
+    its id plus an offset per file, and only the files are sorted. Otherwise the lines are.
     """
     parsed = store_parsed_lines(warehouse)
     files = _file_verdicts(with_reasons(parsed, warehouse))
-    loaded = files.where("status = 'LOADED'").select("file_name", "first_line_id")
-    lines = lookup(parsed, {"file_name": loaded}, TICKET_FEED.key)
-    tickets = lines.select(*order, "file_name", *TICKETS.columns)
-    return Load(with_row_numbers(tickets, FACTS.key, order, first_fact_id), files)
-
-
-def store_load(load: Load, folder: str) -> None:
-    """Replace the fact table and ``rejected_files`` in ``folder``."""
-    spark = load.facts.sparkSession
-    table = FactTable(spark, folder)
-    rejected = load.files.where("status = 'REJECTED'").drop("status", "first_line_id")
-    run_together(
-        spark,
-        [
-            lambda: table.replace(load.facts, load.files),
-            lambda: write_rows(rejected, folder, REJECTED_FILES),
-        ],
-    )
+    loaded = files.where("status = 'LOADED'")
+
+    def lines_with(per_file: DataFrame) -> DataFrame:
+        lines = lookup(parsed, {"file_name": per_file}, TICKET_FEED.key)
+        return lines.select("line_id", *per_file.columns, *TICKETS.columns)
+
+    if loaded.where("last_line_id != first_line_id + (line_count - 1)").isEmpty():
+        queued = with_total_before(loaded, "before", "line_count", ["first_line_id"])
+        lines = lines_with(queued.select("file_name", "first_line_id", "before"))
+        fact_id = F.expr(f"{first_fact_id} + before + (line_id - first_line_id)")
+        facts = lines.withColumn(FACTS.key, fact_id)
+    else:
+        lines = lines_with(loaded.select("file_name", "first_line_id"))
+        order = ("first_line_id", "line_id") if file_by_file else ("line_id",)
+        facts = with_row_numbers(lines, FACTS.key, order, first_fact_id)
+    return Load(facts, files, is_large_load(parsed.select(*TICKETS.columns)))
+
+
+def report_rejected_files(load: Load, folder: str) -> None:
+    """Replace ``rejected_files`` in ``folder``."""
+    rejected = load.files.where("status = 'REJECTED'")
+    write_rows(rejected.drop("status", "first_line_id", "last_line_id"), folder, REJECTED_FILES)
 
 
 @scratch_scope()
@@ -82,5 +90,6 @@ def load_fact_files(spark: SparkSession, source: Source, target: Folder | None =
     The other files are listed in ``rejected_files``, each with its first bad line and the reason.
     """
     folder = target_folder(spark, target)
-    store_load(prepare_load(Warehouse.open(spark, source)), folder)
-    return FactTable(spark, folder).read()
+    table, load = FactTable(spark, folder), prepare_load(Warehouse.open(spark, source))
+    run_together(spark, [lambda: table.replace(*load), lambda: report_rejected_files(load, folder)])
+    return table.read()

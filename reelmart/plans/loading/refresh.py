@@ -1,7 +1,7 @@
 """Full refreshes, which replace all seven tables of a warehouse folder.
 
-Everything is checked before the first table is replaced. A refresh that stops midway is repaired by
-running it again.
+Everything is checked, and the facts are staged, before the first table is replaced. A refresh that
+stops midway is repaired by running it again.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.operators.ranking import ascending
 from reelmart.plans.analytics.cinemas import yearly_cinema_rank
-from reelmart.plans.loading.bulk import prepare_load, store_load
+from reelmart.plans.loading.bulk import Load, prepare_load, report_rejected_files
 from reelmart.plans.quality.integrity import enforce_constraints
 from reelmart.schema import DIMENSIONS, FACTS, WAREHOUSE_TABLES, DateRange, Table
 from reelmart.session import run_together
@@ -88,12 +88,19 @@ def build_warehouse(
     given = Warehouse.open(spark, source)
     days = DateRange(start or given.calendar.start, end or given.calendar.end)
     warehouse = replace(given, days=days)
-    load, _ = run_together(
-        spark, [lambda: prepare_load(warehouse), lambda: enforce_constraints(warehouse, DIMENSIONS)]
-    )
     folder = target_folder(spark, target)
-    run_together(spark, _dimension_writes(_replacements(warehouse, folder, DIMENSIONS), folder))
-    store_load(load, folder)
+    rows = _replacements(warehouse, folder, DIMENSIONS)
+    table = FactTable(spark, folder)
+
+    def stage_facts() -> Load:
+        load = prepare_load(warehouse)
+        table.stage(*load)
+        return load
+
+    load, _ = run_together(spark, [stage_facts, lambda: enforce_constraints(warehouse, DIMENSIONS)])
+    report = partial(report_rejected_files, load, folder)
+    run_together(spark, [*_dimension_writes(rows, folder), report])
+    table.publish_alone()
     return _stored_manifest(spark, folder)
 
 

@@ -60,6 +60,11 @@ FILE_LOG = Table(
 _LOG_FOLDER = "_log"
 
 
+def is_large_load(facts: DataFrame) -> bool:
+    """Whether ``facts`` are worth dividing by month, as is assumed where their size is unknown."""
+    return estimated_bytes(facts) > SMALL_LOAD_ROWS * _STORED_BYTES_PER_ROW
+
+
 def _as_stored(facts: DataFrame, *folders: str) -> DataFrame:
     """Type the facts and sort each task's by day, so Parquet statistics can skip days."""
     extras = [Field(ORIGIN, "string")] if ORIGIN in facts.columns else []
@@ -122,9 +127,11 @@ class FactTable:
         self.stage(facts, file_log, by_month)
         self.publish_alone()
 
-    def append(self, facts: DataFrame, file_log: DataFrame | None = None) -> None:
+    def append(
+        self, facts: DataFrame, file_log: DataFrame | None = None, by_month: bool | None = None
+    ) -> None:
         """Add a load. Readers see all of it or, if the job stops early, none of it."""
-        self.stage(facts, file_log)
+        self.stage(facts, file_log, by_month)
         self._publish(max(self._listed(), default=FIRST_LOAD - 1) + 1)
 
     def stage(
@@ -136,9 +143,14 @@ class FactTable:
         the staging folder.
         """
         if by_month is None:
-            by_month = estimated_bytes(facts) > SMALL_LOAD_ROWS * _STORED_BYTES_PER_ROW
-        month = F.expr(MONTH_OF_FACT) if by_month else F.lit(WHOLE_YEAR)
-        placed, folders = facts.withColumn(SALE_MONTH, month), (SALE_YEAR, SALE_MONTH)
+            by_month = is_large_load(facts)
+        if by_month:
+            placed = facts.withColumn(SALE_MONTH, F.expr(MONTH_OF_FACT))
+        else:
+            # Every task would otherwise leave a tiny file in every year.
+            yearly = {SALE_YEAR: key_year("date_key"), SALE_MONTH: F.lit(WHOLE_YEAR)}
+            placed = facts.withColumns(yearly).hint("rebalance", SALE_YEAR)
+        folders = (SALE_YEAR, SALE_MONTH)
         write_rows(_as_stored(placed, *folders), self._staging, FACTS.name, folders)
         if file_log is not None:
             log_folder = child(table_path(self._staging, FACTS.name), _LOG_FOLDER)

@@ -6,8 +6,8 @@ from decimal import Decimal
 import pytest
 
 from reelmart import Warehouse
-from reelmart.plans.loading import checkouts, dimensions
-from reelmart.plans.loading.bulk import load_fact_files
+from reelmart.plans.loading import bulk, checkouts, dimensions
+from reelmart.plans.loading.bulk import load_fact_files, prepare_load
 from reelmart.plans.loading.refresh import build_warehouse, load_and_rank_cinemas, store_warehouse
 from reelmart.plans.quality.integrity import ConstraintError, constraint_violations
 from reelmart.plans.quality.screening import quarantine_fact_lines
@@ -29,6 +29,32 @@ def test_one_bad_line_rejects_its_file_and_is_reported(spark, source, target):
     assert report == [("bad.tsv", 2, first_bad["raw_line"], "UNKNOWN_KEY")]
 
 
+def numbered_tickets(spark, source, files, **options):
+    """The fact and ticket ids of a feed whose ticket ids are its line ids, given by file."""
+    feed = [{**line(n, name), "line_id": n} for name, ids in files.items() for n in ids]
+    # A corrupted line made up for the test.
+    feed.append({**line("x", "bad.tsv"), "line_id": 20})
+    warehouse = Warehouse.open(spark, write_source(source, ticket_feed=feed))
+    return sorted(rows_of(prepare_load(warehouse, **options).facts, "fact_id", "ticket_id"))
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_files_that_came_in_one_piece_are_numbered_without_sorting_lines(
+    spark, source, monkeypatch
+):
+    monkeypatch.delattr(bulk, "with_row_numbers")
+    files = {"a.tsv": [2**63 - 1, 2**63 - 2], "b.tsv": [23, 21, 22], "c.tsv": [-4], "d.tsv": [24]}
+    in_order = sorted(n for ids in files.values() for n in ids)
+    assert numbered_tickets(spark, source, files, first_fact_id=8) == list(enumerate(in_order, 8))
+
+
+@pytest.mark.parametrize(("file_by_file", "order"), [(False, [1, 2, 3, 4]), (True, [1, 4, 2, 3])])
+def test_files_whose_lines_are_interleaved(spark, source, file_by_file, order):
+    files = {"a.tsv": [2, 3], "b.tsv": [1, 4]}
+    numbered = numbered_tickets(spark, source, files, file_by_file=file_by_file)
+    assert numbered == list(enumerate(order, 1))
+
+
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize(
     ("job", "table"),
@@ -99,7 +125,7 @@ def test_a_refresh_stores_the_declared_schemas_and_keeps_nothing_older(spark, so
 def test_a_refresh_that_stopped_is_repaired_by_the_next(spark, source, target, monkeypatch):
     write_source(source, ticket_feed=[line(1), line(2, date_key=20190101)])
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="not created"):
-        patch.setattr(FactTable, "replace", lambda *_, **__: None)
+        patch.setattr(FactTable, "publish_alone", lambda _: None)
         build_warehouse(spark, source, target)
 
     ranking = load_and_rank_cinemas(spark, write_source(source, ticket_feed=[line(3)]), target)
@@ -109,6 +135,20 @@ def test_a_refresh_that_stopped_is_repaired_by_the_next(spark, source, target, m
     assert export.read_text().splitlines() == [",".join(ranking.columns), "2018,,,10.00,1,1"]
 
 
+def test_dimensions_are_not_replaced_if_the_facts_cannot_be_written(
+    spark, source, target, monkeypatch
+):
+    def fail(*_):
+        raise OSError("a failure made up for the test")
+
+    build_warehouse(spark, write_source(source, ticket_feed=[line(1)]), target)
+    before = data_files(target)
+    monkeypatch.setattr(FactTable, "stage", fail)
+    with pytest.raises(OSError, match="made up"):
+        build_warehouse(spark, source, target)
+    assert data_files(target) == before
+
+
 def test_every_kind_of_violation_is_found_once(spark, source):
     write_source(
         source,
