@@ -9,7 +9,7 @@ and below a minimum length a histogram is not judged at all.
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import repeat
@@ -18,7 +18,7 @@ from math import sqrt
 import numpy as np
 import pyarrow as pa
 from numpy.typing import ArrayLike
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_digest
 
@@ -29,6 +29,9 @@ from reelmart.llm.workers import byte_slices, map_batches, text_bytes, with_comp
 COMMON_WORDS = 16
 # References travel with every task. A corpus with more language labels than this is refused.
 MAX_LANGUAGES = 2000
+# To judge documents with other labels, a language needs this share and number of distinct texts.
+SHARED_MIN_SHARE = 0.05
+SHARED_MIN_TEXTS = 20
 
 VERDICT_FIELDS = """
     n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint,
@@ -36,6 +39,11 @@ VERDICT_FIELDS = """
     word_distance double
 """
 
+# Labels that name no language: blanks, the special codes of ISO 639, and what detectors write.
+_UNDETERMINED = (
+    r"(?i)^[\s?-]*+"
+    r"((und?|mis|mul|zxx|unk|unknown|undetermined|undefined|other|none|null|n/a)([-_].*)?)?\s*$"
+)
 _WORDS_PER_FLUSH = 300_000
 # Shares are aggregated as whole numbers of this unit, so that the order of rows cannot matter.
 _SHARE_UNITS = 10_000
@@ -43,12 +51,16 @@ _SHARE_UNITS = 10_000
 
 @dataclass(frozen=True)
 class Reference:
-    """What prose in one language looks like. ``word_shares`` ends with that of all other words."""
+    """What prose in one language looks like. ``word_shares`` ends with that of all other words.
+
+    A ``shared`` reference judges all documents, any other only those with its ``lang``.
+    """
 
     lang: str | None
     class_shares: Sequence[float]
     words: Sequence[str]
     word_shares: Sequence[float]
+    shared: bool = True
 
 
 @dataclass(frozen=True)
@@ -98,10 +110,13 @@ def fit_references(
 
     Common words are those in the most documents. Each distinct text counts once in the shares, and
     class shares are medians, so neither copies nor a minority of junk can pull them. A language
-    needs ``min_texts`` distinct texts. Null is a language of its own, as is a missing column.
+    needs ``min_texts`` distinct texts. Only the references of large languages are shared, so a
+    stray label cannot loosen the rules for other documents; if none is large, the largest is.
+
+    Texts with a null, undetermined or missing ``lang`` blend languages, and junk fits a blend too
+    easily. They get a reference only if they are the majority, which the labels cannot speak for.
     """
-    lang = F.col("lang") if "lang" in docs.columns else F.lit(None)
-    texts = docs.select(lang.cast("string").alias("lang"), text_bytes().alias("text"))
+    texts = docs.select(_language(docs).alias("lang"), text_bytes().alias("text"))
     vocabulary = _common_words(texts, common_words, min_words, min_texts)
     profiles = map_batches(
         texts,
@@ -114,11 +129,19 @@ def fit_references(
         profiles.distinct()
         .groupBy("lang")
         .agg(F.count("*"), F.array(classes), F.array_compact(F.array(words)))
+        .collect()
     )
+    shared = _sharing({name: distinct_texts for name, distinct_texts, _, _ in fitted}, min_texts)
     references = [
-        Reference(name, _shares(class_bins).tolist(), vocabulary[name], _shares(word_bins).tolist())
-        for name, distinct_texts, class_bins, word_bins in fitted.collect()
-        if distinct_texts >= min_texts
+        Reference(
+            name,
+            _shares(class_bins).tolist(),
+            vocabulary[name],
+            _shares(word_bins).tolist(),
+            shared[name],
+        )
+        for name, _, class_bins, word_bins in fitted
+        if name in shared
     ]
     return sorted(references, key=lambda reference: (reference.lang is None, reference.lang))
 
@@ -132,13 +155,17 @@ def with_quality_verdicts(
 
     ``base_failed`` marks texts that are too short, null and empty ones included, or in which too
     many words lie in repeated triples. ``kept`` also needs the distances to be within the limits
-    for the reference that fits best, so a wrong or null ``lang`` costs a document nothing; ties go
-    to the earlier reference. References are learned from ``docs`` unless given. If there are none,
-    the distances are null and the base rules decide.
+    for the reference that fits best among the shared ones and that of the document's ``lang``, so
+    a wrong or null ``lang`` costs prose in a shared language nothing; ties go to the earlier
+    reference. References are learned from ``docs`` unless given. If none applies, the distances
+    are null and the base rules decide.
     """
     if references is None:
         references = fit_references(docs, min_words=limits.min_words)
-    return with_computed(docs, VERDICT_FIELDS, partial(_Judge, references, limits), text_bytes())
+    # In hexadecimal, no label can contain the colon that parts it from the text.
+    label = F.concat(F.coalesce(F.hex(_language(docs)), F.lit("")), F.lit(":")).cast("binary")
+    judge = partial(_judge_by_label, references, limits)
+    return with_computed(docs, VERDICT_FIELDS, judge, F.concat(label, text_bytes()))
 
 
 def drop_low_quality(
@@ -152,6 +179,28 @@ def drop_low_quality(
     return verdicts.where("kept").select(f"{row}.*")
 
 
+def _language(docs: DataFrame) -> Column:
+    """The label in ``lang``; null if it names no language or the column is missing."""
+    lang = (F.col("lang") if "lang" in docs.columns else F.lit(None)).cast("string")
+    return F.when(~lang.rlike(_UNDETERMINED), lang)
+
+
+def _sharing(texts: Mapping[str | None, int], min_texts: int) -> dict[str | None, bool]:
+    """The labels that get a reference with so many distinct texts, and whether it is shared."""
+    total = sum(texts.values())
+    sizes = {
+        lang: size
+        for lang, size in texts.items()
+        if size >= min_texts and (lang is not None or 2 * size > total)
+    }
+    needed = max(SHARED_MIN_SHARE * total, SHARED_MIN_TEXTS)
+    shared = {lang: lang is not None and size >= needed for lang, size in sizes.items()}
+    if any(shared.values()):
+        return shared
+    largest = max(sizes.values(), default=0)
+    return {lang: size == largest for lang, size in sizes.items()}
+
+
 def _shares(counts: ArrayLike) -> np.ndarray:
     totals = np.sum(counts, axis=-1, keepdims=True)
     return counts / np.where(totals, totals, 1)
@@ -226,6 +275,25 @@ def _profiles(
         }
 
 
+def _judge_by_label(
+    references: Sequence[Reference], limits: QualityLimits
+) -> Callable[[bytes], tuple]:
+    """Judges ``<label in hexadecimal>:<text>`` by the shared references and the label's own."""
+    common = _Judge([reference for reference in references if reference.shared], limits)
+    own = {
+        (lang or "").encode().hex().upper(): _Judge(
+            [other for other in references if other.shared or other.lang == lang], limits
+        )
+        for lang in {reference.lang for reference in references if not reference.shared}
+    }
+
+    def judge(labelled: bytes) -> tuple:
+        label, _, text = labelled.partition(b":")
+        return own.get(label.decode(), common)(text)
+
+    return judge
+
+
 class _Judge:
     """Gives the ``VERDICT_FIELDS`` of a text. The references are rows of matrices, padded alike."""
 

@@ -17,6 +17,8 @@ from reelmart.llm.text_statistics import base_counts
 from tests.llm.samples import ODD_TEXTS, by_id, documents, plan_of, prose
 
 GERMAN = "der die und den von zu das mit sich des auf für ist im dem nicht".split()
+# Junk made up for the tests.
+JUNK = [prose(200, n).replace(" ", "### ") for n in range(200, 208)]
 
 
 def plain_counts(text):
@@ -35,6 +37,12 @@ def plain_counts(text):
     )
 
 
+def verdicts_of(spark, rows):
+    numbered = [(n, *row) for n, row in enumerate(rows)]
+    docs = spark.createDataFrame(numbered, "doc_id bigint, lang string, text string")
+    return by_id(with_quality_verdicts(docs.coalesce(2)))
+
+
 @pytest.fixture(scope="module")
 def two_languages(spark):
     rows = [("en", prose(300, n)) for n in range(30)]
@@ -97,6 +105,42 @@ def test_exactly_half_of_the_words_may_repeat_and_no_reference_means_no_test(spa
     assert [(row.kept, row.word_distance) for row in rows] == [(True, None), (False, None)]
 
 
+@pytest.mark.parametrize(("texts", "strays"), [(30, 5), (600, 25)])
+def test_junk_under_a_stray_label_changes_no_other_verdict(spark, texts, strays):
+    rows = [("en", prose(100, n)) for n in range(texts)] + list(zip(["en", None, "fr"], JUNK))
+    # Junk made up for the test.
+    stray = [("zz", prose(200, n).replace(" ", "### ")) for n in range(strays)]
+    alone = verdicts_of(spark, rows)
+    assert [row.kept for row in alone] == [True] * texts + [False] * 3
+    assert verdicts_of(spark, rows + stray)[: len(rows)] == alone
+
+
+def test_junk_without_a_language_is_no_reference_for_itself(spark):
+    labels = [None, "", "und", " Unknown ", "und_Latn"]
+    good = [(lang, prose(100, n)) for n, lang in enumerate(["en"] * 60 + labels)]
+    junk = [(lang, text) for lang in labels for text in JUNK]
+    rows = verdicts_of(spark, good + junk)
+    assert [row.kept for row in rows] == [True] * len(good) + [False] * len(junk)
+    assert {row.nearest_lang for row in rows} == {"en"}
+
+
+def test_a_small_language_keeps_its_own_prose(spark):
+    caseless = {letter: 0x5D0 + letter - ord("a") for letter in range(ord("a"), ord("z") + 1)}
+    small = [("he:é", prose(200, n).lower().translate(caseless)) for n in range(6)]
+    large = [("en", prose(100, n)) for n in range(200)]
+    rows = verdicts_of(spark, [*small, *large, ("he:é", JUNK[0])])
+    assert [row.kept for row in rows] == [True] * 206 + [False]
+    assert all(row.nearest_lang == row.lang for row in rows[:-1])
+
+
+@pytest.mark.parametrize("labelled", [0, 6, 30])
+def test_a_mostly_unlabelled_corpus_is_still_judged(spark, labelled):
+    good = [(None, prose(300, n)) for n in range(60)]
+    good += [("de", prose(300, n, GERMAN)) for n in range(labelled)]
+    rows = verdicts_of(spark, [*good, (None, JUNK[0]), ("fr", JUNK[1])])
+    assert [row.kept for row in rows] == [True] * len(good) + [False] * 2
+
+
 def test_the_corpus_keeps_its_good_documents(spark, corpus, corpus_texts):
     rows = by_id(quality_verdicts(spark, corpus))
     assert [row[:6] for row in rows] == [(n, *plain_counts(t)) for n, t in corpus_texts.items()]
