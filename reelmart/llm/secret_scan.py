@@ -1,9 +1,10 @@
 """Finding and masking credentials, built only from Spark's own functions.
 
-A loose pattern picks every string that could be a secret. A random forest, trained from labelled
-findings, then removes the false positives by a candidate's length, its character transitions, how
-much of it is dictionary words, the path of its document and the words around it. The trained trees
-become one SQL expression, so a scan is a projection: no Python runs, and nothing is shuffled.
+A loose pattern picks key bodies, passwords in URLs, long tokens, and values that follow ``:``,
+``=``, ``=>`` or a flag or stand between tags. A random forest, trained from labelled findings, then
+removes the false positives by a candidate's length, its character transitions, how much of it is
+dictionary words, the path of its document and the words around it. The trained trees become one SQL
+expression, so a scan is a projection: no Python runs, and nothing is shuffled.
 """
 
 from __future__ import annotations
@@ -24,16 +25,50 @@ MASK = "[SECRET]"
 MAX_EXAMPLES = 50_000
 CONTEXT_CHARS = 48
 
+_ISSUER = r"(?:A[KS]IA|AIza|gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[sr]k[-_]|hf_|npm_|SG\.|eyJ)"
+_SECRET_WORD = r"(?:secret|token|passw(?:or)?d|pwd|pass|key|credentials?|auth|bearer|basic)"
+# A single dash after a secret's name and sign starts that secret and not a flag.
+_FLAG = (
+    rf"""-(?<![\w-]-)(?:-|(?<!(?i:{_SECRET_WORD})["']? ?[:=] ?-))"""
+    r"[A-Za-z](?:[a-z0-9_.-]*+|[A-Za-z_.-]*+)[ \t]++"
+)
+# A value must not swallow a named secret, a URL or an issued token: they are judged on their own.
+_NESTED = (
+    rf"""(?:(?i:{_SECRET_WORD})(?:["']?[:=]|[^\w\s]{{1,8}}[\w+/-]{{16}})"""
+    rf"|://|[^\s\w+/<-]{_ISSUER}[\w-]{{12}})"
+)
+_QUOTED_CHAR = r"""[^\s"']"""
+_TAGGED_CHAR = r"[^\s<>]"
+_BARE_CHAR = r"""[^\s"'`,;&:<>]"""
+_QUOTED = rf"""{_QUOTED_CHAR}{{6,}}+(?=["'])"""
+_TAGGED = rf"{_TAGGED_CHAR}{{6,}}+(?=\s*+</)"
+# An ampersand belongs to the value unless it starts the next parameter of a query.
+_AMPERSAND = rf"(?=&)(?!&?{_BARE_CHAR}*?{_NESTED})&(?!(?:amp;)?[\w.%\[\]-]++=)"
+_BARE = rf"(?![/=])(?:{_BARE_CHAR}|{_AMPERSAND}){{6,}}+"
+# What leads up to a value: a sign or a flag with any number of blanks, or an opening tag.
+_LEAD = (
+    rf"""(?:(?<=[:=])[ \t]++|(?<==>)[ \t]*+|{_FLAG})["']?+"""
+    rf"""|(?<=[\w"']>)\s*+(?={_TAGGED})"""
+)
+_LED_VALUES = (
+    rf"""(?<=["'])(?!{_QUOTED_CHAR}*?{_NESTED}){_QUOTED}""",
+    rf"""(?<!["'])(?!{_TAGGED_CHAR}*?{_NESTED}){_TAGGED}""",
+    rf"""(?<!["'])(?!{_FLAG}|{_BARE_CHAR}*?{_NESTED}){_BARE}""",
+)
+
 _CANDIDATE_FORMS = (
     r"(?<=PRIVATE KEY-----)[A-Za-z0-9+/=\s]{32,}+",  # the body of a key file
     r"""(?<=:)[^\s:@/"']{4,}+(?=@[A-Za-z0-9])""",  # a password in a URL
-    r"""(?<=[:=] ?["'])[^\s"']{6,}+(?=["'])""",  # a quoted value
-    r"""(?<=[:=] ?)[^\s"'`,;&:<>/=][^\s"'`,;&:<>]{5,}+""",  # a bare value
+    rf"""(?<=[:=] ?["']){_QUOTED}""",  # a quoted value
+    # A lookbehind cannot span any number of blanks, so the lead is matched, as the only group.
+    rf"({_LEAD})(?:{'|'.join(_LED_VALUES)})",
+    rf"(?<=[:=] ?){_BARE}",  # a bare value
     # A long token that is not a plain word, with up to two more parts as in a web token.
     r"(?<![\w+/-])(?![A-Z]?[a-z]++(?![\w+/-]))"
     r"[\w+/-]{16,}+(?:\.[\w-]{6,}+){0,2}+(?:=++(?![\w\x22']))?",
 )
-# No form backtracks, so the time is linear. None starts within a word, which is tested first.
+# Each form reads a run of characters at most a few times, so the time is linear. None starts within
+# a word, which is tested first.
 CANDIDATE = f"(?<![a-z])(?:{'|'.join(_CANDIDATE_FORMS)})"
 
 _DICTIONARY = """
@@ -46,8 +81,9 @@ _DICTIONARY = """
     service session set source src static string system test text the this time tion todo token true
     type update user util value variable version view word your 0000 1234 5678 abcd xxxx
 """.split()
-_ISSUED = r"^(A[KS]IA|AIza|gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[sr]k[-_]|hf_|npm_|SG\.|eyJ)"
-_SECRET_NAME = r"(secret|token|passw(or)?d|pwd|pass|key|credentials?|auth|bearer|basic)\W{0,8}$"
+_ISSUED = f"^{_ISSUER}"
+_ASSIGNED = rf"""(([:=]|=>) ?|{_FLAG})["']?$|<\w[^<>]*>\s*$"""
+_SECRET_NAME = rf"{_SECRET_WORD}\W{{0,8}}$"
 _ID_NAME = r"(id|commit|sha\d*|md5|hash|checksum|digest|etag|version|public.key|mailto)\W{0,8}$"
 _SAMPLE_WORD = r"example|sample|dummy|fake|placeholder|e\.g\."
 _SAMPLE_PATH = r"(^|[^a-z])(tests?|spec|examples?|samples?|docs?|fixtures?|mocks?|readme)($|[^a-z])"
@@ -94,7 +130,7 @@ def candidate_features(value: Column, before: Column, after: Column, path: Colum
         path.rlike(f"(?i){_SETTINGS_PATH}"),
         before.rlike(f"(?i){_SECRET_NAME}"),
         before.rlike(f"(?i){_ID_NAME}"),
-        before.rlike(r"""[:=] ?["']?$"""),
+        before.rlike(_ASSIGNED),
         before.rlike(r"://[^\s/]*:$") & after.startswith("@"),
         F.concat(before, after).rlike(f"(?i){_SAMPLE_WORD}"),
     )
@@ -230,6 +266,8 @@ def _pieces(text: Column) -> Column:
         def candidate(value: Column, number: Column) -> Column:
             # A long name is a candidate itself, so the text before may lie in the previous one.
             lead = F.concat_ws("", F.get(values, number - 1), gaps[number])
+            # Blanks that align a value must not push its name out of sight.
+            lead = F.regexp_replace(lead, r"[ \t]{2,}+|\t", " ")
             return F.struct(
                 value.alias("value"),
                 F.right(lead, F.lit(CONTEXT_CHARS)).alias("before"),
@@ -238,13 +276,23 @@ def _pieces(text: Column) -> Column:
 
         return F.struct(F.transform(values, candidate).alias("candidates"), gaps.alias("gaps"))
 
-    def gaps_around(values: Column) -> Column:
-        return F.when(F.size(values) > 0, F.split(text, CANDIDATE)).otherwise(F.array(text))
+    def cut_at(matches: Column) -> Column:
+        def without_lead(match: Column, lead: Column) -> Column:
+            return F.substr(match, F.length(lead) + 1)
 
-    return let(
-        F.regexp_extract_all(text, F.lit(CANDIDATE), 0),
-        lambda values: let(gaps_around(values), lambda gaps: cut(values, gaps)),
-    )
+        def with_leads_in_gaps(leads: Column) -> Column:
+            between = F.when(found, F.split(text, CANDIDATE)).otherwise(F.array(text))
+            whole_gaps = F.zip_with(between, leads, lambda gap, lead: F.concat_ws("", gap, lead))
+            return let(
+                F.zip_with(matches, leads, without_lead),
+                lambda values: let(whole_gaps, lambda gaps: cut(values, gaps)),
+            )
+
+        found = F.size(matches) > 0
+        leads = F.when(found, F.regexp_extract_all(text, F.lit(CANDIDATE), 1)).otherwise(matches)
+        return let(leads, with_leads_in_gaps)
+
+    return let(F.regexp_extract_all(text, F.lit(CANDIDATE), 0), cut_at)
 
 
 def _spans(candidates: Column, gaps: Column, scores: Column, numbers: Column) -> Column:
