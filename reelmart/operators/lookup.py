@@ -1,4 +1,4 @@
-"""Many-to-one joins and membership tests that survive hot keys.
+"""Many-to-one joins, groupings and membership tests that survive hot keys.
 
 Nothing here forces a broadcast. A table within the session's broadcast threshold is joined plainly,
 and Spark broadcasts it; beyond the threshold each operator takes another route to the same rows.
@@ -24,6 +24,8 @@ HOT_SHARE = 0.5
 SALT_SHARE = 0.25
 # Fewer sampled rows than this say nothing about a key's share.
 MIN_SIGHTINGS = 5
+# Spark sizes a task by compressed bytes, which can be many millions of narrow rows to sort or hash.
+ROWS_PER_TASK = 400_000
 
 _KEY_HASH, _SALTS, _SALT = "_lookup_key_hash", "_lookup_salts", "_lookup_salt"
 
@@ -39,39 +41,70 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= threshold
 
 
+def task_count(rows: DataFrame) -> int | None:
+    """How many tasks of ``ROWS_PER_TASK`` the ``rows`` fill; None if a task per core is enough."""
+    tasks = ceil(rows.count() / ROWS_PER_TASK)
+    return tasks if tasks > rows.sparkSession.sparkContext.defaultParallelism else None
+
+
 def lookup(
     rows: DataFrame,
     dimensions: Mapping[str, DataFrame],
     row_id: str,
     how: Literal["inner", "left"] = "inner",
     sample_from: DataFrame | None = None,
+    sized_tasks: bool = False,
 ) -> DataFrame:
     """Join ``rows`` to each dimension on the column that it is listed under.
 
     If both sides are large, the rows of each hot key are spread by their ``row_id`` over as many
     tasks as its share needs. One sample of ``rows``, or of a cheaper ``sample_from``, only measures
-    those shares; every row is joined either way.
+    those shares; every row is joined either way. With ``sized_tasks`` the same rows are also
+    counted, and such joins run in at least ``task_count`` tasks.
     """
     large = [key for key, dimension in dimensions.items() if not fits_broadcast(dimension)]
-    salts = {}
+    salts, tasks = {}, None
     if large and not rows.isStreaming and not fits_broadcast(rows):
-        salts = salts_per_key(rows if sample_from is None else sample_from, large)
+        measured = rows if sample_from is None else sample_from
+        tasks = task_count(measured) if sized_tasks else None
+        salts = salts_per_key(measured, large, tasks)
     joined = rows
     for key, dimension in dimensions.items():
         if salts.get(key):
-            joined = _salted_join(joined, dimension, key, salts[key], row_id, how)
+            joined = _salted_join(joined, dimension, key, salts[key], row_id, how, tasks)
         else:
-            joined = joined.join(dimension, key, how)
+            joined = _join(joined, dimension, [key], how, tasks if key in large else None)
     return joined
 
 
-def salts_per_key(rows: DataFrame, keys: Sequence[str]) -> dict[str, dict[int, int]]:
+def split_for_grouping(
+    rows: DataFrame, key: str, sample_from: DataFrame | None = None
+) -> list[DataFrame]:
+    """``rows`` in parts that share no ``key``, each ready to be grouped by it and further columns.
+
+    The first part is dealt by key to ``task_count`` tasks, so its groupings need no other shuffle
+    and their memory does not grow with the table. Hot keys, if any, are a second part that stays
+    where it is, for Spark to reduce before it shuffles. ``sample_from`` is as in ``lookup``.
+    """
+    measured = rows if sample_from is None else sample_from
+    tasks = task_count(measured) or rows.sparkSession.sparkContext.defaultParallelism
+    hot = salts_per_key(measured, [key], tasks)[key]
+    if not hot:
+        return [rows.repartition(tasks, key)]
+    is_hot = F.xxhash64(key).isin(*hot)
+    return [rows.where(~is_hot).repartition(tasks, key), rows.where(is_hot)]
+
+
+def salts_per_key(
+    rows: DataFrame, keys: Sequence[str], tasks: int | None = None
+) -> dict[str, dict[int, int]]:
     """For each key column, the hashes of its hot values and the number of salts that each needs.
 
     All columns are measured in one pass, and null counts as a value. By their shares, a column
-    has at most two hot values and six salts per shuffle partition.
+    has at most two hot values and six salts per shuffle partition, or per task if ``tasks``
+    are more.
     """
-    partitions = shuffle_partitions(rows.sparkSession)
+    partitions = max(tasks or 0, shuffle_partitions(rows.sparkSession))
     # One more column with a single value counts the sample itself, and so sorts first.
     hashes = F.array(*(F.xxhash64(key) for key in keys), F.lit(0).cast("long"))
     sightings = rows.sample(KEY_SAMPLE, seed=0).select(F.posexplode(hashes).alias("key_no", "hash"))
@@ -85,8 +118,22 @@ def salts_per_key(rows: DataFrame, keys: Sequence[str]) -> dict[str, dict[int, i
     return salts
 
 
+def _join(
+    rows: DataFrame, dimension: DataFrame, keys: list[str], how: str, tasks: int | None
+) -> DataFrame:
+    if tasks:
+        rows, dimension = rows.repartition(tasks, *keys), dimension.repartition(tasks, *keys)
+    return rows.join(dimension, keys, how)
+
+
 def _salted_join(
-    rows: DataFrame, dimension: DataFrame, key: str, salts: Mapping[int, int], row_id: str, how: str
+    rows: DataFrame,
+    dimension: DataFrame,
+    key: str,
+    salts: Mapping[int, int],
+    row_id: str,
+    how: str,
+    tasks: int | None,
 ) -> DataFrame:
     listed = F.from_json(F.lit(json.dumps(salts)), "map<string, int>").cast("map<bigint, int>")
     hot = rows.sparkSession.range(0, 1, 1, 1).select(F.explode(listed).alias(_KEY_HASH, _SALTS))
@@ -99,7 +146,7 @@ def _salted_join(
 
     one_salt = salted(rows, F.pmod(F.hash(row_id), count))
     all_salts = salted(dimension, F.explode(F.sequence(F.lit(0), count - 1)))
-    return one_salt.join(all_salts, [key, _SALT], how).drop(_SALT)
+    return _join(one_salt, all_salts, [key, _SALT], how, tasks).drop(_SALT)
 
 
 def without_matches(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.measures import count_sum, money_sum, tickets_sold, total_sales
 from reelmart.functions.text import text_list
+from reelmart.operators.lookup import split_for_grouping
 from reelmart.operators.sets import union_all
 from reelmart.sources.paths import Folder
 from reelmart.sources.scratch import materialize, scratch_scope, target_folder
@@ -35,12 +36,13 @@ def build_sales_cube(
     span several cells are copied to every subset to be counted once there.
     """
     folder = target_folder(spark, target)
-    parts = (
-        Warehouse.open(spark, source)
-        .tickets(*attributes)
-        .groupBy("transaction_id", *attributes)
+    warehouse = Warehouse.open(spark, source)
+    tickets = warehouse.tickets(*attributes)
+    parts = union_all(
+        some.groupBy("transaction_id", *attributes)
         .agg(total_sales(), tickets_sold())
         .withColumn("is_whole", F.count("*").over(Window.partitionBy("transaction_id")) == 1)
+        for some in split_for_grouping(tickets, "transaction_id", sample_from=warehouse.tickets())
     )
     parts = materialize(parts, "transaction-parts")
     sums = (money_sum("total_sales"), count_sum("tickets_sold"))

@@ -120,7 +120,7 @@ class Warehouse:
             for table in JOINED_DIMENSIONS
             if (columns := [name for name in table.columns if name in wanted])
         }
-        star = lookup(facts, dimensions, FACTS.key)
+        star = lookup(facts, dimensions, FACTS.key, sized_tasks=True)
         if "age" in attributes:
             star = star.withColumn("age", age_on("date_key", "dob"))
         return star.selectExpr(*own, *attributes)
