@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reelmart.functions.dates import date_to_key, key_to_date
 from reelmart.functions.measures import count_sum, money_sum, tickets_sold, total_sales
 from reelmart.operators.constraints import Columns, null_counts, repeated_values
+from reelmart.operators.lookup import split_for_grouping
 from reelmart.operators.sets import newest_per_key, union_all
 from reelmart.plans.quality.integrity import unknown_keys
 from reelmart.plans.quality.screening import latest_tickets, screen_lines
@@ -90,12 +91,18 @@ def find_unknown_keys(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def find_irregular_transactions(spark: SparkSession, source: Source) -> DataFrame:
-    """Find transactions with too many tickets, differing keys or a ticket loaded twice.
+    """Find transactions with too many tickets, differing keys or a ticket loaded twice."""
+    facts = Warehouse.open(spark, source).table(FACTS)
+    counts = union_all(map(_transaction_counts, split_for_grouping(facts, "transaction_id")))
+    return counts.where(f"tickets > {MAX_BASKET_TICKETS} OR key_sets > 1 OR fact_rows > tickets")
+
+
+def _transaction_counts(facts: DataFrame) -> DataFrame:
+    """Each transaction's rows, distinct tickets, distinct key sets and revenue.
 
     Tickets and key sets are each reduced from their own columns before they are counted. Two
     distinct counts in one aggregate would send every fact through the shuffle three times.
     """
-    facts = Warehouse.open(spark, source).table(FACTS)
     tickets = facts.groupBy("transaction_id", "ticket_id").agg(
         tickets_sold("fact_rows"), total_sales()
     )
@@ -109,7 +116,6 @@ def find_irregular_transactions(spark: SparkSession, source: Source) -> DataFram
             F.expr("count_if(fact_rows IS NULL) AS key_sets"),
             money_sum("total_sales"),
         )
-        .where(f"tickets > {MAX_BASKET_TICKETS} OR key_sets > 1 OR fact_rows > tickets")
     )
 
 

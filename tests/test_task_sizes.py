@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from reelmart import Warehouse
 from reelmart.operators import lookup
 from reelmart.plans.analytics import cube
+from reelmart.plans.quality.audits import find_irregular_transactions
 from reelmart.sources.scratch import materialize
 from tests.comparison import assert_matches_definition
 from tests.tables import write_source
@@ -69,3 +70,17 @@ def test_a_hot_key_is_set_apart_and_not_shuffled(spark, capsys, hot_key):
     assert (usual.count(), hot.count()) == (20_000, 40_000)
     hot.explain()
     assert "Exchange" not in capsys.readouterr().out
+
+
+def test_transactions_are_checked_in_small_tasks_even_if_all_are_irregular(
+    spark, source, many_tasks
+):
+    once = [{"transaction_id": n, "ticket_id": n} for n in range(many_tasks * TASK_ROWS // 2)]
+    found = find_irregular_transactions(spark, write_source(source, fact_ticket_sales=once * 2))
+    assert_matches_definition(found, find_irregular_transactions, source)
+    assert largest_task(found) < TASK_ROWS
+
+
+def test_a_huge_transaction_is_checked_exactly(spark, source):
+    found = find_irregular_transactions(spark, one_huge_transaction(source))
+    assert_matches_definition(found, find_irregular_transactions, source)
