@@ -6,7 +6,6 @@ and Spark broadcasts it; beyond the threshold each operator takes another route
 
 from __future__ import annotations
 
-import json
 from collections.abc import Mapping, Sequence
 from math import ceil
 from typing import Literal
@@ -27,7 +26,7 @@ MIN_SIGHTINGS = 5
 # Spark sizes a task by compressed bytes, which can be many millions of narrow rows to sort or hash.
 ROWS_PER_TASK = 400_000
 
-_KEY_HASH, _SALTS, _SALT = "_lookup_key_hash", "_lookup_salts", "_lookup_salt"
+_KEY_HASH, _SALT = "_lookup_key_hash", "_lookup_salt"
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -135,20 +134,26 @@ def _salted_join(
     how: str,
     tasks: int | None,
 ) -> DataFrame:
-    listed = F.from_json(F.lit(json.dumps(salts)), "map<string, int>").cast("map<bigint, int>")
-    hot = rows.sparkSession.range(0, 1, 1, 1).select(F.explode(listed).alias(_KEY_HASH, _SALTS))
-    count = F.coalesce(_SALTS, F.lit(1))
+    count = _salt_count(salts)
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         value_hash = F.xxhash64(F.col(key).try_cast(rows.schema[key].dataType))
-        marked = side.join(F.broadcast(hot), value_hash == F.col(_KEY_HASH), "left")
-        return marked.withColumn(_SALT, salt).drop(_KEY_HASH, _SALTS)
+        return side.withColumn(_KEY_HASH, value_hash).withColumn(_SALT, salt).drop(_KEY_HASH)
 
     one_salt = salted(rows, F.pmod(F.hash(row_id), count))
     all_salts = salted(dimension, F.explode(F.sequence(F.lit(0), count - 1)))
     return _join(one_salt, all_salts, [key, _SALT], how, tasks).drop(_SALT)
 
 
+def _salt_count(salts: Mapping[int, int]) -> Column:
+    """The number of salts for a row's key hash. Keys that need equally many share one set."""
+    hashes = {}
+    for value_hash, count in salts.items():
+        hashes.setdefault(count, []).append(f"{value_hash}L")
+    cases = (f"WHEN {_KEY_HASH} IN ({', '.join(hashes[count])}) THEN {count}" for count in hashes)
+    return F.expr(f"CASE {' '.join(cases)} ELSE 1 END")
+
+
 def without_matches(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """The ``rows`` whose ``key`` does not occur in a large ``table``.
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reelmart.functions.draws import Draws
 from reelmart.operators.numbering import number_blocks, sorted_blocks, with_row_numbers
 from reelmart.operators.ranking import ascending, descending
-from reelmart.schema import FACTS, ONLINE
+from reelmart.schema import DIM_CHANNEL, FACTS, ONLINE
 from reelmart.sources.fact_files import write_fact_files
 from reelmart.sources.paths import Folder
 from reelmart.sources.scratch import target_folder
@@ -45,7 +45,7 @@ def slice_tickets(
     attributes = ("full_date", "channel_type", "customer_id", "gender", "age")
     return (
         Warehouse.open(spark, source)
-        .tickets(*attributes, "cinema_city", "movie_title", years=years)
+        .tickets(*attributes, "cinema_city", "movie_title", years=years, join_first=[DIM_CHANNEL])
         .where(F.col("channel_type") == channel_type)
         .where(F.col("gender").isin(*genders))
         .where(F.col("age") < under_age)

@@ -281,7 +281,7 @@ LOAD_REQUIRES = {
 }
 
 # A fact refers to each dimension by that dimension's key. Date and time attributes follow from
-# the key itself; the others are joined, in this order, so the small ones thin out the facts first.
+# the key itself; the others are joined, the wide showings after the customers.
 JOINED_DIMENSIONS = (DIM_PROMOTION, DIM_CHANNEL, DIM_CUSTOMER, DIM_SHOWING)
 DIMENSIONS = (DIM_DATE, DIM_TIME, *JOINED_DIMENSIONS)
 FOREIGN_KEYS = tuple(dimension.key for dimension in DIMENSIONS)

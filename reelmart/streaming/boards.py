@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from reelmart.functions.measures import MONEY
 from reelmart.operators.ranking import top_with_ties, with_rank
 from reelmart.operators.series import trailing_mean
-from reelmart.schema import FACTS, ONLINE, Field, Table
+from reelmart.schema import DIM_CHANNEL, FACTS, ONLINE, Field, Table
 from reelmart.sources.paths import Folder
 from reelmart.sources.scratch import target_folder
 from reelmart.sources.tables import read_or_empty, replace_partitions
@@ -104,7 +104,7 @@ def stream_browser_ranks(
 
     def store(facts: DataFrame, batch_id: int) -> None:
         writer = BatchWriter(folder, batch_id)
-        tickets = warehouse.with_table(FACTS, facts).tickets(*group)
+        tickets = warehouse.with_table(FACTS, facts).tickets(*group, join_first=[DIM_CHANNEL])
         online = tickets.where(F.col("channel_type") == ONLINE).select(*group, "transaction_id")
         filing = by_id_range("transaction_id")
         unseen = writer.append_unseen(online, "live_online_transactions", filing)

@@ -95,13 +95,19 @@ class Warehouse:
             rows = _with_showing_attributes(rows)
         return rows.selectExpr(*wanted)
 
-    def tickets(self, *attributes: str, years: Years | None = None) -> DataFrame:
+    def tickets(
+        self, *attributes: str, years: Years | None = None, join_first: Sequence[Table] = ()
+    ) -> DataFrame:
         """The star join: every fact with the named columns of any of the six dimensions.
 
         ``sale_year`` and the buyer's ``age`` on the purchase day are available too. ``years`` keeps
         the purchases of those calendar years, both included. A fact drops out if it has no match in
         a dimension that is asked for. Date and time attributes are computed from their keys, which
         saves two joins and lets the year filter reach the scan.
+
+        Facts go through the shuffles of large dimensions with their bare keys; small dimensions and
+        computed attributes widen them afterwards. ``join_first`` names dimensions that the caller
+        will filter on, so that they thin out the facts before that.
         """
         wanted = set(attributes)
         if "age" in wanted:
@@ -112,15 +118,23 @@ class Warehouse:
         facts = self._stored(FACTS)
         own = [column for column in FACTS.columns if column in facts.columns]
         if years or wanted & _DATE_ATTRIBUTES:
-            facts = _with_date_attributes(facts, wanted, years)
+            facts = _on_real_days(facts, years)
         if wanted & _TIME_ATTRIBUTES:
-            facts = _with_time_attributes(facts, wanted)
-        dimensions = {
-            table.key: self.table(table, table.key, *columns)
+            facts = facts.where(is_tick("time_key"))
+        asked = {
+            table: self.table(table, table.key, *columns)
             for table in JOINED_DIMENSIONS
             if (columns := [name for name in table.columns if name in wanted])
         }
+        order = sorted(
+            asked, key=lambda table: (table not in join_first, fits_broadcast(asked[table]))
+        )
+        dimensions = {table.key: asked[table] for table in order}
         star = lookup(facts, dimensions, FACTS.key, sized_tasks=True)
+        if wanted & _DATE_ATTRIBUTES:
+            star = _with_date_attributes(star, wanted)
+        if wanted & _TIME_ATTRIBUTES:
+            star = _with_time_attributes(star, wanted)
         if "age" in attributes:
             star = star.withColumn("age", age_on("date_key", "dob"))
         return star.selectExpr(*own, *attributes)
@@ -212,11 +226,15 @@ def _with_showing_attributes(showings: DataFrame) -> DataFrame:
     )
 
 
-def _with_date_attributes(facts: DataFrame, wanted: set[str], years: Years | None) -> DataFrame:
+def _on_real_days(facts: DataFrame, years: Years | None) -> DataFrame:
     days = DateRange(date(years[0], 1, 1), date(years[1], 12, 31)) if years else ALL_DAYS
     if years and SALE_YEAR in facts.columns:
         facts = facts.where(F.col(SALE_YEAR).between(*years))
-    dated = facts.where(is_real_day("date_key", days)).withColumns(
+    return facts.where(is_real_day("date_key", days))
+
+
+def _with_date_attributes(facts: DataFrame, wanted: set[str]) -> DataFrame:
+    dated = facts.withColumns(
         {SALE_YEAR: key_year("date_key"), "full_date": key_to_date("date_key")}
     )
     if wanted.isdisjoint(DIM_DATE.columns[2:]):
@@ -225,6 +243,6 @@ def _with_date_attributes(facts: DataFrame, wanted: set[str], years: Years | Non
 
 
 def _with_time_attributes(facts: DataFrame, wanted: set[str]) -> DataFrame:
-    ticked = facts.where(is_tick("time_key")).withColumn("tick", key_to_tick("time_key"))
+    ticked = facts.withColumn("tick", key_to_tick("time_key"))
     attributes = tick_attributes("tick")
     return ticked.withColumns({name: attributes[name] for name in wanted & _TIME_ATTRIBUTES})

@@ -9,6 +9,7 @@ import pytest
 
 from reelmart import Warehouse
 from reelmart.catalog import JOBS
+from reelmart.plans.extracts.tickets import slice_tickets, wide_tickets
 from reelmart.plans.incremental.fact_updates import merge_fact_feed
 from reelmart.plans.quality.audits import find_irregular_transactions
 from reelmart.plans.quality.duplicates import link_duplicate_customers
@@ -20,6 +21,7 @@ from reelmart.session import run_together
 from reelmart.sources.fact_table import FactTable
 from reelmart.sources.scratch import materialize, scratch_scope, target_folder
 from reelmart.streaming.sinks import BY_MONTH, BatchWriter
+from tests.comparison import assert_matches_definition
 from tests.tables import rows_of, write_source
 
 ANALYSES = [
@@ -91,6 +93,41 @@ def test_a_basket_meets_a_large_showing_dimension_as_one_row(spark, source):
     assert sorted(rows_of(purchases, "transaction_id", "tickets_sold")) == [(1, 3), (2, 1)]
 
 
+@pytest.fixture
+def large_star(source, set_conf):
+    """Customers and screenings too many to broadcast, and one buyer of half the tickets."""
+    set_conf("spark.sql.autoBroadcastJoinThreshold", 4000)
+    keys = range(1, 5001)
+    return write_source(
+        source,
+        dim_customer=[{"gender": "F"}] * len(keys),
+        dim_showing=[{"movie_title": f"Movie {key}"} for key in keys],
+        fact_ticket_sales=[
+            {"customer_key": key if key % 2 else 2, "showing_key": key} for key in keys
+        ],
+    )
+
+
+def test_tickets_are_widened_only_after_their_shuffles(spark, large_star, plan_of):
+    wide = wide_tickets(spark, large_star)
+    shuffled = re.findall(r"\) Exchange\nInput.*(fact_id.*)", plan_of(wide, "formatted"))
+    assert len(shuffled) == 2
+    late = "full_date|week_start_date|time_slot|description|channel_type|browser_name|movie_title"
+    assert not re.search(late, "".join(shuffled))
+    assert_matches_definition(wide, wide_tickets, large_star)
+
+
+def test_a_filter_on_channels_thins_out_tickets_before_their_shuffles(spark, large_star, plan_of):
+    plan = plan_of(slice_tickets(spark, large_star))
+    assert plan.index("BroadcastHashJoin [channel_key") > plan.rindex("SortMergeJoin")
+
+
+def test_spreading_a_hot_key_forces_no_broadcast(spark, large_star, set_conf, plan_of):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+    plan = plan_of(Warehouse.open(spark, large_star).tickets("gender"))
+    assert "salt" in plan and "Broadcast" not in plan
+
+
 def test_lines_are_not_shuffled_to_meet_large_dimensions(spark, set_conf, data, plan_of):
     set_conf("spark.sql.autoBroadcastJoinThreshold", 4000)
     plan = plan_of(screen_lines(Warehouse.open(spark, data / "sf0.01")), "formatted")
