@@ -48,20 +48,32 @@ def upsert_changes(
 
     Every stored row with that value keeps its surrogate key and is updated if any value differs.
     Unmatched rows are inserted under the next free keys, in ``insert_order``.
+
+    The two are joined once. The matches, normally a small part of the table, then tell the updates
+    from the inserts and narrow the search for the highest key.
     """
     values = [column for column in table.columns if column not in (table.key, match_on)]
     incoming = materialize(incoming, "incoming")
-    first_new_key = next_key(stored, table.key)
+    old = stored.select(table.key, match_on, F.struct("*").alias("before"))
+    same = " AND ".join(f"{column} <=> before.{column}" for column in values)
+    matches = lookup(old, {match_on: incoming}, table.key).selectExpr(
+        *table.columns, f"if({same}, NULL, before) AS before"
+    )
+    matches = materialize(matches, "matches")
+    first_new_key = next_key(_from_highest_match(stored, matches, table.key), table.key)
 
     def updates() -> DataFrame:
-        old = stored.select(table.key, match_on, F.struct("*").alias("before"))
-        same = " AND ".join(f"{column} <=> before.{column}" for column in values)
-        changed = lookup(old, {match_on: incoming}, table.key).where(f"NOT ({same})")
-        return materialize(changed.selectExpr(*table.columns, "before"), "updates")
+        return materialize(matches.where("before IS NOT NULL"), "updates")
 
     def inserts() -> DataFrame:
-        unmatched = without_matches(incoming, stored, match_on)
+        unmatched = without_matches(incoming, matches, match_on)
         numbered = with_row_numbers(unmatched, table.key, [insert_order], first_new_key)
         return numbered.selectExpr(*table.columns)
 
     return Changes(table, *run_together(stored.sparkSession, [updates, inserts]), first_new_key)
+
+
+def _from_highest_match(stored: DataFrame, matches: DataFrame, key: str) -> DataFrame:
+    """The stored rows that can hold the highest key; Parquet statistics skip files without any."""
+    highest = matches.agg(F.max(key)).first()[0]
+    return stored if highest is None else stored.where(F.col(key) >= highest)
