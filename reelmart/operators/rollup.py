sales_by_place_level: shuffle a transaction's place names only once

Symptom: The roll-up shuffled 243 MB for 0.06 GB of input.
Evidence: 161 MB went to the window by transaction. Spark built four structs of the id and the place names below that shuffle, so every row carried them several times.
Fix: Compare each level's column with the previous row directly, so no copies travel. The calendar roll-up shares this code.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 302 -> 291 s, shuffle 2.57 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.29 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 252 -> 168 MB; at 6 GB of input CPU 1052 -> 824 s, shuffle 15.33 -> 6.03 GB, spill 0.00 -> 0.00 GB, read 1.67 -> 1.74 GB, longest task 4 -> 7 s, peak JVM execution memory of a task 336 -> 369 MB; with hot keys, at 1 GB of input CPU 308 -> 290 s, shuffle 2.48 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.29 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 252 -> 168 MB.

@@ -22,11 +22,12 @@ def roll_up(tickets: DataFrame, levels: Mapping[str, str], member: str, name: st
     columns = list(levels.values())
     sums = (money_sum("total_sales"), count_sum("tickets_sold"))
     its_groups = Window.partitionBy(member).orderBy(*columns)
-    paths = [F.struct(member, *columns[:depth]) for depth in range(len(columns) + 1)]
-    is_first = {
-        f"_members_{depth}": ~path.eqNullSafe(F.lag(path).over(its_groups))
-        for depth, path in enumerate(paths)
-    }
+    # Columns are compared one by one: a struct of them would be built below the shuffle.
+    starts_group = F.row_number().over(its_groups) == 1
+    is_first = {"_members_0": starts_group}
+    for depth, column in enumerate(columns, start=1):
+        starts_group = starts_group | ~F.col(column).eqNullSafe(F.lag(column).over(its_groups))
+        is_first[f"_members_{depth}"] = starts_group
     finest = (
         tickets.groupBy(*columns, member)
         .agg(total_sales(), tickets_sold())
