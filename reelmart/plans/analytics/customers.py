top_movies_per_customer: count and rank by a short key, not the title

Symptom: The query shuffled 80 MB for 0.06 GB of input.
Evidence: 58 MB went to the two shuffles after the join, whose 1.3M or so rows each carried a title's text, though there are only 2,163 titles.
Fix: Shuffle a hash of the title and put the text back on the final rows. If two titles share a hash, or are too many to broadcast, the texts are used as before. Narrower rows mean more per task, so the sort for a cut before the last shuffle goes; it removed under 2% of the rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 218 -> 199 s, shuffle 0.60 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.16 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 316 -> 282 MB; at 6 GB of input CPU 894 -> 735 s, shuffle 5.55 -> 3.55 GB, spill 0.00 -> 0.00 GB, read 1.27 -> 1.30 GB, longest task 9 -> 14 s, peak JVM execution memory of a task 436 -> 369 MB; with hot keys, at 1 GB of input CPU 218 -> 216 s, shuffle 0.57 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.16 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 316 -> 282 MB.

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from reelmart.functions.measures import money_sum, tickets_sold, total_sales
 from reelmart.operators.ranking import top_with_ties, with_league_ranks
 from reelmart.operators.series import with_long_trailing_mean
+from reelmart.operators.short_keys import on_short_keys
+from reelmart.schema import DIM_SHOWING
 from reelmart.warehouse import Source, Warehouse
 
 
@@ -52,8 +54,15 @@ def rank_customers_by_city(spark: SparkSession, source: Source) -> DataFrame:
 def top_movies_per_customer(spark: SparkSession, source: Source, n: int = 3) -> DataFrame:
     """List each customer's top movie titles by tickets; ties can give more than ``n``."""
     tickets = Warehouse.open(spark, source).tickets("movie_title")
-    titles = tickets.groupBy("customer_key", "movie_title").agg(tickets_sold())
-    return top_with_ties(titles, n, "tickets_sold", within=["customer_key"])
+    catalogue = Warehouse.open(spark, source).table(DIM_SHOWING, "movie_title")
+
+    def top_titles(rows: DataFrame) -> DataFrame:
+        titles = rows.groupBy("customer_key", "movie_title").agg(tickets_sold())
+        # A task has too few of a customer's titles for a cut before the shuffle to repay its sort.
+        by_customer = titles.repartition("customer_key")
+        return top_with_ties(by_customer, n, "tickets_sold", within=["customer_key"])
+
+    return on_short_keys(top_titles, tickets, catalogue)
 
 
 def customer_spend_trend(spark: SparkSession, source: Source, transactions: int = 4) -> DataFrame:
