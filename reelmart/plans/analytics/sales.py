sales_by_place_level: roll up by short keys, not the place names

Symptom: The roll-up still shuffled 134 MB for 0.06 GB of input.
Evidence: 97 MB went to the two shuffles after the join, whose 1.5M rows each carried a state, a city and a cinema name, though there are only 201 such texts.
Fix: Shuffle a hash of each name and put the names back on the totals. If two names share a hash, or are too many to broadcast, the texts are used as before.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 302 -> 291 s, shuffle 2.57 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.29 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 252 -> 168 MB; at 6 GB of input CPU 1052 -> 824 s, shuffle 15.33 -> 6.03 GB, spill 0.00 -> 0.00 GB, read 1.67 -> 1.74 GB, longest task 4 -> 7 s, peak JVM execution memory of a task 336 -> 369 MB; with hot keys, at 1 GB of input CPU 308 -> 290 s, shuffle 2.48 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.29 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 252 -> 168 MB.

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from reelmart.functions.measures import tickets_sold, total_sales, tx_count
 from reelmart.operators.ranking import descending, first_rows
 from reelmart.operators.rollup import roll_up
-from reelmart.schema import DIM_PROMOTION
+from reelmart.operators.short_keys import on_short_keys
+from reelmart.schema import DIM_PROMOTION, DIM_SHOWING
 from reelmart.warehouse import Source, Warehouse
 
 
@@ -24,7 +25,10 @@ def sales_by_place_level(spark: SparkSession, source: Source) -> DataFrame:
     """Roll revenue, tickets and transactions up from cinemas to cities, states and the total."""
     levels = {"STATE": "cinema_state", "CITY": "cinema_city", "CINEMA": "cinema_name"}
     tickets = Warehouse.open(spark, source).tickets(*levels.values())
-    return roll_up(tickets, levels, "transaction_id", "tx_count")
+    places = Warehouse.open(spark, source).table(DIM_SHOWING, *levels.values())
+    return on_short_keys(
+        lambda rows: roll_up(rows, levels, "transaction_id", "tx_count"), tickets, places
+    )
 
 
 def sales_by_purchase_time(spark: SparkSession, source: Source) -> DataFrame:

@@ -27,8 +27,12 @@ def test_a_member_is_shuffled_with_only_its_three_levels_and_two_sums(
     assert re.findall(exchange, capsys.readouterr().out) == ["6"]
 
 
+@pytest.mark.parametrize("threshold", ["10m", -1])
 @pytest.mark.usefixtures("as_if_large")
-def test_a_transaction_counts_once_in_each_place_however_the_names_repeat(spark, source):
+def test_a_transaction_counts_once_in_each_place_however_the_names_repeat(
+    spark, source, set_conf, threshold
+):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", threshold)
     names = (None, "", "A")
     places = [(state, city, cinema) for state in names for city in names for cinema in names]
     pairs = [(one, other) for one in range(len(places)) for other in range(one + 1)]

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelmart.plans.analytics.customers import top_movies_per_customer
+from reelmart.plans.analytics.sales import sales_by_place_level
 from tests.tables import rows_of, write_source
 
 # Made up for the tests, so that Spark's hash is the same for both.
@@ -38,6 +39,11 @@ def test_titles_are_counted_and_ranked_without_their_texts(spark, odd_folder, ca
     assert len(re.findall(r"Sort \[customer_key", capsys.readouterr().out)) == 1
 
 
+def test_places_are_rolled_up_without_their_names(spark, odd_folder):
+    totals = sales_by_place_level(spark, odd_folder).drop("level")
+    assert grouped_types(totals) == {"long", "integer", "decimal(18,2)"}
+
+
 @pytest.mark.parametrize("threshold", ["10m", -1])
 def test_odd_titles_null_keys_and_repeated_facts(spark, source, set_conf, threshold):
     set_conf("spark.sql.autoBroadcastJoinThreshold", threshold)
