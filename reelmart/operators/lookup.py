@@ -173,12 +173,11 @@ def with_membership(rows: DataFrame, members: Mapping[str, DataFrame], row_id: s
     a large one. Only their distinct keys are, and the keys found missing, normally few, are then
     looked up in its place.
     """
-    large = {key: listed for key, listed in members.items() if not fits_broadcast(listed)}
-    missing = _missing_keys(rows, large) if large else {}
-    marks = {
-        key: missing.get(key, listed).selectExpr(key, f"{key} AS known_{key}")
-        for key, listed in members.items()
+    large = {
+        key: listed for key, listed in members.items() if not fits_broadcast(_marked(listed, key))
     }
+    missing = _missing_keys(rows, large) if large else {}
+    marks = {key: _marked(missing.get(key, listed), key) for key, listed in members.items()}
     flags = {
         f"known_{key}": F.expr(
             f"if({key} IS NULL, NULL, known_{key} IS {'NULL' if key in missing else 'NOT NULL'})"
@@ -188,6 +187,11 @@ def with_membership(rows: DataFrame, members: Mapping[str, DataFrame], row_id: s
     return lookup(rows, marks, row_id, "left").withColumns(flags)
 
 
+def _marked(keys: DataFrame, key: str) -> DataFrame:
+    """``keys`` as they are joined. It is this wider table that has to fit a broadcast."""
+    return keys.selectExpr(key, f"{key} AS known_{key}")
+
+
 def _missing_keys(rows: DataFrame, members: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """The values of each key column that its members lack, found in one pass over ``rows``."""
     numbered = ", ".join(f"{number}, bigint({key})" for number, key in enumerate(members))

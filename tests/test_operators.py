@@ -10,7 +10,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from reelmart.operators.components import component_roots
-from reelmart.operators.lookup import lookup, salts_per_key, with_membership
+from reelmart.operators.lookup import estimated_bytes, lookup, salts_per_key, with_membership
 from reelmart.operators.numbering import with_row_numbers, with_total_before
 from reelmart.operators.overlap import overlap_counts
 from reelmart.operators.ranking import descending, top_with_ties, with_league_ranks, with_rank
@@ -145,6 +145,16 @@ def test_membership_is_the_same_by_every_route(spark, set_conf, threshold):
     assert sorted(rows_of(flagged, "id", "known_a", "known_b")) == expected
 
 
+def test_rows_are_not_shuffled_for_members_that_nearly_fit_a_broadcast(spark, set_conf, capsys):
+    members = spark.range(999).toDF("key")
+    set_conf("spark.sql.autoBroadcastJoinThreshold", estimated_bytes(members))
+    rows = spark.range(5000).selectExpr("id", "nullif(id % 1000, 0) AS key")
+    flagged = with_membership(rows, {"key": members}, "id")
+    assert Counter(rows_of(flagged, "known_key")) == {(True,): 4990, (False,): 5, (None,): 5}
+    flagged.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+
+
 def lowest_reachable(edges):
     roots = {node: node for edge in edges for node in edge}
     while unsettled := [edge for edge in edges if roots[edge[0]] != roots[edge[1]]]:
